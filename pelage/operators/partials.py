@@ -1,0 +1,81 @@
+"""Keyed tree aggregation of NumPy partial results."""
+
+from __future__ import annotations
+
+import math
+import pickle
+from collections.abc import Callable, Iterable, Iterator
+from typing import Any
+
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pelage.runtime import parallelism, ship_package
+
+# The most partial results that one task merges.
+FAN_IN = 64
+
+_TASKS_PER_CORE = 3
+_BYTES_PER_TASK = 4 << 30
+_SCHEMA = "key int, source int, partial binary"
+
+
+def tree_aggregate(
+    frame: DataFrame,
+    summarize: Callable[[Iterator[pa.RecordBatch]], Iterable[tuple[int, Any]]],
+    merge: Callable[[list[Any]], Any],
+    finish: Callable[[int, Any], Any] = lambda key, merged: merged,
+    *,
+    keys: int,
+    size_in_bytes: int,
+) -> dict[int, Any]:
+    """Summarize each partition, merge the summaries by key on the executors, and fetch the results.
+
+    ``summarize`` yields at most one partial for each key in ``range(keys)``. A partial is as large
+    as a model however few rows it covers, so neighbouring partitions are read by one task, and
+    partials are merged in levels of ``FAN_IN``. They are merged in the order of their partitions,
+    which keeps floating-point sums repeatable. Only what ``finish`` returns leaves the executors.
+    """
+    spark = frame.sparkSession
+    ship_package(spark)
+    cores = parallelism(spark)
+    sources = max(_TASKS_PER_CORE * cores, math.ceil(size_in_bytes / _BYTES_PER_TASK))
+
+    def summarize_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        source = TaskContext.get().partitionId()
+        for key, partial in summarize(batches):
+            yield from _wrap(key, source, partial).to_batches()
+
+    def merge_level(group: pa.Table) -> pa.Table:
+        key, source = group["key"][0].as_py(), group["source"][0].as_py()
+        return _wrap(key, source // FAN_IN, merge(_unwrap(group)))
+
+    def finish_key(group: pa.Table) -> pa.Table:
+        key = group["key"][0].as_py()
+        return _wrap(key, 0, finish(key, merge(_unwrap(group))))
+
+    partials = frame.coalesce(sources).mapInArrow(summarize_partition, _SCHEMA)
+    while sources > FAN_IN:
+        parents = partials.withColumn("parent", F.floor(F.col("source") / FAN_IN))
+        partials = parents.groupBy("key", "parent").applyInArrow(merge_level, _SCHEMA)
+        sources = math.ceil(sources / FAN_IN)
+    # Dealing keys by number keeps them on separate cores; a hash would let them collide.
+    dealt = partials.repartitionById(min(keys, cores), "key")
+    results = dealt.groupBy("key").applyInArrow(finish_key, _SCHEMA).toArrow()
+    return {row["key"]: pickle.loads(row["partial"]) for row in results.to_pylist()}
+
+
+def _wrap(key: int, source: int, partial: Any) -> pa.Table:
+    return pa.table(
+        {
+            "key": pa.array([key], pa.int32()),
+            "source": pa.array([source], pa.int32()),
+            "partial": [pickle.dumps(partial, pickle.HIGHEST_PROTOCOL)],
+        }
+    )
+
+
+def _unwrap(group: pa.Table) -> list[Any]:
+    return [pickle.loads(partial.as_buffer()) for partial in group.sort_by("source")["partial"]]

@@ -1,0 +1,124 @@
+"""The packed form in which training rows are cached between passes."""
+
+from __future__ import annotations
+
+import pickle
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pelage.arrays import rows_by_label, to_matrix
+from pelage.runtime import ship_package
+
+_BLOCK_ROWS = 10_000
+_BLOCKS = "sizes array<struct<label: string, n_rows: bigint>>, block binary"
+
+
+@dataclass(frozen=True)
+class ClassRows:
+    """Distinct training vectors of one class. Activations are mostly zero, so they are kept sparse.
+
+    ``copies[row, draw]`` counts the items with that vector which train in that draw.
+    """
+
+    label: str
+    dimension: int
+    lengths: np.ndarray
+    positions: np.ndarray
+    values: np.ndarray
+    norms: np.ndarray
+    copies: np.ndarray
+    keys: np.ndarray
+
+    @classmethod
+    def pack(cls, label: str, vectors: np.ndarray, draws: np.ndarray, keys: np.ndarray) -> ClassRows:
+        first_seen: dict[tuple[int, bytes], int] = {}
+        originals = [
+            first_seen.setdefault((key, vector.tobytes()), row)
+            for row, (key, vector) in enumerate(zip(keys.tolist(), vectors))
+        ]
+        distinct, merged = np.unique(originals, return_inverse=True)
+        copies = np.zeros((len(distinct), draws.shape[1]), np.min_scalar_type(len(vectors)))
+        np.add.at(copies, merged, draws)
+        vectors = vectors[distinct]
+        rows, positions = np.nonzero(vectors)
+        return cls(
+            label=label,
+            dimension=vectors.shape[1],
+            lengths=np.bincount(rows, minlength=len(vectors)).astype(np.int32),
+            positions=positions.astype(np.min_scalar_type(vectors.shape[1])),
+            values=vectors[rows, positions],
+            norms=np.linalg.norm(vectors, axis=1),
+            copies=copies,
+            keys=keys[distinct],
+        )
+
+    @classmethod
+    def concat(cls, parts: list[ClassRows]) -> ClassRows:
+        names = ("lengths", "positions", "values", "norms", "copies", "keys")
+        arrays = (np.concatenate([getattr(part, name) for part in parts]) for name in names)
+        return cls(parts[0].label, parts[0].dimension, *arrays)
+
+    def __len__(self) -> int:
+        return len(self.lengths)
+
+    def where(self, chosen: np.ndarray) -> ClassRows:
+        if chosen.all():
+            return self
+        entries = np.repeat(chosen, self.lengths)
+        return ClassRows(
+            label=self.label,
+            dimension=self.dimension,
+            lengths=self.lengths[chosen],
+            positions=self.positions[entries],
+            values=self.values[entries],
+            norms=self.norms[chosen],
+            copies=self.copies[chosen],
+            keys=self.keys[chosen],
+        )
+
+    def dense(self) -> np.ndarray:
+        flat = np.zeros(len(self) * self.dimension)
+        row_starts = np.repeat(np.arange(len(self)) * self.dimension, self.lengths)
+        flat[row_starts + self.positions] = self.values
+        return flat.reshape(len(self), self.dimension)
+
+
+Block = list[ClassRows]
+
+
+def pack_blocks(examples: DataFrame, keyed: bool) -> DataFrame:
+    """Turn examples into a few large rows per partition, without a shuffle.
+
+    Equal vectors of a class are merged, unless ``keyed`` asks for a sampling key for each item.
+    """
+    ship_package(examples.sparkSession)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, _BLOCK_ROWS):
+                block = _pack_block(batch.slice(start, _BLOCK_ROWS))
+                sizes = [{"label": rows.label, "n_rows": len(rows)} for rows in block]
+                yield pa.record_batch({"sizes": [sizes], "block": [pickle.dumps(block)]})
+
+    draws = F.col("draws") if "draws" in examples.columns else F.array(F.lit(True))
+    key = F.xxhash64("item_id") if keyed else F.lit(0).cast("bigint")
+    rows = examples.select("label", "features", draws.alias("draws"), key.alias("key"))
+    return rows.mapInArrow(pack, _BLOCKS)
+
+
+def unpack_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
+    return (pickle.loads(block.as_buffer()) for batch in batches for block in batch["block"])
+
+
+def _pack_block(batch: pa.RecordBatch) -> Block:
+    vectors, draws = to_matrix(batch["features"]), to_matrix(batch["draws"])
+    keys = batch["key"].to_numpy().view(np.uint64)
+    return [
+        ClassRows.pack(label, vectors[rows], draws[rows], keys[rows])
+        for label, rows in rows_by_label(batch["label"])
+    ]

@@ -1,0 +1,87 @@
+"""The reduce side of a pass: run a panel's iterations for as long as its evidence holds."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+
+from pelage.operators.sides import Sides
+from pelage.operators.svm.blocks import Block
+from pelage.operators.svm.screening import Evidence, hinge_gaps
+from pelage.operators.svm.state import Fits, Pass
+
+# The border is screened once more: most iterations look only at this share of it.
+_NEAR_SHARE = 0.1
+_NEAR_ROWS_AT_LEAST = 256
+
+
+def descend(plan: Pass, panel: int, evidence: Evidence) -> tuple[Fits, dict[int, np.ndarray]]:
+    """Advance a panel's fits. Also returns their weights at each stop that they passed."""
+    fits, schedule = plan.fits.take(plan.panels == panel), plan.schedule
+    border = near = _Rows.of(evidence.border, fits)
+    origin = near_origin = fits.weights
+    far_pull, near_radius = 0.0, np.zeros(len(origin))
+    snapshots = {}
+
+    for iteration in range(fits.iterations_run[0] + 1, plan.iterations.stop):
+        sample = 0
+        if schedule.is_sampled:
+            sample = iteration - plan.iterations.start
+            near = border.where(schedule.samples(border.keys, range(iteration, iteration + 1))[0])
+        elif not fits.are_within(near_radius, near_origin):
+            (near, far_pull, near_radius), near_origin = border.narrow(fits), fits.weights
+        pull = evidence.settled[sample] + far_pull + near.pull(near.margins(fits) < 1)
+        fits.step(iteration, pull, evidence.sizes[sample], schedule.tolerance)
+        if iteration in schedule.stops:
+            snapshots[iteration] = fits.weights
+        if fits.converged.all() or not fits.are_within(evidence.radius, origin):
+            break
+    return fits, snapshots
+
+
+@dataclass(frozen=True)
+class _Rows:
+    """Border rows of all classes. ``signs`` and ``costs`` are fits by rows, and 0 where unused."""
+
+    vectors: np.ndarray
+    norms: np.ndarray
+    keys: np.ndarray
+    signs: np.ndarray
+    costs: np.ndarray
+
+    @classmethod
+    def of(cls, border: Block, fits: Fits) -> _Rows:
+        sides, size = Sides(fits.label0, fits.label1), sum(map(len, border))
+        n_fits, dimension = fits.weights.shape
+        vectors, norms, keys = np.empty((size, dimension)), np.empty(size), np.empty(size, np.uint64)
+        signs, costs = np.zeros((n_fits, size)), np.zeros((n_fits, size))
+        for rows, end in zip(border, np.cumsum([len(rows) for rows in border])):
+            span = slice(end - len(rows), end)
+            vectors[span], norms[span], keys[span] = rows.dense(), rows.norms, rows.keys
+            users, side = sides.of(rows.label)
+            copies = rows.copies.T[fits.draw[users]]
+            signs[users, span] = side[:, None]
+            costs[users, span] = fits.signed_costs(users, side)[:, None] * copies
+        return cls(vectors, norms, keys, signs, costs)
+
+    def where(self, chosen: np.ndarray) -> _Rows:
+        rows = np.flatnonzero(chosen)
+        by_row = (column[rows] for column in (self.vectors, self.norms, self.keys))
+        return _Rows(*by_row, self.signs.take(rows, axis=1), self.costs.take(rows, axis=1))
+
+    def margins(self, fits: Fits) -> np.ndarray:
+        return self.signs * (fits.weights @ self.vectors.T)
+
+    def pull(self, violating: np.ndarray) -> np.ndarray:
+        return (self.costs * violating) @ self.vectors
+
+    def narrow(self, fits: Fits) -> tuple[_Rows, np.ndarray, np.ndarray]:
+        """The rows nearest to the hinge, the pull of the others, and how far that pull holds."""
+        margins = self.margins(fits)
+        gaps = hinge_gaps(margins, self.norms, (self.costs != 0) & ~fits.converged[:, None])
+        steps_away = np.append((gaps / fits.speed[:, None]).min(axis=0), np.inf)
+        quota = min(max(int(_NEAR_SHARE * len(self.norms)), _NEAR_ROWS_AT_LEAST), len(self.norms))
+        is_near = steps_away[:-1] < np.partition(steps_away, quota)[quota]
+        radius = gaps.min(axis=1, where=~is_near, initial=np.inf)
+        return self.where(is_near), self.pull((margins < 1) & ~is_near), radius

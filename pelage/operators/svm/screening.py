@@ -1,0 +1,124 @@
+"""The map side of a pass: add up the rows far from the hinge, and forward those near it."""
+
+from __future__ import annotations
+
+from collections import defaultdict
+from collections.abc import Iterable
+from dataclasses import dataclass
+from functools import cache
+
+import numpy as np
+
+from pelage.operators.sides import Sides
+from pelage.operators.svm.blocks import Block, ClassRows
+from pelage.operators.svm.state import Pass
+
+
+@dataclass
+class Evidence:
+    """What some rows say about a panel's next iterations.
+
+    ``settled`` adds up the pull of all rows except those in ``border``, and stays true while each
+    fit is within its ``radius`` of where the pass began. ``sizes`` counts all rows. Both have one
+    line per sample.
+    """
+
+    settled: np.ndarray
+    sizes: np.ndarray
+    radius: np.ndarray
+    border: Block
+
+    @classmethod
+    def merge(cls, parts: list[Evidence]) -> Evidence:
+        by_label = defaultdict(list)
+        for rows in (rows for part in parts for rows in part.border):
+            by_label[rows.label].append(rows)
+        return cls(
+            settled=sum(part.settled for part in parts),
+            sizes=sum(part.sizes for part in parts),
+            radius=np.min([part.radius for part in parts], axis=0),
+            border=[ClassRows.concat(by_label[label]) for label in sorted(by_label)],
+        )
+
+
+def hinge_gaps(margins: np.ndarray, norms: np.ndarray, used: np.ndarray) -> np.ndarray:
+    """How far each fit's weights must move, at the least, to bring each row it uses to the hinge."""
+    with np.errstate(divide="ignore", invalid="ignore"):
+        return np.where(used, np.abs(margins - 1) / norms, np.inf)
+
+
+class _Scored:
+    """Rows of one class under the fits that use the class. Matrices are fits by rows."""
+
+    def __init__(self, rows: ClassRows, fits: np.ndarray, signs: np.ndarray, plan: Pass) -> None:
+        samples = plan.schedule.samples(rows.keys, plan.iterations)
+        needed = samples.any(axis=0)
+        self.rows, self.samples = rows.where(needed), samples[:, needed]
+        self.fits = fits
+        self.costs = plan.fits.signed_costs(fits, signs)[:, None]
+        self.copies = self.rows.copies.T[plan.fits.draw[fits]]
+        self.vectors = self.rows.dense()
+        self.margins = (signs[:, None] * plan.fits.weights[fits]) @ self.vectors.T
+        self.violators = self.copies * (self.margins < 1)
+        self.sizes = (self.samples.astype(float) @ self.rows.copies)[:, plan.fits.draw[fits]]
+
+    def add_pull(self, settled: np.ndarray) -> None:
+        violating = self.violators.any(axis=0)
+        for total, sample in zip(settled, self.samples):
+            if (rows := violating & sample).any():
+                total[self.fits] += self.costs * (self.violators[:, rows] @ self.vectors[rows])
+
+
+def screen(blocks: Iterable[Block], plan: Pass) -> list[Evidence]:
+    """Condense a partition into evidence for each panel."""
+    sides_of = cache(Sides(plan.fits.label0, plan.fits.label1).of)
+    n_samples = len(plan.iterations) if plan.schedule.is_sampled else 1
+    settled = np.zeros((n_samples, *plan.fits.weights.shape))
+    sizes = np.zeros(settled.shape[:2])
+    radius = np.full(len(plan.panels), np.inf if plan.shares.any() else 0.0)
+    borders: list[Block] = [[] for _ in plan.shares]
+
+    for block in blocks:
+        used = [rows for rows in block if len(sides_of(rows.label)[0])]
+        classes = (_Scored(rows, *sides_of(rows.label), plan) for rows in used)
+        if used and plan.shares.any():
+            classes = list(classes)
+            _set_border_aside(classes, plan, radius, borders)
+        for scored in classes:
+            scored.add_pull(settled)
+            sizes[:, scored.fits] += scored.sizes
+
+    members = (plan.panels == panel for panel in range(len(borders)))
+    return [
+        Evidence(settled[:, member], sizes[:, member], radius[member], border)
+        for member, border in zip(members, borders)
+    ]
+
+
+def _set_border_aside(
+    classes: list[_Scored], plan: Pass, radius: np.ndarray, borders: list[Block]
+) -> None:
+    """Move a block's border rows from its violators to ``borders``; the rest limit ``radius``."""
+    gaps = [hinge_gaps(scored.margins, scored.rows.norms, scored.copies) for scored in classes]
+    for scored, gap, sent in zip(classes, gaps, _choose_border(classes, gaps, plan)):
+        kept = ~sent[plan.panels[scored.fits]]
+        scored.violators *= kept
+        nearest = np.where(kept, gap, np.inf).min(axis=1, initial=np.inf)
+        radius[scored.fits] = np.minimum(radius[scored.fits], nearest)
+        for panel in np.flatnonzero(sent.any(axis=1)):
+            borders[panel].append(scored.rows.where(sent[panel]))
+
+
+def _choose_border(classes: list[_Scored], gaps: list[np.ndarray], plan: Pass) -> list[np.ndarray]:
+    """For each class, which rows go to which panel: the panel's share that it would reach first."""
+    ends = np.cumsum([len(scored.rows) for scored in classes])
+    # The spare last column serves as the cutoff of a panel that takes all of its rows.
+    steps_away = np.full((len(plan.shares), ends[-1] + 1), np.inf)
+    for scored, gap, end in zip(classes, gaps, ends):
+        panels, firsts = np.unique(plan.panels[scored.fits], return_index=True)
+        steps = np.split(gap / plan.fits.speed[scored.fits, None], firsts[1:])
+        for panel, panel_steps in zip(panels, steps):
+            steps_away[panel, end - len(scored.rows) : end] = panel_steps.min(axis=0)
+    quotas = (plan.shares * np.isfinite(steps_away).sum(axis=1)).astype(int)
+    cutoffs = [np.partition(steps, quota)[quota] for steps, quota in zip(steps_away, quotas)]
+    return np.split(steps_away < np.array(cutoffs)[:, None], ends, axis=1)[:-1]
