@@ -59,10 +59,6 @@ def negated(vector: Column | str) -> Column:
     return F.transform(vector, lambda value: 0.0 - value)
 
 
-def non_negative(vector: Column | str) -> Column:
-    return F.transform(vector, lambda value: F.greatest(value, F.lit(0.0)))
-
-
 def last_line(text: Column | str) -> Column:
     """The last line that is not blank; empty if there is none."""
     return F.substring_index(F.rtrim(text, F.lit(_BLANKS + "\n")), "\n", -1)
@@ -71,10 +67,13 @@ def last_line(text: Column | str) -> Column:
 def parse_numbers(line: Column | str) -> Column:
     """Comma-separated decimal numbers, with or without square brackets, as a vector.
 
-    Text that is anything else gives a result that fails :func:`all_finite`.
+    Text that is anything else gives a result that fails :func:`all_finite`. The JSON parser is tried
+    first because it is much faster; the cast takes the spellings that JSON forbids, such as ".5".
     """
     body = F.btrim(line, F.lit(_BLANKS + "[]"))
-    return F.when(~body.rlike(_NOT_DECIMAL), F.split(body, ",").try_cast("array<double>"))
+    as_json = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<double>")
+    piece_by_piece = F.split(body, ",").try_cast("array<double>")
+    return F.when(~body.rlike(_NOT_DECIMAL), F.coalesce(as_json, piece_by_piece))
 
 
 def vector_json(vector: Column | str) -> Column:

@@ -7,7 +7,11 @@ which is what :func:`pelage.operators.multiclass.highest_score` applies.
 from __future__ import annotations
 
 import math
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -15,9 +19,11 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pelage.arrays import rows_by_label, to_matrix
 from pelage.functions import vectors
 from pelage.functions.buckets import DEFAULT_SEED
-from pelage.runtime import materialize
+from pelage.operators.transforms import map_features
+from pelage.runtime import local_frame, materialize, ship_package
 
 _CLASS_MODELS = "class1 string, weights array<double>, intercept double"
 _FOREST_ROWS_PER_PARTITION = 100_000
@@ -27,26 +33,39 @@ _FOREST_PARTITIONS_AT_LEAST = 8
 def fit_naive_bayes(examples: DataFrame, smoothing: float = 1.0) -> DataFrame:
     """Multinomial naive Bayes, with negative values taken as 0.
 
-    The weights are a class's log rates and the intercept is its log prior. One aggregation.
+    The weights are a class's log rates and the intercept is its log prior. One pass, in which each
+    partition sends on one sum per class.
     """
-    sums = vector_to_array(Summarizer.sum(array_to_vector(vectors.non_negative("features"))))
-    classes = materialize(examples.groupBy("label").agg(F.count("*").alias("n"), sums.alias("sums")))
+    ship_package(examples.sparkSession)
+    partial_sums = examples.select("label", "features").mapInArrow(
+        _sum_by_class, "label string, n bigint, sums array<double>"
+    )
+    sums = vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums")
+    classes = materialize(partial_sums.groupBy("label").agg(F.sum("n").alias("n"), sums))
     n_items, n_classes = classes.select(F.sum("n"), F.count("*")).first()
     prior = F.try_divide(F.col("n") + smoothing, F.lit((n_items or 0) + n_classes * smoothing))
-    mass = vectors.total("sums") + F.size("sums") * smoothing
-    return classes.withColumn("mass", mass).select(
-        F.col("label").alias("class1"),
-        F.transform("sums", lambda total: F.ln((total + smoothing) / F.col("mass"))).alias("weights"),
-        F.ln(prior).alias("intercept"),
+    log_rates = F.transform("sums", lambda total: F.ln((total + smoothing) / F.col("mass")))
+    return classes.withColumn("mass", vectors.total("sums") + F.size("sums") * smoothing).select(
+        F.col("label").alias("class1"), log_rates.alias("weights"), F.ln(prior).alias("intercept")
     )
 
 
-def fit_logistic(examples: DataFrame, reg_param: float = 0.01, tolerance: float = 1e-5) -> DataFrame:
-    """Multinomial logistic regression on unscaled features. No rows with fewer than two classes."""
+def without_negatives(values: np.ndarray) -> np.ndarray:
+    """Vectors as naive Bayes sees them."""
+    return np.maximum(values, 0)
+
+
+def fit_logistic(examples: DataFrame, reg_param: float = 0.01, tolerance: float = 1e-3) -> DataFrame:
+    """Multinomial logistic regression on unscaled features. No rows with fewer than two classes.
+
+    Spark's solver divides each feature by its deviation, which blows up the penalty on an almost
+    constant one and can stall it far from the optimum. So it is given rotated features, whose
+    variances are all alike. A rotation changes neither loss nor penalty, and is undone afterwards.
+    """
     spark = examples.sparkSession
-    indexed, labels = _index_classes(examples)
+    indexed, labels = _index_classes(map_features(examples, _rotate))
     if len(labels) < 2:
-        return spark.createDataFrame([], _CLASS_MODELS)
+        return local_frame(spark, [], _CLASS_MODELS)
     model = LogisticRegression(
         labelCol="class_index",
         featuresCol="vector",
@@ -56,16 +75,17 @@ def fit_logistic(examples: DataFrame, reg_param: float = 0.01, tolerance: float
         maxIter=1000,
         tol=tolerance,
     ).fit(indexed)
-    rows = zip(labels, model.coefficientMatrix.toArray().tolist(), model.interceptVector.tolist())
-    return spark.createDataFrame(list(rows), _CLASS_MODELS)
+    weights = _rotate(model.coefficientMatrix.toArray()).tolist()
+    rows = zip(labels, weights, model.interceptVector.toArray().tolist())
+    return local_frame(spark, rows, _CLASS_MODELS)
 
 
 def predict_with_forest(
     examples: DataFrame,
     rows: DataFrame,
     n_examples: int,
-    trees: int = 20,
-    depth: int = 10,
+    trees: int = 12,
+    depth: int = 9,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Fit a random forest on ``examples`` and add its ``predicted_class`` to ``rows``.
@@ -89,6 +109,23 @@ def predict_with_forest(
     return namer.transform(predicted).select(*rows.columns, "predicted_class")
 
 
+def _sum_by_class(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts, sums = Counter(), defaultdict(float)
+    for batch in batches:
+        values = without_negatives(to_matrix(batch["features"]))
+        for label, rows in rows_by_label(batch["label"]):
+            counts[label] += len(rows)
+            sums[label] += values[rows].sum(axis=0)
+    if counts:
+        yield pa.record_batch({"label": [*counts], "n": [*counts.values()], "sums": [*sums.values()]})
+
+
+def _rotate(rows: np.ndarray) -> np.ndarray:
+    """The discrete Hartley transform, which is orthogonal and its own inverse."""
+    spectrum = np.fft.fft(rows, norm="ortho")
+    return spectrum.real - spectrum.imag
+
+
 def _index_classes(examples: DataFrame) -> tuple[DataFrame, list[str]]:
     indexer = StringIndexer(inputCol="label", outputCol="class_index", stringOrderType="alphabetAsc")
     fitted = indexer.fit(examples)

@@ -78,9 +78,10 @@ def ranking_quality(scored: DataFrame) -> DataFrame:
         F.expr("count_if(NOT positive) AS n_negative"),
         F.expr("count_if(correct) AS n_correct"),
     )
+    # Sorting all classes together, on the score alone, lets Spark use its radix sort.
     ranges = (
-        levels.repartitionByRange("class1", "score")
-        .sortWithinPartitions("class1", "score")
+        levels.repartitionByRange("score")
+        .sortWithinPartitions("score")
         .mapInArrow(_sweep, f"{levels.schema.toDDL()}, wins double")
     )
     lower = Window.partitionBy("class1").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)

@@ -24,8 +24,13 @@ _RANKING = "struct<predicted_class: string, score: double, probability: double,
 _ELECTION = "struct<predicted_class: string, votes: int, n_tied: int>"
 
 
-def highest_score(classes: DataFrame, dimension: int, places: int = 1) -> Rule:
-    """Rank the classes by linear score, ties in byte order.
+def highest_score(
+    classes: DataFrame,
+    dimension: int,
+    places: int = 1,
+    prepare: Callable[[np.ndarray], np.ndarray] = np.asarray,
+) -> Rule:
+    """Rank the classes by their linear score for the prepared vector, ties in byte order.
 
     ``classes`` has one row per ``class1``, with ``weights`` and optionally an ``intercept``. The
     result is a struct of the ``predicted_class``, its ``score``, its softmax ``probability`` and the
@@ -39,7 +44,7 @@ def highest_score(classes: DataFrame, dimension: int, places: int = 1) -> Rule:
 
     @F.arrow_udf(_RANKING)
     def rank(features: pa.Array) -> pa.Array:
-        vectors = to_matrix(features)
+        vectors = prepare(to_matrix(features))
         top_scores, top_classes = np.empty((len(vectors), 0)), np.empty((len(vectors), 0), np.intp)
         log_total, names = np.full(len(vectors), -np.inf), []
         for chunk in bank.value.batches(MODELS_PER_PRODUCT):

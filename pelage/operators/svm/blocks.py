@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from pelage.arrays import rows_by_label, to_matrix
 from pelage.runtime import ship_package
+from pelage.settings import MB
 
-_BLOCK_ROWS = 10_000
+_BLOCK_BYTES = 24 * MB
 _BLOCKS = "sizes array<struct<label: string, n_rows: bigint>>, block binary"
 
 
@@ -99,11 +100,9 @@ def pack_blocks(examples: DataFrame, keyed: bool) -> DataFrame:
     ship_package(examples.sparkSession)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, _BLOCK_ROWS):
-                block = _pack_block(batch.slice(start, _BLOCK_ROWS))
-                sizes = [{"label": rows.label, "n_rows": len(rows)} for rows in block]
-                yield pa.record_batch({"sizes": [sizes], "block": [pickle.dumps(block)]})
+        for block in map(_pack_block, _block_sized(batches)):
+            sizes = [{"label": rows.label, "n_rows": len(rows)} for rows in block]
+            yield pa.record_batch({"sizes": [sizes], "block": [pickle.dumps(block)]})
 
     draws = F.col("draws") if "draws" in examples.columns else F.array(F.lit(True))
     key = F.xxhash64("item_id") if keyed else F.lit(0).cast("bigint")
@@ -115,6 +114,18 @@ def unpack_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
     return (pickle.loads(block.as_buffer()) for batch in batches for block in batch["block"])
 
 
+def _block_sized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join Arrow batches, so that even a rare class has enough rows for a matrix product to pay."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(part.nbytes for part in waiting) >= _BLOCK_BYTES:
+            yield pa.concat_batches(waiting)
+            waiting = []
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def _pack_block(batch: pa.RecordBatch) -> Block:
     vectors, draws = to_matrix(batch["features"]), to_matrix(batch["draws"])
     keys = batch["key"].to_numpy().view(np.uint64)

@@ -1,0 +1,67 @@
+"""Sizing a pass: which fits are reduced together, and how many rows each group may be sent."""
+
+from __future__ import annotations
+
+import math
+from collections import defaultdict
+
+import numpy as np
+
+from pelage.functions.names import REST
+from pelage.operators.svm.state import Fits, Pass, Schedule
+from pelage.settings import MB
+
+_CLASSES_PER_SIDE = 4
+# With no more tasks than this left, each gets a panel of its own and so a border that suits it.
+_FEW_TASKS = 16
+# One pass forwards at most this many full borders per core, shared out among its panels.
+_BORDERS_PER_CORE = 3
+# A smaller share of the rows hardly ever covers a second iteration, so none are forwarded.
+_LEAST_USEFUL_SHARE = 0.005
+_SAMPLE_SUM_BYTES = 32 * MB
+
+
+def next_pass(
+    fits: Fits, sizes: dict[str, int], schedule: Schedule, border_rows: int, cores: int
+) -> tuple[Pass, list[np.ndarray]]:
+    """The next pass over the unfinished fits, and the numbers of the fits in each of its panels.
+
+    ``sizes`` has the rows of each class, and all rows under the name of the rest. No panel is sent
+    more than ``border_rows`` of them.
+    """
+    members = _form_panels(fits, np.flatnonzero(fits.unfinished(schedule)), sizes)
+    label_sets = ({*fits.label0[panel], *fits.label1[panel]} for panel in members)
+    rows = np.clip([sum(map(sizes.get, labels)) for labels in label_sets], 1, sizes[REST])
+    shares = np.minimum(_fair_limit(rows, border_rows, _BORDERS_PER_CORE * cores) / rows, 1)
+    # The first step is too long for anything short of all rows to cover it.
+    starting = np.array([fits.iterations_run[panel[0]] == 0 for panel in members])
+    shares[shares < np.where(starting, 1, _LEAST_USEFUL_SHARE)] = 0
+
+    active = fits.take(np.concatenate(members))
+    iterations = range(active.iterations_run.min() + 1, schedule.last + 1)
+    if schedule.is_sampled:
+        # Each sample needs sums of its own, so prepare only as many as are likely to be used.
+        likely = math.ceil(shares.min() * schedule.last)
+        iterations = iterations[: max(min(likely, _SAMPLE_SUM_BYTES // active.weights.nbytes), 1)]
+    panels = np.repeat(np.arange(len(members)), [len(panel) for panel in members])
+    return Pass(active, panels, shares, iterations, schedule), members
+
+
+def _form_panels(fits: Fits, numbers: np.ndarray, sizes: dict[str, int]) -> list[np.ndarray]:
+    """Group fits that are at the same iteration and lie between the same two sets of classes."""
+    tasks = list(zip(fits.label0[numbers], fits.label1[numbers]))
+    per_side = _CLASSES_PER_SIDE if len(set(tasks)) > _FEW_TASKS else 1
+    classes = sorted(sizes.keys() - {REST}, key=lambda label: (-sizes[label], label))
+    side = {label: place // per_side for place, label in enumerate(classes)} | {REST: -1}
+    panels = defaultdict(list)
+    for number, labels in zip(numbers, tasks):
+        panels[(*sorted(map(side.get, labels)), fits.iterations_run[number])].append(number)
+    return [np.array(panels[key]) for key in sorted(panels)]
+
+
+def _fair_limit(rows: np.ndarray, limit: int, borders: int) -> int:
+    """Lower the rows per panel until all panels together need no more than ``borders`` full ones."""
+    total = limit * borders
+    while np.minimum(rows, limit).sum() > total:
+        limit = limit * 9 // 10
+    return limit

@@ -69,6 +69,9 @@ class Fits:
         for name, column in vars(self).items():
             column[numbers] = getattr(fits, name)
 
+    def unfinished(self, schedule: Schedule) -> np.ndarray:
+        return ~self.converged & (self.iterations_run < schedule.last)
+
     def signed_costs(self, numbers: np.ndarray, signs: np.ndarray) -> np.ndarray:
         """The factor on a violating row's vector in each of these fits, given the row's sides."""
         return np.where(signs > 0, self.cost1[numbers], -self.cost0[numbers])

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from functools import cached_property
 
@@ -19,18 +18,15 @@ from pelage.operators.partials import tree_aggregate
 from pelage.operators.sharing import SideTable
 from pelage.operators.svm.blocks import pack_blocks, unpack_blocks
 from pelage.operators.svm.descent import descend
+from pelage.operators.svm.panels import next_pass
 from pelage.operators.svm.screening import Evidence, screen
 from pelage.operators.svm.state import Fits, Pass, Schedule
-from pelage.runtime import fresh_folder
+from pelage.runtime import fresh_folder, local_frame, parallelism
 from pelage.settings import BORDER_ROWS, MB, WAVE_BYTES
 from pelage.storage import Location
 
 _FITS_PER_WAVE = 8192
-_CLASSES_PER_PANEL_SIDE = 4
 _BORDER_BYTES = 64 * MB
-_SAMPLE_SUM_BYTES = 32 * MB
-# A smaller share of the rows hardly ever covers a second iteration, so none are forwarded.
-_LEAST_USEFUL_SHARE = 0.005
 
 _FIT_ORDER = ("label0", "label1", "draw", "step_size", "reg_param", "cost0", "cost1")
 _DEFAULTS = {"draw": 0, "cost0": 1.0, "cost1": 1.0, "iterations_run": 0, "converged": False}
@@ -94,7 +90,7 @@ class TrainingSet:
             n_models += len(models)
         schema = StructType([*kept, *results])
         if n_models == 0:
-            return self._spark.createDataFrame([], schema).limit(0)
+            return local_frame(self._spark, [], schema)
         return self._spark.read.schema(schema).parquet(str(folder))
 
     def _train_wave(
@@ -104,12 +100,12 @@ class TrainingSet:
         if fits.iterations_run.max() > min(schedule.stops):
             raise ValueError("A fit has already run past the first stop of the schedule")
         sizes = self._rows_of({*fits.label0, *fits.label1})
-        panels = _form_panels(fits, sizes)
+        border_rows = min(BORDER_ROWS.get(self._spark), _BORDER_BYTES // (8 * self._dimension))
         snapshots = {stop: np.zeros_like(fits.weights) for stop in schedule.stops}
 
-        while (unfinished := ~fits.converged & (fits.iterations_run < schedule.last)).any():
-            members = [np.flatnonzero(unfinished & (panels == p)) for p in set(panels[unfinished])]
-            outcomes = self._run_pass(self._plan_pass(fits, members, sizes, schedule), sizes[REST])
+        while fits.unfinished(schedule).any():
+            plan, members = next_pass(fits, sizes, schedule, border_rows, parallelism(self._spark))
+            outcomes = self._run_pass(plan, sizes[REST])
             for panel, (advanced, passed) in outcomes.items():
                 fits.put(members[panel], advanced)
                 for stop, weights in passed.items():
@@ -144,24 +140,6 @@ class TrainingSet:
             raise ValueError("There are no examples to train on")
         return sizes
 
-    def _plan_pass(
-        self, fits: Fits, members: list[np.ndarray], sizes: dict[str, int], schedule: Schedule
-    ) -> Pass:
-        budget = min(BORDER_ROWS.get(self._spark), _BORDER_BYTES // (8 * self._dimension))
-        label_sets = ({*fits.label0[panel], *fits.label1[panel]} for panel in members)
-        rows = np.clip([sum(map(sizes.get, labels)) for labels in label_sets], 1, sizes[REST])
-        shares = np.minimum(budget / rows, 1)
-        shares[shares < _LEAST_USEFUL_SHARE] = 0
-
-        active = fits.take(np.concatenate(members))
-        iterations = range(active.iterations_run.min() + 1, schedule.last + 1)
-        if schedule.is_sampled:
-            # Each sample needs sums of its own, so prepare only as many as are likely to be used.
-            likely = math.ceil(shares.min() * schedule.last)
-            iterations = iterations[: max(min(likely, _SAMPLE_SUM_BYTES // active.weights.nbytes), 1)]
-        panels = np.repeat(np.arange(len(members)), [len(panel) for panel in members])
-        return Pass(active, panels, shares, iterations, schedule)
-
     def _run_pass(self, plan: Pass, n_rows: int) -> dict[int, tuple[Fits, dict[int, np.ndarray]]]:
         shared = self._spark.sparkContext.broadcast(plan)
         try:
@@ -186,14 +164,3 @@ def _read_fits(wave: pa.RecordBatch, dimension: int) -> Fits:
     if "weights" in wave.column_names:
         weights[:] = to_matrix(wave["weights"])
     return Fits(**columns, weights=weights, speed=np.ones(len(wave)))
-
-
-def _form_panels(fits: Fits, sizes: dict[str, int]) -> np.ndarray:
-    """Number each fit's panel: fits at the same iteration between the same two sets of classes."""
-    classes = sorted(sizes.keys() - {REST}, key=lambda label: (-sizes[label], label))
-    side = {label: place // _CLASSES_PER_PANEL_SIDE for place, label in enumerate(classes)}
-    keys = [
-        (iteration, *sorted((side.get(label0, -1), side.get(label1, -1))))
-        for iteration, label0, label1 in zip(fits.iterations_run, fits.label0, fits.label1)
-    ]
-    return np.unique(keys, axis=0, return_inverse=True)[1].ravel()

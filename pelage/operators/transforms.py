@@ -22,6 +22,17 @@ from pelage.runtime import ship_package
 _SCATTER_ROWS_PER_KEY = 64
 
 
+def map_features(items: DataFrame, function: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """Replace ``features`` through a function from matrix to matrix, one Arrow batch at a time."""
+    ship_package(items.sparkSession)
+
+    @F.arrow_udf("array<double>")
+    def transformed(features: pa.Array) -> pa.Array:
+        return from_matrix(function(to_matrix(features)))
+
+    return items.withColumn("features", transformed("features"))
+
+
 @dataclass(frozen=True)
 class Standardizer:
     """Centres each position and divides it by its population standard deviation."""
@@ -48,7 +59,7 @@ class Standardizer:
     def apply(self, items: DataFrame) -> DataFrame:
         """Replace ``features``. A position that is constant in the training data becomes 0."""
         divisor = np.where(self.deviation > 0, self.deviation, np.inf)
-        return _map_features(items, lambda vectors: (vectors - self.mean) / divisor)
+        return map_features(items, lambda rows: _with_constant((rows - self.mean) / divisor))
 
 
 @dataclass(frozen=True)
@@ -76,7 +87,7 @@ class Projection:
         return self.directions.shape[1] + 1
 
     def apply(self, items: DataFrame) -> DataFrame:
-        return _map_features(items, lambda vectors: (vectors - self.mean) @ self.directions)
+        return map_features(items, lambda rows: _with_constant((rows - self.mean) @ self.directions))
 
 
 def _scatter_matrix(examples: DataFrame, moments: Standardizer) -> np.ndarray:
@@ -103,12 +114,5 @@ def _scatter_matrix(examples: DataFrame, moments: Standardizer) -> np.ndarray:
     return np.vstack([bands[key] for key in sorted(bands)])
 
 
-def _map_features(items: DataFrame, function: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    ship_package(items.sparkSession)
-
-    @F.arrow_udf("array<double>")
-    def transformed(features: pa.Array) -> pa.Array:
-        vectors = function(to_matrix(features))
-        return from_matrix(np.column_stack([vectors, np.ones(len(vectors))]))
-
-    return items.withColumn("features", transformed("features"))
+def _with_constant(vectors: np.ndarray) -> np.ndarray:
+    return np.column_stack([vectors, np.ones(len(vectors))])

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pelage.functions import names, vectors
+from pelage.functions import names
 from pelage.operators import learners, search, svm
 from pelage.operators.embedding import embed, layer_widths
 from pelage.operators.metrics import overall_quality
@@ -21,7 +21,7 @@ from pelage.operators.splits import TEST, TRAIN, side_of, split_randomly
 from pelage.operators.tasks import AGAINST_REST, PAIR, list_tasks, runnable, trainable
 from pelage.operators.transforms import Projection, Standardizer
 from pelage.plans.dataset import DIMENSION, Dataset
-from pelage.runtime import cached, fresh_folder, materialize, spread
+from pelage.runtime import cached, fresh_folder, local_frame, materialize, spread
 from pelage.sources.stored import write_table
 
 _METHOD_RESULT = "method string, n_train bigint, n_test bigint, accuracy double, weighted_f1 double"
@@ -54,7 +54,7 @@ def compare_classifiers(
         tasks = runnable(list_tasks(items, [AGAINST_REST]))
         largest = tasks.sort(F.desc("n_train1"), "class1").first()
         if largest is None:
-            return spark.createDataFrame([], _METHOD_RESULT)
+            return local_frame(spark, [], _METHOD_RESULT)
         examples = side_of(items, TRAIN)
         machines = class_weights(search.train_candidates(items, tasks, dimension, SINGLE_FIT))
         rules = {
@@ -167,8 +167,8 @@ def compare_feature_layers(
     embedded = embed(split_randomly(_labelled_images(data.table("decoded_images"))), network)
     items = materialize(embedded.select("label", F.expr(padded), draws.alias("splits")))
     results = search.try_candidates(items, list_tasks(items, [PAIR]), max(widths), SINGLE_FIT)
-    described = spark.createDataFrame(
-        list(zip(range(len(layers)), layers, widths)), "draw int, layer_name string, dimension int"
+    described = local_frame(
+        spark, zip(range(len(layers)), layers, widths), "draw int, layer_name string, dimension int"
     )
     per_draw = results.groupBy("draw").agg(
         F.count("*").alias("n_tasks"), F.avg("accuracy").alias("mean_accuracy")
@@ -177,8 +177,8 @@ def compare_feature_layers(
 
 
 def _naive_bayes(examples: DataFrame, dimension: int) -> Rule:
-    rule = highest_score(learners.fit_naive_bayes(examples), dimension)
-    return lambda features: rule(vectors.non_negative(features))
+    model = learners.fit_naive_bayes(examples)
+    return highest_score(model, dimension, prepare=learners.without_negatives)
 
 
 def _labelled_images(images: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from pelage.runtime import local_frame
 from pelage.storage import Location
 
 _PART_NAME = re.compile(r"(\d+)-(added|whole)-[0-9a-f]+")
@@ -58,7 +59,7 @@ class StoredTable:
         if not parts:
             if self._schema is None:
                 raise FileNotFoundError(f"No finished table at {self._folder}")
-            return self._spark.createDataFrame([], self._schema).limit(0)
+            return local_frame(self._spark, [], self._schema)
         reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
         rows = reader.parquet(*(str(self._folder / part.name) for part in parts))
         return self._resolve(rows) if self._resolve and not parts[0].is_whole else rows
