@@ -32,7 +32,7 @@ def rows_by_label(labels: pa.Array) -> Iterator[tuple[str, np.ndarray]]:
 def repeatable_dot(vectors: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """``vectors @ weights.T``, with equal inputs giving equal results down to the last bit.
 
-    A BLAS product rounds a row differently depending on where it lies in the batch. That would break
-    ties between copies of a vector, or of a model, at random.
+    The last bits of a BLAS product depend on where a row lies in the batch. That would break ties
+    between copies of a vector, or of a model, at random.
     """
     return np.einsum("id,md->im", np.ascontiguousarray(vectors), np.ascontiguousarray(weights))

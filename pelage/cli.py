@@ -16,10 +16,19 @@ from pelage.plans import extraction, ingest, photos, prediction, selection
 from pelage.plans.dataset import WIDE_DIMENSION
 from pelage.sources.inputs import read_feature_files, read_parquet, read_photos
 
+# Spark sizes these batches in rows. Its defaults take hundreds of MB per task at 4,096 values a row.
+_BATCH_SETTINGS = (
+    "spark.sql.parquet.columnarReaderBatchSize",
+    "spark.sql.inMemoryColumnarStorage.batchSize",
+)
+_ROWS_PER_BATCH = 256
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     spark = SparkSession.builder.appName(f"pelage {options.command}").getOrCreate()
+    for key in _BATCH_SETTINGS:
+        spark.conf.set(key, spark.conf.get(key, str(_ROWS_PER_BATCH)))
     options.run(spark, options).show(truncate=False)
 
 

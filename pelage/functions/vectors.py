@@ -50,6 +50,11 @@ def weighted_sum(vector: Column | str) -> Column:
     return total(F.transform(vector, lambda value, index: value * (index + 1)))
 
 
+def checksums(vector: Column | str) -> list[Column]:
+    """The columns ``norm`` and ``weighted_sum``, which stand for a vector in reports."""
+    return [norm(vector).alias("norm"), weighted_sum(vector).alias("weighted_sum")]
+
+
 def count_nonzero(vector: Column | str) -> Column:
     return F.array_size(_nonzero(vector))
 

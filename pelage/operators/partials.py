@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pelage.runtime import parallelism, ship_package
 
@@ -18,8 +19,12 @@ from pelage.runtime import parallelism, ship_package
 FAN_IN = 64
 
 _TASKS_PER_CORE = 3
-_BYTES_PER_TASK = 4 << 30
-_SCHEMA = "key int, source int, partial binary"
+_SCHEMA = StructType().add("key", "integer").add("source", "integer").add("partial", "binary")
+
+
+def few_partitions(frame: DataFrame) -> DataFrame:
+    """Let one task read many splits: a partial is as large as a model, however few rows it covers."""
+    return frame.coalesce(_TASKS_PER_CORE * parallelism(frame.sparkSession))
 
 
 def tree_aggregate(
@@ -29,19 +34,15 @@ def tree_aggregate(
     finish: Callable[[int, Any], Any] = lambda key, merged: merged,
     *,
     keys: int,
-    size_in_bytes: int,
 ) -> dict[int, Any]:
     """Summarize each partition, merge the summaries by key on the executors, and fetch the results.
 
-    ``summarize`` yields at most one partial for each key in ``range(keys)``. A partial is as large
-    as a model however few rows it covers, so neighbouring partitions are read by one task, and
-    partials are merged in levels of ``FAN_IN``. They are merged in the order of their partitions,
-    which keeps floating-point sums repeatable. Only what ``finish`` returns leaves the executors.
+    ``summarize`` yields at most one partial for each key in ``range(keys)``. Partials are merged in
+    levels of ``FAN_IN`` and in the order of their partitions, which keeps floating-point sums
+    repeatable. Only what ``finish`` returns leaves the executors.
     """
     spark = frame.sparkSession
     ship_package(spark)
-    cores = parallelism(spark)
-    sources = max(_TASKS_PER_CORE * cores, math.ceil(size_in_bytes / _BYTES_PER_TASK))
 
     def summarize_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         source = TaskContext.get().partitionId()
@@ -56,13 +57,14 @@ def tree_aggregate(
         key = group["key"][0].as_py()
         return _wrap(key, 0, finish(key, merge(_unwrap(group))))
 
-    partials = frame.coalesce(sources).mapInArrow(summarize_partition, _SCHEMA)
+    partials = frame.mapInArrow(summarize_partition, _SCHEMA)
+    sources = frame.rdd.getNumPartitions()
     while sources > FAN_IN:
         parents = partials.withColumn("parent", F.floor(F.col("source") / FAN_IN))
         partials = parents.groupBy("key", "parent").applyInArrow(merge_level, _SCHEMA)
         sources = math.ceil(sources / FAN_IN)
     # Dealing keys by number keeps them on separate cores; a hash would let them collide.
-    dealt = partials.repartitionById(min(keys, cores), "key")
+    dealt = partials.repartitionById(min(keys, parallelism(spark)), "key")
     results = dealt.groupBy("key").applyInArrow(finish_key, _SCHEMA).toArrow()
     return {row["key"]: pickle.loads(row["partial"]) for row in results.to_pylist()}
 

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from pelage.arrays import repeatable_dot, rows_by_label, to_matrix
 from pelage.functions.names import REST
@@ -106,6 +106,7 @@ def predict(
     """
     item_part = items.select(*item_columns, "label", "features")
     model_part = models.select(*model_columns, "label0", "label1", "weights")
+    schema = StructType([*item_part.schema[:-1], *model_part.schema[:-1]]).add("margin", "double")
     bank = SideTable.broadcast(model_part, dimension)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,8 +122,6 @@ def predict(
                         [*left.columns, *right.columns, pa.array(margins[row, model])], schema.names
                     )
 
-    fields = [*item_part.schema[:-1], *model_part.schema[:-1], StructField("margin", DoubleType())]
-    schema = StructType(fields)
     label, label0, label1 = F.col("label"), F.col("label0"), F.col("label1")
     predicted = F.when(F.col("margin") > 0, label1).otherwise(label0)
     actual = F.when((label == label0) | (label == label1), label).otherwise(REST)

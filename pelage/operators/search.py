@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pelage.operators import svm
-from pelage.operators.models import SAVED_COLUMNS
 from pelage.operators.scoring import evaluate
 from pelage.operators.splits import TEST, TRAIN, side_of
 from pelage.operators.tasks import BOTH_KINDS, TASK_ID, index_labels, list_tasks, runnable
@@ -74,12 +73,17 @@ def train_candidates(
     return models.withColumn("model_number", grid.model_number())
 
 
+def rank_candidates(items: DataFrame, models: DataFrame, dimension: int, on: str = TEST) -> DataFrame:
+    """Evaluate trained candidates on one side of the items, and mark the best of each task."""
+    return mark_best(evaluate(side_of(items, on), models, dimension))
+
+
 def try_candidates(
     items: DataFrame, tasks: DataFrame, dimension: int, grid: Grid = DEFAULT_GRID, on: str = TEST
 ) -> DataFrame:
-    """Train the candidates of the runnable tasks, test them on one side, and mark the best."""
+    """Train and test the candidates of the tasks that can be run."""
     models = train_candidates(items, runnable(tasks), dimension, grid)
-    return mark_best(evaluate(side_of(items, on), models, dimension))
+    return rank_candidates(items, models, dimension, on)
 
 
 def mark_best(metrics: DataFrame, task: Sequence[str] = TASK_ID) -> DataFrame:
@@ -88,17 +92,18 @@ def mark_best(metrics: DataFrame, task: Sequence[str] = TASK_ID) -> DataFrame:
     return metrics.withColumn("is_best", F.row_number().over(contest) == 1)
 
 
+def add_winners(tasks: DataFrame, tested: DataFrame) -> DataFrame:
+    """Add the figures of each task's best candidate; they are null for a task that has none."""
+    figures = ("model_id", "model_number", *PARAMETERS, "errors", "accuracy")
+    return tasks.join(tested.where("is_best").select(*TASK_ID, *figures), TASK_ID, "left")
+
+
 def best_per_task(
     items: DataFrame, dimension: int, kinds: Sequence[str] = BOTH_KINDS, grid: Grid = DEFAULT_GRID
 ) -> DataFrame:
-    """Every task with its winning model. A task that cannot be run has nulls for the winner.
-
-    The winner is picked on the test items, so its accuracy is somewhat optimistic.
-    """
+    """Every task with its winner, which is picked on the test items and so looks a little too good."""
     tasks = list_tasks(items, kinds)
-    winners = try_candidates(items, tasks, dimension, grid).where("is_best")
-    figures = winners.select(*TASK_ID, *SAVED_COLUMNS, "model_number", "errors", "accuracy")
-    return tasks.join(figures, TASK_ID, "left")
+    return add_winners(tasks, try_candidates(items, tasks, dimension, grid))
 
 
 def _records(names: Sequence[str], rows: Iterable[tuple]) -> Column:

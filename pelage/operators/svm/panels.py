@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Iterable
 
 import numpy as np
 
@@ -49,13 +50,20 @@ def next_pass(
 
 def _form_panels(fits: Fits, numbers: np.ndarray, sizes: dict[str, int]) -> list[np.ndarray]:
     """Group fits that are at the same iteration and lie between the same two sets of classes."""
-    tasks = list(zip(fits.label0[numbers], fits.label1[numbers]))
+
+    def largest_first(labels: Iterable[str]) -> list[str]:
+        return sorted(labels, key=lambda label: (label != REST, -sizes[label], label))
+
+    def sets_of(labels: Iterable[str]) -> dict[str, int]:
+        classes = largest_first(set(labels) - {REST})
+        return {label: place // per_side for place, label in enumerate(classes)} | {REST: -1}
+
+    tasks = [tuple(largest_first(pair)) for pair in zip(fits.label0[numbers], fits.label1[numbers])]
     per_side = _CLASSES_PER_SIDE if len(set(tasks)) > _FEW_TASKS else 1
-    classes = sorted(sizes.keys() - {REST}, key=lambda label: (-sizes[label], label))
-    side = {label: place // per_side for place, label in enumerate(classes)} | {REST: -1}
+    larger_set, smaller_set = map(sets_of, zip(*tasks))
     panels = defaultdict(list)
-    for number, labels in zip(numbers, tasks):
-        panels[(*sorted(map(side.get, labels)), fits.iterations_run[number])].append(number)
+    for number, (larger, smaller) in zip(numbers, tasks):
+        panels[larger_set[larger], smaller_set[smaller], fits.iterations_run[number]].append(number)
     return [np.array(panels[key]) for key in sorted(panels)]
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import cached_property
 
@@ -14,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from pelage.arrays import from_matrix, to_matrix
 from pelage.functions.names import REST
-from pelage.operators.partials import tree_aggregate
+from pelage.operators.partials import few_partitions, tree_aggregate
 from pelage.operators.sharing import SideTable
 from pelage.operators.svm.blocks import pack_blocks, unpack_blocks
 from pelage.operators.svm.descent import descend
@@ -27,10 +28,13 @@ from pelage.storage import Location
 
 _FITS_PER_WAVE = 8192
 _BORDER_BYTES = 64 * MB
+_ROW_GROUP_BYTES = 8 * MB
 
 _FIT_ORDER = ("label0", "label1", "draw", "step_size", "reg_param", "cost0", "cost1")
 _DEFAULTS = {"draw": 0, "cost0": 1.0, "cost1": 1.0, "iterations_run": 0, "converged": False}
-_RESULTS = "model_id bigint, num_iter int, iterations_run int, converged boolean, weights array<double>"
+_RESULTS = (
+    "model_id bigint, num_iter int, iterations_run int, converged boolean, weights array<double>"
+)
 
 
 def train(examples: DataFrame, fits: DataFrame, schedule: Schedule, dimension: int) -> DataFrame:
@@ -52,7 +56,7 @@ class TrainingSet:
         self._spark = examples.sparkSession
         self._dimension = dimension
         self._keyed = keyed
-        self._blocks = pack_blocks(examples, keyed)
+        self._blocks = pack_blocks(few_partitions(examples), keyed)
 
     def __enter__(self) -> TrainingSet:
         self._blocks.persist()
@@ -83,10 +87,8 @@ class TrainingSet:
         folder = Location.of(self._spark, fresh_folder(self._spark, "models"))
         n_models = 0
         for wave in queue.batches(wave_size):
-            with (folder / f"from-{n_models}.parquet").create() as file:
-                models = pa.concat_tables(self._train_wave(wave, kept.names, schedule))
-                ids = pa.array(range(n_models, n_models + len(models)), pa.int64())
-                pq.write_table(models.append_column("model_id", ids), file, use_dictionary=False)
+            models = pa.concat_tables(self._train_wave(wave, kept.names, schedule))
+            _store(models, folder, first_id=n_models)
             n_models += len(models)
         schema = StructType([*kept, *results])
         if n_models == 0:
@@ -105,7 +107,7 @@ class TrainingSet:
 
         while fits.unfinished(schedule).any():
             plan, members = next_pass(fits, sizes, schedule, border_rows, parallelism(self._spark))
-            outcomes = self._run_pass(plan, sizes[REST])
+            outcomes = self._run_pass(plan)
             for panel, (advanced, passed) in outcomes.items():
                 fits.put(members[panel], advanced)
                 for stop, weights in passed.items():
@@ -140,21 +142,27 @@ class TrainingSet:
             raise ValueError("There are no examples to train on")
         return sizes
 
-    def _run_pass(self, plan: Pass, n_rows: int) -> dict[int, tuple[Fits, dict[int, np.ndarray]]]:
+    def _run_pass(self, plan: Pass) -> dict[int, tuple[Fits, dict[int, np.ndarray]]]:
         shared = self._spark.sparkContext.broadcast(plan)
         try:
             return tree_aggregate(
-                self._blocks.select("block"),
+                self._blocks,
                 summarize=lambda batches: enumerate(screen(unpack_blocks(batches), shared.value)),
                 merge=Evidence.merge,
                 finish=lambda panel, evidence: descend(shared.value, panel, evidence),
                 keys=len(plan.shares),
-                size_in_bytes=8 * self._dimension * n_rows,
             )
         finally:
             shared.destroy()
 
 
+def _store(models: pa.Table, folder: Location, first_id: int) -> None:
+    ids = pa.array(range(first_id, first_id + len(models)), pa.int64())
+    rows_per_group = math.ceil(len(models) * _ROW_GROUP_BYTES / models.nbytes)
+    with (folder / f"from-{first_id}.parquet").create() as file:
+        pq.write_table(models.append_column("model_id", ids), file, rows_per_group)
+
+
 def _read_fits(wave: pa.RecordBatch, dimension: int) -> Fits:
     columns = {name: np.full(len(wave), default) for name, default in _DEFAULTS.items()}
     for name in ("label0", "label1", "step_size", "reg_param", *_DEFAULTS):

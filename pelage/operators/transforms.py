@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pelage.arrays import from_matrix, to_matrix
-from pelage.operators.partials import tree_aggregate
+from pelage.operators.partials import few_partitions, tree_aggregate
 from pelage.runtime import ship_package
 
 _SCATTER_ROWS_PER_KEY = 64
@@ -104,13 +104,8 @@ def _scatter_matrix(examples: DataFrame, moments: Standardizer) -> np.ndarray:
 
     if moments.n_items == 0:
         return np.zeros((dimension, dimension))
-    bands = tree_aggregate(
-        examples.select("features"),
-        summarize,
-        merge=sum,
-        keys=len(starts),
-        size_in_bytes=8 * dimension * moments.n_items,
-    )
+    vectors = few_partitions(examples.select("features"))
+    bands = tree_aggregate(vectors, summarize, merge=sum, keys=len(starts))
     return np.vstack([bands[key] for key in sorted(bands)])
 
 

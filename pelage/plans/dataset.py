@@ -12,7 +12,7 @@ from pelage.operators.features import labelled_items, usable_vectors
 from pelage.operators.models import against_rest, newest_models, usable_models
 from pelage.operators.networks import FEATURE_LAYER, TableNetwork
 from pelage.operators.splits import split_randomly
-from pelage.sources.inputs import read_feature_files, read_parquet, read_photos
+from pelage.sources.inputs import read_feature_files, read_photos
 
 # The length of the vectors in feature_vectors, feature_files and saved_models, unless one is given.
 DIMENSION = 128
@@ -43,7 +43,7 @@ class Dataset:
         return f"{self.folder}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        return read_parquet(self.spark, self.path(name), _SCHEMAS[name])
+        return self.spark.read.schema(_SCHEMAS[name]).parquet(self.path(name))
 
     def photos(self) -> DataFrame:
         return read_photos(self.spark, self.path("image_files"))

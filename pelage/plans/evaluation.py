@@ -96,8 +96,11 @@ def sampled_accuracy(
     The error bound is six times the largest standard error that a share can have.
     """
     data = Dataset(spark, tables, dimension)
-    items = data.items()
-    sample = items.where(bucket_of("item_id", f"sample {seed}") < percent)
+    is_drawn = bucket_of("item_id", f"sample {seed}") < percent
+    # One scan of the vectors leaves every item's label, for the exact counts, and the sample.
+    kept = F.when(is_drawn, F.col("features")).alias("features")
+    items = materialize(data.items().select("label", kept))
+    sample = items.where("features IS NOT NULL")
     # The rollup's total stands under the name of the rest, whose tasks hold every item.
     sizes = materialize(items.rollup("label").count().fillna(REST, ["label"]))
     return (

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pelage import schemas
@@ -98,7 +98,9 @@ def scan_feature_files(
     files = Dataset(spark, tables).feature_files()
     output = output or fresh_folder(spark, "feature-files")
     features, quarantine = load_feature_files(files, output, dimension, strict)
-    loaded = features.select("item_id", "label", label_status().alias("status"), *_checksums())
+    loaded = features.select(
+        "item_id", "label", label_status().alias("status"), *vectors.checksums("features")
+    )
     rejected = quarantine.select(
         F.col("path").alias("item_id"),
         label_from_path("path").alias("label"),
@@ -142,7 +144,8 @@ def write_feature_files(
     output = output or fresh_folder(spark, "export")
     write_folder(to_feature_files(spread(Dataset(spark, tables, dimension).vectors())), output)
     files = read_folder(spark, output).withColumn("content", F.col("content").cast("string"))
-    return parse_feature_files(files, dimension).select("path", "label", *_checksums())
+    parsed = parse_feature_files(files, dimension)
+    return parsed.select("path", "label", *vectors.checksums("features"))
 
 
 def upsert_feature_table(
@@ -162,10 +165,3 @@ def upsert_feature_table(
 
 def _rejects(parsed: DataFrame) -> DataFrame:
     return parsed.where(~has_vector()).selectExpr("path", "status AS reason")
-
-
-def _checksums() -> list[Column]:
-    return [
-        vectors.norm("features").alias("norm"),
-        vectors.weighted_sum("features").alias("weighted_sum"),
-    ]

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pelage.functions.names import is_class
+from pelage.operators import search
 from pelage.operators.features import as_vectors, labelled_items
 from pelage.operators.scoring import predict
 from pelage.operators.search import DEFAULT_GRID, PARAMETERS, Grid, best_per_task, try_candidates
 from pelage.operators.sharing import lookup
 from pelage.operators.splits import TEST, side_of, split_after_first, split_randomly
-from pelage.operators.tasks import AGAINST_REST, PAIR, list_tasks
+from pelage.operators.tasks import AGAINST_REST, PAIR, list_tasks, runnable
 from pelage.plans.dataset import DIMENSION, WIDE_DIMENSION, Dataset
 from pelage.plans.ingest import load_feature_files
 from pelage.plans.preparation import FIRST_N
@@ -36,11 +37,13 @@ def search_and_report(
     Under ``output`` go those rows as the table ``results``, the winners as the table ``models``, and
     the JSON report.
     """
-    best = materialize(best_per_task(items, dimension, grid=grid))
-    save_models(best.where("weights IS NOT NULL"), output)
-    results = write_table(best.select(*_TASK_RESULT), f"{output}/results")
+    tasks = list_tasks(items)
+    models = search.train_candidates(items, runnable(tasks), dimension, grid)
+    best = search.add_winners(tasks, search.rank_candidates(items, models, dimension))
+    results = write_table(best.select(*_TASK_RESULT, "model_id"), f"{output}/results")
+    save_models(models.join(results, "model_id", "left_semi"), output)
     write_report(results, output)
-    return results
+    return results.drop("model_id")
 
 
 def classifiers_from_files(

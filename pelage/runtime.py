@@ -11,6 +11,7 @@ import zipfile
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark import SparkContext
@@ -85,14 +86,14 @@ def spread(frame: DataFrame, scan: DataFrame | None = None) -> DataFrame:
 
 
 def publish_archive(spark: SparkSession, extension: str, entries: dict[str, bytes]) -> str:
-    """Write a zip archive to the shared folder and return its path."""
+    """Write a zip archive to the shared folder and return its URI."""
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w") as archive:
         for entry, content in entries.items():
             archive.writestr(entry, content)
     target = Location.of(spark, f"{fresh_folder(spark, 'code')}.{extension}")
     target.write([buffer.getvalue()])
-    return str(target)
+    return quote(str(target), safe=":/@")
 
 
 def ship_package(spark: SparkSession) -> None:

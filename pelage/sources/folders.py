@@ -7,18 +7,19 @@ is a DataFrame like any other.
 from __future__ import annotations
 
 import math
+import posixpath
 from collections import deque
 from collections.abc import Iterator
 from functools import reduce
+from itertools import islice
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pelage.runtime import materialize, parallelism, ship_package
 from pelage.settings import MB
-from pelage.storage import UNFINISHED_PREFIX, Location
+from pelage.storage import UNFINISHED_PREFIX, Entry, Location
 
 # After this many entries a listing task hands the folders it has not opened to the next stage.
 ENTRIES_PER_TASK = 50_000
@@ -27,7 +28,7 @@ _FILES_PER_TASK = 20_000
 _BYTES_PER_TASK = 128 * MB
 _FILES_PER_BATCH = 256
 
-_LISTING = "path string, is_folder boolean, n_bytes bigint, modified_at timestamp"
+_LISTING = "path string, is_folder boolean, n_bytes bigint, modified_ns bigint"
 _FILES = "path string, modified_at timestamp, content binary"
 
 
@@ -39,9 +40,10 @@ def list_folder(
     root = Location.of(spark, folder)
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in batch["path"].to_pylist():
-                yield from _walk(root, start, entries_per_task)
+        starts = (start for batch in batches for start in batch["path"].to_pylist())
+        entries = (entry for start in starts for entry in _walk(root, start, entries_per_task))
+        while page := list(islice(entries, _FILES_PER_TASK)):
+            yield pa.record_batch(list(zip(*page)), ["path", *Entry._fields[1:]])
 
     levels = []
     unopened = spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
@@ -49,8 +51,12 @@ def list_folder(
         levels.append(materialize(unopened.mapInArrow(walk, _LISTING)))
         unopened = levels[-1].where("is_folder").select("path")
         if unopened.isEmpty():
-            return reduce(DataFrame.union, levels).where(~F.col("is_folder")).drop("is_folder")
+            break
         unopened = unopened.repartition(parallelism(spark))
+    files = reduce(DataFrame.union, levels).where("NOT is_folder")
+    return files.selectExpr(
+        "path", "n_bytes", "timestamp_micros(modified_ns div 1000) AS modified_at"
+    )
 
 
 def read_folder(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
@@ -92,32 +98,19 @@ def write_folder(files: DataFrame, folder: str) -> int:
     return binary.mapInArrow(write, "written bigint").select(F.sum("written")).first()[0] or 0
 
 
-def _walk(root: Location, start: str, budget: int) -> Iterator[pa.RecordBatch]:
-    """List folders from ``start`` on until ``budget`` entries are seen, then name those left over."""
+def _walk(root: Location, start: str, budget: int) -> Iterator[Entry]:
+    """The files from ``start`` down, named by relative path, and the folders left unopened."""
     waiting = deque([start])
     while waiting and budget > 0:
-        prefix = waiting.popleft()
-        entries = (root / prefix).children()
-        budget -= len(entries)
-        waiting.extend(f"{prefix}{e.base_name}/" for e in entries if e.type == fs.FileType.Directory)
-        files = [e for e in entries if e.is_file and not e.base_name.startswith(UNFINISHED_PREFIX)]
-        for first in range(0, len(files), _FILES_PER_TASK):
-            page = files[first : first + _FILES_PER_TASK]
-            yield _listing([(prefix + e.base_name, False, e.size, e.mtime_ns // 1000) for e in page])
-    if waiting:
-        yield _listing([(prefix, True, None, None) for prefix in waiting])
-
-
-def _listing(rows: list[tuple]) -> pa.RecordBatch:
-    paths, is_folder, sizes, times = zip(*rows)
-    return pa.record_batch(
-        {
-            "path": pa.array(paths, pa.string()),
-            "is_folder": pa.array(is_folder, pa.bool_()),
-            "n_bytes": pa.array(sizes, pa.int64()),
-            "modified_at": pa.array(times, pa.timestamp("us", "UTC")),
-        }
-    )
+        folder = waiting.popleft()
+        for entry in (root / folder).children():
+            budget -= 1
+            path = posixpath.join(folder, entry.name)
+            if entry.is_folder and budget > 0:
+                waiting.append(path)
+            elif not entry.name.startswith(UNFINISHED_PREFIX):
+                yield entry._replace(name=path)
+    yield from (Entry(folder, True, 0, 0) for folder in waiting)
 
 
 def _content(file: Location) -> bytes | None:

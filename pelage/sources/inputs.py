@@ -16,9 +16,8 @@ from pelage.storage import Location
 
 def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read plain Parquet, or a table that one of the jobs has stored."""
-    location = Location.of(spark, path)
     stored = StoredTable(spark, path, schema)
-    if not location.info().is_file and stored.version() is not None:
+    if stored.version() is not None:
         return stored.read()
     return spark.read.schema(schema).parquet(path)
 

@@ -19,6 +19,7 @@ from pelage.storage import Location
 
 _PART_NAME = re.compile(r"(\d+)-(added|whole)-[0-9a-f]+")
 _MIN_PARTS_TO_COMPACT = 8
+_WRITE_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 class _Part(NamedTuple):
@@ -83,7 +84,8 @@ class StoredTable:
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
         if self._schema:
             rows = rows.select(*self._schema.names)
-        rows.write.parquet(str(self._folder / f"{version:08d}-{kind}-{uuid.uuid4().hex[:12]}"))
+        part = self._folder / f"{version:08d}-{kind}-{uuid.uuid4().hex[:12]}"
+        rows.write.option(_WRITE_MARKER, "true").parquet(str(part))
 
     def _compact_if_due(self) -> None:
         """Fold in the added rows once they make up half of all writes, which bounds rewriting."""
@@ -92,14 +94,16 @@ class StoredTable:
             self._write(self.read(), "whole", added[0].version)
 
     def _live_parts(self) -> Iterator[_Part]:
-        """The finished parts, newest first, back to the newest whole copy."""
-        matches = (_PART_NAME.fullmatch(entry.base_name) for entry in self._folder.children())
+        """One finished part per version, newest first, back to the newest whole copy."""
+        matches = (_PART_NAME.fullmatch(entry.name) for entry in self._folder.children())
         parts = [_Part(int(match[1]), match[2] == "whole", match[0]) for match in matches if match]
+        latest = None
         for part in sorted(parts, reverse=True):
-            if (self._folder / part.name / "_SUCCESS").exists():
+            if part.version != latest and (self._folder / part.name / "_SUCCESS").exists():
                 yield part
                 if part.is_whole:
                     return
+                latest = part.version
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

@@ -6,12 +6,14 @@ files and the report have fixed names, so they go through Arrow's file systems i
 
 from __future__ import annotations
 
+import os
 import posixpath
 import uuid
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from functools import lru_cache
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
@@ -33,6 +35,13 @@ def _connect(scheme: str, authority: str) -> tuple[fs.FileSystem, str]:
     return system, root.rstrip("/")
 
 
+class Entry(NamedTuple):
+    name: str
+    is_folder: bool
+    n_bytes: int
+    modified_ns: int
+
+
 @dataclass(frozen=True)
 class Location:
     """A file or folder, named so that Spark and every Python worker find the same one."""
@@ -67,10 +76,21 @@ class Location:
     def exists(self) -> bool:
         return self.info().type != fs.FileType.NotFound
 
-    def children(self) -> list[fs.FileInfo]:
-        """The entries of this folder; none if it does not exist."""
+    def children(self) -> Iterator[Entry]:
+        """The entries of this folder; none if there is no such folder."""
+        if self.info().type != fs.FileType.Directory:
+            return
         system, path = self._resolve()
-        return system.get_file_info(fs.FileSelector(path, allow_not_found=True))
+        if self.scheme == "file":
+            # Unlike Arrow's listing, this one does not hold a whole folder in memory.
+            with os.scandir(path) as entries:
+                for entry in entries:
+                    with suppress(FileNotFoundError):
+                        status = entry.stat()
+                        yield Entry(entry.name, entry.is_dir(), status.st_size, status.st_mtime_ns)
+        else:
+            for info in system.get_file_info(fs.FileSelector(path)):
+                yield Entry(info.base_name, not info.is_file, info.size or 0, info.mtime_ns or 0)
 
     def open(self) -> pa.NativeFile:
         system, path = self._resolve()

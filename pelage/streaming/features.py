@@ -6,6 +6,8 @@ newest write per path to a stored table whose readers see the newest of all.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +20,12 @@ from pelage.functions.names import FEATURE_SUFFIX, PHOTO_SUFFIX
 from pelage.operators.embedding import embed_photos
 from pelage.operators.features import has_vector, parse_feature_files
 from pelage.operators.networks import Network
-from pelage.operators.ordering import current_writes
+from pelage.operators.ordering import current_writes, first_per_group
+from pelage.operators.pixels import UNDECODABLE
 from pelage.plans.dataset import DIMENSION, Dataset
-from pelage.runtime import cached, fresh_folder
+from pelage.runtime import cached, fresh_folder, spread
 from pelage.sources.stored import StoredTable
-from pelage.streaming.running import distinct_writes, quarantine_table, replay, start
+from pelage.streaming.running import replay, start
 
 _WRITE = "write_id bigint, modified_at timestamp"
 
@@ -38,17 +41,31 @@ def photo_vectors_table(spark: SparkSession, output: str) -> StoredTable:
     return StoredTable(spark, f"{output}/features", schema, current_writes)
 
 
+def quarantine_table(spark: SparkSession, output: str) -> StoredTable:
+    """The writes that a stream could not use, each once, with the reason."""
+    schema = "write_id bigint, path string, reason string"
+    return StoredTable(spark, f"{output}/quarantine", schema, DataFrame.distinct)
+
+
+@contextmanager
+def parsed_batch(
+    batch: DataFrame, batch_id: int, output: str, dimension: int
+) -> Iterator[DataFrame]:
+    """Parse each distinct write of a batch of feature files once, and quarantine the bad ones."""
+    with cached(parse_feature_files(spread(_distinct_writes(batch), batch), dimension)) as parsed:
+        rejected = parsed.where(~has_vector()).withColumnRenamed("status", "reason")
+        quarantine_table(batch.sparkSession, output).add(rejected, batch_id)
+        yield parsed
+
+
 def track_feature_files(
     writes: DataFrame, output: str, dimension: int, every: str | None = None
 ) -> StreamingQuery:
     """Parse a stream of feature file writes into :func:`file_vectors_table` and a quarantine."""
     table = file_vectors_table(writes.sparkSession, output)
-    quarantine = quarantine_table(writes.sparkSession, output)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        with cached(parse_feature_files(distinct_writes(batch), dimension)) as parsed:
-            rejected = parsed.where(~has_vector()).withColumnRenamed("status", "reason")
-            quarantine.add(rejected, batch_id)
+        with parsed_batch(batch, batch_id, output, dimension) as parsed:
             table.add(current_writes(parsed).withColumnRenamed("path", "item_id"), batch_id)
 
     return start(writes.where(F.col("path").endswith(FEATURE_SUFFIX)), upsert, output, every)
@@ -62,10 +79,13 @@ def track_photos(
     quarantine = quarantine_table(writes.sparkSession, output)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        with cached(embed_photos(distinct_writes(batch), network)) as embedded:
-            rejected = embedded.where("features IS NULL").withColumnRenamed("format", "reason")
-            quarantine.add(rejected, batch_id)
-            table.add(current_writes(embedded), batch_id)
+        # Every write is decoded, but one that the same batch overwrites is spared the network.
+        newest = current_writes(batch.drop("content")).selectExpr("write_id", "true AS is_newest")
+        marked = _distinct_writes(batch).join(newest, "write_id", "left")
+        with cached(embed_photos(spread(marked, batch), network, F.col("is_newest"))) as embedded:
+            rejected = embedded.where(F.col("format") == UNDECODABLE)
+            quarantine.add(rejected.withColumnRenamed("format", "reason"), batch_id)
+            table.add(embedded.where("is_newest"), batch_id)
 
     register_decoder(writes.sparkSession)
     return start(writes.where(F.col("path").endswith(PHOTO_SUFFIX)), upsert, output, every)
@@ -91,3 +111,7 @@ def stream_extract_features(
     current = photo_vectors_table(spark, output).read()
     values = current.select("*", F.posexplode("features").alias("position", "value"))
     return values.select("path", "position", "write_id", "value")
+
+
+def _distinct_writes(batch: DataFrame) -> DataFrame:
+    return first_per_group(batch, ["write_id"], ["modified_at"])

@@ -7,17 +7,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pelage.functions.names import FEATURE_SUFFIX
-from pelage.operators.features import has_vector, labelled_items, parse_feature_files
+from pelage.operators.features import has_vector, labelled_items
 from pelage.operators.multiclass import Rule, classify
 from pelage.operators.ordering import first_per_group
 from pelage.plans.dataset import DIMENSION, Dataset
 from pelage.plans.prediction import add_species, saved_classifier
 from pelage.runtime import cached, fresh_folder
 from pelage.sources.stored import StoredTable
-from pelage.streaming.running import distinct_writes, quarantine_table, replay, start
+from pelage.streaming.features import parsed_batch
+from pelage.streaming.running import replay, start, state_partitions
 
 # Counted from the epoch, so that the session's time zone plays no part.
 _UTC_DAY = "date_from_unix_date(int(floor(unix_seconds(extracted_at) / 86400)))"
+# Counts are added up before the shuffle, so the state's size follows days and classes, not rows.
+_STATE_PARTITIONS = 4
 
 
 def predictions_table(spark: SparkSession, output: str) -> StoredTable:
@@ -47,12 +50,9 @@ def predict_arrivals(
     streaming state. The range of a batch's ids lets the scan skip most of the table.
     """
     table = predictions_table(writes.sparkSession, output)
-    quarantine = quarantine_table(writes.sparkSession, output)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        with cached(parse_feature_files(distinct_writes(batch), dimension)) as parsed:
-            rejected = parsed.where(~has_vector()).withColumnRenamed("status", "reason")
-            quarantine.add(rejected, batch_id)
+        with parsed_batch(batch, batch_id, output, dimension) as parsed:
             id_range = parsed.select(F.min("write_id"), F.max("write_id")).first()
             answered = table.read().where(F.col("write_id").between(*id_range))
             answers = classify(parsed.where(has_vector()), rule).drop("features")
@@ -84,7 +84,8 @@ def watch_accuracy(
             changed.count()
             table.add(changed, batch_id)
 
-    return start(figures, upsert, output, every, mode="update")
+    with state_partitions(rows.sparkSession, _STATE_PARTITIONS):
+        return start(figures, upsert, output, every, mode="update")
 
 
 def stream_predict_class(

@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from pelage.operators.ordering import first_per_group
 from pelage.plans.dataset import Dataset
-from pelage.runtime import ship_package, spread
+from pelage.runtime import ship_package
 from pelage.sources.stored import StoredTable
 from pelage.storage import Location
 
 REPLAY_BATCHES = 3
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def start(
     stream: DataFrame,
@@ -41,6 +43,20 @@ def start(
     )
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Streams started in this block keep their state in ``count`` stores.
+
+    The default is one store per shuffle partition, and each of them writes a file in every batch.
+    """
+    earlier = spark.conf.get(_SHUFFLE_PARTITIONS)
+    spark.conf.set(_SHUFFLE_PARTITIONS, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, earlier)
+
+
 def replay(data: Dataset, name: str, output: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """Read one of the tables as a stream of about ``batches`` micro-batches, as for a backfill.
 
@@ -57,18 +73,6 @@ def replay(data: Dataset, name: str, output: str, batches: int = REPLAY_BATCHES)
     return reader.parquet(path)
 
 
-def distinct_writes(batch: DataFrame) -> DataFrame:
-    """A micro-batch of a log without its repeated rows, spread over the cores."""
-    return spread(first_per_group(batch, ["write_id"], ["modified_at"]), scan=batch)
-
-
-def quarantine_table(spark: SparkSession, output: str) -> StoredTable:
-    """The writes that a stream could not use, each once, with the reason."""
-    schema = "write_id bigint, path string, reason string"
-    return StoredTable(spark, f"{output}/quarantine", schema, DataFrame.distinct)
-
-
 def _count_files(spark: SparkSession, path: str) -> int:
-    folder = Location.of(spark, path)
-    entries = [] if folder.info().is_file else folder.children()
-    return sum(entry.is_file and not entry.base_name.startswith(("_", ".")) for entry in entries)
+    entries = Location.of(spark, path).children()
+    return sum(not (entry.is_folder or entry.name.startswith(("_", "."))) for entry in entries)

@@ -5,8 +5,6 @@ from __future__ import annotations
 import json
 import math
 
-import numpy as np
-
 from pelage.plans import evaluation, ingest
 from pelage.plans.sql.evaluation import EVALUATE_MODELS, WRITE_BEST_REPORT
 from tests.support import plain

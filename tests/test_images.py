@@ -214,14 +214,16 @@ def test_resume_extraction_then_has_nothing_left_to_do(spark, awkward, tmp_path)
 def test_an_onnx_network_is_cut_at_an_inner_layer(spark, awkward, tmp_path, shape):
     weights, layer = np.random.default_rng(0).normal(size=(3, 6)), "block/" * 30 + "fc2"
     (tmp_path / "net.onnx").write_bytes(colour_network(weights / 100, shape, layer))
-    expected = [
-        (path, position, f"{path}.json", value)
-        for path, picture in photo_pixels(awkward).items()
-        if picture is not None
-        for position, value in enumerate(plain.tensor(picture).mean(axis=(0, 1)) @ weights / 100)
-    ]
-    result = extraction.extract_features_pretrained(spark, awkward, f"{tmp_path}/net.onnx", layer)
-    assert_rows(result, expected, tolerance=2e-3)
+    result = extraction.extract_features_pretrained(
+        spark, awkward, f"{tmp_path}/net.onnx", layer, f"{tmp_path}/out"
+    )
+    expected = []
+    for path in photo_vectors(awkward):
+        written = np.array(json.loads((tmp_path / "out" / f"{path}.json").read_text()))
+        means = plain.tensor(photo_pixels(awkward)[path]).mean(axis=(0, 1))
+        np.testing.assert_allclose(written, means @ weights / 100, rtol=2e-3, atol=2e-3)
+        expected.append((path, f"{path}.json", 6, np.linalg.norm(written), written @ range(1, 7)))
+    assert_rows(result, expected)
     with pytest.raises(ValueError, match="Cannot cut"):
         OnnxNetwork(spark, f"{tmp_path}/net.onnx", ["fc9"])
 

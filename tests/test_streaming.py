@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from pelage.plans import extraction
 from pelage.plans.sql.common import parsed
 from pelage.sources.stored import StoredTable
-from pelage.streaming import features, lag, learning, predictions, running, sql
+from pelage.streaming import features, lag, learning, predictions, sql
 from tests.support import invented, plain
 from tests.support.compare import assert_matches_sql, assert_rows, rows_of
 
@@ -59,7 +59,7 @@ def newest_first(tmp_path_factory) -> str:
 def test_feature_files_survive_a_crash(spark, awkward, newest_first, crash_and_restart, tmp_path):
     result = crash_and_restart(features.stream_feature_files, newest_first, "quarantine")
     assert_matches_sql(result, sql.STREAM_FEATURE_FILES, awkward)
-    assert_matches_sql(running.quarantine_table(spark, f"{tmp_path}/out").read(), BAD_WRITES, awkward)
+    assert_matches_sql(features.quarantine_table(spark, f"{tmp_path}/out").read(), BAD_WRITES, awkward)
 
 
 def test_extraction_survives_a_crash(spark, awkward, newest_first, crash_and_restart):
