@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from functools import lru_cache
 from typing import Any, Protocol
@@ -64,11 +65,11 @@ class OnnxNetwork:
     ) -> None:
         self.layers = tuple(layers)
         self._file = Location.of(spark, path)
-        self._modified = self._file.info().mtime_ns
+        self._token = uuid.uuid4()
         _open_onnx(self._file, self.layers)
 
     def __call__(self, tensors: np.ndarray) -> list[np.ndarray]:
-        session = _loaded_onnx(self._file, self._modified, self.layers)
+        session = _loaded_onnx(self._file, self._token, self.layers)
         entry = session.get_inputs()[0]
         if entry.shape[1] == 3:
             tensors = np.ascontiguousarray(tensors.transpose(0, 3, 1, 2))
@@ -105,8 +106,8 @@ def _pool(inputs: np.ndarray, side: int, combine: np.ufunc) -> np.ndarray:
 
 
 @lru_cache(maxsize=1)
-def _loaded_onnx(file: Location, modified: int, layers: tuple[str, ...]) -> Any:
-    """The worker's open session. The file's time is in the key so that a new file is noticed."""
+def _loaded_onnx(file: Location, token: uuid.UUID, layers: tuple[str, ...]) -> Any:
+    """The worker's open session. The token makes a later job read the file anew."""
     return _open_onnx(file, layers)
 
 

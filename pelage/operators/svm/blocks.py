@@ -83,6 +83,8 @@ class ClassRows:
         )
 
     def dense(self) -> np.ndarray:
+        if len(self.values) == len(self) * self.dimension:
+            return self.values.reshape(len(self), self.dimension)
         flat = np.zeros(len(self) * self.dimension)
         row_starts = np.repeat(np.arange(len(self)) * self.dimension, self.lengths)
         flat[row_starts + self.positions] = self.values

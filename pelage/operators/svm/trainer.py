@@ -159,8 +159,9 @@ class TrainingSet:
 def _store(models: pa.Table, folder: Location, first_id: int) -> None:
     ids = pa.array(range(first_id, first_id + len(models)), pa.int64())
     rows_per_group = math.ceil(len(models) * _ROW_GROUP_BYTES / models.nbytes)
-    with (folder / f"from-{first_id}.parquet").create() as file:
-        pq.write_table(models.append_column("model_id", ids), file, rows_per_group)
+    file = pa.BufferOutputStream()
+    pq.write_table(models.append_column("model_id", ids), file, rows_per_group, use_dictionary=False)
+    (folder / f"from-{first_id}.parquet").write([file.getvalue()])
 
 
 def _read_fits(wave: pa.RecordBatch, dimension: int) -> Fits:

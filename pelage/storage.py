@@ -1,7 +1,7 @@
 """Direct file access for the few things that Spark's own readers and writers cannot do.
 
-Spark names its output files itself and skips input files that are empty or start with ``_``. Feature
-files and the report have fixed names, so they go through Arrow's file systems instead.
+Spark names its output files itself and skips input files that are empty or start with ``_``, while
+feature files and the report have fixed names.
 """
 
 from __future__ import annotations
@@ -10,29 +10,24 @@ import os
 import posixpath
 import uuid
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager, suppress
-from dataclasses import dataclass
+from contextlib import closing, suppress
+from dataclasses import dataclass, field, replace
 from functools import lru_cache
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
+from pelage.settings import MB
+
 UNFINISHED_PREFIX = ".pelage-unfinished-"
 
 # Hadoop URI schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-# File systems on which a file is visible while it is written. Object stores publish it on close.
-_NEEDS_RENAME = {"local", "hdfs"}
-
-
-@lru_cache(maxsize=16)
-def _connect(scheme: str, authority: str) -> tuple[fs.FileSystem, str]:
-    if scheme == "file":
-        return fs.LocalFileSystem(), ""
-    system, root = fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/")
-    return system, root.rstrip("/")
+# Object stores publish a file when it is closed. Elsewhere it is written aside and then renamed.
+_OBJECT_STORES = {"s3", "s3a", "s3n", "gs"}
+_BYTES_PER_CALL = 4 * MB
 
 
 class Entry(NamedTuple):
@@ -50,12 +45,15 @@ class Location:
     authority: str
     path: str
 
-    @classmethod
-    def of(cls, spark: SparkSession, path: str) -> Location:
+    @staticmethod
+    def of(spark: SparkSession, path: str) -> Location:
         """Resolve ``path`` as Spark does: without a scheme it is on the default file system."""
-        named = spark._jvm.org.apache.hadoop.fs.Path(path)
-        uri = named.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(named).toUri()
-        return cls(uri.getScheme(), uri.getAuthority() or "", uri.getPath())
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        named = hadoop.Path(path)
+        system = named.getFileSystem(spark._jsc.hadoopConfiguration())
+        uri = system.makeQualified(named).toUri()
+        parts = (uri.getScheme(), uri.getAuthority() or "", uri.getPath())
+        return Location(*parts) if parts[0] == "file" else _HadoopLocation(*parts, hadoop, system)
 
     def __str__(self) -> str:
         return f"{self.scheme}://{self.authority}{self.path}"
@@ -63,24 +61,17 @@ class Location:
     def __truediv__(self, relative: str) -> Location:
         if relative.startswith("/") or ".." in relative.split("/"):
             raise ValueError(f"{relative!r} would lie outside {self}")
-        return Location(self.scheme, self.authority, posixpath.join(self.path, relative))
-
-    def _resolve(self) -> tuple[fs.FileSystem, str]:
-        system, root = _connect(self.scheme, self.authority)
-        return system, root + self.path
-
-    def info(self) -> fs.FileInfo:
-        system, path = self._resolve()
-        return system.get_file_info(path)
+        return replace(self, path=posixpath.join(self.path, relative))
 
     def exists(self) -> bool:
-        return self.info().type != fs.FileType.NotFound
+        system, path = self._in_arrow()
+        return system.get_file_info(path).type != fs.FileType.NotFound
 
     def children(self) -> Iterator[Entry]:
         """The entries of this folder; none if there is no such folder."""
-        if self.info().type != fs.FileType.Directory:
+        system, path = self._in_arrow()
+        if system.get_file_info(path).type != fs.FileType.Directory:
             return
-        system, path = self._resolve()
         if self.scheme == "file":
             # Unlike Arrow's listing, this one does not hold a whole folder in memory.
             with os.scandir(path) as entries:
@@ -93,28 +84,85 @@ class Location:
                 yield Entry(info.base_name, not info.is_file, info.size or 0, info.mtime_ns or 0)
 
     def open(self) -> pa.NativeFile:
-        system, path = self._resolve()
+        system, path = self._in_arrow()
         return system.open_input_file(path)
 
     def read(self) -> bytes:
         with self.open() as stream:
             return stream.read()
 
-    @contextmanager
-    def create(self) -> Iterator[pa.NativeFile]:
-        """Open this file for writing. Readers see the earlier content or the new, never a part."""
-        system, path = self._resolve()
-        draft = path
-        if system.type_name in _NEEDS_RENAME:
-            folder = posixpath.dirname(path)
-            system.create_dir(folder)
-            draft = posixpath.join(folder, UNFINISHED_PREFIX + uuid.uuid4().hex)
-        with system.open_output_stream(draft, compression=None) as stream:
-            yield stream
-        if draft != path:
-            system.move(draft, path)
-
     def write(self, pieces: Iterable[bytes]) -> None:
-        with self.create() as stream:
+        """Give this file a new content. Readers see the earlier one or the new, never a part."""
+        if self.scheme in _OBJECT_STORES:
+            self._fill(pieces)
+            return
+        folder = replace(self, path=posixpath.dirname(self.path))
+        draft = folder / (UNFINISHED_PREFIX + uuid.uuid4().hex)
+        draft._fill(pieces)
+        draft._rename(self)
+
+    def _fill(self, pieces: Iterable[bytes]) -> None:
+        system, path = self._in_arrow()
+        if self.scheme not in _OBJECT_STORES:
+            system.create_dir(posixpath.dirname(path))
+        with system.open_output_stream(path, compression=None) as stream:
+            stream.writelines(pieces)
+
+    def _rename(self, target: Location) -> None:
+        system, path = self._in_arrow()
+        system.move(path, target._in_arrow()[1])
+
+    def _in_arrow(self) -> tuple[fs.FileSystem, str]:
+        system, root = _connect(self.scheme, self.authority)
+        return system, root + self.path
+
+
+@dataclass(frozen=True)
+class _HadoopLocation(Location):
+    """Goes through the session's own file systems, so it reaches whatever Spark reaches.
+
+    Python workers have no JVM. Sent to one, it becomes a plain location.
+    """
+
+    hadoop: Any = field(compare=False)
+    system: Any = field(compare=False)
+
+    def __reduce__(self) -> tuple:
+        return Location, (self.scheme, self.authority, self.path)
+
+    def exists(self) -> bool:
+        return self.system.exists(self._in_hadoop())
+
+    def children(self) -> Iterator[Entry]:
+        if self.system.isDirectory(self._in_hadoop()):
+            for status in self.system.listStatus(self._in_hadoop()):
+                name, modified_ns = status.getPath().getName(), status.getModificationTime() * 10**6
+                yield Entry(name, status.isDirectory(), status.getLen(), modified_ns)
+
+    def open(self) -> pa.NativeFile:
+        with closing(self.system.open(self._in_hadoop())) as stream:
+            return pa.BufferReader(b"".join(iter(lambda: stream.readNBytes(_BYTES_PER_CALL), b"")))
+
+    def _fill(self, pieces: Iterable[bytes]) -> None:
+        with closing(self.system.create(self._in_hadoop())) as stream:
             for piece in pieces:
-                stream.write(piece)
+                for start in range(0, len(piece), _BYTES_PER_CALL):
+                    stream.write(bytes(piece[start : start + _BYTES_PER_CALL]))
+
+    def _rename(self, target: Location) -> None:
+        if not target.exists() and self.system.rename(self._in_hadoop(), target._in_hadoop()):
+            return
+        # Only this interface can rename onto a file. Its options, NONE and OVERWRITE, are passed both.
+        context = self.hadoop.FileContext.getFileContext(self.system.getUri(), self.system.getConf())
+        context.rename(self._in_hadoop(), target._in_hadoop(), self.hadoop.Options.Rename.values())
+
+    def _in_hadoop(self) -> Any:
+        return self.hadoop.Path(str(self))
+
+
+@lru_cache(maxsize=16)
+def _connect(scheme: str, authority: str) -> tuple[fs.FileSystem, str]:
+    if scheme == "file":
+        return fs.LocalFileSystem(), ""
+    system, root = fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/")
+    return system, root.rstrip("/")
