@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from itertools import accumulate
+from collections.abc import Callable, Mapping
+from itertools import accumulate, groupby
+from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,9 +22,21 @@ def bucket_of(item_id: Column | str, seed: Column | int | str = DEFAULT_SEED) ->
     return (F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % BUCKETS).cast("int")
 
 
+def by_bucket(bucket: Column, value_of: Callable[[int], Any]) -> Column:
+    """``value_of(bucket)``, looked up in a constant table.
+
+    A long chain of conditions would do the same, but once the optimizer pushes a filter through it, the
+    id is hashed again for every condition.
+    """
+    runs = groupby(range(BUCKETS), value_of)
+    table = F.concat(*(F.array_repeat(F.lit(value), len(list(run))) for value, run in runs))
+    return F.get(table, bucket)
+
+
 def share_of(bucket: Column, shares: Mapping[str, int]) -> Column:
     """The name of the share that a bucket falls in. Shares are percentages, taken in order."""
     if sum(shares.values()) != BUCKETS or min(shares.values()) < 0:
         raise ValueError(f"Shares must be percentages that add up to {BUCKETS}: {dict(shares)}")
+    *earlier, last = shares
     ends = accumulate(shares.values())
-    return F.coalesce(*(F.when(bucket < end, name) for name, end in zip(shares, ends)))
+    return F.coalesce(*(F.when(bucket < end, name) for name, end in zip(earlier, ends)), F.lit(last))

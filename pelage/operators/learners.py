@@ -1,4 +1,4 @@
-"""Multiclass learners other than the SVM, all built on Spark ML.
+"""Multiclass learners other than the SVM.
 
 The two linear ones return a table with one row per ``class1``, its ``weights`` and its ``intercept``,
 which is what :func:`pelage.operators.multiclass.highest_score` applies.
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pelage.arrays import rows_by_label, to_matrix
 from pelage.functions import vectors
 from pelage.functions.buckets import DEFAULT_SEED
+from pelage.operators.partials import balance
 from pelage.operators.transforms import map_features
 from pelage.runtime import local_frame, materialize, ship_package
 
@@ -37,7 +38,7 @@ def fit_naive_bayes(examples: DataFrame, smoothing: float = 1.0) -> DataFrame:
     partition sends on one sum per class.
     """
     ship_package(examples.sparkSession)
-    partial_sums = examples.select("label", "features").mapInArrow(
+    partial_sums = balance(examples.select("label", "features")).mapInArrow(
         _sum_by_class, "label string, n bigint, sums array<double>"
     )
     sums = vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums")

@@ -22,9 +22,16 @@ _TASKS_PER_CORE = 3
 _SCHEMA = StructType().add("key", "integer").add("source", "integer").add("partial", "binary")
 
 
-def few_partitions(frame: DataFrame) -> DataFrame:
-    """Let one task read many splits: a partial is as large as a model, however few rows it covers."""
-    return frame.coalesce(_TASKS_PER_CORE * parallelism(frame.sparkSession))
+def balance(frame: DataFrame) -> DataFrame:
+    """Lay out the input of :func:`tree_aggregate`.
+
+    A partial is as large as a model however few rows it covers, so a task reads many splits of a
+    large input. A small input is dealt out to as many cores as one level can merge.
+    """
+    cores = parallelism(frame.sparkSession)
+    if frame.rdd.getNumPartitions() < min(cores, FAN_IN):
+        return frame.repartition(min(cores, FAN_IN))
+    return frame.coalesce(_TASKS_PER_CORE * cores)
 
 
 def tree_aggregate(

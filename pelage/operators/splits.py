@@ -12,12 +12,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pelage.functions.buckets import BUCKETS, DEFAULT_SEED, bucket_of, share_of
+from pelage.functions.buckets import BUCKETS, DEFAULT_SEED, bucket_of, by_bucket, share_of
 from pelage.functions.names import photo_number_key
 from pelage.operators.ordering import rank_within, top_per_group
 from pelage.operators.sharing import lookup
 
-TRAIN, VALIDATION, TEST = "train", "validation", "test"
+TRAIN, VALIDATION, TEST, UNUSED = "train", "validation", "test", "unused"
 
 HOLDOUT_SHARES = {TRAIN: 80, TEST: 20}
 VALIDATION_SHARES = {TRAIN: 60, VALIDATION: 20, TEST: 20}
@@ -51,18 +51,23 @@ def split_after_first(items: DataFrame, count: int) -> DataFrame:
 
 def split_into_folds(items: DataFrame, folds: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """One draw per fold: the fold's items are tested and all others train."""
-    fold = F.floor(bucket_of("item_id", seed) * folds / BUCKETS)
-    draws = (F.when(F.col("fold") == number, TEST).otherwise(TRAIN) for number in range(folds))
-    return items.withColumn("fold", fold).withColumn("splits", F.array(*draws))
+
+    def sides(bucket: int) -> list[str]:
+        return [TEST if fold == bucket * folds // BUCKETS else TRAIN for fold in range(folds)]
+
+    return items.withColumn("splits", by_bucket(bucket_of("item_id", seed), sides))
 
 
 def split_by_sizes(items: DataFrame, percents: Sequence[int], seed: int = DEFAULT_SEED) -> DataFrame:
     """One draw per training size, in percent of all items: nested training sets, one test set."""
-    if not all(0 < percent <= HOLDOUT_SHARES[TRAIN] for percent in percents):
-        raise ValueError(f"Training sizes must lie between 1 and {HOLDOUT_SHARES[TRAIN]} percent")
-    tested = F.col("split") == TEST
-    draws = (F.when(tested, TEST).when(F.col("bucket") < size, TRAIN) for size in percents)
-    return split_randomly(items, seed=seed).withColumn("splits", F.array(*draws)).drop("split")
+    most = HOLDOUT_SHARES[TRAIN]
+    if not all(0 < percent <= most for percent in percents):
+        raise ValueError(f"Training sizes must lie between 1 and {most} percent")
+
+    def sides(bucket: int) -> list[str]:
+        return [TEST if bucket >= most else TRAIN if bucket < size else UNUSED for size in percents]
+
+    return items.withColumn("splits", by_bucket(bucket_of("item_id", seed), sides))
 
 
 def splits_of(items: DataFrame) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import pickle
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -16,6 +17,9 @@ from pelage.runtime import ship_package
 from pelage.settings import MB
 
 _BLOCK_BYTES = 24 * MB
+# A large class is cut into runs that stay in the processor's cache between a pass's two products.
+_RUN_BYTES = 1 * MB
+_RUN_ROWS_AT_LEAST = 100
 _BLOCKS = "sizes array<struct<label: string, n_rows: bigint>>, block binary"
 
 
@@ -131,7 +135,9 @@ def _block_sized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _pack_block(batch: pa.RecordBatch) -> Block:
     vectors, draws = to_matrix(batch["features"]), to_matrix(batch["draws"])
     keys = batch["key"].to_numpy().view(np.uint64)
+    run = max(_RUN_BYTES // vectors[0].nbytes, _RUN_ROWS_AT_LEAST)
     return [
         ClassRows.pack(label, vectors[rows], draws[rows], keys[rows])
-        for label, rows in rows_by_label(batch["label"])
+        for label, class_rows in rows_by_label(batch["label"])
+        for rows in np.array_split(class_rows, math.ceil(len(class_rows) / run))
     ]

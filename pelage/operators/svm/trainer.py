@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from pelage.arrays import from_matrix, to_matrix
 from pelage.functions.names import REST
-from pelage.operators.partials import few_partitions, tree_aggregate
+from pelage.operators.partials import balance, tree_aggregate
 from pelage.operators.sharing import SideTable
 from pelage.operators.svm.blocks import pack_blocks, unpack_blocks
 from pelage.operators.svm.descent import descend
@@ -56,7 +56,7 @@ class TrainingSet:
         self._spark = examples.sparkSession
         self._dimension = dimension
         self._keyed = keyed
-        self._blocks = pack_blocks(few_partitions(examples), keyed)
+        self._blocks = pack_blocks(balance(examples), keyed)
 
     def __enter__(self) -> TrainingSet:
         self._blocks.persist()

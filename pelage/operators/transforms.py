@@ -7,16 +7,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pelage.arrays import from_matrix, to_matrix
-from pelage.operators.partials import few_partitions, tree_aggregate
+from pelage.operators.partials import balance, tree_aggregate
 from pelage.runtime import ship_package
 
 _SCATTER_ROWS_PER_KEY = 64
@@ -43,13 +42,16 @@ class Standardizer:
 
     @classmethod
     def fit(cls, examples: DataFrame, dimension: int) -> Standardizer:
-        if examples.isEmpty():
+        def summarize(batches: Iterator[pa.RecordBatch]) -> list[tuple[int, _Moments]]:
+            parts = [_Moments.of(to_matrix(batch["features"])) for batch in batches]
+            return [(0, _Moments.merge(parts))] if parts else []
+
+        vectors = balance(examples.select("features"))
+        moments = tree_aggregate(vectors, summarize, _Moments.merge, keys=1).get(0)
+        if moments is None:
             return cls(0, np.zeros(dimension), np.zeros(dimension))
-        metrics = Summarizer.metrics("count", "mean", "variance", "min", "max")
-        stats = examples.select(metrics.summary(array_to_vector("features"))).first()[0]
-        count, mean, sample_variance, lowest, highest = stats
-        deviation = np.sqrt(sample_variance.toArray() * (count - 1) / count)
-        return cls(count, mean.toArray(), deviation * (lowest.toArray() < highest.toArray()))
+        deviation = np.sqrt(moments.squares / moments.n_rows) * (moments.lowest < moments.highest)
+        return cls(moments.n_rows, moments.mean, deviation)
 
     @property
     def dimension(self) -> int:
@@ -90,6 +92,27 @@ class Projection:
         return map_features(items, lambda rows: _with_constant((rows - self.mean) @ self.directions))
 
 
+class _Moments(NamedTuple):
+    """Figures per position. ``squares`` adds up the squared distances from the mean."""
+
+    n_rows: int
+    mean: np.ndarray
+    squares: np.ndarray
+    lowest: np.ndarray
+    highest: np.ndarray
+
+    @classmethod
+    def of(cls, rows: np.ndarray) -> _Moments:
+        return cls(len(rows), rows.mean(0), len(rows) * rows.var(0), rows.min(0), rows.max(0))
+
+    @classmethod
+    def merge(cls, parts: list[_Moments]) -> _Moments:
+        counts, means, squares, lowest, highest = map(np.array, zip(*parts))
+        mean = counts @ means / counts.sum()
+        between_parts = counts @ (means - mean) ** 2
+        return cls(counts.sum(), mean, squares.sum(0) + between_parts, lowest.min(0), highest.max(0))
+
+
 def _scatter_matrix(examples: DataFrame, moments: Standardizer) -> np.ndarray:
     """The sum of outer products of the centred vectors, merged on the executors in bands of rows."""
     dimension = len(moments.mean)
@@ -104,7 +127,7 @@ def _scatter_matrix(examples: DataFrame, moments: Standardizer) -> np.ndarray:
 
     if moments.n_items == 0:
         return np.zeros((dimension, dimension))
-    vectors = few_partitions(examples.select("features"))
+    vectors = balance(examples.select("features"))
     bands = tree_aggregate(vectors, summarize, merge=sum, keys=len(starts))
     return np.vstack([bands[key] for key in sorted(bands)])
 

@@ -7,7 +7,7 @@ table of events, and each batch redoes an as-of match for the paths and days tha
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,6 +21,7 @@ from pelage.streaming.running import replay, start
 DEADLINE_HOURS = 24
 
 _MICROS_PER_HOUR = 3_600_000_000
+_PATH_GROUPS = 1 << 20
 _EVENTS = "is_upload boolean, write_id bigint, path string, micros bigint"
 
 
@@ -66,7 +67,8 @@ def track_lag(
         first, last = batch.select(F.min("micros"), F.max("micros")).first()
         if first is not None:
             nearby = history.read().where(F.col("micros").between(first - deadline, last + deadline))
-            touched = nearby.join(batch.select("path").distinct(), "path", "left_semi")
+            groups = batch.select(_path_group().alias("group")).distinct()
+            touched = nearby.join(F.broadcast(groups), _path_group() == F.col("group"), "left_semi")
             matches.add(match_uploads(touched.distinct(), deadline), batch_id)
 
     events = uploads.union(extractions.withColumn("path", photo_path("path")))
@@ -86,6 +88,14 @@ def stream_extraction_lag(spark: SparkSession, tables: str, output: str | None =
     )
 
 
+def _path_group() -> Column:
+    """One of a fixed number of groups, so that those of any batch are few enough to broadcast.
+
+    Matching again a path that only shares its group with a new event changes nothing.
+    """
+    return F.pmod(F.xxhash64("path"), F.lit(_PATH_GROUPS))
+
+
 def _events(writes: DataFrame, suffix: str, is_upload: bool) -> DataFrame:
     return writes.where(F.col("path").endswith(suffix)).selectExpr(
         f"{is_upload} AS is_upload", "write_id", "path", "unix_micros(modified_at) AS micros"
