@@ -8,7 +8,7 @@ import numpy as np
 
 from pelage.operators.sides import Sides
 from pelage.operators.svm.blocks import Block
-from pelage.operators.svm.screening import Evidence, hinge_gaps
+from pelage.operators.svm.screening import Evidence, hinge_gaps, nearest_limit, steps_away
 from pelage.operators.svm.state import Fits, Pass
 
 # The border is screened once more: most iterations look only at this share of it.
@@ -80,8 +80,7 @@ class _Rows:
         """The rows nearest to the hinge, the pull of the others, and how far that pull holds."""
         margins = self.margins(fits)
         gaps = hinge_gaps(margins, self.norms, (self.costs != 0) & ~fits.converged[:, None])
-        steps_away = np.append((gaps / fits.speed[:, None]).min(axis=0), np.inf)
-        quota = min(max(int(_NEAR_SHARE * len(self.norms)), _NEAR_ROWS_AT_LEAST), len(self.norms))
-        is_near = steps_away[:-1] < np.partition(steps_away, quota)[quota]
-        radius = gaps.min(axis=1, where=~is_near, initial=np.inf)
+        steps = steps_away(gaps, fits.speed)
+        is_near = steps < nearest_limit(steps, max(int(_NEAR_SHARE * len(steps)), _NEAR_ROWS_AT_LEAST))
+        radius = np.where(is_near, np.inf, gaps).min(axis=1, initial=np.inf)
         return self.where(is_near), self.pull((margins < 1) & ~is_near), radius

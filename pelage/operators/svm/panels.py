@@ -17,8 +17,8 @@ _CLASSES_PER_SIDE = 4
 _FEW_TASKS = 16
 # One pass forwards at most this many full borders per core, shared out among its panels.
 _BORDERS_PER_CORE = 3
-# A smaller share of the rows hardly ever covers a second iteration, so none are forwarded.
-_LEAST_USEFUL_SHARE = 0.005
+# A smaller share of the rows saves fewer passes than it costs to find, so none are forwarded.
+_LEAST_USEFUL_SHARE = 0.01
 _SAMPLE_SUM_BYTES = 32 * MB
 
 

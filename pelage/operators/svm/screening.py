@@ -47,6 +47,16 @@ def hinge_gaps(margins: np.ndarray, norms: np.ndarray, used: np.ndarray) -> np.n
         return np.where(used, np.abs(margins - 1) / norms, np.inf)
 
 
+def steps_away(gaps: np.ndarray, speed: np.ndarray) -> np.ndarray:
+    """For each row, the iterations until the first fit could reach it at its present speed."""
+    return (gaps / speed[:, None]).min(axis=0)
+
+
+def nearest_limit(steps: np.ndarray, quota: int) -> float:
+    """The highest limit that at most ``quota`` of the rows lie below."""
+    return np.partition(steps, quota)[quota] if quota < len(steps) else np.inf
+
+
 class _Scored:
     """Rows of one class under the fits that use the class. Matrices are fits by rows."""
 
@@ -75,15 +85,16 @@ def screen(blocks: Iterable[Block], plan: Pass) -> list[Evidence]:
     n_samples = len(plan.iterations) if plan.schedule.is_sampled else 1
     settled = np.zeros((n_samples, *plan.fits.weights.shape))
     sizes = np.zeros(settled.shape[:2])
-    radius = np.full(len(plan.panels), np.inf if plan.shares.any() else 0.0)
+    radius = np.where(plan.shares[plan.panels] > 0, np.inf, 0)
     borders: list[Block] = [[] for _ in plan.shares]
 
     for block in blocks:
-        used = [rows for rows in block if len(sides_of(rows.label)[0])]
+        used = (rows for rows in block if len(sides_of(rows.label)[0]))
         classes = (_Scored(rows, *sides_of(rows.label), plan) for rows in used)
-        if used and plan.shares.any():
+        if plan.shares.any():
             classes = list(classes)
-            _set_border_aside(classes, plan, radius, borders)
+            for panel, parts in _parts_by_panel(classes, plan).items():
+                borders[panel] += _take_border(parts, plan.shares[panel], plan.fits.speed, radius)
         for scored in classes:
             scored.add_pull(settled)
             sizes[:, scored.fits] += scored.sizes
@@ -95,30 +106,33 @@ def screen(blocks: Iterable[Block], plan: Pass) -> list[Evidence]:
     ]
 
 
-def _set_border_aside(
-    classes: list[_Scored], plan: Pass, radius: np.ndarray, borders: list[Block]
-) -> None:
-    """Move a block's border rows from its violators to ``borders``; the rest limit ``radius``."""
-    gaps = [hinge_gaps(scored.margins, scored.rows.norms, scored.copies) for scored in classes]
-    for scored, gap, sent in zip(classes, gaps, _choose_border(classes, gaps, plan)):
-        kept = ~sent[plan.panels[scored.fits]]
-        scored.violators *= kept
-        nearest = np.where(kept, gap, np.inf).min(axis=1, initial=np.inf)
-        radius[scored.fits] = np.minimum(radius[scored.fits], nearest)
-        for panel in np.flatnonzero(sent.any(axis=1)):
-            borders[panel].append(scored.rows.where(sent[panel]))
-
-
-def _choose_border(classes: list[_Scored], gaps: list[np.ndarray], plan: Pass) -> list[np.ndarray]:
-    """For each class, which rows go to which panel: the panel's share that it would reach first."""
-    ends = np.cumsum([len(scored.rows) for scored in classes])
-    # The spare last column serves as the cutoff of a panel that takes all of its rows.
-    steps_away = np.full((len(plan.shares), ends[-1] + 1), np.inf)
-    for scored, gap, end in zip(classes, gaps, ends):
-        panels, firsts = np.unique(plan.panels[scored.fits], return_index=True)
-        steps = np.split(gap / plan.fits.speed[scored.fits, None], firsts[1:])
-        for panel, panel_steps in zip(panels, steps):
-            steps_away[panel, end - len(scored.rows) : end] = panel_steps.min(axis=0)
-    quotas = (plan.shares * np.isfinite(steps_away).sum(axis=1)).astype(int)
-    cutoffs = [np.partition(steps, quota)[quota] for steps, quota in zip(steps_away, quotas)]
-    return np.split(steps_away < np.array(cutoffs)[:, None], ends, axis=1)[:-1]
+def _parts_by_panel(classes: list[_Scored], plan: Pass) -> dict[int, list[tuple[_Scored, slice]]]:
+    """For each panel that is due a border: the rows that it uses, and its lines in their matrices."""
+    parts = defaultdict(list)
+    for scored in classes:
+        found = np.unique(plan.panels[scored.fits], return_index=True, return_counts=True)
+        for panel, first, count in zip(*found):
+            if plan.shares[panel]:
+                parts[panel].append((scored, slice(first, first + count)))
+    return parts
+
+
+def _take_border(
+    parts: list[tuple[_Scored, slice]], share: float, speed: np.ndarray, radius: np.ndarray
+) -> Block:
+    """Take out the share of a panel's rows that it would reach first; the rest limit ``radius``."""
+    if share == 1:
+        for scored, lines in parts:
+            scored.violators[lines] = 0
+        return [scored.rows for scored, _ in parts]
+    gaps = [hinge_gaps(s.margins[lines], s.rows.norms, s.copies[lines]) for s, lines in parts]
+    steps = [steps_away(gap, speed[s.fits[lines]]) for gap, (s, lines) in zip(gaps, parts)]
+    limit = nearest_limit(np.concatenate(steps), int(share * sum(map(len, steps))))
+    border = []
+    for (scored, lines), gap, row_steps in zip(parts, gaps, steps):
+        fits, is_near = scored.fits[lines], row_steps < limit
+        radius[fits] = np.minimum(radius[fits], np.where(is_near, np.inf, gap).min(1, initial=np.inf))
+        if is_near.any():
+            scored.violators[lines] *= ~is_near
+            border.append(scored.rows.where(is_near))
+    return border
