@@ -62,6 +62,7 @@ def fit_logistic(examples: DataFrame, reg_param: float = 0.01, tolerance: float
     Spark's solver divides each feature by its deviation, which blows up the penalty on an almost
     constant one and can stall it far from the optimum. So it is given rotated features, whose
     variances are all alike. A rotation changes neither loss nor penalty, and is undone afterwards.
+    It does not help against single vectors a thousand times longer than the rest; remove those first.
     """
     spark = examples.sparkSession
     indexed, labels = _index_classes(map_features(examples, _rotate))

@@ -14,6 +14,18 @@ Three things keep the number of passes over the data low, and none of them chang
   those rows where they lie, forwards a bounded number of rows near the hinge, and notes how far
   ``w`` may move before the sum goes stale. The reduce side takes every iteration that this covers,
   and always at least one.
+
+The terms that the modules use, in the order of a run:
+
+=========  =============  ======================================================================
+fit        ``state``      One task with one step size and regularization, being trained.
+wave       ``trainer``    As many fits as can be broadcast at once; usually all of them.
+block      ``blocks``     Some megabytes of examples, packed by class and cached on an executor.
+panel      ``panels``     Fits that use much the same rows. It is the key of a pass's shuffle.
+border     ``screening``  The rows near the hinge that a pass forwards to a panel.
+evidence   ``screening``  The border, the summed pull of all other rows, and how far that holds.
+snapshot   ``descent``    A fit's weights at one of the iteration counts: a finished model.
+=========  =============  ======================================================================
 """
 
 from pelage.operators.svm.state import Schedule

@@ -13,6 +13,8 @@ from pelage.operators.svm.state import Fits, Pass, Schedule
 from pelage.settings import MB
 
 _CLASSES_PER_SIDE = 4
+# The reduce side holds matrices of fits by border rows, so a large grid is cut into several panels.
+_FITS_PER_PANEL = 128
 # With no more tasks than this left, each gets a panel of its own and so a border that suits it.
 _FEW_TASKS = 16
 # One pass forwards at most this many full borders per core, shared out among its panels.
@@ -64,7 +66,11 @@ def _form_panels(fits: Fits, numbers: np.ndarray, sizes: dict[str, int]) -> list
     panels = defaultdict(list)
     for number, (larger, smaller) in zip(numbers, tasks):
         panels[larger_set[larger], smaller_set[smaller], fits.iterations_run[number]].append(number)
-    return [np.array(panels[key]) for key in sorted(panels)]
+    return [
+        part
+        for _, members in sorted(panels.items())
+        for part in np.array_split(members, math.ceil(len(members) / _FITS_PER_PANEL))
+    ]
 
 
 def _fair_limit(rows: np.ndarray, limit: int, borders: int) -> int:

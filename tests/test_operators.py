@@ -77,10 +77,12 @@ def test_lookup_equals_a_join(spark, skewed, configure, how, limit):
     assert_rows(lookup(skewed, table, "name", how), rows_of(skewed.join(table, "name", how)))
 
 
-def test_a_large_side_table_stays_in_files_and_in_order(skewed, configure):
-    configure(SIDE_TABLE_BYTES.key, 10_000)
+@pytest.mark.parametrize(("limit", "in_files"), [(10_000, True), (10_000_000, False)])
+def test_a_side_table_is_loaded_only_within_the_limit(skewed, configure, monkeypatch, limit, in_files):
+    configure(SIDE_TABLE_BYTES.key, limit)
+    monkeypatch.setattr("pelage.operators.sharing._DIRECT_FETCH_BYTES", 5_000)
     table = SideTable.of(skewed.sort(F.desc("id")))
-    assert table.rows is None and len(table.files) > 1
+    assert (table.rows is None) == (len(table.files) > 1) == in_files
     assert [n for batch in table.batches(100) for n in batch["id"].to_pylist()] == [*range(3000)][::-1]
 
 

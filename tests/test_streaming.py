@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from pelage import schemas
 from pelage.plans import extraction
 from pelage.plans.sql.common import parsed
 from pelage.sources.stored import StoredTable
@@ -62,6 +63,24 @@ def test_feature_files_survive_a_crash(spark, awkward, newest_first, crash_and_r
     assert_matches_sql(features.quarantine_table(spark, f"{tmp_path}/out").read(), BAD_WRITES, awkward)
 
 
+def test_a_running_stream_picks_up_new_files(spark, tmp_path):
+    hour, inbox, output = timedelta(hours=1), tmp_path / "inbox", f"{tmp_path}/out"
+    arrivals = [(0, "[1]", [1.0]), (-1, "[2]", [1.0]), (2, "[3]", [3.0]), (3, "[", None)]
+    inbox.mkdir()
+    writes = spark.readStream.schema(schemas.FEATURE_WRITES).parquet(str(inbox))
+    query = features.track_feature_files(writes, output, dimension=1, every="100 milliseconds")
+    try:
+        for number, (hours, content, current) in enumerate(arrivals):
+            write = (number, "owl_1.jpg.json", invented.START + hours * hour, content)
+            invented.write_rows("feature_files", [write], tmp_path / "draft")
+            (tmp_path / "draft").rename(inbox / f"{number}.parquet")
+            while features.file_vectors_table(spark, output).version() != number:
+                query.processAllAvailable()
+            assert_rows(features.file_vectors_table(spark, output).read().select("features"), [(current,)])
+    finally:
+        query.stop()
+
+
 def test_extraction_survives_a_crash(spark, awkward, newest_first, crash_and_restart):
     result = crash_and_restart(features.stream_extract_features, newest_first, "features")
     batch = extraction.extract_features(spark, awkward).drop("feature_path")

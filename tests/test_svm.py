@@ -94,6 +94,16 @@ def test_waves_and_merge_levels_change_no_model(spark, awkward, configure, passe
     assert sorted(row.model_id for row in models.collect()) == list(range(45))
 
 
+def test_a_large_grid_is_cut_into_bounded_panels(spark, awkward, passes):
+    steps, items = [n / 100 for n in range(1, 151)], Dataset(spark, awkward).split_items()
+    (task,) = [task for task in plain.table_tasks(awkward) if task.key == "Abel_vs._k_unit"]
+    tasks = list_tasks(items).where(f"task_key = '{task.key}'")
+    models = train_candidates(items, tasks, 128, Grid([5], steps))
+    expected = [(number, task.weights(5, step)[0]) for number, step in enumerate(steps, 1)]
+    assert_rows(models.selectExpr("model_number", "weights[0]"), expected)
+    assert np.bincount(passes[0].panels).tolist() == [75, 75]
+
+
 def test_training_survives_failed_tasks_and_a_lost_cache(spark, awkward, configure, monkeypatch):
     def fail_first_attempt(batches):
         if TaskContext.get().attemptNumber() == 0:
@@ -180,8 +190,20 @@ def test_screening_never_changes_the_path(seed, n_rows, share, fraction, scale):
         for half in np.array_split(random.permutation(n_rows), 2)
     ]
     pairs = np.array([("a", "b"), ("All", "c"), ("a", "All")], object)
-    ones, zeros, panels = np.ones(3), np.zeros(3, int), np.array([0, 1, 1])
-    fits = Fits(*pairs.T, zeros, ones, ones, ones, ones / 100, +zeros, zeros > 0, np.zeros((3, 5)), +ones)
+    panels = np.array([0, 1, 1])
+    fits = Fits(
+        label0=pairs[:, 0],
+        label1=pairs[:, 1],
+        draw=np.zeros(3, int),
+        cost0=np.ones(3),
+        cost1=np.ones(3),
+        step_size=np.ones(3),
+        reg_param=np.full(3, 0.01),
+        iterations_run=np.zeros(3, int),
+        converged=np.zeros(3, bool),
+        weights=np.zeros((3, 5)),
+        speed=np.ones(3),
+    )
     while fits.iterations_run.min() < 30:
         iterations = range(fits.iterations_run.min() + 1, 31)[:12]
         plan = Pass(fits.take(np.arange(3)), panels, np.full(2, share), iterations, schedule)
