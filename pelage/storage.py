@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import posixpath
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import closing, suppress
@@ -30,6 +31,11 @@ _OBJECT_STORES = {"s3", "s3a", "s3n", "gs"}
 _BYTES_PER_CALL = 4 * MB
 
 
+def literal_path(path: object) -> str:
+    """Escape a path for Spark's readers, which would take ``run[1]`` for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))
+
+
 class Entry(NamedTuple):
     name: str
     is_folder: bool
