@@ -1,6 +1,6 @@
-"""Multiclass learners other than the SVM.
+"""Naive Bayes and random forests over all classes.
 
-The two linear ones return a table with one row per ``class1``, its ``weights`` and its ``intercept``,
+A linear model is a table with one row per ``class1``, its ``weights`` and its ``intercept``,
 which is what :func:`pelage.operators.multiclass.highest_score` applies.
 """
 
@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -22,11 +22,8 @@ from pyspark.sql import functions as F
 from pelage.arrays import rows_by_label, to_matrix
 from pelage.functions import vectors
 from pelage.functions.buckets import DEFAULT_SEED
-from pelage.operators.partials import balance
-from pelage.operators.transforms import map_features
-from pelage.runtime import local_frame, materialize, ship_package
+from pelage.runtime import materialize, ship_package
 
-_CLASS_MODELS = "class1 string, weights array<double>, intercept double"
 _FOREST_ROWS_PER_PARTITION = 100_000
 _FOREST_PARTITIONS_AT_LEAST = 8
 
@@ -38,7 +35,7 @@ def fit_naive_bayes(examples: DataFrame, smoothing: float = 1.0) -> DataFrame:
     partition sends on one sum per class.
     """
     ship_package(examples.sparkSession)
-    partial_sums = balance(examples.select("label", "features")).mapInArrow(
+    partial_sums = examples.select("label", "features").mapInArrow(
         _sum_by_class, "label string, n bigint, sums array<double>"
     )
     sums = vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums")
@@ -56,32 +53,6 @@ def without_negatives(values: np.ndarray) -> np.ndarray:
     return np.maximum(values, 0)
 
 
-def fit_logistic(examples: DataFrame, reg_param: float = 0.01, tolerance: float = 1e-3) -> DataFrame:
-    """Multinomial logistic regression on unscaled features. No rows with fewer than two classes.
-
-    Spark's solver divides each feature by its deviation, which blows up the penalty on an almost
-    constant one and can stall it far from the optimum. So it is given rotated features, whose
-    variances are all alike. A rotation changes neither loss nor penalty, and is undone afterwards.
-    It does not help against single vectors a thousand times longer than the rest; remove those first.
-    """
-    spark = examples.sparkSession
-    indexed, labels = _index_classes(map_features(examples, _rotate))
-    if len(labels) < 2:
-        return local_frame(spark, [], _CLASS_MODELS)
-    model = LogisticRegression(
-        labelCol="class_index",
-        featuresCol="vector",
-        family="multinomial",
-        regParam=reg_param,
-        standardization=False,
-        maxIter=1000,
-        tol=tolerance,
-    ).fit(indexed)
-    weights = _rotate(model.coefficientMatrix.toArray()).tolist()
-    rows = zip(labels, weights, model.interceptVector.toArray().tolist())
-    return local_frame(spark, rows, _CLASS_MODELS)
-
-
 def predict_with_forest(
     examples: DataFrame,
     rows: DataFrame,
@@ -122,12 +93,6 @@ def _sum_by_class(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch({"label": [*counts], "n": [*counts.values()], "sums": [*sums.values()]})
 
 
-def _rotate(rows: np.ndarray) -> np.ndarray:
-    """The discrete Hartley transform, which is orthogonal and its own inverse."""
-    spectrum = np.fft.fft(rows, norm="ortho")
-    return spectrum.real - spectrum.imag
-
-
 def _index_classes(examples: DataFrame) -> tuple[DataFrame, list[str]]:
     indexer = StringIndexer(inputCol="label", outputCol="class_index", stringOrderType="alphabetAsc")
     fitted = indexer.fit(examples)

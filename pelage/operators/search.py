@@ -65,11 +65,14 @@ def list_fits(tasks: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
 
 
 def train_candidates(
-    items: DataFrame, tasks: DataFrame, dimension: int, grid: Grid = DEFAULT_GRID
+    items: DataFrame, tasks: DataFrame, dimension: int, grid: Grid = DEFAULT_GRID, progress: str | None = None
 ) -> DataFrame:
-    """One model per task and candidate, fitted on the task's training items."""
+    """One model per task and candidate, fitted on the task's training items.
+
+    With a ``progress`` folder, a run that was stopped goes on where it had got to.
+    """
     schedule = svm.Schedule(tuple(grid.num_iters))
-    models = svm.train(side_of(items, TRAIN), list_fits(tasks, grid), schedule, dimension)
+    models = svm.train(side_of(items, TRAIN), list_fits(tasks, grid), schedule, dimension, progress)
     return models.withColumn("model_number", grid.model_number())
 
 

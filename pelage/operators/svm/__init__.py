@@ -1,4 +1,4 @@
-"""Training many linear support vector machines at once, on data of any size.
+"""Training many linear support vector machines at once, in the same way on data of any size.
 
 Every fit follows the rule of MLlib's ``SVMWithSGD``: hinge loss, L2 regularization, no intercept.
 With ``s`` = -1 for ``label0`` and +1 for ``label1``, iteration ``t`` computes::
@@ -6,26 +6,9 @@ With ``s`` = -1 for ``label0`` and +1 for ``label1``, iteration ``t`` computes::
     e = step_size / sqrt(t)
     w = (1 - e * reg_param) * w + (e / n) * sum(s * x for rows with s * dot(w, x) < 1)
 
-Three things keep the number of passes over the data low, and none of them changes the result:
-
-* All fits share each pass. The weights go to the data, so no row is copied into its tasks.
-* ``e`` does not depend on the iteration count, so a grid of counts is one run with snapshots.
-* A row far from the hinge stays on its side while ``w`` moves a little. A pass therefore adds up
-  those rows where they lie, forwards a bounded number of rows near the hinge, and notes how far
-  ``w`` may move before the sum goes stale. The reduce side takes every iteration that this covers,
-  and always at least one.
-
-The terms that the modules use, in the order of a run:
-
-=========  =============  ======================================================================
-fit        ``state``      One task with one step size and regularization, being trained.
-wave       ``trainer``    As many fits as can be broadcast at once; usually all of them.
-block      ``blocks``     Some megabytes of examples, packed by class and cached on an executor.
-panel      ``panels``     Fits that use much the same rows. It is the key of a pass's shuffle.
-border     ``screening``  The rows near the hinge that a pass forwards to a panel.
-evidence   ``screening``  The border, the summed pull of all other rows, and how far that holds.
-snapshot   ``descent``    A fit's weights at one of the iteration counts: a finished model.
-=========  =============  ======================================================================
+An iteration is one pass over the cached rows: the weights go to the rows, and only the sums come back.
+All fits share each pass, so no row is copied into its tasks. And as ``e`` does not depend on the
+iteration count, a grid of counts is a single run with snapshots.
 """
 
 from pelage.operators.svm.state import Schedule

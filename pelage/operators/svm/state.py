@@ -1,13 +1,41 @@
-"""The state of a training run, as it is broadcast for each pass."""
+"""The state of a training run, and the two halves of an iteration: the sums and the step."""
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
+from functools import cache
 
 import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from pelage.functions.buckets import DEFAULT_SEED
+from pelage.operators.blocks import Block
+from pelage.operators.sides import Sides
+
+CIRCLE = 1 << 32
+
+
+@dataclass(frozen=True)
+class Sample:
+    """An arc of the circle on which every item has a random place, its key.
+
+    An arc from a random start holds each item with the same probability, whatever earlier arcs held,
+    and yet the items of a sample can be stored side by side.
+    """
+
+    start: int = 0
+    length: int = CIRCLE
+
+    def of(self, block: Block) -> Block:
+        return block if self.length == CIRCLE else block.where((block.keys - self.start) % CIRCLE < self.length)
+
+    def sectors(self, count: int) -> list[int]:
+        """Which of ``count`` equal sectors of the circle the arc touches."""
+        first, last = (key * count // CIRCLE for key in (self.start, self.start + self.length - 1))
+        return sorted({sector % count for sector in range(first, last + 1)})
 
 
 @dataclass(frozen=True)
@@ -30,25 +58,21 @@ class Schedule:
         if not 0 < self.batch_fraction <= 1:
             raise ValueError(f"The batch fraction must lie in (0, 1]: {self.batch_fraction}")
 
-    @property
-    def last(self) -> int:
-        return max(self.stops)
-
     @property
     def is_sampled(self) -> bool:
         return self.batch_fraction < 1
 
-    def samples(self, keys: np.ndarray, iterations: range) -> np.ndarray:
-        """Which rows each of these iterations uses. One line serves them all without sampling."""
-        if not self.is_sampled:
-            return np.ones((1, len(keys)), bool)
-        salts = _scramble(_scramble(np.array(iterations, np.uint64)) ^ np.uint64(self.seed % 2**64))
-        return _scramble(salts[:, None] ^ keys) < np.uint64(self.batch_fraction * 2**64)
+    def key(self, item_id: str) -> Column:
+        return F.pmod(F.xxhash64(F.lit(self.seed), item_id), F.lit(CIRCLE))
+
+    def sample(self, iteration: int) -> Sample:
+        start = np.random.default_rng([self.seed % 2**64, iteration]).integers(CIRCLE)
+        return Sample(int(start), math.ceil(self.batch_fraction * CIRCLE))
 
 
-@dataclass
+@dataclass(frozen=True)
 class Fits:
-    """Fits in progress, one array element each. ``speed`` is the latest step's length, above 0."""
+    """Fits in progress, one array element each."""
 
     label0: np.ndarray
     label1: np.ndarray
@@ -60,7 +84,6 @@ class Fits:
     iterations_run: np.ndarray
     converged: np.ndarray
     weights: np.ndarray
-    speed: np.ndarray
 
     def take(self, numbers: np.ndarray) -> Fits:
         return Fits(**{name: column[numbers] for name, column in vars(self).items()})
@@ -69,50 +92,34 @@ class Fits:
         for name, column in vars(self).items():
             column[numbers] = getattr(fits, name)
 
-    def unfinished(self, schedule: Schedule) -> np.ndarray:
-        return ~self.converged & (self.iterations_run < schedule.last)
-
-    def signed_costs(self, numbers: np.ndarray, signs: np.ndarray) -> np.ndarray:
-        """The factor on a violating row's vector in each of these fits, given the row's sides."""
-        return np.where(signs > 0, self.cost1[numbers], -self.cost0[numbers])
-
-    def are_within(self, radius: np.ndarray, origin: np.ndarray) -> bool:
-        """Whether every fit that is still running is closer to ``origin`` than its radius."""
-        moved = np.linalg.norm(self.weights - origin, axis=1)
-        # The slack keeps rounding errors from carrying a row over the hinge unnoticed.
-        return bool((self.converged | (moved < radius * (1 - 1e-6))).all())
+    def due(self, schedule: Schedule) -> np.ndarray:
+        """The numbers of the unfinished fits that are furthest behind."""
+        last = max(schedule.stops) - 1
+        least = self.iterations_run[~self.converged].min(initial=last)
+        return np.flatnonzero(~self.converged & (self.iterations_run == least))
 
-    def step(self, iteration: int, pull: np.ndarray, sizes: np.ndarray, tolerance: float) -> None:
-        """Run one iteration of the fits that have not converged. An empty sample changes nothing."""
-        moving = ~self.converged & (sizes > 0)
-        rate = moving * self.step_size / math.sqrt(iteration)
+    def stepped(self, sums: np.ndarray, tolerance: float) -> Fits:
+        """These fits one iteration later, given their ``hinge_sums``. An empty sample changes no weight."""
+        pull, sizes, iteration = sums[:, :-1], sums[:, -1], self.iterations_run + 1
+        rate = (sizes > 0) * self.step_size / np.sqrt(iteration)
         shrunk = (1 - rate * self.reg_param)[:, None] * self.weights
         weights = shrunk + (rate / np.maximum(sizes, 1))[:, None] * pull
-        moved = np.linalg.norm(weights - self.weights, axis=1)
-        self.weights, self.speed = weights, np.maximum(moved, 1e-9)
-        self.iterations_run[~self.converged] = iteration
-        if iteration >= 2:
-            scale = np.maximum(np.linalg.norm(weights, axis=1), 1)
-            self.converged |= moving & (moved < tolerance * scale)
-
-
-@dataclass(frozen=True)
-class Pass:
-    """What is broadcast for one pass.
-
-    Fits that use much the same rows form a *panel* and are reduced together. ``panels`` gives each
-    fit's panel, in ascending order, and ``shares`` the part of its rows that a panel may be sent.
-    """
-
-    fits: Fits
-    panels: np.ndarray
-    shares: np.ndarray
-    iterations: range
-    schedule: Schedule
-
-
-def _scramble(bits: np.ndarray) -> np.ndarray:
-    """The output function of the SplitMix64 generator, as a hash of 64-bit numbers."""
-    bits = (bits ^ (bits >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    bits = (bits ^ (bits >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return bits ^ (bits >> np.uint64(31))
+        moved, length = np.linalg.norm(weights - self.weights, axis=1), np.linalg.norm(weights, axis=1)
+        converged = (iteration >= 2) & (sizes > 0) & (moved < tolerance * np.maximum(length, 1))
+        return replace(self, weights=weights, iterations_run=iteration, converged=converged)
+
+
+def hinge_sums(blocks: Iterable[Block], fits: Fits, sample: Sample) -> np.ndarray:
+    """A row per fit: the signed sum of its vectors that violate the margin, then its number of items."""
+    sides_of = cache(Sides(fits.label0, fits.label1).of)
+    sums = np.zeros((len(fits.weights), fits.weights.shape[1] + 1))
+    for block in map(sample.of, blocks):
+        users, signs = sides_of(block.label)
+        if len(users) and len(block):
+            vectors, copies = block.dense(), block.copies.T[fits.draw[users]]
+            violators = copies * ((signs[:, None] * fits.weights[users]) @ vectors.T < 1)
+            needed = violators.any(axis=0)
+            costs = np.where(signs > 0, fits.cost1[users], -fits.cost0[users])
+            sums[users, :-1] += costs[:, None] * (violators[:, needed].astype(float) @ vectors[needed])
+            sums[users, -1] += copies.sum(axis=1)
+    return sums

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+import io
 import math
+import time
 from collections.abc import Iterator
-from functools import cached_property
+from contextlib import ExitStack
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,58 +18,54 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pelage.arrays import from_matrix, to_matrix
-from pelage.functions.names import REST
-from pelage.operators.partials import balance, tree_aggregate
+from pelage.operators.blocks import CachedBlocks, cached_blocks, useful_parts
 from pelage.operators.sharing import SideTable
-from pelage.operators.svm.blocks import pack_blocks, unpack_blocks
-from pelage.operators.svm.descent import descend
-from pelage.operators.svm.panels import next_pass
-from pelage.operators.svm.screening import Evidence, screen
-from pelage.operators.svm.state import Fits, Pass, Schedule
-from pelage.runtime import fresh_folder, local_frame, parallelism
-from pelage.settings import BORDER_ROWS, MB, WAVE_BYTES
-from pelage.storage import Location
+from pelage.operators.svm.state import CIRCLE, Fits, Sample, Schedule, hinge_sums
+from pelage.runtime import fresh_folder, local_frame
+from pelage.settings import MB, SAVE_SECONDS, WAVE_BYTES
+from pelage.storage import Location, literal_path
 
 _FITS_PER_WAVE = 8192
-_BORDER_BYTES = 64 * MB
 _ROW_GROUP_BYTES = 8 * MB
+# A sample touches one sector more than it fills, so an iteration reads a quarter more than it uses.
+_SECTORS_PER_SAMPLE = 4
+_MAX_SECTORS = 400
 
 _FIT_ORDER = ("label0", "label1", "draw", "step_size", "reg_param", "cost0", "cost1")
 _DEFAULTS = {"draw": 0, "cost0": 1.0, "cost1": 1.0, "iterations_run": 0, "converged": False}
-_RESULTS = (
-    "model_id bigint, num_iter int, iterations_run int, converged boolean, weights array<double>"
-)
+_RESULTS = "model_id bigint, num_iter int, iterations_run int, converged boolean, weights array<double>"
 
 
-def train(examples: DataFrame, fits: DataFrame, schedule: Schedule, dimension: int) -> DataFrame:
+def train(
+    examples: DataFrame, fits: DataFrame, schedule: Schedule, dimension: int, progress: str | None = None
+) -> DataFrame:
     """Train ``fits`` on ``examples``. See :class:`TrainingSet` for both tables and the result."""
-    with TrainingSet(examples, dimension, keyed=schedule.is_sampled) as training_set:
-        return training_set.train(fits, schedule)
+    with TrainingSet(examples, dimension, schedule) as training_set:
+        return training_set.train(fits, schedule, progress)
 
 
 class TrainingSet:
-    """Examples, packed and cached for the length of a ``with`` block.
+    """Examples that are cached on first use, until the end of a ``with`` block.
 
     ``examples`` has a ``label`` and finite ``features`` of the given dimension. An optional boolean
-    array ``draws`` says in which draws an example trains. Sampled schedules need ``keyed``, which
-    reads an ``item_id`` as well. Lost cache blocks are rebuilt from ``examples``; weights are
-    broadcast afresh for each pass, so lineage does not grow.
+    array ``draws`` says in which draws an example trains. If ``sampling`` is a sampled schedule, they also
+    need an ``item_id``, and are cached in sectors so that an iteration reads little but its own sample.
     """
 
-    def __init__(self, examples: DataFrame, dimension: int, keyed: bool = False) -> None:
+    def __init__(self, examples: DataFrame, dimension: int, sampling: Schedule | None = None) -> None:
         self._spark = examples.sparkSession
+        self._examples = examples
         self._dimension = dimension
-        self._keyed = keyed
-        self._blocks = pack_blocks(balance(examples), keyed)
+        self._sampling = sampling if sampling and sampling.is_sampled else None
+        self._caches = ExitStack()
 
     def __enter__(self) -> TrainingSet:
-        self._blocks.persist()
         return self
 
     def __exit__(self, *exception: object) -> None:
-        self._blocks.unpersist()
+        self._caches.close()
 
-    def train(self, fits: DataFrame, schedule: Schedule) -> DataFrame:
+    def train(self, fits: DataFrame, schedule: Schedule, progress: str | None = None) -> DataFrame:
         """One model per fit and stop of the schedule, stored in the shared folder.
 
         A fit has ``label0``, ``label1`` (either may be the rest), ``step_size`` and ``reg_param``.
@@ -73,10 +73,12 @@ class TrainingSet:
         state to start from: ``weights``, ``iterations_run`` and ``converged``. A model is the fit's
         row with that state brought up to date, its ``num_iter``, and a new ``model_id`` from 0.
 
-        Fits are trained in waves of bounded size, so their number is not limited by memory.
+        Fits are trained in waves of bounded size, so their number is not limited by memory. Each wave
+        notes its state in the folder ``progress``, where a later run with the same examples, fits and
+        schedule takes it up. State that belongs to anything else is ignored.
         """
-        if schedule.is_sampled and not self._keyed:
-            raise ValueError("A sampled schedule needs a keyed training set")
+        if schedule.is_sampled and not self._sampling:
+            raise ValueError("This training set was not made for a sampled schedule")
         results = StructType.fromDDL(_RESULTS)
         kept = fits.drop(*results.names).schema
         bytes_per_fit = 8 * self._dimension * (len(schedule.stops) + 1)
@@ -87,31 +89,36 @@ class TrainingSet:
         folder = Location.of(self._spark, fresh_folder(self._spark, "models"))
         n_models = 0
         for wave in queue.batches(wave_size):
-            models = pa.concat_tables(self._train_wave(wave, kept.names, schedule))
+            models = pa.concat_tables(self._train_wave(wave, kept.names, schedule, progress))
             _store(models, folder, first_id=n_models)
             n_models += len(models)
         schema = StructType([*kept, *results])
         if n_models == 0:
             return local_frame(self._spark, [], schema)
-        return self._spark.read.schema(schema).parquet(str(folder))
+        return self._spark.read.schema(schema).parquet(literal_path(folder))
 
     def _train_wave(
-        self, wave: pa.RecordBatch, kept: list[str], schedule: Schedule
+        self, wave: pa.RecordBatch, kept: list[str], schedule: Schedule, progress: str | None
     ) -> Iterator[pa.Table]:
         fits = _read_fits(wave, self._dimension)
         if fits.iterations_run.max() > min(schedule.stops):
             raise ValueError("A fit has already run past the first stop of the schedule")
-        sizes = self._rows_of({*fits.label0, *fits.label1})
-        border_rows = min(BORDER_ROWS.get(self._spark), _BORDER_BYTES // (8 * self._dimension))
         snapshots = {stop: np.zeros_like(fits.weights) for stop in schedule.stops}
-
-        while fits.unfinished(schedule).any():
-            plan, members = next_pass(fits, sizes, schedule, border_rows, parallelism(self._spark))
-            outcomes = self._run_pass(plan)
-            for panel, (advanced, passed) in outcomes.items():
-                fits.put(members[panel], advanced)
-                for stop, weights in passed.items():
-                    snapshots[stop][members[panel]] = weights
+        file = progress and Location.of(self._spark, progress) / f"{self._identify(fits, schedule)}.npz"
+        changing = [fits.iterations_run, fits.converged, fits.weights, *snapshots.values()]
+        if file and file.exists():
+            _restore(changing, file)
+
+        interval, saved_at = SAVE_SECONDS.get(self._spark), time.monotonic()
+        while len(due := fits.due(schedule)):
+            active, iteration = fits.take(due), int(fits.iterations_run[due[0]]) + 1
+            active = active.stepped(self._run_pass(active, schedule.sample(iteration)), schedule.tolerance)
+            fits.put(due, active)
+            if iteration in snapshots:
+                snapshots[iteration][due] = active.weights
+            if file and (time.monotonic() - saved_at >= interval or not len(fits.due(schedule))):
+                _save(changing, file)
+                saved_at = time.monotonic()
 
         for stop, weights in snapshots.items():
             ended = fits.iterations_run <= stop
@@ -125,35 +132,44 @@ class TrainingSet:
                 }
             )
 
+    def _run_pass(self, fits: Fits, sample: Sample) -> np.ndarray:
+        touched = CachedBlocks.union([self._sectors[number] for number in sample.sectors(len(self._sectors))])
+        return touched.total(partial(hinge_sums, sample=sample), fits, fits.weights.nbytes)
+
     @cached_property
-    def _class_sizes(self) -> SideTable:
-        sizes = self._blocks.select(F.inline("sizes")).groupBy("label").agg(F.sum("n_rows"))
-        return SideTable.of(sizes)
-
-    def _rows_of(self, labels: set[str]) -> dict[str, int]:
-        """The cached rows of each of these classes, and under the name of the rest all rows."""
-        sizes = dict.fromkeys(labels | {REST}, 0)
-        for batch in self._class_sizes.batches(_FITS_PER_WAVE):
-            for label, rows in zip(batch[0].to_pylist(), batch[1].to_pylist()):
-                sizes[REST] += rows
-                if label in labels and label != REST:
-                    sizes[label] = rows
-        if sizes[REST] == 0:
-            raise ValueError("There are no examples to train on")
-        return sizes
-
-    def _run_pass(self, plan: Pass) -> dict[int, tuple[Fits, dict[int, np.ndarray]]]:
-        shared = self._spark.sparkContext.broadcast(plan)
-        try:
-            return tree_aggregate(
-                self._blocks,
-                summarize=lambda batches: enumerate(screen(unpack_blocks(batches), shared.value)),
-                merge=Evidence.merge,
-                finish=lambda panel, evidence: descend(shared.value, panel, evidence),
-                keys=len(plan.shares),
-            )
-        finally:
-            shared.destroy()
+    def _sectors(self) -> list[CachedBlocks]:
+        parts = self._split_by_key() if self._sampling else [self._examples.drop("key")]
+        return [self._caches.enter_context(cached_blocks(part)) for part in parts]
+
+    def _split_by_key(self) -> list[DataFrame]:
+        """Store the examples once, in a folder per sector of the circle of keys."""
+        wanted = min(math.ceil(_SECTORS_PER_SAMPLE / self._sampling.batch_fraction), _MAX_SECTORS)
+        count = useful_parts(self._spark, 8 * self._dimension * self._examples.count(), wanted)
+        keyed = self._examples.withColumn("key", self._sampling.key("item_id"))
+        keyed = keyed.withColumn("sector", F.expr(f"key * {count} div {CIRCLE}"))
+        folder = fresh_folder(self._spark, "sectors")
+        keyed.write.partitionBy("sector").parquet(folder)
+        stored = self._spark.read.schema(keyed.schema).parquet(literal_path(folder))
+        return [stored.where(F.col("sector") == sector) for sector in range(count)]
+
+    def _identify(self, fits: Fits, schedule: Schedule) -> str:
+        """A digest of everything that the outcome of a wave depends on."""
+        digest = hashlib.sha256(f"{CachedBlocks.union(self._sectors).checksum} {schedule}".encode())
+        for column in vars(fits).values():
+            digest.update(repr(column.tolist()).encode() if column.dtype == object else column.tobytes())
+        return digest.hexdigest()
+
+
+def _save(arrays: list[np.ndarray], file: Location) -> None:
+    buffer = io.BytesIO()
+    np.savez(buffer, *arrays)
+    file.write([buffer.getbuffer()])
+
+
+def _restore(arrays: list[np.ndarray], file: Location) -> None:
+    with np.load(io.BytesIO(file.read())) as saved:
+        for array, values in zip(arrays, saved.values(), strict=True):
+            array[:] = values
 
 
 def _store(models: pa.Table, folder: Location, first_id: int) -> None:
@@ -172,4 +188,4 @@ def _read_fits(wave: pa.RecordBatch, dimension: int) -> Fits:
     weights = np.zeros((len(wave), dimension))
     if "weights" in wave.column_names:
         weights[:] = to_matrix(wave["weights"])
-    return Fits(**columns, weights=weights, speed=np.ones(len(wave)))
+    return Fits(**columns, weights=weights)

@@ -7,19 +7,17 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pelage.arrays import from_matrix, to_matrix
-from pelage.operators.partials import balance, tree_aggregate
 from pelage.runtime import ship_package
 
-_SCATTER_ROWS_PER_KEY = 64
-
 
 def map_features(items: DataFrame, function: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
     """Replace ``features`` through a function from matrix to matrix, one Arrow batch at a time."""
@@ -42,16 +40,14 @@ class Standardizer:
 
     @classmethod
     def fit(cls, examples: DataFrame, dimension: int) -> Standardizer:
-        def summarize(batches: Iterator[pa.RecordBatch]) -> list[tuple[int, _Moments]]:
-            parts = [_Moments.of(to_matrix(batch["features"])) for batch in batches]
-            return [(0, _Moments.merge(parts))] if parts else []
-
-        vectors = balance(examples.select("features"))
-        moments = tree_aggregate(vectors, summarize, _Moments.merge, keys=1).get(0)
-        if moments is None:
+        wanted = Summarizer.metrics("count", "mean", "variance", "min", "max").summary(array_to_vector("features"))
+        # Grouping gives no row for an empty table, where a plain summary would fail.
+        summaries = examples.groupBy(F.size("features")).agg(wanted.alias("all")).select("all.*").collect()
+        if not summaries:
             return cls(0, np.zeros(dimension), np.zeros(dimension))
-        deviation = np.sqrt(moments.squares / moments.n_rows) * (moments.lowest < moments.highest)
-        return cls(moments.n_rows, moments.mean, deviation)
+        ((n_items, *figures),) = summaries
+        mean, variance, lowest, highest = (vector.toArray() for vector in figures)
+        return cls(n_items, mean, np.sqrt(variance * (n_items - 1) / n_items) * (lowest < highest))
 
     @property
     def dimension(self) -> int:
@@ -92,44 +88,24 @@ class Projection:
         return map_features(items, lambda rows: _with_constant((rows - self.mean) @ self.directions))
 
 
-class _Moments(NamedTuple):
-    """Figures per position. ``squares`` adds up the squared distances from the mean."""
-
-    n_rows: int
-    mean: np.ndarray
-    squares: np.ndarray
-    lowest: np.ndarray
-    highest: np.ndarray
-
-    @classmethod
-    def of(cls, rows: np.ndarray) -> _Moments:
-        return cls(len(rows), rows.mean(0), len(rows) * rows.var(0), rows.min(0), rows.max(0))
-
-    @classmethod
-    def merge(cls, parts: list[_Moments]) -> _Moments:
-        counts, means, squares, lowest, highest = map(np.array, zip(*parts))
-        mean = counts @ means / counts.sum()
-        between_parts = counts @ (means - mean) ** 2
-        return cls(counts.sum(), mean, squares.sum(0) + between_parts, lowest.min(0), highest.max(0))
-
-
 def _scatter_matrix(examples: DataFrame, moments: Standardizer) -> np.ndarray:
-    """The sum of outer products of the centred vectors, merged on the executors in bands of rows."""
+    """The sum of outer products of the centred vectors. Spark adds up each row of it by itself."""
     dimension = len(moments.mean)
-    starts = range(0, dimension, _SCATTER_ROWS_PER_KEY)
 
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scatter = np.zeros((dimension, dimension))
         for batch in batches:
             centred = to_matrix(batch["features"]) - moments.mean
             scatter += centred.T @ centred
-        return enumerate(np.split(scatter, starts[1:]))
+        yield pa.record_batch({"position": np.arange(dimension), "sums": from_matrix(scatter)})
 
     if moments.n_items == 0:
         return np.zeros((dimension, dimension))
-    vectors = balance(examples.select("features"))
-    bands = tree_aggregate(vectors, summarize, merge=sum, keys=len(starts))
-    return np.vstack([bands[key] for key in sorted(bands)])
+    ship_package(examples.sparkSession)
+    partial_sums = examples.select("features").mapInArrow(summarize, "position bigint, sums array<double>")
+    total = vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums")
+    rows = partial_sums.groupBy("position").agg(total).toArrow().sort_by("position")
+    return to_matrix(rows["sums"].combine_chunks())
 
 
 def _with_constant(vectors: np.ndarray) -> np.ndarray:

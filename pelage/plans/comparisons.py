@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pelage.functions import names
 from pelage.operators import learners, search, svm
 from pelage.operators.embedding import embed, layer_widths
+from pelage.operators.logistic import fit_logistic
 from pelage.operators.metrics import overall_quality
 from pelage.operators.models import class_weights, pairwise
 from pelage.operators.multiclass import Rule, classify, highest_score, majority_vote
@@ -40,7 +41,7 @@ def logistic_classes(
     """The class of each test item by multinomial logistic regression; the model is stored."""
     items = Dataset(spark, tables, dimension).split_items()
     output = output or fresh_folder(spark, "logistic")
-    model = write_table(learners.fit_logistic(side_of(items, TRAIN)), f"{output}/model")
+    model = write_table(fit_logistic(side_of(items, TRAIN), dimension), f"{output}/model")
     predictions = classify(side_of(items, TEST), highest_score(model, dimension))
     return predictions.select("item_id", "label", "predicted_class", "probability")
 
@@ -60,7 +61,7 @@ def compare_classifiers(
         rules = {
             "svm": highest_score(machines, dimension),
             "naive_bayes": _naive_bayes(examples, dimension),
-            "logistic": highest_score(learners.fit_logistic(examples), dimension),
+            "logistic": highest_score(fit_logistic(examples, dimension), dimension),
         }
         answers = learners.predict_with_forest(examples, side_of(items, TEST), largest.n_train).select(
             "item_id",

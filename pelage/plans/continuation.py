@@ -22,7 +22,7 @@ _CLASSES = ["class1", "class2"]
 
 
 def train_resumably(
-    items: DataFrame, state_path: str, dimension: int, num_iter: int, save_every: int = 125
+    items: DataFrame, state_path: str, dimension: int, num_iter: int, save_every: int = 25
 ) -> DataFrame:
     """Train each class against the rest up to ``num_iter``, storing the state along the way.
 

@@ -35,10 +35,10 @@ def search_and_report(
     """Search every task of split items, and return one row per task.
 
     Under ``output`` go those rows as the table ``results``, the winners as the table ``models``, and
-    the JSON report.
+    the JSON report. Training notes its state in ``progress``, so a stopped search can simply be run again.
     """
     tasks = list_tasks(items)
-    models = search.train_candidates(items, runnable(tasks), dimension, grid)
+    models = search.train_candidates(items, runnable(tasks), dimension, grid, f"{output}/progress")
     best = search.add_winners(tasks, search.rank_candidates(items, models, dimension))
     results = write_table(best.select(*_TASK_RESULT, "model_id"), f"{output}/results")
     save_models(models.join(results, "model_id", "left_semi"), output)

@@ -1,4 +1,4 @@
-"""Size limits that a session can tune. They change how work is laid out, never its result."""
+"""Limits that a session can tune. They change how work is laid out, never its result."""
 
 from __future__ import annotations
 
@@ -27,5 +27,8 @@ LOOKUP_BYTES = Setting("spark.pelage.lookupBytes", 32 * MB)
 # The weights, with their snapshots, of the fits that are trained together in one wave.
 WAVE_BYTES = Setting("spark.pelage.svm.waveBytes", 128 * MB)
 
-# The most rows that one pass of the trainer forwards to one panel of fits. 0 forwards none.
-BORDER_ROWS = Setting("spark.pelage.svm.borderRows", 16_384)
+# The vectors that one task reads in a learner's pass, at 8 bytes per value.
+PASS_TASK_BYTES = Setting("spark.pelage.passTaskBytes", 512 * MB)
+
+# How much training time a stopped search may lose.
+SAVE_SECONDS = Setting("spark.pelage.svm.saveSeconds", 60)

@@ -5,12 +5,15 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from pelage.operators import learners
+from pelage.operators.logistic import fit_logistic
 from pelage.operators.splits import TEST, TRAIN, side_of
 from pelage.plans import comparisons
 from pelage.plans.dataset import Dataset
 from pelage.plans.sql.comparisons import NAIVE_BAYES_CLASSES
+from pelage.runtime import local_frame
 from pelage.sources.stored import read_table
 from tests.support import plain
 from tests.support.compare import assert_rows, rows_of, run_sql
@@ -23,8 +26,8 @@ def probabilities(parameters: np.ndarray, vectors: np.ndarray) -> np.ndarray:
 
 
 def logistic_loss(parameters: np.ndarray, vectors: np.ndarray, truth: np.ndarray) -> float:
-    penalty = 0.005 * (parameters[:, :-1] ** 2).sum()
-    return -np.log(probabilities(parameters, vectors)[truth]).mean() + penalty
+    scores, penalty = vectors @ parameters[:, :-1].T + parameters[:, -1], 0.005 * (parameters[:, :-1] ** 2).sum()
+    return (np.logaddexp.reduce(scores, axis=1) - scores[truth]).mean() + penalty
 
 
 def lowest_logistic_loss(vectors: np.ndarray, truth: np.ndarray) -> float:
@@ -56,6 +59,35 @@ def test_logistic_classes_come_from_a_nearly_optimal_model(spark, tables, tmp_pa
     assert_rows(result, expected)
 
 
+def lowest_loss_by_newton(vectors: np.ndarray, truth: np.ndarray) -> float:
+    """Damped Newton steps with the exact Hessian, which no scale of a vector disturbs."""
+    inputs, n_classes = np.c_[vectors, np.ones(len(vectors))], truth.shape[1]
+    penalized = np.tile(np.r_[np.full(vectors.shape[1], 0.01), 1e-9], n_classes)
+    current = np.zeros((n_classes, inputs.shape[1]))
+    for _ in range(300):
+        odds = probabilities(current, vectors)
+        gradient = ((odds - truth).T @ inputs / len(inputs)).ravel() + penalized * current.ravel()
+        spread = odds[:, :, None] * (np.eye(n_classes) - odds[:, None])
+        hessian = np.einsum("iab,ic,id->acbd", spread, inputs, inputs, optimize=True).reshape(len(gradient), -1)
+        step = np.linalg.solve(hessian / len(inputs) + np.diag(penalized), gradient).reshape(current.shape)
+        current = min((current - step / 4**k for k in range(20)), key=lambda p: logistic_loss(p, vectors, truth))
+    return logistic_loss(current, vectors, truth)
+
+
+@pytest.mark.parametrize("scale", [1e3, 1e4, 1e6])
+def test_logistic_regression_is_nearly_optimal_despite_huge_vectors(spark, scale):
+    random = np.random.default_rng(0)
+    classes = np.arange(400) % 4
+    vectors = np.maximum(random.normal(size=(4, 6))[classes] + random.normal(size=(400, 6)), 0)
+    # The third looks like another class than its own.
+    vectors[:3] = scale * vectors[[0, 1, 3]]
+    rows = zip(map(str, classes), vectors.tolist())
+    model = fit_logistic(local_frame(spark, rows, "label string, features array<double>"), 6)
+    parameters = np.array([[*row.weights, row.intercept] for row in model.sort("class1").collect()])
+    truth = classes[:, None] == np.arange(4)
+    assert logistic_loss(parameters, vectors, truth) == pytest.approx(lowest_loss_by_newton(vectors, truth), rel=0.003)
+
+
 def test_compare_classifiers_agrees_with_its_predictions(spark, tables, tmp_path):
     result = comparisons.compare_classifiers(spark, tables, output=str(tmp_path))
     items, tasks = plain.table_items(tables), plain.table_tasks(tables, "ova")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,17 +11,17 @@ from pyspark import TaskContext
 from pyspark.mllib.classification import SVMWithSGD
 from pyspark.mllib.regression import LabeledPoint
 
-from pelage.operators import partials, svm
+from pelage.arrays import from_matrix
+from pelage.operators import blocks, svm
+from pelage.operators.blocks import Block, CachedBlocks, cached_blocks
 from pelage.operators.search import Grid, list_fits, train_candidates
 from pelage.operators.splits import TRAIN, side_of
-from pelage.operators.svm.blocks import ClassRows
-from pelage.operators.svm.descent import descend
-from pelage.operators.svm.screening import Evidence, screen
-from pelage.operators.svm.state import Fits, Pass
+from pelage.operators.svm.state import CIRCLE, Fits, hinge_sums
 from pelage.operators.tasks import list_tasks, trainable
+from pelage.plans import selection
 from pelage.plans.continuation import train_resumably
 from pelage.plans.dataset import Dataset
-from pelage.settings import BORDER_ROWS, SIDE_TABLE_BYTES, WAVE_BYTES
+from pelage.settings import PASS_TASK_BYTES, SAVE_SECONDS, SIDE_TABLE_BYTES, WAVE_BYTES
 from tests.support import plain
 from tests.support.compare import assert_rows, rows_of
 
@@ -28,18 +29,30 @@ FIT = "label0 string, label1 string, step_size double, reg_param double"
 
 
 @pytest.fixture
-def passes(monkeypatch) -> list[Pass]:
-    """Every pass over the data that the trainer makes during a test."""
+def passes(monkeypatch) -> list[Fits]:
+    """The fits of every pass over the data that the trainer makes during a test."""
     seen, run_pass = [], svm.TrainingSet._run_pass
 
-    def recording(self, plan, *others):
-        seen.append(plan)
-        return run_pass(self, plan, *others)
+    def recording(self, fits, sample):
+        seen.append(fits)
+        return run_pass(self, fits, sample)
 
     monkeypatch.setattr(svm.TrainingSet, "_run_pass", recording)
     return seen
 
 
+@pytest.fixture
+def read_by_passes(monkeypatch) -> list[CachedBlocks]:
+    """The blocks that each pass reads."""
+    seen, total = [], CachedBlocks.total
+    monkeypatch.setattr(CachedBlocks, "total", lambda self, *given: seen.append(self) or total(self, *given))
+    return seen
+
+
+def iterations_of(passes: list[Fits]) -> list[int]:
+    return [fits.iterations_run[0] + 1 for fits in passes]
+
+
 def weights_of(models):
     return models.selectExpr("task_key", "num_iter", "iterations_run", "posexplode(weights)")
 
@@ -54,67 +67,54 @@ def expected_weights(tasks: list[plain.Task], num_iters: list[int]) -> list[tupl
     ]
 
 
-@pytest.mark.parametrize(("step", "stops_early"), [(1.0, False), (0.004, True)])
-def test_models_equal_those_of_mllib(spark, step, stops_early):
+@pytest.mark.parametrize(("step", "tolerance"), [(1.0, 0.0), (0.004, 0.001)], ids=["300 iterations", "early stop"])
+def test_models_from_several_partitions_equal_those_of_mllib(spark, configure, read_by_passes, step, tolerance):
+    configure(PASS_TASK_BYTES.key, 1000)
     random = np.random.default_rng(3)
     points = [(n % 2, (random.normal(size=4) + n % 2).tolist()) for n in range(80)]
     examples = spark.createDataFrame([("ab"[y], x) for y, x in points], ["label", "features"])
     fits = spark.createDataFrame([("a", "b", step, 0.05)], FIT)
-    models = svm.train(examples, fits, svm.Schedule((3, 25)), dimension=4).sort("num_iter").collect()
+    models = svm.train(examples, fits, svm.Schedule((3, 300), tolerance), dimension=4).sort("num_iter").collect()
     data = spark.sparkContext.parallelize([LabeledPoint(*point) for point in points], 1).cache()
     for model in models:
-        expected = SVMWithSGD.train(data, model.num_iter, step, 0.05).weights
+        expected = SVMWithSGD.train(data, model.num_iter, step, 0.05, convergenceTol=tolerance).weights
         np.testing.assert_allclose(model.weights, expected, atol=1e-12)
-    assert models[-1].converged == stops_early == (models[-1].iterations_run < 25)
-
-
-@pytest.mark.parametrize(
-    ("border_rows", "num_iters", "n_passes"),
-    [(0, [2, 6], range(6, 7)), (200, [10, 40], range(2, 30)), (1000, [10, 300], range(1, 2))],
-    ids=["sums only", "border", "everything near"],
-)
-def test_the_border_saves_passes_and_changes_no_model(
-    spark, awkward, configure, passes, border_rows, num_iters, n_passes
-):
-    configure(BORDER_ROWS.key, border_rows)
-    items = Dataset(spark, awkward).split_items().repartition(3)
-    models = train_candidates(items, trainable(list_tasks(items)), 128, Grid(num_iters))
-    assert_rows(weights_of(models), expected_weights(plain.table_tasks(awkward), num_iters))
-    assert len(passes) in n_passes
+    assert models[-1].converged == (tolerance > 0) == (models[-1].iterations_run < 300)
+    assert [read.blocks.getNumPartitions() for read in read_by_passes] == [4] * models[-1].iterations_run
 
 
-def test_waves_and_merge_levels_change_no_model(spark, awkward, configure, passes, monkeypatch):
+def test_waves_and_tree_levels_change_no_model(spark, awkward, configure, passes, monkeypatch):
     configure(WAVE_BYTES.key, 20 * 2 * 128 * 8)
     configure(SIDE_TABLE_BYTES.key, 0)
-    monkeypatch.setattr(partials, "FAN_IN", 3)
+    configure(PASS_TASK_BYTES.key, 70_000)
+    monkeypatch.setattr(blocks, "_MAX_FAN_IN", 3)
     items = Dataset(spark, awkward).split_items().repartition(30, "label")
     models = train_candidates(items, trainable(list_tasks(items)), 128, Grid([20]))
     assert_rows(weights_of(models), expected_weights(plain.table_tasks(awkward), [20]))
-    assert max(len(plan.panels) for plan in passes) <= 20
+    assert max(len(fits.weights) for fits in passes) <= 20
     assert sorted(row.model_id for row in models.collect()) == list(range(45))
 
 
-def test_a_large_grid_is_cut_into_bounded_panels(spark, awkward, passes):
-    steps, items = [n / 100 for n in range(1, 151)], Dataset(spark, awkward).split_items()
-    (task,) = [task for task in plain.table_tasks(awkward) if task.key == "Abel_vs._k_unit"]
-    tasks = list_tasks(items).where(f"task_key = '{task.key}'")
-    models = train_candidates(items, tasks, 128, Grid([5], steps))
-    expected = [(number, task.weights(5, step)[0]) for number, step in enumerate(steps, 1)]
-    assert_rows(models.selectExpr("model_number", "weights[0]"), expected)
-    assert np.bincount(passes[0].panels).tolist() == [75, 75]
+@pytest.mark.parametrize("splits", [1, 25])
+def test_tasks_are_sized_by_bytes_and_not_by_the_input_splits(spark, configure, splits):
+    configure(PASS_TASK_BYTES.key, 8 * 2 * 100)
+    examples = spark.range(0, 600, 1, splits).selectExpr("string(id % 12) AS label", "array(1D, id) AS features")
+    with cached_blocks(examples) as cached:
+        assert cached.blocks.getNumPartitions() == 6
+        assert cached.total(lambda part, _: np.array([sum(map(len, part))]), None, 8).tolist() == [600]
 
 
-def test_training_survives_failed_tasks_and_a_lost_cache(spark, awkward, configure, monkeypatch):
+def test_training_survives_failed_tasks_and_a_lost_cache(spark, awkward, monkeypatch):
     def fail_first_attempt(batches):
         if TaskContext.get().attemptNumber() == 0:
             raise OSError("failure made up for the test")
         yield from batches
 
     def forgetful(self, *arguments, run_pass=svm.TrainingSet._run_pass):
-        spark.catalog.clearCache()
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
         return run_pass(self, *arguments)
 
-    configure(BORDER_ROWS.key, 0)
     monkeypatch.setattr(svm.TrainingSet, "_run_pass", forgetful)
     items = Dataset(spark, awkward).split_items()
     shaky = items.mapInArrow(fail_first_attempt, items.schema)
@@ -122,7 +122,7 @@ def test_training_survives_failed_tasks_and_a_lost_cache(spark, awkward, configu
     assert_rows(weights_of(models), expected_weights(plain.table_tasks(awkward), [3]))
 
 
-def test_samples_depend_on_the_seed_and_not_on_the_layout(spark, awkward):
+def test_samples_depend_on_the_seed_and_an_iteration_reads_little_else(spark, awkward, configure, read_by_passes):
     items = Dataset(spark, awkward).split_items()
     examples, fits = side_of(items, TRAIN), list_fits(trainable(list_tasks(items, ["ova"])))
 
@@ -130,16 +130,44 @@ def test_samples_depend_on_the_seed_and_not_on_the_layout(spark, awkward):
         return weights_of(svm.train(rows, fits, svm.Schedule((20,), 0, 0.2, seed), 128))
 
     first = rows_of(train(examples, 1))
-    assert_rows(train(examples.repartition(3), 1), first)
     with pytest.raises(AssertionError):
         assert_rows(train(examples, 2), first)
+    configure(PASS_TASK_BYTES.key, 4_000_000)
+    assert_rows(train(examples.repartition(3), 1), first)
+    assert 0.15 < np.mean([read.blocks.map(len).sum() for read in read_by_passes[-3:]]) / examples.count() < 0.3
+
 
+def test_samples_are_fresh_and_of_the_right_size(spark):
+    schedule = svm.Schedule((2000,), batch_fraction=0.1)
+    keys = spark.range(5000).select(schedule.key("id")).toArrow()[0].to_numpy()
+    arcs = map(schedule.sample, range(1, 2001))
+    samples = np.array([(keys - arc.start) % CIRCLE < arc.length for arc in arcs])
+    np.testing.assert_allclose(samples.mean(axis=1), 0.1, atol=0.015)
+    np.testing.assert_allclose(samples.mean(axis=0), 0.1, atol=0.025)
+    np.testing.assert_allclose((samples[:-1] & samples[1:]).mean(), 0.01, atol=0.002)
 
-def test_samples_are_fresh_and_of_the_right_size():
-    keys = np.arange(50_000, dtype=np.uint64)
-    samples = svm.Schedule((5,), batch_fraction=0.1).samples(keys, range(1, 6))
-    np.testing.assert_allclose(samples.mean(axis=1), 0.1, atol=0.006)
-    np.testing.assert_allclose((samples[:-1] & samples[1:]).mean(axis=1), 0.01, atol=0.002)
+
+def test_a_stopped_search_goes_on_from_its_last_iteration(spark, awkward, tmp_path, configure, passes, monkeypatch):
+    def stop_after_40(self, fits, sample, run_pass=svm.TrainingSet._run_pass):
+        if fits.iterations_run[0] == 40:
+            raise OSError("failure made up for the test")
+        return run_pass(self, fits, sample)
+
+    configure(SAVE_SECONDS.key, 0)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made up"):
+        patch.setattr(svm.TrainingSet, "_run_pass", stop_after_40)
+        selection.best_classifiers(spark, awkward, output=str(tmp_path))
+    result = selection.best_classifiers(spark, awkward, output=str(tmp_path))
+    assert_rows(result, [task.result() for task in plain.file_items(awkward).tasks()])
+    assert iterations_of(passes) == list(range(1, len(passes) + 1)) and len(passes) > 40
+
+
+def test_progress_counts_only_for_the_same_examples(spark, awkward, tmp_path, passes):
+    items = Dataset(spark, awkward).split_items()
+    tasks = trainable(list_tasks(items))
+    for examples, n_passes in [(items, 3), (items.repartition(3), 3), (items.where("bucket != 7"), 6)]:
+        train_candidates(examples, tasks, 128, Grid([3]), str(tmp_path))
+        assert len(passes) == n_passes
 
 
 def test_a_resumed_run_skips_stored_iterations_and_unfinished_state(spark, awkward, tmp_path, passes):
@@ -150,7 +178,7 @@ def test_a_resumed_run_skips_stored_iterations_and_unfinished_state(spark, awkwa
     (tmp_path / "00000030-whole-abc" / "part-0.parquet").write_bytes(b"PAR1")
     passes.clear()
     models = train_resumably(items, str(tmp_path), 128, num_iter=60)
-    assert [plan.iterations for plan in passes] == [range(18, 61)]
+    assert iterations_of(passes) == list(range(18, 61))
     assert_rows(weights_of(models), expected_weights(plain.table_tasks(awkward, "ova"), [60]))
 
 
@@ -170,27 +198,22 @@ def test_bad_parameters_are_rejected():
 @given(
     seed=st.integers(0, 10_000),
     n_rows=st.integers(6, 900),
-    share=st.sampled_from([0, 0.02, 0.3, 0.7, 1]),
     fraction=st.sampled_from([1, 1, 0.3, 0.02]),
     scale=st.sampled_from([0.05, 1, 30]),
 )
-def test_screening_never_changes_the_path(seed, n_rows, share, fraction, scale):
+def test_sums_over_blocks_follow_the_plain_rule(seed, n_rows, fraction, scale):
     random = np.random.default_rng(seed)
     labels = np.array(list("abc") * n_rows, object)[:n_rows]
     vectors = scale * np.maximum(random.normal(size=(n_rows, 5)) + (labels == "a")[:, None], 0)
     vectors[::4], vectors[1::9] = vectors[0], 0
-    keys = np.arange(n_rows, dtype=np.uint64) * (fraction < 1)
-    schedule = svm.Schedule((30,), tolerance=0, batch_fraction=fraction)
-    blocks = [
-        [
-            ClassRows.pack(label, vectors[rows], np.ones((len(rows), 1), bool), keys[rows])
-            for label in "abc"
-            if len(rows := half[labels[half] == label])
-        ]
+    keys = random.integers(CIRCLE, size=n_rows) * (fraction < 1)
+    draws = from_matrix(np.ones((n_rows, 1), bool))
+    batch = pa.record_batch({"features": from_matrix(vectors), "draws": draws, "key": keys, "hash": keys})
+    halves = [
+        [Block.pack(label, batch.take(rows)) for label in "abc" if len(rows := half[labels[half] == label])]
         for half in np.array_split(random.permutation(n_rows), 2)
     ]
     pairs = np.array([("a", "b"), ("All", "c"), ("a", "All")], object)
-    panels = np.array([0, 1, 1])
     fits = Fits(
         label0=pairs[:, 0],
         label1=pairs[:, 1],
@@ -202,21 +225,16 @@ def test_screening_never_changes_the_path(seed, n_rows, share, fraction, scale):
         iterations_run=np.zeros(3, int),
         converged=np.zeros(3, bool),
         weights=np.zeros((3, 5)),
-        speed=np.ones(3),
     )
-    while fits.iterations_run.min() < 30:
-        iterations = range(fits.iterations_run.min() + 1, 31)[:12]
-        plan = Pass(fits.take(np.arange(3)), panels, np.full(2, share), iterations, schedule)
-        for panel, parts in enumerate(zip(*(screen([block], plan) for block in blocks))):
-            evidence = Evidence.merge(parts)
-            assert sum(map(len, evidence.border)) <= share * n_rows
-            fits.put(panels == panel, descend(plan, panel, evidence)[0])
+    samples = [svm.Schedule((30,), batch_fraction=fraction).sample(t) for t in range(1, 31)]
+    for sample in samples:
+        fits = fits.stepped(sum(hinge_sums(half, fits, sample) for half in halves), tolerance=0)
 
     for (label0, label1), result in zip(pairs, fits.weights):
         named = np.where(np.isin(labels, (label0, label1)), labels, "All")
         signs, weights = (named == label1) * 1.0 - (named == label0), np.zeros(5)
-        for t in range(1, 31):
-            used = signs * schedule.samples(keys, range(t, t + 1))[0]
+        for t, sample in enumerate(samples, 1):
+            used = signs * ((keys - sample.start) % CIRCLE < sample.length)
             if used.any():
                 pull = (used * (signs * (vectors @ weights) < 1)) @ vectors / np.abs(used).sum()
                 weights = (1 - 0.01 / np.sqrt(t)) * weights + pull / np.sqrt(t)
