@@ -67,7 +67,7 @@ def test_components_of_a_long_path_and_of_hubs(spark):
 
 
 def test_a_large_group_of_copies_is_handled_in_small_parts(spark):
-    rows = spark.range(30_000).select("id", F.when(F.col("id") % 3 == 1, -1).otherwise(F.col("id")).alias("fingerprint"))
+    rows = spark.range(30_000).selectExpr("id", "IF(id % 3 = 1, -1, id) AS fingerprint")
     hot = group_copies(rows).where("fingerprint = -1")
     assert sorted_rows(hot.select("original", "copies").distinct()) == [(1, 10_000)]
     assert hot.where("is_original").count() == 1
