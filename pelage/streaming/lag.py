@@ -7,6 +7,8 @@ table of events, and each batch redoes an as-of match for the paths and days tha
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,6 +18,7 @@ from pelage.operators.ordering import running_minimum
 from pelage.plans.dataset import Dataset
 from pelage.runtime import fresh_folder
 from pelage.sources.stored import StoredTable
+from pelage.streaming.history import MICROS_PER_DAY, DailyHistory, day_of, days_in
 from pelage.streaming.running import replay, start
 
 DEADLINE_HOURS = 24
@@ -58,21 +61,21 @@ def track_lag(
 ) -> StreamingQuery:
     """Keep :func:`matches_table` up to date, whichever side of a match arrives first."""
     spark, deadline = photo_writes.sparkSession, deadline_hours * _MICROS_PER_HOUR
-    history, matches = StoredTable(spark, f"{output}/events", _EVENTS), matches_table(spark, output)
+    reach = math.ceil(deadline / MICROS_PER_DAY)
+    history, matches = DailyHistory(spark, f"{output}/events", _EVENTS), matches_table(spark, output)
     uploads = _events(photo_writes, PHOTO_SUFFIX, is_upload=True)
     extractions = _events(feature_writes, PHOTO_SUFFIX + FEATURE_SUFFIX, is_upload=False)
 
     def rematch(batch: DataFrame, batch_id: int) -> None:
         history.add(batch, batch_id)
-        first, last = batch.select(F.min("micros"), F.max("micros")).first()
-        if first is not None:
-            nearby = history.read().where(F.col("micros").between(first - deadline, last + deadline))
+        if days := days_in(batch):
+            nearby = history.read(day + offset for day in days for offset in range(-reach, reach + 1))
             groups = batch.select(_path_group().alias("group")).distinct()
             touched = nearby.join(F.broadcast(groups), _path_group() == F.col("group"), "left_semi")
             matches.add(match_uploads(touched.distinct(), deadline), batch_id)
 
     events = uploads.union(extractions.withColumn("path", photo_path("path")))
-    return start(events, rematch, output, every)
+    return start(events.withColumn("day", day_of(F.col("micros"))), rematch, output, every)
 
 
 def stream_extraction_lag(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

@@ -15,6 +15,7 @@ from pelage.plans.prediction import add_species, saved_classifier
 from pelage.runtime import cached, fresh_folder
 from pelage.sources.stored import StoredTable
 from pelage.streaming.features import parsed_batch
+from pelage.streaming.history import DailyHistory, day_of, days_in
 from pelage.streaming.running import replay, start, state_partitions
 
 # Counted from the epoch, so that the session's time zone plays no part.
@@ -23,9 +24,9 @@ _UTC_DAY = "date_from_unix_date(int(floor(unix_seconds(extracted_at) / 86400)))"
 _STATE_PARTITIONS = 4
 
 
-def predictions_table(spark: SparkSession, output: str) -> StoredTable:
+def predictions_table(spark: SparkSession, output: str) -> DailyHistory:
     schema = "write_id bigint, path string, predicted_class string, score double, species string"
-    return StoredTable(spark, f"{output}/predictions", schema)
+    return DailyHistory(spark, f"{output}/predictions", schema)
 
 
 def daily_accuracy_table(spark: SparkSession, output: str) -> StoredTable:
@@ -47,16 +48,15 @@ def predict_arrivals(
     """Append one prediction per usable feature file write to :func:`predictions_table`.
 
     A repeat may come any time later, so it is recognized by the ids in that table and not by
-    streaming state. The range of a batch's ids lets the scan skip most of the table.
+    streaming state. It bears the time of its original, so only the days of a batch's own writes are read.
     """
     table = predictions_table(writes.sparkSession, output)
 
     def append(batch: DataFrame, batch_id: int) -> None:
         with parsed_batch(batch, batch_id, output, dimension) as parsed:
-            id_range = parsed.select(F.min("write_id"), F.max("write_id")).first()
-            answered = table.read().where(F.col("write_id").between(*id_range))
-            answers = classify(parsed.where(has_vector()), rule).drop("features")
-            new = answers.join(answered, "write_id", "left_anti")
+            usable = parsed.where(has_vector()).withColumn("day", day_of(F.unix_micros("modified_at")))
+            answers = classify(usable, rule).drop("features")
+            new = answers.join(table.read(days_in(usable)), "write_id", "left_anti")
             table.add(add_species(new, breeds), batch_id)
 
     return start(writes.where(F.col("path").endswith(FEATURE_SUFFIX)), append, output, every)
@@ -96,7 +96,7 @@ def stream_predict_class(
     rule = saved_classifier(data.table("saved_models"), dimension)
     writes = replay(data, "feature_files", output)
     predict_arrivals(writes, rule, data.table("breeds"), output, dimension).awaitTermination()
-    return predictions_table(spark, output).read()
+    return predictions_table(spark, output).read().drop("day")
 
 
 def stream_daily_accuracy(

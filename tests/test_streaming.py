@@ -11,9 +11,13 @@ from pyspark.errors import StreamingQueryException
 
 from pelage import schemas
 from pelage.plans import extraction
+from pelage.plans.dataset import Dataset
+from pelage.plans.prediction import saved_classifier
 from pelage.plans.sql.common import parsed
 from pelage.sources.stored import StoredTable
 from pelage.streaming import features, lag, learning, predictions, sql
+from pelage.streaming.history import PARTS_PER_DAY, DailyHistory
+from pelage.streaming.running import replay
 from tests.support import invented, plain
 from tests.support.compare import assert_matches_sql, assert_rows, rows_of
 
@@ -28,15 +32,17 @@ def crash_and_restart(spark, tmp_path, monkeypatch) -> Callable:
     """Runs a query until its second batch is stored but not yet committed, then runs it again."""
 
     def run(query: Callable, tables: str, table: str, version: int = 1):
-        write = StoredTable._write
+        def crashing(write: Callable) -> Callable:
+            def write_and_crash(self, *arguments):
+                write(self, *arguments)
+                if self._folder.path.endswith(f"/out/{table}") and arguments[-1] == version:
+                    raise OSError("crash made up for the test")
 
-        def crashing(self, rows, kind, number):
-            write(self, rows, kind, number)
-            if self._folder.path.endswith(f"/out/{table}") and number == version:
-                raise OSError("crash made up for the test")
+            return write_and_crash
 
         with monkeypatch.context() as patch:
-            patch.setattr(StoredTable, "_write", crashing)
+            patch.setattr(StoredTable, "_write", crashing(StoredTable._write))
+            patch.setattr(DailyHistory, "add", crashing(DailyHistory.add))
             with pytest.raises(StreamingQueryException, match="crash made up"):
                 query(spark, tables, output=f"{tmp_path}/out")
         return query(spark, tables, output=f"{tmp_path}/out")
@@ -120,6 +126,43 @@ def test_both_ends_of_the_deadline_count(spark, tmp_path):
     assert_rows(result.select("write_id", "lag_seconds"), enumerate([None, 0, 1, 86_400, None]))
 
 
+@pytest.fixture(scope="module")
+def thirty_batches(tmp_path_factory) -> str:
+    """Logs of 30 files. Each has a write of a new day, a late one of the first day, and a repeat from then."""
+    folder, content = tmp_path_factory.mktemp("thirty"), str([1.0] * 128)
+    for n in range(30):
+        times = {0: timedelta(0), 2 * n + 1: timedelta(minutes=n), 2 * n + 2: timedelta(days=n, hours=23)}
+        uploads = [(key, f"owl_{key}.jpg", invented.START + time, None) for key, time in times.items()]
+        files = [(key, f"{path}.json", time + timedelta(hours=2), content) for key, path, time, _ in uploads]
+        for name, rows in {"image_files": uploads, "feature_files": files}.items():
+            invented.write_rows(name, rows, folder / f"{name}.parquet" / f"{n:02}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize(("job", "other_days"), [("predictions", 1), ("lag", 3)])
+def test_the_files_that_a_batch_reads_do_not_grow_with_the_history(
+    spark, awkward, thirty_batches, tmp_path, monkeypatch, job, other_days
+):
+    def counting(self, days=None, read=DailyHistory.read):
+        rows = read(self, days)
+        if days is not None:
+            files_read.append(len(rows.inputFiles()))
+        return rows
+
+    files_read, output, saved = [], str(tmp_path), Dataset(spark, awkward)
+    monkeypatch.setattr(DailyHistory, "read", counting)
+    logs = [replay(Dataset(spark, thirty_batches), name, output, 30) for name in ("image_files", "feature_files")]
+    if job == "lag":
+        lag.track_lag(*logs, output).awaitTermination()
+        result = lag.matches_table(spark, output).read().where("extracted_at IS NOT NULL")
+    else:
+        rule = saved_classifier(saved.table("saved_models"), 128)
+        predictions.predict_arrivals(logs[1], rule, saved.table("breeds"), output, 128).awaitTermination()
+        result = predictions.predictions_table(spark, output).read()
+    assert sorted(row.write_id for row in result.collect()) == list(range(61))
+    assert len(files_read) >= 30 and 0 < max(files_read) <= PARTS_PER_DAY + 2 * other_days
+
+
 def check_learning(spark, tables: str, result, output: str) -> None:
     items, expected = plain.table_items(tables), []
     saved = {model["model_id"]: model for model in plain.usable_models(tables)}
