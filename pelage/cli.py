@@ -14,7 +14,7 @@ from pelage.operators.networks import FEATURE_LAYER, Network, OnnxNetwork, Table
 from pelage.operators.search import DEFAULT_GRID, Grid
 from pelage.plans import extraction, ingest, photos, prediction, selection
 from pelage.plans.dataset import WIDE_DIMENSION
-from pelage.sources.inputs import read_feature_files, read_parquet, read_photos
+from pelage.sources.inputs import FOLDER, LOG, read_feature_files, read_parquet, read_photos
 
 # Spark sizes these batches in rows. Its defaults take hundreds of MB per task at 4,096 values a row.
 _BATCH_SETTINGS = (
@@ -34,18 +34,18 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _extract(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Write a JSON feature file for every photo, and the same vectors as a table."""
-    collection, network = read_photos(spark, options.photos), _network(spark, options)
+    collection, network = read_photos(spark, options.photos, options.source_kind), _network(spark, options)
     if options.resume_from is None:
         features = extraction.extract_to_files(collection, network, options.output)
         return features.groupBy("label").count().sort("label")
-    existing, (dimension,) = read_feature_files(spark, options.resume_from), layer_widths(network)
+    existing, (dimension,) = read_feature_files(spark, options.resume_from, options.resume_kind), layer_widths(network)
     actions = extraction.extract_missing(collection, existing, network, options.output, dimension)
     return actions.groupBy("action").count().sort("action")
 
 
 def _search(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Find the best classifier of every task from feature files, and write the report."""
-    files = read_feature_files(spark, options.features)
+    files = read_feature_files(spark, options.features, options.source_kind)
     results = selection.classifiers_from_files(
         files, options.output, options.dimension, _grid(options), options.strict
     )
@@ -54,14 +54,14 @@ def _search(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _learn(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Extract and search in one run, straight from photos."""
-    collection, network = read_photos(spark, options.photos), _network(spark, options)
+    collection, network = read_photos(spark, options.photos, options.source_kind), _network(spark, options)
     results = photos.classifiers_from_photos(collection, network, options.output, _grid(options))
     return results.sort("task_key")
 
 
 def _predict(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Name the class of every feature file with the models of an earlier search."""
-    files = read_feature_files(spark, options.features)
+    files = read_feature_files(spark, options.features, options.source_kind)
     vectors, _ = ingest.load_feature_files(files, options.output, options.dimension, options.strict)
     saved = read_parquet(spark, options.models, schemas.SAVED_MODELS)
     return prediction.name_classes(vectors, saved, options.output, options.dimension)
@@ -69,7 +69,7 @@ def _predict(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _identify(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Learn from the photos named after a breed, and name the breed and species of the others."""
-    collection, network = read_photos(spark, options.photos), _network(spark, options)
+    collection, network = read_photos(spark, options.photos, options.source_kind), _network(spark, options)
     breeds = read_parquet(spark, options.breeds, schemas.BREEDS)
     return photos.identify_photos(collection, network, breeds, options.output)
 
@@ -87,10 +87,10 @@ def _grid(options: argparse.Namespace) -> Grid:
 
 def _parser() -> argparse.ArgumentParser:
     from_photos, from_features, grid = (argparse.ArgumentParser(add_help=False) for _ in range(3))
-    from_photos.add_argument("photos", help="a folder of .jpg files, or a .parquet log of writes")
+    from_photos.add_argument("photos", help="a folder of .jpg files, or a Parquet log of writes")
     from_photos.add_argument("--network", required=True, help="an .onnx file, or a table of layers")
     from_photos.add_argument("--layer", default=FEATURE_LAYER, help="default: %(default)s")
-    from_features.add_argument("features", help="a folder of .json files, or a .parquet log")
+    from_features.add_argument("features", help="a folder of .json files, or a Parquet log of writes")
     from_features.add_argument(
         "--dimension", type=int, default=WIDE_DIMENSION, help="values per file; default: %(default)s"
     )
@@ -107,12 +107,13 @@ def _parser() -> argparse.ArgumentParser:
     def add(name: str, run: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         command = commands.add_parser(name, parents=parents, help=run.__doc__, description=run.__doc__)
         command.add_argument("--output", required=True, help="the folder for all results")
+        command.add_argument("--source-kind", choices=[FOLDER, LOG], default=FOLDER, help="default: %(default)s")
         command.set_defaults(run=run)
         return command
 
-    add("extract", _extract, from_photos).add_argument(
-        "--resume-from", metavar="FEATURES", help="keep the good feature files found here"
-    )
+    extract = add("extract", _extract, from_photos)
+    extract.add_argument("--resume-from", metavar="FEATURES", help="keep the good feature files found here")
+    extract.add_argument("--resume-kind", choices=[FOLDER, LOG], default=FOLDER, help="default: %(default)s")
     add("search", _search, from_features, grid)
     add("learn", _learn, from_photos, grid)
     add("predict", _predict, from_features).add_argument(

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pelage.arrays import rows_by_label
-from pelage.runtime import ship_package
+from pelage.operators.ordering import running_totals
+from pelage.operators.sharing import lookup
+from pelage.runtime import materialize, ship_package
 
 
 def confusion(predictions: DataFrame) -> DataFrame:
@@ -97,6 +99,30 @@ def ranking_quality(scored: DataFrame) -> DataFrame:
     )
 
 
+def best_thresholds(scored: DataFrame) -> DataFrame:
+    """Per ``class1``, the ``threshold`` on ``score`` with the highest F1 for ``positive``, as ``train_f1``.
+
+    Every midpoint between neighbouring distinct scores is tried, and the highest wins a tie. A class's
+    scores are spread over range partitions, so none is sorted in one task.
+    """
+    counts = F.expr("count_if(positive) AS hits"), F.expr("count(*) AS accepted")
+    levels = materialize(scored.groupBy("class1", "score").agg(*counts))
+    sizes = levels.groupBy("class1").agg(F.sum("hits").alias("n_positive"), F.sum("accepted").alias("n_items"))
+    from_the_top = running_totals(levels, ["class1"], [F.desc("score")], ["hits", "accepted"])
+    best = (
+        lookup(from_the_top, sizes, "class1")
+        .where("n_positive > 0 AND accepted < n_items")
+        .groupBy("class1")
+        .agg(F.expr("max(struct(2 * hits / (accepted + n_positive) AS f1, score)) AS best"))
+    )
+    return (
+        lookup(levels, best, "class1")
+        .where("score < best.score")
+        .groupBy("class1")
+        .agg(F.expr("(max(score) + max(best.score)) / 2 AS threshold"), F.expr("max(best.f1) AS train_f1"))
+    )
+
+
 def _sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Reduce a sorted range to one row per class: lowest score, counts, and pairs won within it."""
     counts = ("n_positive", "n_negative", "n_correct")

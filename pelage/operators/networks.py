@@ -29,6 +29,14 @@ class Network(Protocol):
         """For tensors by image, row, column and channel: one output per layer, by image first."""
 
 
+def layer_numbers(table: DataFrame, layers: Sequence[str]) -> list[int]:
+    """The ``layer_no`` of each named layer in a table of layers."""
+    numbers = table.select(*(F.min(F.when(F.col("layer_name") == name, F.col("layer_no"))) for name in layers)).first()
+    if unknown := [name for name, number in zip(layers, numbers) if number is None]:
+        raise ValueError(f"The network has no layer named {', '.join(map(repr, unknown))}")
+    return list(numbers)
+
+
 class TableNetwork:
     """A network stored as one row per layer; see ``schemas.NETWORK_LAYERS``.
 
@@ -39,12 +47,10 @@ class TableNetwork:
 
     def __init__(self, table: DataFrame, layers: Sequence[str] = (FEATURE_LAYER,)) -> None:
         self.layers = tuple(layers)
-        numbers = (F.min(F.when(F.col("layer_name") == name, F.col("layer_no"))) for name in layers)
-        largest, *self._numbers = table.select(F.expr("max(size(weights) + size(bias))"), *numbers).first()
-        if unknown := [name for name, number in zip(layers, self._numbers) if number is None]:
-            raise ValueError(f"The network has no layer named {', '.join(map(repr, unknown))}")
-        needed = table.where(F.col("layer_no") <= max(self._numbers)).sort("layer_no")
-        self._table = SideTable.broadcast(needed, largest)
+        self._numbers = layer_numbers(table, layers)
+        needed = table.where(F.col("layer_no") <= max(self._numbers))
+        (largest,) = needed.selectExpr("max(size(weights) + size(bias))").first()
+        self._table = SideTable.broadcast(needed.sort("layer_no"), largest)
 
     def __call__(self, tensors: np.ndarray) -> list[np.ndarray]:
         outputs = {}

@@ -38,9 +38,14 @@ def first_per_group(frame: DataFrame, keys: Sequence[str], order: Order) -> Data
     return top_per_group(frame, keys, order, 1, "_rank").drop("_rank")
 
 
+def latest_write_first() -> Order:
+    """Of a file's writes the latest counts, and at equal times that with the highest id."""
+    return [F.desc("modified_at"), F.desc("write_id")]
+
+
 def current_writes(writes: DataFrame, key: str = "path") -> DataFrame:
-    """The write that counts for each file: the latest, and at equal times the highest id."""
-    return first_per_group(writes, [key], [F.desc("modified_at"), F.desc("write_id")])
+    """The write that counts for each file."""
+    return first_per_group(writes, [key], latest_write_first())
 
 
 def rank_within(frame: DataFrame, keys: Sequence[str], order: Order, rank: str) -> DataFrame:
@@ -72,16 +77,27 @@ def running_minimum(
         .select("_piece", *keys, F.min("_least").over(_earlier_pieces(keys)).alias("_carried"))
         .where(F.col("_carried").isNotNull())
     )
-    so_far = (
-        Window.partitionBy("_piece", *keys)
-        .orderBy("_row")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
     return pieces.join(carried, ["_piece", *keys], "left").select(
-        *frame.columns, F.least(F.min(value).over(so_far), F.col("_carried")).alias(result)
+        *frame.columns, F.least(F.min(value).over(_so_far(keys)), F.col("_carried")).alias(result)
     )
 
 
+def running_totals(frame: DataFrame, keys: Sequence[str], order: Order, values: Sequence[str]) -> DataFrame:
+    """Replace ``values`` by their sums over the rows of the group up to and including each row."""
+    pieces = _sorted_pieces(frame, keys, order)
+    carried = (
+        pieces.groupBy("_piece", *keys)
+        .agg(*(F.sum(value).alias(value) for value in values))
+        .select("_piece", *keys, *(F.sum(value).over(_earlier_pieces(keys)).alias(f"_{value}") for value in values))
+    )
+    totals = {value: F.sum(value).over(_so_far(keys)) + F.coalesce(f"_{value}", F.lit(0)) for value in values}
+    return pieces.join(carried, ["_piece", *keys]).withColumns(totals).select(frame.columns)
+
+
+def _so_far(keys: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy("_piece", *keys).orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
+
+
 def _sorted_pieces(frame: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Sort into range partitions and note each row's place. Keys must not be null.
 

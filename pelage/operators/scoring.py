@@ -23,16 +23,21 @@ from pelage.runtime import materialize
 MODELS_PER_PRODUCT = 1024
 
 _COUNTS = ("n_items", "errors", "n_items1", "errors1")
-_TALLIES = (*_COUNTS, "loss")
+_TALLIES = (*_COUNTS, "loss", "n_population")
 
 
-def evaluate(items: DataFrame, models: DataFrame, dimension: int) -> DataFrame:
+def evaluate(items: DataFrame, models: DataFrame, dimension: int, sample: Column | None = None) -> DataFrame:
     """Test every model on the items of its task, in one pass.
 
     Adds to ``models`` the counts ``n_items`` and ``errors``, the same for the items of ``label1``
     alone (``n_items1``, ``errors1``), and ``accuracy``, ``error_rate`` and the mean ``hinge_loss``,
     which are null without items. If the items have ``draws``, a model sees only those of its ``draw``.
+
+    With the condition ``sample``, those figures cover only the items that meet it. The same pass counts
+    all items of the task in ``n_population``, for which nothing but their labels leaves the JVM.
     """
+    counts = _COUNTS if sample is None else (*_COUNTS, "n_population")
+    features = "features" if sample is None else F.when(sample, F.col("features")).alias("features")
     by_draw = "draws" in items.columns
     columns = ["model_id", "label0", "label1", "weights", *(["draw"] if by_draw else [])]
     bank = SideTable.broadcast(models.select(*columns), dimension)
@@ -40,7 +45,7 @@ def evaluate(items: DataFrame, models: DataFrame, dimension: int) -> DataFrame:
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, tuple[pa.Array, np.ndarray]] = {}
         for batch in batches:
-            classes = _vectors_by_label(batch)
+            classes, has_vector = _vectors_by_label(batch), _has_vector(batch)
             draws = to_matrix(batch["draws"]) if by_draw else np.ones((len(batch), 1), bool)
             for number, chunk in enumerate(bank.value.batches(MODELS_PER_PRODUCT)):
                 empty = chunk["model_id"], np.zeros((len(_TALLIES), len(chunk)))
@@ -48,19 +53,21 @@ def evaluate(items: DataFrame, models: DataFrame, dimension: int) -> DataFrame:
                 draw = chunk["draw"].to_numpy() if by_draw else np.zeros(len(chunk), int)
                 for rows, vectors, chosen, signs, weights in _meetings(classes, chunk):
                     seen = draws[rows].T[draw[chosen]]
-                    sums[:, chosen] += _tally(weights @ vectors.T, signs, seen)
+                    sums[-1, chosen] += seen.sum(axis=1)
+                    if len(vectors):
+                        sums[:-1, chosen] += _tally(weights @ vectors.T, signs, seen[:, has_vector[rows]])
         for ids, sums in totals.values():
             yield pa.record_batch({"model_id": ids} | dict(zip(_TALLIES, sums)))
 
     tallies = (
-        items.select("label", "features", *(["draws"] if by_draw else []))
+        items.select("label", features, *(["draws"] if by_draw else []))
         .mapInArrow(tally, ", ".join(["model_id bigint", *(f"{name} double" for name in _TALLIES)]))
         .groupBy("model_id")
         .agg(*(F.expr(f"sum({name}) AS _{name}") for name in _TALLIES))
     )
     return models.join(tallies, "model_id", "left").selectExpr(
         *models.columns,
-        *(f"bigint(coalesce(_{name}, 0)) AS {name}" for name in _COUNTS),
+        *(f"bigint(coalesce(_{name}, 0)) AS {name}" for name in counts),
         "try_divide(_n_items - _errors, _n_items) AS accuracy",
         "try_divide(_errors, _n_items) AS error_rate",
         "try_divide(_loss, _n_items) AS hinge_loss",
@@ -130,9 +137,31 @@ def predict(
     )
 
 
-def class_score() -> Column:
-    """The margin of a model against the rest, signed so that positive favours its class."""
-    return F.when(F.col("label0") == REST, F.col("margin")).otherwise(0.0 - F.col("margin"))
+def count_errors(items: DataFrame, models: DataFrame, dimension: int) -> DataFrame:
+    """For every item: ``item_id``, ``label``, the ``n_models`` whose task holds it, and their ``errors``."""
+    bank = SideTable.broadcast(models.select("label0", "label1", "weights"), dimension)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            classes, (n_models, errors) = _vectors_by_label(batch), np.zeros((2, len(batch)), np.int64)
+            for chunk in bank.value.batches(MODELS_PER_PRODUCT):
+                for rows, vectors, chosen, signs, weights in _meetings(classes, chunk):
+                    n_models[rows] += len(chosen)
+                    errors[rows] += _is_wrong(vectors @ weights.T, signs).sum(axis=1)
+            yield batch.drop_columns("features").append_column("n_models", n_models).append_column("errors", errors)
+
+    schema = "item_id string, label string, n_models bigint, errors bigint"
+    return items.select("item_id", "label", "features").mapInArrow(count, schema)
+
+
+def class_scores(items: DataFrame, models: DataFrame, dimension: int) -> DataFrame:
+    """:func:`predict` for models against the rest, with their ``class1``.
+
+    Adds the ``score``, signed so that a high one favours that class, and whether the item is ``positive``.
+    """
+    score = F.when(F.col("label0") == REST, F.col("margin")).otherwise(0.0 - F.col("margin"))
+    answers = predict(items, models, dimension, [], ["class1"])
+    return answers.withColumns({"score": score, "positive": F.expr("label = class1")})
 
 
 def _is_wrong(margins: np.ndarray, signs: np.ndarray) -> np.ndarray:
@@ -147,9 +176,15 @@ def _tally(margins: np.ndarray, signs: np.ndarray, seen: np.ndarray) -> np.ndarr
     return np.array([n_items, errors, n_items * (signs > 0), errors * (signs > 0), loss])
 
 
+def _has_vector(batch: pa.RecordBatch) -> np.ndarray:
+    return batch["features"].is_valid().to_numpy(zero_copy_only=False)
+
+
 def _vectors_by_label(batch: pa.RecordBatch) -> list[tuple[str, np.ndarray, np.ndarray]]:
-    vectors = to_matrix(batch["features"])
-    return [(label, rows, vectors[rows]) for label, rows in rows_by_label(batch["label"])]
+    """Each label with its rows, and the vectors of those rows that have one."""
+    vectors, present = to_matrix(batch["features"].drop_null()), _has_vector(batch)
+    places = np.cumsum(present) - 1
+    return [(label, rows, vectors[places[rows[present[rows]]]]) for label, rows in rows_by_label(batch["label"])]
 
 
 def _meetings(

@@ -12,12 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pelage.runtime import fresh_folder, materialize, parallelism, ship_package
-from pelage.settings import LOOKUP_BYTES, MB, SIDE_TABLE_BYTES
+from pelage.settings import LOOKUP_BYTES, SIDE_TABLE_BYTES
 from pelage.storage import Location
 
 # Room for the labels, keys and counts that stand beside a row's vector.
 _ROW_OVERHEAD_BYTES = 512
-_DIRECT_FETCH_BYTES = 32 * MB
 _MAX_SALTS = 256
 
 
@@ -34,23 +33,17 @@ class SideTable:
 
     @classmethod
     def of(cls, frame: DataFrame, values_per_row: int = 0) -> SideTable:
-        """Fetch a tiny table directly. Any other is written out and measured before it is loaded."""
+        """Compute ``frame`` once and measure it, then fetch it or write it out."""
         spark, row_bytes = frame.sparkSession, 8 * values_per_row + _ROW_OVERHEAD_BYTES
         ship_package(spark)
-        limit = SIDE_TABLE_BYTES.get(spark)
-        few = min(limit, _DIRECT_FETCH_BYTES) // row_bytes
-        rows = frame.limit(few + 1).toArrow()
-        if rows.num_rows <= few:
-            return cls(rows=rows.combine_chunks())
+        frame = materialize(frame)
+        if frame.count() * row_bytes <= SIDE_TABLE_BYTES.get(spark):
+            return cls(rows=frame.toArrow().combine_chunks())
 
         folder = Location.of(spark, fresh_folder(spark, "side-table"))
         frame.write.parquet(str(folder))
         names = sorted(entry.name for entry in folder.children() if entry.name.startswith("part-"))
-        stored = cls(files=tuple(folder / name for name in names))
-        n_rows = spark.read.schema(frame.schema).parquet(str(folder)).count()
-        if n_rows * row_bytes > limit:
-            return stored
-        return cls(rows=pa.Table.from_batches(stored.batches(n_rows)).combine_chunks())
+        return cls(files=tuple(folder / name for name in names))
 
     @classmethod
     def broadcast(cls, frame: DataFrame, values_per_row: int) -> Broadcast[SideTable]:

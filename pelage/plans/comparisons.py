@@ -7,22 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pelage.functions import names
 from pelage.operators import learners, search, svm
-from pelage.operators.embedding import embed, layer_widths
+from pelage.operators.embedding import embed, labelled_images, layer_widths
 from pelage.operators.logistic import fit_logistic
 from pelage.operators.metrics import overall_quality
 from pelage.operators.models import class_weights, pairwise
 from pelage.operators.multiclass import Rule, classify, highest_score, majority_vote
-from pelage.operators.ordering import first_per_group
-from pelage.operators.pixels import sound_images
 from pelage.operators.scoring import evaluate
 from pelage.operators.search import SINGLE_FIT
 from pelage.operators.splits import TEST, TRAIN, side_of, split_randomly
 from pelage.operators.tasks import AGAINST_REST, PAIR, list_tasks, runnable, trainable
 from pelage.operators.transforms import Projection, Standardizer
 from pelage.plans.dataset import DIMENSION, Dataset
-from pelage.runtime import cached, fresh_folder, local_frame, materialize, spread
+from pelage.runtime import cached, fresh_folder, local_frame, materialize
 from pelage.sources.stored import write_table
 
 _METHOD_RESULT = "method string, n_train bigint, n_test bigint, accuracy double, weighted_f1 double"
@@ -165,7 +162,7 @@ def compare_feature_layers(
     widths = layer_widths(network)
     padded = f"concat(features, array_repeat(0D, {max(widths)} - size(features))) AS features"
     draws = F.array(*(F.when(F.col("layer_name") == name, F.col("split")) for name in layers))
-    embedded = embed(split_randomly(_labelled_images(data.table("decoded_images"))), network)
+    embedded = embed(split_randomly(labelled_images(data.table("decoded_images"))), network)
     items = materialize(embedded.select("label", F.expr(padded), draws.alias("splits")))
     results = search.try_candidates(items, list_tasks(items, [PAIR]), max(widths), SINGLE_FIT)
     described = local_frame(
@@ -180,13 +177,3 @@ def compare_feature_layers(
 def _naive_bayes(examples: DataFrame, dimension: int) -> Rule:
     model = learners.fit_naive_bayes(examples)
     return highest_score(model, dimension, prepare=learners.without_negatives)
-
-
-def _labelled_images(images: DataFrame) -> DataFrame:
-    """The newest sound copy of each photo whose name has a class, with ``item_id`` and ``label``."""
-    item_id = names.feature_path("image.origin")
-    named = sound_images(images).withColumns(
-        {"item_id": item_id, "label": names.label_from_path(item_id)}
-    )
-    labelled = named.where(names.is_class(F.col("label")))
-    return spread(first_per_group(labelled, ["item_id"], [F.desc("image_id")]), scan=images)

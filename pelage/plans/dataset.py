@@ -12,7 +12,9 @@ from pelage.operators.features import labelled_items, usable_vectors
 from pelage.operators.models import against_rest, newest_models, usable_models
 from pelage.operators.networks import FEATURE_LAYER, TableNetwork
 from pelage.operators.splits import split_randomly
-from pelage.sources.inputs import read_feature_files, read_photos
+from pelage.runtime import fresh_folder
+from pelage.sources.inputs import LOG, read_feature_files, read_photos
+from pelage.storage import Location, literal_path
 
 # The length of the vectors in feature_vectors, feature_files and saved_models, unless one is given.
 DIMENSION = 128
@@ -21,11 +23,13 @@ WIDE_DIMENSION = 4096
 
 _SCHEMAS = {
     "image_files": schemas.PHOTO_WRITES,
+    "camera_files": schemas.PHOTO_WRITES,
     "feature_files": schemas.FEATURE_WRITES,
     "wide_feature_files": schemas.FEATURE_WRITES,
     "feature_vectors": schemas.FEATURE_VECTORS,
     "decoded_images": schemas.DECODED_IMAGES,
     "network_layers": schemas.NETWORK_LAYERS,
+    "network_files": schemas.NETWORK_FILES,
     "saved_models": schemas.SAVED_MODELS,
     "breeds": schemas.BREEDS,
 }
@@ -43,17 +47,26 @@ class Dataset:
         return f"{self.folder}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(_SCHEMAS[name]).parquet(self.path(name))
+        return self.spark.read.schema(_SCHEMAS[name]).parquet(literal_path(self.path(name)))
 
-    def photos(self) -> DataFrame:
-        return read_photos(self.spark, self.path("image_files"))
+    def photos(self, name: str = "image_files") -> DataFrame:
+        return read_photos(self.spark, self.path(name), LOG)
 
     def feature_files(self, name: str = "feature_files") -> DataFrame:
-        return read_feature_files(self.spark, self.path(name))
+        return read_feature_files(self.spark, self.path(name), LOG)
 
     def network(self, layers: Sequence[str] = (FEATURE_LAYER,)) -> TableNetwork:
         return TableNetwork(self.table("network_layers"), layers)
 
+    def onnx_file(self) -> str:
+        """Put the newest of the ``network_files`` in the shared folder, and give its path there."""
+        newest = self.table("network_files").sort("network_id", ascending=False).first()
+        if newest is None:
+            raise FileNotFoundError(f"No network in {self.path('network_files')}")
+        file = Location.of(self.spark, fresh_folder(self.spark, "network")) / "network.onnx"
+        file.write([newest.content])
+        return str(file)
+
     def vectors(self) -> DataFrame:
         """Every vector that can be scored, labelled or not."""
         return usable_vectors(self.table("feature_vectors"), self.dimension)

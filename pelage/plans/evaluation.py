@@ -6,17 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pelage.functions.buckets import DEFAULT_SEED, bucket_of
-from pelage.functions.names import REST
 from pelage.operators import metrics
 from pelage.operators.models import newest_models
 from pelage.operators.multiclass import classify
 from pelage.operators.ordering import first_per_group, top_per_group
-from pelage.operators.scoring import class_score, evaluate, predict
+from pelage.operators.scoring import class_scores, count_errors, evaluate
 from pelage.operators.search import PARAMETERS
 from pelage.operators.tasks import list_tasks
 from pelage.plans.dataset import DIMENSION, Dataset
 from pelage.plans.prediction import saved_classifier
-from pelage.runtime import fresh_folder, materialize
+from pelage.runtime import fresh_folder
 from pelage.sources import report
 
 # The sketch's rank error is at most one part in this many.
@@ -58,8 +57,7 @@ def error_rate_by_parameters(
 def error_count_by_item(spark: SparkSession, tables: str, dimension: int = DIMENSION) -> DataFrame:
     """How many of the newest models get each item wrong. A high count suggests a wrong label."""
     data = Dataset(spark, tables, dimension)
-    mistakes = predict(data.items(), newest_models(data.models()), dimension, mistakes_only=True)
-    return mistakes.groupBy("item_id", "label").agg(F.count("*").alias("errors"))
+    return count_errors(data.items(), newest_models(data.models()), dimension)
 
 
 def best_model(spark: SparkSession, tables: str, dimension: int = DIMENSION) -> DataFrame:
@@ -97,23 +95,12 @@ def sampled_accuracy(
     """
     data = Dataset(spark, tables, dimension)
     is_drawn = bucket_of("item_id", f"sample {seed}") < percent
-    # One scan of the vectors leaves every item's label, for the exact counts, and the sample.
-    kept = F.when(is_drawn, F.col("features")).alias("features")
-    items = materialize(data.items().select("label", kept))
-    sample = items.where("features IS NOT NULL")
-    # The rollup's total stands under the name of the rest, whose tasks hold every item.
-    sizes = materialize(items.rollup("label").count().fillna(REST, ["label"]))
-    return (
-        evaluate(sample, data.models(), dimension)
-        .join(sizes.toDF("class1", "size1"), "class1", "left")
-        .join(sizes.toDF("class2", "size2"), "class2", "left")
-        .selectExpr(
-            "model_id",
-            f"IF(class2 = '{REST}', 0, coalesce(size1, 0)) + coalesce(size2, 0) AS n_items",
-            "n_items AS n_sampled",
-            "accuracy AS accuracy_estimate",
-            "try_divide(3, sqrt(n_items)) AS error_bound",
-        )
+    return evaluate(data.items(), data.models(), dimension, sample=is_drawn).selectExpr(
+        "model_id",
+        "n_population AS n_items",
+        "n_items AS n_sampled",
+        "accuracy AS accuracy_estimate",
+        "try_divide(3, sqrt(n_items)) AS error_bound",
     )
 
 
@@ -177,5 +164,4 @@ def _classified(data: Dataset, places: int = 1) -> DataFrame:
 
 
 def _class_scores(data: Dataset) -> DataFrame:
-    answers = predict(data.items(), data.class_models(), data.dimension, [], ["class1"])
-    return answers.withColumns({"score": class_score(), "positive": F.expr("label = class1")})
+    return class_scores(data.items(), data.class_models(), data.dimension)

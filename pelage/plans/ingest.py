@@ -35,20 +35,21 @@ def load_feature_files(
     ``features`` has the ``item_id``, ``label`` and ``features`` of every file with a usable vector.
     ``quarantine`` has the ``path`` and ``reason`` of the others.
     """
-    with cached(parse_feature_files(files, dimension)) as parsed:
-        quarantine = write_table(_rejects(parsed), f"{output}/quarantine")
-        if strict and (bad := quarantine.sort("path").first()):
-            raise BadFeatureFile(f"{bad.path}: {bad.reason}")
-        good = parsed.where(has_vector()).selectExpr("path AS item_id", "label", "features")
-        return write_table(good, f"{output}/features"), quarantine
+    # Unlike Spark's cache, a checkpoint does not gather thousands of wide rows into one batch.
+    parsed = materialize(parse_feature_files(files, dimension))
+    quarantine = write_table(_rejects(parsed), f"{output}/quarantine")
+    if strict and (bad := quarantine.sort("path").first()):
+        raise BadFeatureFile(f"{bad.path}: {bad.reason}")
+    good = parsed.where(has_vector()).selectExpr("path AS item_id", "label", "features")
+    return write_table(good, f"{output}/features"), quarantine
 
 
 def build_feature_table(rows: DataFrame, output: str, dimension: int) -> DataFrame:
     """Write the items among typed vectors to ``features`` and the other rows to ``quarantine``.
 
-    Returns every input row with its ``status``.
+    Returns every input row with its ``status``. The input is read and validated once.
     """
-    checked = check_vectors(rows.select("item_id", "label", "features"), dimension)
+    checked = materialize(check_vectors(rows.select("item_id", "label", "features"), dimension))
     is_item = F.col("status") == OK
     write_table(checked.where(is_item).drop("status"), f"{output}/features")
     write_table(checked.where(~is_item), f"{output}/quarantine")

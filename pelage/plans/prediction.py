@@ -13,7 +13,7 @@ from pelage.operators.models import (
     usable_models,
 )
 from pelage.operators.multiclass import Rule, classify, highest_score, majority_vote
-from pelage.operators.scoring import predict
+from pelage.operators.scoring import evaluate, predict
 from pelage.operators.sharing import lookup
 from pelage.plans.dataset import DIMENSION, Dataset
 from pelage.runtime import fresh_folder
@@ -52,9 +52,15 @@ def predict_svm(spark: SparkSession, tables: str, dimension: int = DIMENSION) ->
 def prediction_outcomes(spark: SparkSession, tables: str, dimension: int = DIMENSION) -> DataFrame:
     """The right and wrong answers of each task's newest saved model, counted by kind."""
     data = Dataset(spark, tables, dimension)
-    answers = predict(data.items(), newest_models(data.models()), dimension, [], ["task_key"])
-    outcomes = answers.groupBy("task_key", "actual_label", "predicted_label", "correct")
-    return outcomes.agg(F.count("*").alias("n_items"))
+    outcomes = evaluate(data.items(), newest_models(data.models()), dimension).selectExpr(
+        "task_key",
+        """stack(4, label1, label1, true, n_items1 - errors1,
+                    label1, label0, false, errors1,
+                    label0, label0, true, n_items - n_items1 - errors + errors1,
+                    label0, label1, false, errors - errors1)
+           AS (actual_label, predicted_label, correct, n_items)""",
+    )
+    return outcomes.where("n_items > 0")
 
 
 def predict_class(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pelage.functions.buckets import DEFAULT_SEED
+from pelage.functions.names import REST, task_name
 from pelage.operators import splits, tasks
 from pelage.operators.search import DEFAULT_GRID, PARAMETERS, Grid, list_candidates
 from pelage.plans.dataset import DIMENSION, Dataset
@@ -67,16 +68,28 @@ def labeled_points(spark: SparkSession, tables: str, dimension: int = DIMENSION)
     return examples.select("task_key", "item_id", "split", "task_label", "label_index")
 
 
-def filter_class_pair(spark: SparkSession, tables: str, dimension: int = DIMENSION) -> DataFrame:
-    """The items that each pairwise task keeps."""
+def filter_class_pair(
+    spark: SparkSession, tables: str, dimension: int = DIMENSION, pair: tuple[str, str] | None = None
+) -> DataFrame:
+    """The items that each pairwise task keeps. For one ``pair`` of classes, that is a filter of the scan."""
     items = Dataset(spark, tables, dimension).split_items()
-    return tasks.task_examples(items, [tasks.PAIR]).select("task_key", "item_id", "label")
+    if pair is None:
+        examples = tasks.task_examples(items, [tasks.PAIR])
+    else:
+        examples = items.where(F.col("label").isin(*pair)).withColumn("task_key", task_name(*map(F.lit, sorted(pair))))
+    return examples.select("task_key", "item_id", "label")
 
 
-def relabel_one_vs_all(spark: SparkSession, tables: str, dimension: int = DIMENSION) -> DataFrame:
-    """Every item under the label that each task against the rest gives it."""
+def relabel_one_vs_all(
+    spark: SparkSession, tables: str, dimension: int = DIMENSION, class1: str | None = None
+) -> DataFrame:
+    """Every item under the label that each task against the rest gives it, or just the task of ``class1``."""
     items = Dataset(spark, tables, dimension).split_items()
-    examples = tasks.task_examples(items, [tasks.AGAINST_REST])
+    if class1 is None:
+        examples = tasks.task_examples(items, [tasks.AGAINST_REST])
+    else:
+        task_label = F.when(F.col("label") == class1, class1).otherwise(REST)
+        examples = items.withColumns({"task_key": task_name(F.lit(class1), F.lit(REST)), "task_label": task_label})
     return examples.select("task_key", "item_id", "label", "task_label")
 
 

@@ -20,6 +20,7 @@ from pelage.plans.training import save_models
 from pelage.runtime import fresh_folder, materialize
 from pelage.sources.report import write_report
 from pelage.sources.stored import write_table
+from pelage.storage import literal_path
 
 EXTENDED_GRID = Grid(step_sizes=(1, 10), reg_params=(0.01, 0.001))
 SPECIES = ("cat", "dog")
@@ -90,7 +91,7 @@ def embeddings_to_classifiers(
     vector_column: str = "embedding",
 ) -> DataFrame:
     """The search on any table of embeddings with a label column; label 3 becomes ``class_3``."""
-    source = spark.read.parquet(Dataset(spark, tables).path("embeddings"))
+    source = spark.read.parquet(literal_path(Dataset(spark, tables).path("embeddings")))
     label = F.concat(F.lit("class_"), F.col(label_column).cast("string"))
     items = labelled_items(as_vectors(source, id_column, label, vector_column), dimension)
     return best_per_task(split_randomly(items), dimension).select(*_TASK_RESULT)

@@ -22,8 +22,9 @@ FROM tested GROUP BY num_iter, step_size, reg_param"""
 
 ERROR_COUNT_BY_ITEM = f"""
 WITH {ANSWERS}
-SELECT item_id, label, count(*) AS errors
-FROM answers SEMI JOIN newest USING (model_id) WHERE NOT correct GROUP BY ALL"""
+SELECT item_id, label, count(model_id) AS n_models, count(*) FILTER (NOT correct) AS errors
+FROM items LEFT JOIN (SELECT * FROM answers SEMI JOIN newest USING (model_id)) USING (item_id, label)
+GROUP BY ALL"""
 
 BEST_MODEL = f"""
 WITH {ANSWERS}

@@ -14,6 +14,7 @@ NETWORK_LAYERS = (
     "layer_no bigint, layer_name string, kind string, side int, n_in int, n_out int, "
     "weights array<float>, bias array<float>"
 )
+NETWORK_FILES = "network_id bigint, file_name string, content binary"
 SAVED_MODELS = (
     "model_id bigint, label0 string, label1 string, num_iter int, step_size double, "
     "reg_param double, weights array<double>"

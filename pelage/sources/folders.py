@@ -59,14 +59,18 @@ def list_folder(
     )
 
 
-def read_folder(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
+def read_folder(spark: SparkSession, folder: str, suffix: str = "", must_match: bool = False) -> DataFrame:
     """The files below ``folder`` that end in ``suffix``: ``path``, ``modified_at``, ``content``.
 
-    A file that has vanished or may not be read has null content.
+    A file that has vanished or may not be read has null content. With ``must_match``, it is an error
+    if the folder holds files but none of them ends in ``suffix``.
     """
     root = Location.of(spark, folder)
-    files = list_folder(spark, folder).where(F.col("path").endswith(suffix))
+    listing = list_folder(spark, folder)
+    files = listing.where(F.col("path").endswith(suffix))
     count, size = files.select(F.count("*"), F.sum("n_bytes")).first()
+    if must_match and not count and (other := listing.first()):
+        raise FileNotFoundError(f"{folder} holds no {suffix} file, only others such as {other.path}")
     tasks = max(parallelism(spark), count / _FILES_PER_TASK, (size or 0) / _BYTES_PER_TASK)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

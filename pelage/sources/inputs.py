@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from pelage import schemas
 from pelage.functions.names import FEATURE_SUFFIX, PHOTO_SUFFIX
-from pelage.operators.ordering import current_writes
+from pelage.operators.ordering import latest_write_first
+from pelage.operators.repeats import without_repeats
 from pelage.runtime import spread
 from pelage.sources.folders import read_folder
 from pelage.sources.stored import StoredTable
-from pelage.storage import Location
+from pelage.storage import Location, literal_path
+
+FOLDER, LOG = "folder", "log"
 
 
 def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -19,31 +22,34 @@ def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     stored = StoredTable(spark, path, schema)
     if stored.version() is not None:
         return stored.read()
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(literal_path(path))
 
 
-def read_photos(spark: SparkSession, source: str, suffix: str = PHOTO_SUFFIX) -> DataFrame:
-    """The current photo files of a folder, or of a ``.parquet`` log of writes.
+def read_photos(spark: SparkSession, source: str, kind: str = FOLDER, suffix: str = PHOTO_SUFFIX) -> DataFrame:
+    """The current photo files of a ``FOLDER``, or of a Parquet ``LOG`` of writes.
 
     Columns: ``path``, ``modified_at`` and the binary ``content``.
     """
-    return _current_files(spark, source, suffix, schemas.PHOTO_WRITES)
+    return _current_files(spark, source, kind, suffix, schemas.PHOTO_WRITES)
 
 
-def read_feature_files(spark: SparkSession, source: str, suffix: str = FEATURE_SUFFIX) -> DataFrame:
-    """The current feature files of a folder, or of a ``.parquet`` log of writes.
+def read_feature_files(spark: SparkSession, source: str, kind: str = FOLDER, suffix: str = FEATURE_SUFFIX) -> DataFrame:
+    """The current feature files of a ``FOLDER``, or of a Parquet ``LOG`` of writes.
 
     Columns: ``path``, ``modified_at`` and the text ``content``.
     """
-    files = _current_files(spark, source, suffix, schemas.FEATURE_WRITES)
+    files = _current_files(spark, source, kind, suffix, schemas.FEATURE_WRITES)
     return files.withColumn("content", F.col("content").cast("string"))
 
 
-def _current_files(spark: SparkSession, source: str, suffix: str, schema: str) -> DataFrame:
-    if source.rstrip("/").endswith(".parquet"):
-        writes = spark.read.schema(schema).parquet(source)
-        current = current_writes(writes.where(F.col("path").endswith(suffix)))
+def _current_files(spark: SparkSession, source: str, kind: str, suffix: str, schema: str) -> DataFrame:
+    if kind == LOG:
+        writes = spark.read.schema(schema).parquet(literal_path(source))
+        current = without_repeats(writes.where(F.col("path").endswith(suffix)), "path", latest_write_first())
         return spread(current.drop("write_id"), scan=writes)
-    if not Location.of(spark, source).exists():
+    if kind != FOLDER:
+        raise ValueError(f"A source is a {FOLDER!r} or a {LOG!r}, not a {kind!r}")
+    if not Location.of(spark, source).is_folder():
         raise FileNotFoundError(f"No such folder: {source}")
-    return read_folder(spark, source, suffix)
+    # A job on the wrong folder would succeed, and replace its earlier results by empty ones.
+    return read_folder(spark, source, suffix, must_match=True)

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pelage.storage import Location
+from pelage.storage import Location, literal_path
 
 # The report's file name, and each field of an entry with its type and the column that it shows.
 REPORT_FILE = "best_classifiers.json"
@@ -44,7 +44,7 @@ def write_report(winners: DataFrame, folder: str) -> None:
 def read_report(spark: SparkSession, folder: str) -> DataFrame:
     """The report in ``folder`` as one row per task."""
     entry = ", ".join(f"{field}: {kind}" for field, kind, _ in REPORT_FIELDS)
-    text = spark.read.text(f"{folder}/{REPORT_FILE}", wholetext=True)
+    text = spark.read.text(literal_path(f"{folder}/{REPORT_FILE}"), wholetext=True)
     report = F.from_json("value", f"map<string, struct<{entry}>>", {"mode": "FAILFAST"})
     return text.select(F.explode(report).alias("task_key", "entry")).select(
         "task_key", *(F.col("entry")[field].alias(column) for field, _, column in REPORT_FIELDS)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pelage.runtime import local_frame
-from pelage.storage import Location
+from pelage.storage import Location, literal_path
 
 _PART_NAME = re.compile(r"(\d+)-(added|whole)-[0-9a-f]+")
 _MIN_PARTS_TO_COMPACT = 8
@@ -62,7 +62,7 @@ class StoredTable:
                 raise FileNotFoundError(f"No finished table at {self._folder}")
             return local_frame(self._spark, [], self._schema)
         reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
-        rows = reader.parquet(*(str(self._folder / part.name) for part in parts))
+        rows = reader.parquet(*(literal_path(self._folder / part.name) for part in parts))
         return self._resolve(rows) if self._resolve and not parts[0].is_whole else rows
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
@@ -89,16 +89,17 @@ class StoredTable:
 
     def _compact_if_due(self) -> None:
         """Fold in the added rows once they make up half of all writes, which bounds rewriting."""
-        added = [part for part in self._live_parts() if not part.is_whole]
-        if len(added) >= _MIN_PARTS_TO_COMPACT and 2 * len(added) > added[0].version:
-            self._write(self.read(), "whole", added[0].version)
+        newest = self.version()
+        n_added = newest - next((part.version for part in self._live_parts(only_whole=True)), -1)
+        if n_added >= _MIN_PARTS_TO_COMPACT and 2 * n_added > newest:
+            self._write(self.read(), "whole", newest)
 
-    def _live_parts(self) -> Iterator[_Part]:
+    def _live_parts(self, only_whole: bool = False) -> Iterator[_Part]:
         """One finished part per version, newest first, back to the newest whole copy."""
         matches = (_PART_NAME.fullmatch(entry.name) for entry in self._folder.children())
         parts = [_Part(int(match[1]), match[2] == "whole", match[0]) for match in matches if match]
         latest = None
-        for part in sorted(parts, reverse=True):
+        for part in sorted((part for part in parts if part.is_whole or not only_whole), reverse=True):
             if part.version != latest and (self._folder / part.name / "_SUCCESS").exists():
                 yield part
                 if part.is_whole:

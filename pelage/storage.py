@@ -73,11 +73,15 @@ class Location:
         system, path = self._in_arrow()
         return system.get_file_info(path).type != fs.FileType.NotFound
 
+    def is_folder(self) -> bool:
+        system, path = self._in_arrow()
+        return system.get_file_info(path).type == fs.FileType.Directory
+
     def children(self) -> Iterator[Entry]:
         """The entries of this folder; none if there is no such folder."""
-        system, path = self._in_arrow()
-        if system.get_file_info(path).type != fs.FileType.Directory:
+        if not self.is_folder():
             return
+        system, path = self._in_arrow()
         if self.scheme == "file":
             # Unlike Arrow's listing, this one does not hold a whole folder in memory.
             with os.scandir(path) as entries:
@@ -139,8 +143,11 @@ class _HadoopLocation(Location):
     def exists(self) -> bool:
         return self.system.exists(self._in_hadoop())
 
+    def is_folder(self) -> bool:
+        return self.system.isDirectory(self._in_hadoop())
+
     def children(self) -> Iterator[Entry]:
-        if self.system.isDirectory(self._in_hadoop()):
+        if self.is_folder():
             for status in self.system.listStatus(self._in_hadoop()):
                 name, modified_ns = status.getPath().getName(), status.getModificationTime() * 10**6
                 yield Entry(name, status.isDirectory(), status.getLen(), modified_ns)

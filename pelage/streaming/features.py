@@ -20,8 +20,9 @@ from pelage.functions.names import FEATURE_SUFFIX, PHOTO_SUFFIX
 from pelage.operators.embedding import embed_photos
 from pelage.operators.features import has_vector, parse_feature_files
 from pelage.operators.networks import Network
-from pelage.operators.ordering import current_writes, first_per_group
+from pelage.operators.ordering import current_writes
 from pelage.operators.pixels import UNDECODABLE
+from pelage.operators.repeats import without_repeats
 from pelage.plans.dataset import DIMENSION, Dataset
 from pelage.runtime import cached, fresh_folder, spread
 from pelage.sources.stored import StoredTable
@@ -79,13 +80,11 @@ def track_photos(
     quarantine = quarantine_table(writes.sparkSession, output)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        # Every write is decoded, but one that the same batch overwrites is spared the network.
-        newest = current_writes(batch.drop("content")).selectExpr("write_id", "true AS is_newest")
-        marked = _distinct_writes(batch).join(newest, "write_id", "left")
-        with cached(embed_photos(spread(marked, batch), network, F.col("is_newest"))) as embedded:
+        # Embedding the few writes that the same batch overwrites is cheaper than shuffling all photos.
+        with cached(embed_photos(spread(_distinct_writes(batch), batch), network)) as embedded:
             rejected = embedded.where(F.col("format") == UNDECODABLE)
             quarantine.add(rejected.withColumnRenamed("format", "reason"), batch_id)
-            table.add(embedded.where("is_newest"), batch_id)
+            table.add(current_writes(embedded), batch_id)
 
     register_decoder(writes.sparkSession)
     return start(writes.where(F.col("path").endswith(PHOTO_SUFFIX)), upsert, output, every)
@@ -114,4 +113,4 @@ def stream_extract_features(
 
 
 def _distinct_writes(batch: DataFrame) -> DataFrame:
-    return first_per_group(batch, ["write_id"], ["modified_at"])
+    return without_repeats(batch, "write_id", ["modified_at"])

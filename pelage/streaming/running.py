@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pelage.plans.dataset import Dataset
 from pelage.runtime import ship_package
 from pelage.sources.stored import StoredTable
-from pelage.storage import Location
+from pelage.storage import Location, literal_path
 
 REPLAY_BATCHES = 3
 
@@ -70,7 +70,7 @@ def replay(data: Dataset, name: str, output: str, batches: int = REPLAY_BATCHES)
         (path,) = copy.folders()
     files_per_batch = max(math.ceil(_count_files(spark, path) / batches), 1)
     reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return reader.parquet(literal_path(path))
 
 
 def _count_files(spark: SparkSession, path: str) -> int:

@@ -1,4 +1,4 @@
-"""A tiny ONNX network, written out by hand because the tests do without the ``onnx`` package."""
+"""Tiny ONNX networks, written out by hand because the tests do without the ``onnx`` package."""
 
 from __future__ import annotations
 
@@ -24,6 +24,41 @@ def colour_network(weights: np.ndarray, shape: tuple[int | str, ...], layer: str
     return _message((1, 8), (8, _message((2, 13))), (7, graph))
 
 
+def layered_network(layers: list[dict]) -> bytes:
+    """The convolutions, pools and dense layers of a layer table, each giving a tensor of its name."""
+    graph = []
+
+    def node(kind: str, inputs: list[str], output: str = "", **lists: list[int]) -> str:
+        output = output or f"tensor{len(graph)}"
+        settings = ((5, _message((1, name), *((8, n) for n in values), (20, 7))) for name, values in lists.items())
+        graph.append((1, _message((4, kind), *((1, name) for name in inputs), (2, output), *settings)))
+        return output
+
+    def constant(values: np.ndarray) -> str:
+        name, stored = f"constant{len(graph)}", values.astype(np.float32).tobytes()
+        graph.append((5, _message(*((1, side) for side in values.shape), (2, 1), (8, name), (9, stored))))
+        return name
+
+    current, is_flat = node("Transpose", ["photo"], perm=[0, 3, 1, 2]), False
+    for layer in sorted(layers, key=lambda layer: layer["layer_no"]):
+        name, side, weights, bias = layer["layer_name"], layer["side"], layer["weights"], np.array(layer["bias"])
+        if layer["kind"] == "conv":
+            kernel = np.reshape(weights, (side, side, layer["n_in"], -1)).transpose(3, 2, 0, 1)
+            current = node("Relu", [node("Conv", [current, constant(kernel), constant(bias)], pads=[1] * 4)], name)
+        elif layer["kind"] == "dense":
+            if not is_flat:
+                current, is_flat = node("Flatten", [node("Transpose", [current], perm=[0, 2, 3, 1])]), True
+            matrix = constant(np.reshape(weights, (layer["n_in"], -1)))
+            current = node("Relu", [node("Gemm", [current, matrix, constant(bias)])], name)
+        else:
+            kind = "MaxPool" if layer["kind"] == "max_pool" else "AveragePool"
+            current = node(kind, [current], name, kernel_shape=[side] * 2, strides=[side] * 2)
+    sides = _message((1, _message((2, "n"))), *((1, _message((1, side))) for side in (224, 224, 3)))
+    graph.append((11, _message((1, "photo"), (2, _message((1, _message((1, 1), (2, sides))))))))
+    graph.append((12, _message((1, current), (2, _message((1, _message((1, 1))))))))
+    return _message((1, 8), (8, _message((2, 13))), (7, _message((2, "layers"), *graph)))
+
+
 def _message(*fields: tuple[int, int | str | bytes]) -> bytes:
     encoded = b""
     for number, value in fields:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+from datetime import datetime, timedelta, timezone
 from functools import cache
 
 import numpy as np
@@ -12,13 +13,13 @@ from pyspark.sql import functions as F
 
 from pelage.operators import pixels
 from pelage.operators.networks import OnnxNetwork
-from pelage.plans import comparisons, extraction, images, photos
+from pelage.plans import comparisons, extraction, images, photos, tuning
 from pelage.plans.dataset import Dataset
 from pelage.settings import SIDE_TABLE_BYTES
 from pelage.sources.stored import read_table
 from tests.support import invented, plain
 from tests.support.compare import assert_rows
-from tests.support.onnx_files import colour_network
+from tests.support.onnx_files import colour_network, layered_network
 
 
 @cache
@@ -90,6 +91,22 @@ def test_other_formats_and_absurd_sizes_are_undecodable(spark):
     assert [(row.format, row.image) for row in rows] == [("undecodable", None)] * 2
 
 
+def test_a_huge_picture_is_decoded_unless_it_is_cut_off(spark):
+    whole = invented.png(np.broadcast_to(np.uint8(0), (16_384, 16_385, 1)))
+    # Made-up damage: the last tenth is missing.
+    files = spark.createDataFrame([("a", whole), ("b", whole[: len(whole) * 9 // 10])], "path string, content binary")
+    found = pixels.decode_photos(files).selectExpr("path", "format", "image.width", "length(image.data)")
+    assert_rows(found, [("a", "png", 16_385, 16_384 * 16_385), ("b", "undecodable", None, None)])
+
+
+def test_a_picture_that_no_array_can_hold_fails_by_name(spark):
+    # Made up for the test: a header of 60,000 x 60,000 pixels, in a file long enough to hold them.
+    small = invented.png(gradient(3))
+    vast = small[:16] + (60_000).to_bytes(4, "big") * 2 + small[24:] + bytes(500_000)
+    with pytest.raises(Exception, match="a.jpg is too large to decode"):
+        decode(spark, [vast])
+
+
 def test_scan_images(spark, awkward, tmp_path):
     expected = []
     for path, row in plain.current(awkward, "image_files", ".jpg").items():
@@ -210,6 +227,37 @@ def test_resume_extraction_then_has_nothing_left_to_do(spark, awkward, tmp_path)
     assert written == {file: file.stat().st_mtime_ns for file in tmp_path.rglob("*.json")}
 
 
+@pytest.mark.parametrize("skew", [timedelta(hours=1), timedelta(days=-9)], ids=["ahead", "behind"])
+def test_a_restart_goes_by_the_clock_of_the_photos_alone(spark, tmp_path, skew):
+    stamp = datetime.now(timezone.utc) + skew
+    writes = [(n, f"owl_{n}.jpg", stamp, invented.png(gradient(3) // n)) for n in (1, 2)]
+
+    def actions(name: str, photo_writes: list[tuple]) -> list[str]:
+        tables = invented.write(invented.empty() | {"image_files": photo_writes}, tmp_path / name)
+        result = extraction.resume_extraction(spark, tables, output=str(tmp_path / "out"))
+        return [row.action for row in result.sort("path").collect()]
+
+    assert actions("first", writes) == ["created", "created"]
+    retake = (3, "owl_2.jpg", stamp + timedelta(seconds=1), invented.png(gradient(1)))
+    assert actions("second", [*writes, retake]) == ["kept", "replaced"]
+
+
+def test_a_convolutional_onnx_network_gives_the_plain_activations(spark, awkward, tmp_path):
+    (tmp_path / "net.onnx").write_bytes(layered_network(plain.read(awkward, "network_layers")))
+    result = extraction.extract_features_pretrained(spark, awkward, f"{tmp_path}/net.onnx", output=f"{tmp_path}/out")
+    assert result.count() == len(photo_vectors(awkward))
+    for path, expected in photo_vectors(awkward).items():
+        np.testing.assert_allclose(json.loads((tmp_path / "out" / f"{path}.json").read_text()), expected, atol=1e-3)
+
+
+def test_the_stored_network_file_embeds_photos_of_real_size(spark, sample):
+    result = extraction.extract_features_pretrained(spark, sample, collection="camera_files")
+    decodable = pixels.decode_photos(Dataset(spark, sample).photos("camera_files")).where("image IS NOT NULL")
+    expected = [(row.path, 4096, True) for row in decodable.select("path").collect()]
+    assert len(expected) > 10
+    assert_rows(result.selectExpr("path", "n_values", "norm > 0"), expected)
+
+
 @pytest.mark.parametrize("shape", [("n", 224, 224, 3), (1, 3, 224, 224)], ids=str)
 def test_an_onnx_network_is_cut_at_an_inner_layer(spark, awkward, tmp_path, shape):
     weights, layer = np.random.default_rng(0).normal(size=(3, 6)), "block/" * 30 + "fc2"
@@ -236,6 +284,33 @@ def test_images_to_classifiers_follows_from_the_vectors_it_wrote(spark, tables,
     assert set(report) == {task.key for task in tasks if task.status == "ok"}
 
 
+def test_classifiers_from_the_sample_photos_are_accurate(spark, folder_of):
+    pairs = photos.images_to_classifiers(spark, folder_of("sf0.1")).where("NOT endswith(task_key, '_vs._All')")
+    assert pairs.select(F.avg("accuracy")).first()[0] >= 0.85
+
+
+def test_fine_tuning_answers_follow_from_the_network_it_wrote(spark, tables, tmp_path):
+    result = tuning.fine_tune_network(spark, tables, str(tmp_path))
+    tuned = read_table(spark, f"{tmp_path}/network").toArrow().to_pylist()
+    classes, expected = read_table(spark, f"{tmp_path}/classes").sort("class1").collect(), []
+    newest = {f"{image['origin']}.json": picture for _, image, picture in sound_images(tables) if image["origin"]}
+    for item_id, picture in newest.items() if classes else ():
+        if plain.bucket(item_id) >= 80 and plain.label_of(item_id) not in ("", "All"):
+            features = plain.activations(tuned, picture)["fc2"]
+            scores = np.array([features @ row.weights + row.intercept for row in classes])
+            answer = classes[scores.argmax()].class1, 1 / np.exp(scores - scores.max()).sum()
+            expected.append((item_id, plain.label_of(item_id), *answer))
+    assert_rows(result, expected, tolerance=1e-5)
+    given = plain.read(tables, "network_layers")
+    assert len(tuned) == len(given) - 1
+    assert {layer["layer_name"] for layer in tuned if layer not in given} == ({"fc1", "fc2"} if classes else set())
+
+
+def test_the_fine_tuned_network_names_most_sample_photos(spark, folder_of):
+    result = tuning.fine_tune_network(spark, folder_of("sf0.1"))
+    assert result.selectExpr("avg(int(predicted_class = label))").first()[0] >= 0.8
+
+
 def test_classify_images_follows_from_the_vectors_it_wrote(spark, tables, tmp_path):
     result = photos.classify_images(spark, tables, str(tmp_path))
     rows = stored_features(spark, tmp_path)

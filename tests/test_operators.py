@@ -9,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pelage.operators import metrics, multiclass, ordering, scoring, tasks
+from pelage.operators.repeats import without_repeats
 from pelage.operators.sharing import SideTable, lookup
 from pelage.operators.transforms import Projection, Standardizer
 from pelage.plans import evaluation, prediction
@@ -52,6 +53,28 @@ def test_running_minimum_equals_a_window(skewed):
     assert_rows(result, rows_of(skewed.withColumn("least", least)))
 
 
+def test_running_totals_equal_a_window(skewed):
+    total = F.sum("id").over(Window.partitionBy("name").orderBy("place", "id"))
+    result = ordering.running_totals(skewed.withColumn("n", F.col("id")), ["name"], ["place", "id"], ["n"])
+    assert_rows(result, rows_of(skewed.withColumn("n", total)))
+
+
+@pytest.mark.parametrize("limit", [SIDE_TABLE_BYTES.default, 64], ids=["roomy filter", "full filter"])
+def test_dropping_repeats_equals_a_window(skewed, configure, limit):
+    configure(SIDE_TABLE_BYTES.key, limit)
+    rows = skewed.withColumn("name", F.expr("IF(id < 1000, name, string(id))"))
+    expected = ordering.first_per_group(rows, ["name"], ["place", "id"])
+    assert_rows(without_repeats(rows, "name", ["place", "id"]), rows_of(expected))
+
+
+@pytest.mark.parametrize("limit", [SIDE_TABLE_BYTES.default, 0], ids=["fetched", "written"])
+def test_a_side_table_is_computed_once(spark, configure, limit):
+    configure(SIDE_TABLE_BYTES.key, limit)
+    seen = spark.sparkContext.accumulator(0)
+    rows = spark.range(2000).mapInArrow(lambda batches: (seen.add(len(b)) or b for b in batches), "id bigint")
+    assert sum(map(len, SideTable.of(rows, 4096).batches(100))) == seen.value == 2000
+
+
 def test_auc_over_many_ranges_equals_counting_pairs(skewed, configure):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 40)
     scored = skewed.selectExpr(
@@ -78,9 +101,8 @@ def test_lookup_equals_a_join(spark, skewed, configure, how, limit):
 
 
 @pytest.mark.parametrize(("limit", "in_files"), [(10_000, True), (10_000_000, False)])
-def test_a_side_table_is_loaded_only_within_the_limit(skewed, configure, monkeypatch, limit, in_files):
+def test_a_side_table_is_loaded_only_within_the_limit(skewed, configure, limit, in_files):
     configure(SIDE_TABLE_BYTES.key, limit)
-    monkeypatch.setattr("pelage.operators.sharing._DIRECT_FETCH_BYTES", 5_000)
     table = SideTable.of(skewed.sort(F.desc("id")))
     assert (table.rows is None) == (len(table.files) > 1) == in_files
     assert [n for batch in table.batches(100) for n in batch["id"].to_pylist()] == [*range(3000)][::-1]

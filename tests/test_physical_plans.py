@@ -7,7 +7,7 @@ import re
 import pytest
 
 from pelage.operators.embedding import embed_photos
-from pelage.plans import catalog, evaluation, prediction, preparation
+from pelage.plans import catalog, evaluation, ingest, prediction, preparation
 from pelage.plans.dataset import Dataset
 
 
@@ -39,6 +39,45 @@ def test_overwritten_files_are_dropped_before_the_shuffle(spark, awkward, plan_o
     assert "StringEndsWith(path,.jpg)" in plan and "row_number(), 1, Partial" in plan
 
 
+def shuffled_rows(plan, column: str) -> int:
+    """The rows that the exchanges of an executed plan wrote together with ``column``."""
+    name, children = plan.nodeName(), plan.children()
+    if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+        return shuffled_rows(plan.executedPlan() if name == "AdaptiveSparkPlan" else plan.plan(), column)
+    below = sum(shuffled_rows(children.apply(number), column) for number in range(children.size()))
+    if name == "Exchange" and column in plan.schema().fieldNames():
+        return below + plan.metrics().apply("shuffleRecordsWritten").value()
+    return below
+
+
+def test_the_contents_of_files_written_once_are_not_shuffled(spark, tmp_path):
+    spark.range(0, 1000, 1, 8).selectExpr(
+        "id AS write_id", "concat(id % 990, '.jpg') AS path", "timestamp(id) AS modified_at", "binary('x') AS content"
+    ).write.parquet(str(tmp_path / "image_files.parquet"))
+    photos = Dataset(spark, str(tmp_path)).photos()
+    assert len(photos.collect()) == 990
+    assert shuffled_rows(photos._jdf.queryExecution().executedPlan(), "content") == 20
+
+
+@pytest.mark.parametrize("query", [evaluation.sampled_accuracy, prediction.prediction_outcomes])
+def test_counts_come_from_one_scan_that_emits_a_row_per_model(spark, awkward, plan_of, query):
+    result = query(spark, awkward)
+    assert plan_of(result).count("feature_vectors.parquet") == 1
+    result.collect()
+    n_models = Dataset(spark, awkward).models().count()
+    assert 0 < shuffled_rows(result._jdf.queryExecution().executedPlan(), "sum") <= n_models
+
+
+def test_the_feature_table_does_not_go_back_to_its_input(spark, awkward, plan_of):
+    assert "feature_vectors.parquet" not in plan_of(ingest.feature_table(spark, awkward))
+
+
+def test_a_single_task_is_selected_at_the_scan(spark, awkward, plan_of):
+    pair = plan_of(preparation.filter_class_pair(spark, awkward, pair=("Abel", "k_unit")))
+    rest = plan_of(preparation.relabel_one_vs_all(spark, awkward, class1="Abel"))
+    assert "In(label, [Abel,k_unit])" in pair and "Join" not in pair + rest
+
+
 def test_worst_mistakes_are_cut_down_before_the_shuffle(spark, awkward, plan_of):
     plan = plan_of(evaluation.worst_mistakes(spark, awkward))
     assert "row_number(), 10, Partial" in plan and count("ArrowEvalPython", plan) == 1
@@ -51,7 +90,7 @@ def test_photos_are_decoded_once_and_embedded_in_the_same_stage(spark, awkward,
 
 
 @pytest.mark.parametrize(
-    "query", [prediction.predict_svm, prediction.vote_class, preparation.labeled_points]
+    "query", [prediction.predict_svm, prediction.vote_class, preparation.labeled_points, evaluation.error_count_by_item]
 )
 def test_items_meet_models_and_tasks_without_a_shuffle(spark, awkward, plan_of, query):
     plan = plan_of(query(spark, awkward))

@@ -2,20 +2,50 @@
 
 from __future__ import annotations
 
+import inspect
 import re
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from itertools import product
 
 import numpy as np
+import pytest
 
 from pelage.plans import comparisons, continuation, selection, training, validation
+from pelage.runtime import ship_package
 from pelage.sources.stored import read_table
 from tests.support import plain
 from tests.support.compare import assert_rows
 from tests.support.plain import NUM_ITERS
 
 
+@pytest.fixture(scope="module")
+def running(request, spark, tables, tmp_path_factory):
+    """Starts the query that each selected test is named for. Small passes mostly wait, so they can overlap."""
+    ship_package(spark)
+    queries = vars(comparisons) | vars(continuation) | vars(selection) | vars(training) | vars(validation)
+    tests = dict.fromkeys(item.originalname for item in request.session.items if "running" in item.fixturenames)
+    with ThreadPoolExecutor(5) as pool:
+        started = {}
+        for test in tests:
+            query, folder = queries[test.removeprefix("test_")], str(tmp_path_factory.mktemp("output"))
+            options = {"output": folder} if "output" in inspect.signature(query).parameters else {}
+            started[test] = pool.submit(query, spark, tables, **options), folder
+        yield started
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(request, running):
+    return running[request.node.originalname][0].result()
+
+
+@pytest.fixture
+def output(request, running) -> str:
+    return running[request.node.originalname][1]
+
+
 def runnable(tasks: list[plain.Task]) -> list[plain.Task]:
     return [task for task in tasks if task.status == "ok"]
 
@@ -31,21 +61,21 @@ def saved_for(task: plain.Task, models: list[dict]) -> list[dict]:
     return [m for m in models if {m["label0"], m["label1"]} == {task.class1, task.class2}]
 
 
-def test_best_classifiers(spark, tables):
+def test_best_classifiers(tables, result):
     expected = [task.result() for task in plain.file_items(tables).tasks()]
-    assert_rows(selection.best_classifiers(spark, tables), expected)
+    assert_rows(result, expected)
 
 
 def test_best_classifiers_on_the_sample_collection(spark, sample):
-    test_best_classifiers(spark, sample)
+    test_best_classifiers(sample, selection.best_classifiers(spark, sample))
 
 
-def test_best_classifiers_wide(spark, tables):
+def test_best_classifiers_wide(tables, result):
     tasks = plain.file_items(tables, "wide_feature_files", 4096).tasks()
-    assert_rows(selection.best_classifiers_wide(spark, tables), [task.result() for task in tasks])
+    assert_rows(result, [task.result() for task in tasks])
 
 
-def test_first_n_classifiers(spark, tables):
+def test_first_n_classifiers(tables, result):
     items = plain.table_items(tables)
 
     def place(row: int) -> tuple:
@@ -56,54 +86,54 @@ def test_first_n_classifiers(spark, tables):
     for label in set(items.labels):
         train[sorted(np.flatnonzero(items.labels == label), key=place)[:100]] = True
     expected = [task.result() for task in items.tasks(train=train)]
-    assert_rows(selection.first_n_classifiers(spark, tables), expected)
+    assert_rows(result, expected)
 
 
-def test_embeddings_to_classifiers(spark, tables):
+def test_embeddings_to_classifiers(tables, result):
     rows = (row for row in plain.read(tables, "embeddings") if row["label"] is not None)
     named = ((str(r["vec_id"]), f"class_{r['label']}", r["embedding"]) for r in rows)
     expected = [task.result() for task in plain.Items.of(named, 64).tasks()]
-    assert_rows(selection.embeddings_to_classifiers(spark, tables), expected)
+    assert_rows(result, expected)
 
 
-def test_one_vs_one(spark, tables):
+def test_one_vs_one(tables, result):
     expected = [(t.class1, t.class2, *sizes_and_winner(t)) for t in plain.table_tasks(tables, "ovo")]
-    assert_rows(selection.one_vs_one(spark, tables), expected)
+    assert_rows(result, expected)
 
 
-def test_one_vs_all(spark, tables):
+def test_one_vs_all(tables, result):
     expected = [(task.class1, *sizes_and_winner(task)) for task in plain.table_tasks(tables, "ova")]
-    assert_rows(selection.one_vs_all(spark, tables), expected)
+    assert_rows(result, expected)
 
 
-def test_union_task_results(spark, tables):
+def test_union_task_results(tables, result):
     expected = [
         (kind, *task.result()) for kind in ("ovo", "ova") for task in plain.table_tasks(tables, kind)
     ]
-    assert_rows(selection.union_task_results(spark, tables), expected)
+    assert_rows(result, expected)
 
 
-def test_grid_search(spark, tables):
+def test_grid_search(tables, result):
     expected = []
     for task in runnable(plain.table_tasks(tables)):
         for number, num_iter in enumerate(NUM_ITERS, 1):
             errors = task.errors(task.weights(num_iter))
             figures = (task.n_test, errors, task.accuracy(errors), errors / task.n_test)
             expected.append((task.key, number, num_iter, 1.0, 0.01, *figures))
-    assert_rows(selection.grid_search(spark, tables), expected)
+    assert_rows(result, expected)
 
 
-def test_grid_search_extended(spark, tables):
+def test_grid_search_extended(tables, result):
     grid, expected = list(product(NUM_ITERS, (1.0, 10.0), (0.01, 0.001))), []
     for task in runnable(plain.table_tasks(tables, "ova")):
         errors = [task.errors(task.weights(*candidate)) for candidate in grid]
         for index, (candidate, wrong) in enumerate(zip(grid, errors)):
             figures = (wrong, task.accuracy(wrong), index == np.argmin(errors))
             expected.append((task.class1, index + 1, *candidate, *figures))
-    assert_rows(selection.grid_search_extended(spark, tables), expected)
+    assert_rows(result, expected)
 
 
-def test_misclassified_items(spark, tables):
+def test_misclassified_items(tables, result):
     items, expected = plain.table_items(tables), []
     for task in runnable(plain.table_tasks(tables)):
         num_iter = task.best()[0]
@@ -112,10 +142,10 @@ def test_misclassified_items(spark, tables):
             margin = items.vectors[row] @ weights
             answer = task.label1 if margin > 0 else task.label0
             expected.append((task.key, items.ids[row], items.labels[row], answer, num_iter, margin))
-    assert_rows(selection.misclassified_items(spark, tables), expected)
+    assert_rows(result, expected)
 
 
-def test_species_classifier(spark, tables, tmp_path):
+def test_species_classifier(tables, result, output):
     breeds = plain.read(tables, "breeds")
     species = {b["label"]: b["species"] for b in breeds if b["species"] in ("cat", "dog")}
     rows = plain.read(tables, "feature_vectors")
@@ -127,8 +157,8 @@ def test_species_classifier(spark, tables, tmp_path):
             errors = task.errors(task.weights(num_iter))
             figures = (errors, task.accuracy(errors), num_iter == task.best()[0])
             expected.append((number, num_iter, task.n_train, task.n_test, *figures))
-    assert_rows(selection.species_classifier(spark, tables, output=str(tmp_path)), expected)
-    stored = read_table(spark, f"{tmp_path}/models")
+    assert_rows(result, expected)
+    stored = read_table(result.sparkSession, f"{output}/models")
     assert_rows(stored.selectExpr("label0", "num_iter", "weights[0]"), winners)
 
 
@@ -142,7 +172,7 @@ def test_train_svm_on_a_named_task(spark, awkward):
     assert_rows(result, [(position, weight, *labels) for position, weight in enumerate(path[-1])])
 
 
-def test_train_all_models(spark, tables, tmp_path):
+def test_train_all_models(tables, result, output):
     tasks, expected, stored = plain.table_tasks(tables), [], []
     for task, num_iter in product((task for task in tasks if task.trainable), NUM_ITERS):
         weights, labels = task.weights(num_iter), (task.label0, task.label1)
@@ -150,15 +180,15 @@ def test_train_all_models(spark, tables, tmp_path):
         errors = task.wrong(weights, task.train).sum()
         expected.append((task.key, num_iter, *labels, len(task.path(num_iter)) - 1, *checksums, errors))
         stored.append((*labels, num_iter, weights[5]))
-    assert_rows(training.train_all_models(spark, tables, output=str(tmp_path)), expected)
-    models = read_table(spark, f"{tmp_path}/models")
+    assert_rows(result, expected)
+    models = read_table(result.sparkSession, f"{output}/models")
     assert_rows(models.selectExpr("label0", "label1", "num_iter", "weights[5]"), stored)
     assert models.select("model_id").distinct().count() == len(stored)
-    skipped = read_table(spark, f"{tmp_path}/untrainable").select("task_key")
+    skipped = read_table(result.sparkSession, f"{output}/untrainable").select("task_key")
     assert_rows(skipped, [(task.key,) for task in tasks if not task.trainable])
 
 
-def test_training_trace(spark, tables):
+def test_training_trace(tables, result):
     expected = []
     for task in (task for task in plain.table_tasks(tables, "ova") if task.trainable):
         path = task.path(300)
@@ -166,12 +196,11 @@ def test_training_trace(spark, tables):
             errors, converged = task.wrong(weights, task.train).sum(), plain.has_converged(path[: t + 1])
             figures = (task.objective(weights), np.linalg.norm(weights), errors, converged)
             expected.append((task.class1, t, *figures))
-    assert_rows(training.training_trace(spark, tables), expected)
+    assert_rows(result, expected)
 
 
-def test_minibatch_svm(spark, tables, tmp_path):
-    result = training.minibatch_svm(spark, tables, output=str(tmp_path))
-    stored = [row.asDict() for row in read_table(spark, f"{tmp_path}/models").collect()]
+def test_minibatch_svm(tables, result, output):
+    stored = [row.asDict() for row in read_table(result.sparkSession, f"{output}/models").collect()]
     expected = []
     for task in (task for task in plain.table_tasks(tables, "ova") if task.trainable):
         (model,) = saved_for(task, stored)
@@ -183,17 +212,17 @@ def test_minibatch_svm(spark, tables, tmp_path):
     assert_rows(result, expected)
 
 
-def test_resume_svm_training(spark, tables):
+def test_resume_svm_training(tables, result):
     expected = [
         (task.class1, position, weight, len(task.path(300)) - 1)
         for task in plain.table_tasks(tables, "ova")
         if task.trainable
         for position, weight in enumerate(task.class_weights(300))
     ]
-    assert_rows(continuation.resume_svm_training(spark, tables), expected)
+    assert_rows(result, expected)
 
 
-def test_resume_grid_search(spark, tables):
+def test_resume_grid_search(tables, result):
     models = [m for m in plain.usable_models(tables) if (m["step_size"], m["reg_param"]) == (1, 0.01)]
     expected = []
     for task in runnable(plain.table_tasks(tables)):
@@ -206,10 +235,10 @@ def test_resume_grid_search(spark, tables):
             source = "saved" if num_iter in saved else "trained"
             figures = (wrong, task.accuracy(wrong), num_iter == min(errors, key=errors.get))
             expected.append((task.key, num_iter, source, task.n_test, *figures))
-    assert_rows(continuation.resume_grid_search(spark, tables), expected)
+    assert_rows(result, expected)
 
 
-def test_warm_start_models(spark, tables, tmp_path):
+def test_warm_start_models(tables, result, output):
     models, expected = plain.usable_models(tables), []
     first_weights = {model["model_id"]: model["weights"][0] for model in models}
     for task in runnable(plain.table_tasks(tables)):
@@ -221,24 +250,24 @@ def test_warm_start_models(spark, tables, tmp_path):
             figures = (before, after, np.linalg.norm(new - old), after < before)
             expected.append((task.key, model["model_id"], task.n_test, *figures))
             first_weights[model["model_id"]] = (new if after < before else old)[0]
-    assert_rows(continuation.warm_start_models(spark, tables, output=str(tmp_path)), expected)
-    stored = read_table(spark, f"{tmp_path}/models")
+    assert_rows(result, expected)
+    stored = read_table(result.sparkSession, f"{output}/models")
     assert stored.count() == len(plain.read(tables, "saved_models"))
     usable = stored.where(stored.model_id.isin(*first_weights) if first_weights else "false")
     assert_rows(usable.selectExpr("model_id", "weights[0]"), first_weights.items())
 
 
-def test_learning_curve(spark, tables):
+def test_learning_curve(tables, result):
     items = plain.table_items(tables)
     expected = [
         (task.key, percent, task.n_train, task.n_test, task.best()[0], task.best()[2])
         for percent in (5, 10, 20, 40, 80)
         for task in runnable(items.tasks(train=items.buckets < percent, test=items.buckets >= 80))
     ]
-    assert_rows(validation.learning_curve(spark, tables), expected)
+    assert_rows(result, expected)
 
 
-def test_validated_selection(spark, tables):
+def test_validated_selection(tables, result):
     items, expected = plain.table_items(tables), []
     train, test = items.buckets < 60, items.buckets >= 80
     for task in items.tasks(train=train, test=~train & ~test):
@@ -249,10 +278,10 @@ def test_validated_selection(spark, tables):
             num_iter, _, accuracy = task.best()
             winner = (num_iter, accuracy, 1 - task.wrong(task.weights(num_iter), untouched).mean())
         expected.append((task.key, status, task.n_train, task.n_test, untouched.sum(), *winner))
-    assert_rows(validation.validated_selection(spark, tables), expected)
+    assert_rows(result, expected)
 
 
-def test_cross_validated_selection(spark, tables):
+def test_cross_validated_selection(tables, result):
     items, expected = plain.table_items(tables), []
     folds = items.buckets // 20
     for label in set(items.labels):
@@ -264,10 +293,10 @@ def test_cross_validated_selection(spark, tables):
         for num_iter, wrong in errors.items():
             is_best = num_iter == min(errors, key=errors.get)
             expected.append((label, num_iter, wrong, 1 - wrong / len(own), is_best))
-    assert_rows(validation.cross_validated_selection(spark, tables), expected)
+    assert_rows(result, expected)
 
 
-def test_repeated_holdout(spark, tables):
+def test_repeated_holdout(tables, result):
     items, expected = plain.table_items(tables), []
     for pair in plain.table_tasks(tables, "ovo"):
         scores = []
@@ -279,10 +308,10 @@ def test_repeated_holdout(spark, tables):
             scores += [task.best()[2]] if task.status == "ok" else []
         spread = (np.mean(scores), min(scores), max(scores)) if scores else (None, None, None)
         expected.append((pair.key, len(scores), *spread))
-    assert_rows(validation.repeated_holdout(spark, tables), expected)
+    assert_rows(result, expected)
 
 
-def test_compare_multiclass_rules(spark, tables):
+def test_compare_multiclass_rules(tables, result):
     items = plain.table_items(tables)
     voters = [task for task in plain.table_tasks(tables, "ovo") if task.trainable]
     ballots = np.array([task.weights(100) for task in voters])
@@ -295,10 +324,10 @@ def test_compare_multiclass_rules(spark, tables):
         hits = (elected == label, plain.best_class(scorers, vector)[0] == label)
         outcomes.setdefault(label, []).append(hits)
     expected = [(label, len(hits), *np.mean(hits, axis=0)) for label, hits in outcomes.items()]
-    assert_rows(comparisons.compare_multiclass_rules(spark, tables), expected)
+    assert_rows(result, expected)
 
 
-def test_standardized_classifiers(spark, tables):
+def test_standardized_classifiers(tables, result):
     items, expected = plain.table_items(tables), []
     if tasks := runnable(plain.table_tasks(tables, "ova")):
         seen = items.vectors[items.buckets < 80]
@@ -306,10 +335,10 @@ def test_standardized_classifiers(spark, tables):
         scaled = np.c_[(items.vectors - seen.mean(axis=0)) / deviation, np.ones(len(items.ids))]
         for task, other in zip(tasks, runnable(replace(items, vectors=scaled).tasks("ova"))):
             expected.append((task.class1, *other.best(), task.best()[2]))
-    assert_rows(comparisons.standardized_classifiers(spark, tables), expected)
+    assert_rows(result, expected)
 
 
-def test_reduced_classifiers(spark, tables):
+def test_reduced_classifiers(tables, result):
     items, expected = plain.table_items(tables), []
     if runnable(plain.table_tasks(tables, "ovo")):
         seen = items.vectors[items.buckets < 80]
@@ -320,10 +349,10 @@ def test_reduced_classifiers(spark, tables):
         for task in runnable(reduced.tasks("ovo")):
             errors = task.errors(task.weights(100))
             expected.append((task.key, task.n_test, errors, task.accuracy(errors), kept))
-    assert_rows(comparisons.reduced_classifiers(spark, tables), expected)
+    assert_rows(result, expected)
 
 
-def test_balanced_one_vs_all(spark, tables):
+def test_balanced_one_vs_all(tables, result):
     expected = []
     for task in runnable(plain.table_tasks(tables, "ova")):
         signs, own = task.signs(task.train), task.is_class1[task.test]
@@ -335,4 +364,4 @@ def test_balanced_one_vs_all(spark, tables):
             both_sides = own.any() and not own.all()
             mean = 1 - (wrong[own].mean() + wrong[~own].mean()) / 2 if both_sides else None
             expected.append((task.class1, weighting, *cells, mean))
-    assert_rows(comparisons.balanced_one_vs_all(spark, tables), expected)
+    assert_rows(result, expected)

@@ -9,7 +9,7 @@ import pytest
 
 from tests.support.compare import assert_matches_sql
 
-_BATCH = ("catalog", "ingest", "preparation", "training", "comparisons", "prediction", "evaluation")
+_BATCH = ("catalog", "ingest", "preparation", "training", "comparisons", "prediction", "evaluation", "tuning")
 _MODULES = [(f"plans.{name}", f"plans.sql.{name}") for name in _BATCH] + [
     (f"streaming.{name}", "streaming.sql") for name in ("features", "predictions", "lag")
 ]
