@@ -79,8 +79,9 @@ def write_warc(
     shareable = rows.where(F.octet_length("text") >= min_revisit_bytes).select("id", "fingerprint")
     revisits = group_copies(shareable).where("id != original").select("id", "fingerprint", "original")
     planned = rows.join(broadcast_if_small(revisits.distinct()), ["id", "fingerprint"], "left")
-    target = Location.of(pages.sparkSession, folder)
-    return materialize(map_batches(planned, _write, "path string", folder=target, limit=archive_bytes, date=date))
+    # In a fixed order, every attempt of a task puts the same records into each of its archives.
+    ordered, target = planned.sortWithinPartitions("id", "fingerprint", "url"), Location.of(pages.sparkSession, folder)
+    return materialize(map_batches(ordered, _write, "path string", folder=target, limit=archive_bytes, date=date))
 
 
 def read_warc(archives: DataFrame) -> DataFrame:
