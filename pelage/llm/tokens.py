@@ -7,15 +7,18 @@ import pyarrow as pa
 from tokenizers import Tokenizer, pre_tokenizers
 
 from pelage.llm.batches import flat_bytes, offsets_of, sliced_bytes, slices
+from pelage.settings import MB
 
 _CHUNKS_AT_ONCE = 512
+_REMEMBERED_BYTES = 40 * MB
 
 
 class Encoder:
     """Encodes whole texts, adding no special tokens and reading their names as ordinary text.
 
     A byte-level tokenizer never looks across the end of a word that a space follows. Texts are cut
-    there, and each distinct chunk of a batch is encoded once, which gives the same ids much faster.
+    there, and each distinct chunk is encoded once, which gives the same ids much faster. The chunks
+    met first, and with them all frequent ones, are remembered for later batches.
     """
 
     def __init__(self, definition: str):
@@ -30,6 +33,7 @@ class Encoder:
             and splitter.use_regex
             and all(token.special for token in self.tokenizer.get_added_tokens_decoder().values())
         )
+        self.known_chunks, self.known_ids = pa.array([], pa.binary()), pa.array([], pa.large_list(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and where each text's ids start. Null is the empty text."""
@@ -38,9 +42,17 @@ class Encoder:
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         chunks = sliced_bytes(data, cuts).dictionary_encode()
-        ids = self._encode_each(chunks.dictionary).take(chunks.indices)
+        ids = self._ids_of_distinct(chunks.dictionary).take(chunks.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
 
+    def _ids_of_distinct(self, chunks: pa.Array) -> pa.LargeListArray:
+        numbered = pa.concat_arrays([self.known_chunks, chunks]).dictionary_encode()
+        n_known = len(self.known_chunks)
+        ids = pa.concat_arrays([self.known_ids, self._encode_each(numbered.dictionary[n_known:])])
+        if numbered.dictionary.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
+            self.known_chunks, self.known_ids = numbered.dictionary, ids
+        return ids.take(numbered.indices[n_known:])
+
     def _encode_each(self, chunks: pa.Array) -> pa.LargeListArray:
         ids, lengths = [np.empty(0, np.uint32)], np.zeros(len(chunks), np.int64)
         for part in slices(len(chunks), _CHUNKS_AT_ONCE):
