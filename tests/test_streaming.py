@@ -139,9 +139,10 @@ def thirty_batches(tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.mark.parametrize(("job", "other_days"), [("predictions", 1), ("lag", 3)])
+# Besides the first day, matching reads the second (2 files) and three around the new write (2, 2 and 1).
+@pytest.mark.parametrize(("job", "other_files"), [("predictions", 0), ("lag", 7)])
 def test_the_files_that_a_batch_reads_do_not_grow_with_the_history(
-    spark, awkward, thirty_batches, tmp_path, monkeypatch, job, other_days
+    spark, awkward, thirty_batches, tmp_path, monkeypatch, job, other_files
 ):
     def counting(self, days=None, read=DailyHistory.read):
         rows = read(self, days)
@@ -160,7 +161,7 @@ def test_the_files_that_a_batch_reads_do_not_grow_with_the_history(
         predictions.predict_arrivals(logs[1], rule, saved.table("breeds"), output, 128).awaitTermination()
         result = predictions.predictions_table(spark, output).read()
     assert sorted(row.write_id for row in result.collect()) == list(range(61))
-    assert len(files_read) >= 30 and 0 < max(files_read) <= PARTS_PER_DAY + 2 * other_days
+    assert len(files_read) >= 30 and 0 < max(files_read) <= PARTS_PER_DAY + other_files
 
 
 def check_learning(spark, tables: str, result, output: str) -> None:
