@@ -1,7 +1,7 @@
 """A quality classifier that learns from few labels by co-training (Blum and Mitchell, 1998).
 
 One logistic model reads what a text says, and another what is known about the page: its metadata
-columns and its layout. Time and again, each labels the unlabelled documents that it is surest of for
+columns and its layout. Time and again, each labels the unlabelled documents that it is sure of for
 the other. Both are then calibrated on true labels and combined into one probability.
 """
 
@@ -10,17 +10,16 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pelage.arrays import from_matrix
 from pelage.llm.batches import Batches, as_numpy
-from pelage.llm.frames import bounded_sample, broadcast_if_small, map_batches
+from pelage.llm.frames import bounded_sample, broadcast_if_small, map_batches, stratified_sample
 from pelage.llm.quality_views import VIEWS, describe_documents, view_matrix
-from pelage.operators.ordering import top_per_group
 from pelage.runtime import materialize
 
 _FOLDS = 5
@@ -123,8 +122,8 @@ def score_quality(
     reaches ``cutoff``), and the calibrated ``content_score`` and ``metadata_score`` of the two views.
 
     The models start from a sample of at most ``max_labelled`` labelled documents. In each of the
-    ``exchanges``, a view scores all unlabelled documents and hands over its surest, ``growth`` times the
-    size of that sample and in its proportion of classes, as far as they reach ``confidence``.
+    ``exchanges``, a view labels all unlabelled documents for which it reaches ``confidence``. The other
+    view learns from a sample of those, ``growth`` times as large as the first and with its shares of classes.
 
     Null and contradictory labels are ignored, and null metadata is a value like any other. A null or
     blank text scores 0. Without any label, all other texts score one half.
@@ -163,33 +162,23 @@ def score_quality(
 
 
 def _exchange(students: Sequence[_Student], pool: DataFrame, quotas: Sequence[int], confidence: float) -> None:
-    """Let each view teach the other what it is surest of, unless the other is as sure of the opposite."""
+    """Let each view teach the other what it is sure of, unless the other is as sure of the opposite."""
     models, taught = [student.fit() for student in students], [student.taught_ids for student in students]
     least_margin = math.log(confidence / (1 - confidence))
 
-    def nominate(batches: Batches) -> Batches:
-        for batch in batches:
-            ids = batch["id"].to_numpy()
-            logits = [model.logits(view_matrix(batch, view)) for view, model in zip(VIEWS, models)]
-            for (teacher, pupil), label in product([(0, 1), (1, 0)], [0, 1]):
-                margins, objections = (2 * label - 1) * logits[teacher], (1 - 2 * label) * logits[pupil]
-                is_new = ~np.isin(ids, taught[pupil])
-                sure = np.flatnonzero(is_new & (margins >= least_margin) & (objections < least_margin))
-                surest = sure[np.lexsort((ids[sure], -margins[sure]))[: quotas[label]]]
-                yield pa.record_batch(
-                    {name: batch[name].take(surest) for name in ("id", *VIEWS)}
-                    | {
-                        "teacher": pa.repeat(VIEWS[teacher], len(surest)),
-                        "label": pa.repeat(label, len(surest)),
-                        "margin": margins[surest],
-                    }
-                )
-
-    schema = "id long, content binary, metadata binary, teacher string, label long, margin double"
-    nominees = map_batches(pool.dropna(subset="id"), nominate, schema)
-    ranked = top_per_group(nominees, ["teacher", "label"], [F.desc("margin"), "id"], max(quotas))
-    chosen = ranked.where(F.col("rank") <= F.when(F.col("label") == 1, quotas[1]).otherwise(quotas[0]))
-    lessons = chosen.toArrow().sort_by("id")
+    @F.arrow_udf("array<int>")
+    def label_by_view(ids: pa.Array, *views: pa.Array) -> pa.Array:
+        batch = pa.record_batch(dict(zip(VIEWS, views)))
+        logits = np.column_stack([model.logits(view_matrix(batch, view)) for view, model in zip(VIEWS, models)])
+        verdicts = np.sign(logits) * (np.abs(logits) >= least_margin)
+        is_news = np.column_stack([~np.isin(ids.to_numpy(), known) for known in reversed(taught)])
+        is_offered = (verdicts != 0) & (verdicts != -verdicts[:, ::-1]) & is_news
+        return from_matrix(np.where(is_offered, verdicts > 0, -1), pa.int32())
+
+    labels = F.posexplode(label_by_view("id", *VIEWS)).alias("view", "label")
+    offers = pool.dropna(subset="id").select("id", *VIEWS, labels).where("label >= 0")
+    strata = {"teacher": F.lit(list(VIEWS))[F.col("view")], "stratum": 2 * F.col("view") + F.col("label")}
+    lessons = stratified_sample(offers.withColumns(strata), [*quotas, *quotas])
     for student in students:
         student.learn(lessons.filter(lessons["teacher"].to_numpy() != student.view))
 

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Sequence
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pelage.llm.batches import Batches
-from pelage.runtime import materialize, ship_package
-from pelage.settings import LOOKUP_BYTES
+from pelage.runtime import materialize, parallelism, ship_package
+from pelage.settings import LOOKUP_BYTES, MB
 
 # An upper bound on what one fixed-width value takes in a broadcast hash table.
 _VALUE_BYTES = 32
 _DRAWS = 1 << 40
+_TASKS_PER_CORE = 32
+_TASK_BYTES = 512 * MB
 
 
 def id_and_text(id_col: str, text_col: str) -> list[Column]:
@@ -29,6 +33,12 @@ def map_batches(frame: DataFrame, function: Callable[..., Batches], schema: str,
     return frame.mapInArrow(partial(function, **arguments), schema)
 
 
+def tasks_for(spark: SparkSession, n_pieces: int, n_bytes: int) -> int:
+    """Among how many tasks to deal pieces that are sized for a worker's memory, and are too many for a task each."""
+    enough = max(_TASKS_PER_CORE * parallelism(spark), math.ceil(n_bytes / _TASK_BYTES))
+    return max(min(n_pieces, enough), 1)
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Store a table of fixed-width columns, and mark it for broadcast if its row count allows that."""
     table = materialize(table)
@@ -44,6 +54,21 @@ def without_ids(docs: DataFrame, rejected: DataFrame, id_col: str = "doc_id") ->
 
 def bounded_sample(frame: DataFrame, total: int, max_rows: int) -> pa.Table:
     """Up to ``max_rows`` of the ``total`` rows of ``frame``, chosen and ordered by a hash of ``id``."""
-    draw = F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(_DRAWS))
-    drawn = frame.where(draw < _DRAWS * max_rows / max(total, 1))
-    return drawn.orderBy(draw, "id").limit(max_rows).toArrow()
+    drawn = frame.where(_draw() < _DRAWS * max_rows / max(total, 1))
+    return drawn.orderBy(_draw(), "id").limit(max_rows).toArrow()
+
+
+def stratified_sample(frame: DataFrame, sizes: Sequence[int]) -> pa.Table:
+    """From each ``stratum`` of ``frame``, numbered from 0, one row each for the ``sizes[stratum]`` ids that hash least.
+
+    The strata are counted first, so that only about twice as many rows leave their tasks.
+    """
+    totals = dict(frame.groupBy("stratum").count().collect())
+    limits = [_DRAWS * (2 * size + 64) / totals.get(stratum, 1) for stratum, size in enumerate(sizes)]
+    drawn = frame.withColumn("draw", _draw()).where(F.col("draw") < F.lit(limits)[F.col("stratum")])
+    rows = drawn.dropDuplicates(["stratum", "id"]).toArrow().sort_by("draw")
+    return pa.concat_tables(rows.filter(pc.field("stratum") == stratum)[:size] for stratum, size in enumerate(sizes))
+
+
+def _draw() -> Column:
+    return F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(_DRAWS))
