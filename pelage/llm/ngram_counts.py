@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pelage.llm.batches import Batches, as_numpy, groups_of, offsets_of, run_starts, text_batches
-from pelage.llm.frames import map_batches
+from pelage.llm.frames import map_batches, tasks_for
 from pelage.llm.words import Words
 from pelage.runtime import materialize
 
@@ -66,7 +66,7 @@ class CountedCorpus:
 
     parts: DataFrame
     order: int
-    n_blocks: int
+    n_tasks: int
     n_texts: int
     n_tokens: int
     n_types: int
@@ -79,15 +79,16 @@ class CountedCorpus:
         blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
         n_blocks, n_bytes, n_texts = blocks.select(F.count("*"), F.sum("n_bytes"), F.sum("n_texts")).first()
         n_ranges = math.ceil((n_bytes or 1) / block_bytes)
+        n_tasks = tasks_for(texts.sparkSession, n_blocks, n_bytes or 0)
 
-        answers = [_count(blocks, n, n_ranges) for n in range(1, order + 1)]
+        answers = [_count(blocks, n, n_ranges, min(n_tasks, n_ranges)) for n in range(1, order + 1)]
         n_tokens, n_types = answers[0].select(F.sum("n_tokens"), F.sum("n_types")).first()
         totals = reduce(DataFrame.union, answers).select("block", "n", "range", "totals")
         parts = blocks.select("block", "packed").unionByName(totals, allowMissingColumns=True)
-        return cls(parts, order, n_blocks, n_texts or 0, n_tokens or 0, n_types or 0)
+        return cls(parts, order, n_tasks, n_texts or 0, n_tokens or 0, n_types or 0)
 
     def map_blocks(self, function: Callable[[CountedBlock], pa.RecordBatch], schema: str) -> DataFrame:
-        ordered = self.parts.repartition(max(self.n_blocks, 1), "block").sortWithinPartitions("block", "n", "range")
+        ordered = self.parts.repartition(self.n_tasks, "block").sortWithinPartitions("block", "n", "range")
         return map_batches(ordered, lambda batches: map(function, _counted_blocks(batches)), schema)
 
 
@@ -102,12 +103,12 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, earlier)
 
 
-def _count(blocks: DataFrame, n: int, n_ranges: int) -> DataFrame:
+def _count(blocks: DataFrame, n: int, n_ranges: int, n_tasks: int) -> DataFrame:
     """One order at a time, so that the disks hold the keys of only one."""
     with releasing_shuffles(blocks.sparkSession):
         schema = "block long, range int, hashes array<long>, counts array<int>"
         asked = map_batches(blocks.select("block", "packed"), _ask, schema, n=n, n_ranges=n_ranges)
-        by_range = asked.repartitionById(n_ranges, "range")
+        by_range = asked.repartitionById(n_tasks, "range").sortWithinPartitions("range")
         schema = "block long, range int, totals array<long>, n_tokens long, n_types long"
         return materialize(map_batches(by_range, _answer, schema).withColumn("n", F.lit(n)))
 

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pelage.llm import interpolated_lm, queries
+from pelage.llm import frames, interpolated_lm, queries
 from pelage.llm.interpolated_lm import mixture_weights, score_texts
 from tests.llm.support import ODD_TEXTS, documents, prose, sorted_rows, words_of
 
@@ -74,6 +74,15 @@ def test_scores_and_weights_equal_a_plain_model(spark, monkeypatch, order, block
     assert reached == pytest.approx(best, rel=1e-3) and np.allclose(learned[0].sum(axis=1), 1)
 
 
+def test_scores_are_the_same_when_a_task_takes_many_blocks(spark, monkeypatch):
+    def score(block_bytes):
+        return sorted_rows(score_texts(documents(spark, corpus()), F.col("doc_id") % 5 != 0, block_bytes=block_bytes))
+
+    in_large_blocks = score(1 << 20)
+    monkeypatch.setattr(frames, "_TASKS_PER_CORE", 1)
+    assert score(3000) == in_large_blocks
+
+
 def test_expectation_maximisation_recovers_a_known_mixture():
     components = np.array([[0.7, 0.1, 0.1], [0.2, 0.8, 0.1], [0.1, 0.1, 0.8]])
     weights = mixture_weights(components, 1e6 * components @ [0.2, 0.5, 0.3])
