@@ -1,14 +1,15 @@
 """Near duplicates among embeddings, by inverted lists and product quantisation (Jégou et al., 2011).
 
 Each direction is filed under its nearest coarse centroid, and its residual is coded by one byte for
-every few dimensions. A vector visits its nearest lists, looks up its distance to their codes in a small
-table, and is compared exactly with those that could be close enough given their coding error. A link
-is therefore missed only if neither of its ends visits the list of the other.
+every few dimensions. Only that code visits the nearest lists, whose vectors look up their distance to it
+in small tables. The few pairs that could be close enough, given the coding error, are then compared
+exactly. A link is therefore missed only if neither of its ends visits the list of the other.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from pelage.arrays import from_matrix, to_matrix
 from pelage.llm.batches import Batches, flat_bytes, sliced_bytes, slices
-from pelage.llm.frames import bounded_sample, map_batches
+from pelage.llm.frames import bounded_sample, broadcast_if_small, map_batches
 from pelage.llm.links import TALLY_SCHEMA, LinkTally, classes_of, group_copies
 from pelage.llm.tiles import Tiles, map_tiles
 from pelage.llm.vectors import (
@@ -64,12 +65,16 @@ class Quantizer:
             squared_error += np.square(part - codebook[codes[-1]]).sum(axis=1)
         return np.column_stack(codes).astype(np.uint8), np.sqrt(squared_error)
 
-    def squared_distances(self, codes: np.ndarray, list_number: int, units: np.ndarray) -> np.ndarray:
-        """From the coded rows of one list to uncoded directions, by one table lookup per subspace."""
-        total = np.zeros((len(codes), len(units)), np.float32)
-        for code, codebook, part in zip(codes.T, self.codebooks, _subspaces(units - self.centroids[list_number])):
-            total += _squared_distances(codebook, part)[code]
-        return total
+    def squared_distances(self, codes: np.ndarray, lists: np.ndarray, units: np.ndarray) -> np.ndarray:
+        """From coded rows to uncoded directions, by one table lookup for the list and one for each subspace."""
+        distinct, places = np.unique(lists, return_inverse=True)
+        total = _squared_distances(self.centroids[distinct], units)[places]
+        centres = _subspaces(self.centroids[lists])
+        own_terms = np.zeros(len(codes), np.float32)
+        for code, codebook, centre, part in zip(codes.T, self.codebooks, centres, _subspaces(units)):
+            total += (-2 * codebook @ part.T)[code]
+            own_terms += np.einsum("id,id->i", codebook[code], codebook[code] + 2 * centre)
+        return total + own_terms[:, None]
 
     def sufficient_probes(self, sample: np.ndarray, threshold: float, recall: float) -> int:
         """How many lists to visit so that ``recall`` of the hardest links, right at the threshold, are seen.
@@ -123,18 +128,22 @@ def embedding_classes(
 
         schema = f"id long, copies long, vector {rows.vector_type}, probes array<int>, codes binary, error float"
         indexed = materialize(map_batches(originals, _index, schema, quantizer=shared, n_probes=n_probes))
-        members = indexed.withColumns({"cell": F.col("probes")[0], "visitor": F.lit(False)})
-        visitors = indexed.select(
-            "id", "copies", "vector", F.col("probes")[0].alias("home"), F.explode("probes").alias("cell")
-        )
-        entries = members.unionByName(visitors.withColumn("visitor", F.lit(True)), allowMissingColumns=True)
-        tallies = map_tiles(
-            entries, _link, TALLY_SCHEMA, F.lit(1), block_rows, quantizer=shared, threshold=threshold
-        )
+        tallies = _find_links(indexed, shared, threshold, block_rows)
         classes = classes_of(grouped, tallies).select(*classes.columns).union(classes)
     return classes.withColumn("kept", F.col("id").eqNullSafe(F.col("component_id"))).withColumnRenamed("id", id_col)
 
 
+def _find_links(indexed: DataFrame, quantizer: Broadcast[Quantizer], threshold: float, block_rows: int) -> DataFrame:
+    """Send the codes to all their lists, and then the vectors only to those in which they have a candidate."""
+    indexed = indexed.withColumn("home", F.col("probes")[0])
+    members = indexed.selectExpr("id", "vector", "probes", "home AS cell", "false AS visitor")
+    visitors = indexed.selectExpr("id", "codes", "error", "home", "explode(probes) AS cell", "true AS visitor")
+    entries, schema = members.unionByName(visitors, allowMissingColumns=True), "id long, cell int, visitor boolean"
+    shortlist = map_tiles(entries, _shortlist, schema, F.lit(1), block_rows, quantizer=quantizer, threshold=threshold)
+    finalists = materialize(indexed.join(broadcast_if_small(shortlist.distinct()), "id"))
+    return map_tiles(finalists, _rerank, TALLY_SCHEMA, F.lit(1), block_rows, quantizer=quantizer, threshold=threshold)
+
+
 def _index(batches: Batches, quantizer: Broadcast[Quantizer], n_probes: int) -> Batches:
     for batch in filter(len, batches):
         units = directions(doubles(batch["vector"]))
@@ -147,25 +156,38 @@ def _index(batches: Batches, quantizer: Broadcast[Quantizer], n_probes: int) ->
         )
 
 
-def _link(tiles: Tiles, quantizer: Broadcast[Quantizer], threshold: float) -> Batches:
-    radius = math.sqrt(2 - 2 * threshold) + _SLACK
+def _candidates(
+    members: pa.RecordBatch, visitors: pa.RecordBatch, quantizer: Quantizer, threshold: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows of the pairs that the codes of the visitors cannot rule out, a block at a time."""
+    ids, visitor_ids = members["id"].to_numpy(), visitors["id"].to_numpy()
+    units, lists = directions(doubles(members["vector"])), visitors["home"].to_numpy()
+    codes = flat_bytes(visitors["codes"])[0].reshape(len(lists), -1)
+    reach = np.square(math.sqrt(2 - 2 * threshold) + _SLACK + visitors["error"].to_numpy())[:, None]
+    homes, returns_visit = _return_visits(to_matrix(members["probes"]), lists)
+    for part in slices(len(ids), VALUES_AT_ONCE // max(len(lists), _CODEWORDS)):
+        right, left = np.nonzero(quantizer.squared_distances(codes, lists, units[part]) <= reach)
+        left += part.start
+        # Two vectors that visit each other's lists meet twice, and count at the larger id's.
+        counts_here = (visitor_ids[right] < ids[left]) | ~returns_visit[left, homes[right]]
+        yield left[counts_here], right[counts_here]
+
+
+def _shortlist(tiles: Tiles, quantizer: Broadcast[Quantizer], threshold: float) -> Batches:
+    for sides in tiles:
+        has_candidate = [np.zeros(side.num_rows, bool) for side in sides]
+        for left, right in _candidates(*sides, quantizer.value, threshold):
+            has_candidate[0][left] = has_candidate[1][right] = True
+        for side, chosen in zip(sides, has_candidate):
+            yield side.select(["id", "cell", "visitor"]).filter(chosen)
+
+
+def _rerank(tiles: Tiles, quantizer: Broadcast[Quantizer], threshold: float) -> Batches:
     for members, visitors in tiles:
-        ids, visitor_ids = members["id"].to_numpy(), visitors["id"].to_numpy()
         vectors, visitor_vectors = rescaled(doubles(members["vector"])), rescaled(doubles(visitors["vector"]))
         squares, visitor_squares = np.square(vectors).sum(axis=1), np.square(visitor_vectors).sum(axis=1)
-        codes = flat_bytes(members["codes"])[0].reshape(len(ids), -1)
-        reach = np.square(radius + members["error"].to_numpy())[:, None]
-        homes, returns_visit = _return_visits(to_matrix(members["probes"]), visitors["home"].to_numpy())
-
         tally = LinkTally(members, visitors)
-        for part in slices(len(visitor_ids), VALUES_AT_ONCE // 8 // max(len(ids), _CODEWORDS)):
-            units = directions(visitor_vectors[part])
-            estimates = quantizer.value.squared_distances(codes, members["cell"][0].as_py(), units)
-            left, right = np.nonzero(estimates <= reach)
-            right += part.start
-            # Two vectors that visit each other's lists meet twice, and count at the larger id's.
-            counts_here = (visitor_ids[right] < ids[left]) | ~returns_visit[left, homes[right]]
-            left, right = left[counts_here], right[counts_here]
+        for left, right in _candidates(members, visitors, quantizer.value, threshold):
             dots = paired_dots(vectors, left, visitor_vectors, right)
             linked = dots / np.sqrt(squares[left] * visitor_squares[right]) >= threshold
             tally.add(left[linked], right[linked])

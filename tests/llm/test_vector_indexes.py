@@ -94,8 +94,9 @@ def test_extreme_scales_and_a_repeated_row_are_linked(spark):
 def test_table_distances_are_off_by_no_more_than_the_coding_error():
     units = directions(np.random.default_rng(0).normal(size=(2000, DIMENSION)))
     quantizer = Quantizer.fit(units, 10)
-    codes, errors = quantizer.encode(units[:200], np.full(200, 3))
-    looked_up = np.sqrt(quantizer.squared_distances(codes, 3, units[200:400]))
+    lists = np.arange(200) % 10
+    codes, errors = quantizer.encode(units[:200], lists)
+    looked_up = np.sqrt(quantizer.squared_distances(codes, lists, units[200:400]))
     exact = np.linalg.norm(units[:200, None] - units[200:400], axis=2)
     assert (np.abs(looked_up - exact) <= errors[:, None] + 1e-4).all() and errors.mean() < 0.45
 
