@@ -7,7 +7,7 @@ coded, and the language that needs the fewest bits for the whole text wins.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from pelage.arrays import rows_by_label
 from pelage.llm.batches import Batches, as_numpy, find, flat_bytes, run_starts, slices, text_batches
 from pelage.llm.frames import id_and_text, map_batches
-from pelage.runtime import materialize
+from pelage.operators.sharing import lookup
+from pelage.runtime import materialize, ship_package
 from pelage.settings import MB
 
 UNDETERMINED = "und"
@@ -85,36 +86,35 @@ class LanguageModels:
                 bits[rows, column] += np.add.reduceat(costs[places], starts)
         return bits
 
+    def identify(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each text, the number of its likeliest language, that language's probability, and its bits."""
+        bits = self.code_lengths(texts)
+        fewest = bits.min(axis=1)
+        return bits.argmin(axis=1), 1 / np.exp2(fewest[:, None] - bits).sum(axis=1), fewest
+
 
 def fit_languages(
     docs: DataFrame, order: int = 3, max_entries: int = 1_000_000, text_col: str = "text", lang_col: str = "lang"
 ) -> LanguageModels:
     """Count every byte of every text that has a language, in its contexts of up to ``order`` bytes.
 
-    The trees hold at most ``max_entries`` counts together. If there are more, the rarest contexts are
-    not grown, and their bytes are coded in the next shorter context.
+    The trees hold at most ``max_entries`` counts together. If there are more, the contexts that are rarest
+    within their language are not grown, and their bytes are coded in the next shorter context. No language
+    is lost that way, however little text it has.
     """
     if not 0 <= order <= _MAX_ORDER:
         raise ValueError(f"The order must be between 0 and {_MAX_ORDER}, not {order}")
     labelled = docs.select(F.col(lang_col).cast("string"), F.col(text_col).cast("string")).toDF("lang", "text")
     grams = map_batches(labelled.dropna(), _count_grams, "lang string, gram long, n long", order=order)
     suffixes = F.array(*(_key(F.col("gram"), depth) for depth in range(order + 1)))
-    context_total = F.sum("n").over(Window.partitionBy("lang", F.shiftright("key", 8)))
-    entries = materialize(
+    counted = materialize(
         grams.groupBy("lang", "gram")
         .agg(F.sum("n").alias("n"))
         .select("lang", F.explode(suffixes).alias("key"), "n")
         .groupBy("lang", "key")
         .agg(F.sum("n").alias("n"))
-        .withColumn("level", F.floor(4 * F.log2(context_total)))
     )
-    kept_levels, room = [], max_entries
-    for level, n_entries in sorted(entries.groupBy("level").count().collect(), reverse=True):
-        room -= n_entries
-        if room >= 0:
-            kept_levels.append(level)
-
-    table = entries.where(F.col("level").isin(kept_levels)).select("lang", "key", "n").toArrow()
+    table = _frequent_contexts(counted, max_entries).toArrow()
     keys, counts = table["key"].to_numpy(), table["n"].to_numpy()
     by_language = dict(rows_by_label(table["lang"].combine_chunks()))
     trees = {lang: ContextTree(keys[by_language[lang]], counts[by_language[lang]]) for lang in sorted(by_language)}
@@ -130,11 +130,59 @@ def identify_languages(
     language by name. A text that is null or has no letter is ``und`` with score 0 and null bits, and so
     is every text if no language was learned.
     """
-    texts = docs.select(*id_and_text(id_col, text_col))
+    texts = docs.select(*id_and_text(id_col, text_col), _has_letter(text_col).alias("has_letter"))
     shared = docs.sparkSession.sparkContext.broadcast(models)
     schema = "id long, lang_pred string, score double, code_bits double"
-    flagged = texts.withColumn("has_letter", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
-    return map_batches(flagged, _identify, schema, models=shared).withColumnRenamed("id", id_col)
+    return map_batches(texts, _identify, schema, models=shared).withColumnRenamed("id", id_col)
+
+
+def keep_languages(
+    docs: DataFrame,
+    models: LanguageModels,
+    wanted: Collection[str] | None = None,
+    min_score: float = 0.5,
+    text_col: str = "text",
+) -> DataFrame:
+    """The rows, unchanged and unshuffled, that are in a ``wanted`` language, by default any learned one.
+
+    A text goes if it is null or has no letter, if its best language scores below ``min_score``, or if that
+    language cannot compress it at all, as with a script that was never seen. Without models nothing stays.
+    """
+    if not models.trees:
+        return docs.limit(0)
+    ship_package(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(models)
+    is_wanted = np.array([wanted is None or lang in wanted for lang in models.trees])
+
+    @F.arrow_udf("boolean")
+    def stays(texts: pa.Array) -> pa.Array:
+        verdicts = []
+        for batch in text_batches([pa.record_batch({"text": texts})], _WINDOW_BYTES):
+            best, scores, bits = shared.value.identify(batch["text"])
+            plain_bits = 8 * np.diff(flat_bytes(batch["text"])[1])
+            verdicts.append(is_wanted[best] & (scores >= min_score) & (bits < plain_bits))
+        return pa.array(np.concatenate(verdicts))
+
+    return docs.where(_has_letter(text_col) & stays(F.col(text_col).cast("string")))
+
+
+def _has_letter(text_col: str) -> Column:
+    return F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
+
+
+def _frequent_contexts(counted: DataFrame, max_entries: int) -> DataFrame:
+    """As many whole contexts as fit, by their share of their language's bytes. A root has all of them."""
+    if counted.count() <= max_entries:
+        return counted
+    context = F.shiftright("key", 8)
+    sizes = counted.where(context == 1).groupBy("lang").agg(F.sum("n").alias("size"))
+    rarity = F.ceil(4 * F.log2(F.col("size") / F.sum("n").over(Window.partitionBy("lang", context))))
+    graded = materialize(lookup(counted, sizes, "lang").withColumn("rarity", rarity))
+    grades, n_entries = np.array(sorted(graded.groupBy("rarity").count().collect())).T
+    fitting = grades[np.cumsum(n_entries) <= max_entries]
+    if not len(fitting):
+        raise ValueError(f"{max_entries} entries cannot even hold the byte frequencies of all languages")
+    return graded.where(F.col("rarity") <= int(fitting[-1])).select(counted.columns)
 
 
 def _key(grams: np.ndarray | Column, depth: np.ndarray | int) -> np.ndarray | Column:
@@ -170,16 +218,13 @@ def _count_grams(batches: Batches, order: int) -> Batches:
 def _identify(batches: Batches, models: Broadcast[LanguageModels]) -> Batches:
     names = pa.array(list(models.value.trees) or [UNDETERMINED])
     for batch in text_batches(batches, _WINDOW_BYTES):
-        if models.value.trees:
-            known, bits = as_numpy(batch["has_letter"]), models.value.code_lengths(batch["text"])
-        else:
-            known, bits = np.zeros(batch.num_rows, bool), np.zeros((batch.num_rows, 1))
-        fewest = bits.min(axis=1)
+        known = as_numpy(batch["has_letter"]) & bool(models.value.trees)
+        best, scores, bits = models.value.identify(batch["text"]) if known.any() else np.zeros((3, len(known)), int)
         yield pa.record_batch(
             {
                 "id": batch["id"],
-                "lang_pred": pc.if_else(known, names.take(bits.argmin(axis=1)), UNDETERMINED),
-                "score": known / np.exp2(fewest[:, None] - bits).sum(axis=1),
-                "code_bits": pa.array(fewest, mask=~known),
+                "lang_pred": pc.if_else(known, names.take(best), UNDETERMINED),
+                "score": np.where(known, scores, 0.0),
+                "code_bits": pa.array(bits, pa.float64(), mask=~known),
             }
         )

@@ -9,7 +9,8 @@ import pyarrow as pa
 import pytest
 
 from pelage.llm import language_id, queries
-from pelage.llm.language_id import fit_languages, identify_languages
+from pelage.llm.language_id import fit_languages, identify_languages, keep_languages
+from pelage.runtime import materialize
 from tests.llm.support import ODD_TEXTS, SYLLABLES, documents, prose, sorted_rows
 
 TRAINING = [
@@ -92,10 +93,28 @@ def test_small_trees_keep_the_frequent_contexts(spark, models):
     assert np.isfinite(bits).all() and bits.argmin(axis=1).tolist() == [0, 1, 2]
 
 
+def test_a_language_with_little_text_keeps_its_tree(spark):
+    docs = documents(spark, [(1, prose(1, 50_000, "north"), "north"), (2, prose(2, 12, "east"), "east")])
+    assert list(fit_languages(docs, max_entries=200).trees) == ["east", "north"]
+    with pytest.raises(ValueError, match="cannot even hold"):
+        fit_languages(docs, max_entries=5)
+
+
+def test_the_filter_keeps_wanted_languages_without_a_shuffle(spark, models):
+    known = [(number, prose(900 + number, 30, lang)) for number, lang in enumerate(SYLLABLES)]
+    others = [None, "", "123 456 !!!", "誰も教えなかった文字で書かれた文"]
+    docs = materialize(documents(spark, [*known, known[0], *enumerate(others, 10)]))
+    kept = keep_languages(docs, models)
+    assert sorted_rows(kept) == sorted_rows(docs.where("doc_id < 10"))
+    assert "Exchange" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert sorted_rows(keep_languages(docs, models, ["south"])) == sorted_rows(docs.where("doc_id = 1"))
+
+
 def test_nothing_to_learn_from(spark):
     nothing = fit_languages(documents(spark, []))
     assert identify_languages(documents(spark, []), nothing).count() == 0
     assert sorted_rows(identify_languages(documents(spark, [(1, "words")]), nothing)) == [(1, "und", 0, None)]
+    assert keep_languages(documents(spark, [(1, "words")]), nothing).count() == 0
 
 
 def test_held_out_accuracy_on_the_sample(spark, sample):
