@@ -18,7 +18,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -27,6 +27,7 @@ from pelage.llm.frames import broadcast_if_small, map_batches
 from pelage.llm.links import group_copies
 from pelage.runtime import materialize
 from pelage.settings import MB
+from pelage.sources.folders import list_folder
 from pelage.storage import Location
 
 _RECORDS = pa.schema(
@@ -44,6 +45,7 @@ _RECORDS = pa.schema(
     }
 )
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_SUFFIX = ".warc.gz"
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP = 16 + zlib.MAX_WBITS
 _READ_BYTES = 16 * 1024
@@ -84,6 +86,12 @@ def write_warc(
     return materialize(map_batches(ordered, _write, "path string", folder=target, limit=archive_bytes, date=date))
 
 
+def list_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` of every archive below ``folder``, as ``read_warc`` takes it."""
+    archives = list_folder(spark, folder).where(F.col("path").endswith(_SUFFIX))
+    return archives.select(F.concat(F.lit(f"{Location.of(spark, folder)}/"), "path").alias("path"))
+
+
 def read_warc(archives: DataFrame) -> DataFrame:
     """The records of the archives named in the column ``path``, which holds full URIs or absolute paths.
 
@@ -109,7 +117,7 @@ def _write(batches: Batches, folder: Location, limit: int, date: str) -> Batches
     pages = chain.from_iterable(batch.to_pylist() for batch in text_batches(batches))
     members = (_gzip_member(_format_record(page, date)) for page in pages)
     for number, first in enumerate(members):
-        archive = folder / f"part-{TaskContext.get().partitionId():06}-{number:04}.warc.gz"
+        archive = folder / f"part-{TaskContext.get().partitionId():06}-{number:04}{_SUFFIX}"
         archive.write(_up_to(chain([first], members), limit))
         yield pa.record_batch({"path": [str(archive)]})
 
