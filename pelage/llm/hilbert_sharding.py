@@ -10,14 +10,14 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pelage.llm.batches import as_numpy, offsets_of
+from pelage.llm.runs import MAX_RUNS, Runs, cut_evenly
 from pelage.runtime import local_frame, materialize, ship_package
 from pelage.settings import MB
 from pelage.storage import literal_path
@@ -28,8 +28,6 @@ ID_BYTES = 8
 _CURVE_BITS = 32
 _MAX_AXIS_BITS = 10
 _TIE_BITS = 63 - _CURVE_BITS
-# Bounds the table of runs, which is broadcast. Beyond it, files grow instead.
-_MAX_FILES = 1 << 19
 
 
 def stored_size(text_col: str) -> Column:
@@ -65,7 +63,7 @@ class _Axis:
     @classmethod
     def of(cls, frame: DataFrame, column: str, bits: int) -> _Axis:
         counts = frame.groupBy(F.col(column).alias("key")).agg(F.count("*").alias("weight"))
-        placed = _cut_evenly(counts, 1 << bits).dropna(subset="key")
+        placed = cut_evenly(counts, 1 << bits).dropna(subset="key")
         table = placed.groupBy("part").agg(F.min("key").alias("start")).toArrow().sort_by("part")
         return cls(table["start"].to_numpy(), table["part"].to_numpy())
 
@@ -97,8 +95,8 @@ def write_shards(
     """
     if balance not in ("bytes", "rows"):
         raise ValueError(f"Shards are balanced by 'bytes' or 'rows', not by {balance!r}")
-    if not (0 < len(dimensions) <= _CURVE_BITS and 0 < n_shards <= _MAX_FILES):
-        raise ValueError(f"Give 1 to {_CURVE_BITS} dimensions and 1 to {_MAX_FILES} shards")
+    if not (0 < len(dimensions) <= _CURVE_BITS and 0 < n_shards <= MAX_RUNS):
+        raise ValueError(f"Give 1 to {_CURVE_BITS} dimensions and 1 to {MAX_RUNS} shards")
     spark = docs.sparkSession
     ship_package(spark)
     names = [f"axis_{number}" for number in range(len(dimensions))]
@@ -109,16 +107,9 @@ def write_shards(
     bits = min(_CURVE_BITS // len(names), _MAX_AXIS_BITS)
     position = _position_function([_Axis.of(metadata, name, bits) for name in names], bits)("tie", *names)
     total_bytes = metadata.select(F.sum("size")).first()[0] or 1
-    files_per_shard = min(math.ceil(total_bytes / n_shards / file_bytes), _MAX_FILES // n_shards)
-    weight = F.sum("size") if balance == "bytes" else F.count("*")
-    points = metadata.select(position.alias("key"), "size").groupBy("key")
-    runs = (
-        _cut_evenly(points.agg(weight.alias("weight"), F.count("*").alias("rows")), n_shards * files_per_shard)
-        .groupBy("part")
-        .agg(F.min("key").alias("start"), F.sum("rows").alias("rows"))
-        .toArrow()
-        .sort_by("part")
-    )
+    files_per_shard = min(math.ceil(total_bytes / n_shards / file_bytes), MAX_RUNS // n_shards)
+    weight = F.col("size") if balance == "bytes" else F.lit(1)
+    runs = Runs.of(metadata.select(position.alias("key"), weight.alias("weight")), n_shards * files_per_shard)
 
     rows = docs.select(F.struct("*").alias("row"), *keys).select("row", position.alias("position"))
     kept_columns = [F.col("row")[name].alias(name) for name in docs.drop("shard", "slot").columns]
@@ -143,34 +134,16 @@ def _position_function(axes: Sequence[_Axis], bits: int) -> Callable[..., Column
     return position
 
 
-def _cut_evenly(frame: DataFrame, n_parts: int) -> DataFrame:
-    """Order rows by their distinct ``key``, and add the equal ``part`` of all ``weight`` that holds their middle.
-
-    The running total is taken within range partitions, to which the driver adds one offset each.
-    """
-    pieces = materialize(frame.repartitionByRange("key").withColumn("piece", F.spark_partition_id()))
-    sums = sorted(pieces.groupBy("piece").agg(F.sum("weight")).collect())
-    *offsets, total = accumulate((weight for _, weight in sums), initial=0)
-    starts = local_frame(frame.sparkSession, zip((piece for piece, _ in sums), offsets), "piece int, offset long")
-    end = F.col("offset") + F.sum("weight").over(Window.partitionBy("piece").orderBy("key"))
-    return (
-        pieces.join(F.broadcast(starts), "piece")
-        .withColumn("twice_middle", (2 * end - F.col("weight")).cast("decimal(20)"))
-        .select(*frame.columns, F.expr(f"twice_middle * {n_parts} div {2 * max(total, 1)}").alias("part"))
-    )
-
-
-def _deal_into_runs(rows: DataFrame, runs: pa.Table, files_per_shard: int) -> DataFrame:
+def _deal_into_runs(rows: DataFrame, runs: Runs, files_per_shard: int) -> DataFrame:
     """Give each run of the curve a sorted partition of its own, and number the rows of each shard."""
     spark = rows.sparkSession
-    starts, shards = runs["start"].to_numpy(), runs["part"].to_numpy() // files_per_shard
-    rows_before = offsets_of(runs["rows"].to_numpy())[:-1]
+    shards, rows_before = runs.parts // files_per_shard, offsets_of(runs.rows)[:-1]
     first_slots = rows_before - rows_before[np.searchsorted(shards, shards)]
     table = local_frame(spark, zip(range(len(shards)), shards, first_slots), "run int, shard int, first_slot long")
 
     @F.arrow_udf("int")
     def run_of(positions: pa.Array) -> pa.Array:
-        return pa.array(np.searchsorted(starts, positions.to_numpy(), "right") - 1, pa.int32())
+        return pa.array(runs.containing(positions.to_numpy()))
 
     row_in_partition = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
     return (
