@@ -6,19 +6,19 @@ All but the last return rows with the columns that they were given. An empty inp
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pelage.llm.cotraining import score_quality
 from pelage.llm.frames import without_ids
 from pelage.llm.jaccard_join import drop_near_duplicates
-from pelage.llm.language_id import UNDETERMINED, fit_languages, identify_languages
+from pelage.llm.language_id import fit_languages, keep_languages
 from pelage.llm.queries import MIXER, pack_documents, read_corpus_table
 from pelage.runtime import fresh_folder, spread
 from pelage.storage import literal_path
 
-MIN_LANGUAGE_SCORE = 0.5
-
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the co-trained classifier rejects, which includes null and blank texts."""
@@ -27,16 +27,13 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters, and those in which no language is likelier than all others together.
+    """Drop texts without letters, and those that no language explains better than all others together.
 
     The languages are learned from the documents that state theirs. If none does, all documents stay.
     """
     dealt = spread(docs)
     models = fit_languages(dealt)
-    if not models.trees:
-        return docs
-    unsure = (F.col("lang_pred") == UNDETERMINED) | (F.col("score") < MIN_LANGUAGE_SCORE)
-    return without_ids(docs, identify_languages(dealt, models).where(unsure))
+    return keep_languages(dealt, models, min_score=0.5) if models.trees else docs
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,3 +69,15 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         result.write.parquet(f"{output}/{name}")
         docs = spark.read.schema(result.schema).parquet(literal_path(f"{output}/{name}"))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="a new folder for the result of each stage")
+    options = parser.parse_args()
+    run(SparkSession.builder.appName("pelage corpus").getOrCreate(), options.tables, options.output)
+
+
+if __name__ == "__main__":
+    main()
