@@ -2,43 +2,46 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
-from pelage.llm.batches import flat_bytes, offsets_of, sliced_bytes, slices
+from pelage.llm.batches import flat_bytes, offsets_of, sliced_bytes
 from pelage.settings import MB
 
-_CHUNKS_AT_ONCE = 512
+_CHUNKS_AT_ONCE = 256
 _REMEMBERED_BYTES = 40 * MB
+_ID_LISTS = pa.large_list(pa.uint32())
+_IS_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
 
 
 class Encoder:
     """Encodes whole texts, adding no special tokens and reading their names as ordinary text.
 
-    A byte-level tokenizer never looks across the end of a word that a space follows. Texts are cut
-    there, and each distinct chunk is encoded once, which gives the same ids much faster. The chunks
-    met first, and with them all frequent ones, are remembered for later batches.
+    A byte-level tokenizer never looks across the end of a word. Texts are cut there, and each distinct
+    chunk is encoded once, which gives the same ids much faster. The chunks met first, and with them all
+    frequent ones, are remembered for later batches.
     """
 
     def __init__(self, definition: str):
+        # Spark already runs one task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        splitter = self.tokenizer.pre_tokenizer
-        self.can_cut = (
-            self.tokenizer.normalizer is None
-            and isinstance(splitter, pre_tokenizers.ByteLevel)
-            and splitter.use_regex
-            and all(token.special for token in self.tokenizer.get_added_tokens_decoder().values())
-        )
-        self.known_chunks, self.known_ids = pa.array([], pa.binary()), pa.array([], pa.large_list(pa.uint32()))
+        self.token_bytes = _token_bytes(self.tokenizer)
+        self.known_chunks, self.known_ids = pa.array([], pa.binary()), pa.array([], _ID_LISTS)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and where each text's ids start. Null is the empty text."""
+        """The ids of valid UTF-8 texts end to end, and where each text's ids start. Null is the empty text."""
         data, bounds = flat_bytes(texts)
-        is_cut = _word_ends(data) if self.can_cut else np.zeros(len(data) + 1, bool)
+        if self.token_bytes is None:
+            ids = self._encode_each(sliced_bytes(data, bounds))
+            return ids.values.to_numpy(), ids.offsets.to_numpy()
+        is_cut = _word_ends(data)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         chunks = sliced_bytes(data, cuts).dictionary_encode()
@@ -47,27 +50,49 @@ class Encoder:
 
     def _ids_of_distinct(self, chunks: pa.Array) -> pa.LargeListArray:
         numbered = pa.concat_arrays([self.known_chunks, chunks]).dictionary_encode()
-        n_known = len(self.known_chunks)
-        ids = pa.concat_arrays([self.known_ids, self._encode_each(numbered.dictionary[n_known:])])
+        n_known, ids = len(self.known_chunks), self.known_ids
+        if len(numbered.dictionary) > n_known:
+            ids = pa.concat_arrays([ids, self._encode_chunks(numbered.dictionary[n_known:])])
         if numbered.dictionary.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
             self.known_chunks, self.known_ids = numbered.dictionary, ids
         return ids.take(numbered.indices[n_known:])
 
-    def _encode_each(self, chunks: pa.Array) -> pa.LargeListArray:
-        ids, lengths = [np.empty(0, np.uint32)], np.zeros(len(chunks), np.int64)
-        for part in slices(len(chunks), _CHUNKS_AT_ONCE):
-            strings = [chunk.decode(errors="replace") for chunk in chunks[part].to_numpy(zero_copy_only=False)]
-            encoding = self.tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.uint32))
-            lengths[part] = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(strings))
-        return pa.LargeListArray.from_arrays(offsets_of(lengths), np.concatenate(ids))
+    def _encode_chunks(self, chunks: pa.Array) -> pa.LargeListArray:
+        """A call costs as much as a word, so chunks share one wherever a word ends between them."""
+        data, bounds = flat_bytes(chunks)
+        is_break = ~_word_ends(data)[bounds]
+        is_break[::_CHUNKS_AT_ONCE] = True
+        ids = self._encode_each(sliced_bytes(data, bounds[is_break])).values.to_numpy()
+        return pa.LargeListArray.from_arrays(np.searchsorted(offsets_of(self.token_bytes[ids]), bounds), ids)
+
+    def _encode_each(self, texts: pa.Array) -> pa.LargeListArray:
+        encode = self.tokenizer.encode_batch_fast
+        ids = [encode([text.decode()], add_special_tokens=False)[0].ids for text in texts.to_pylist()]
+        return pa.array(ids, _ID_LISTS)
+
+
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
+    """How many bytes of a text each id stands for, or None unless the tokenizer is a plain byte-level one."""
+    splitter, model, vocabulary = tokenizer.pre_tokenizer, tokenizer.model, tokenizer.get_vocab()
+    is_plain = (
+        tokenizer.normalizer is None
+        and isinstance(splitter, pre_tokenizers.ByteLevel)
+        and isinstance(model, models.BPE)
+        and splitter.use_regex
+        and not (splitter.add_prefix_space or model.continuing_subword_prefix or model.end_of_word_suffix)
+        and vocabulary.keys() >= set(splitter.alphabet())
+        and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
+    )
+    return np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int32) if is_plain else None
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """Marks the spaces that follow a character which is certainly not white space."""
+    """Marks the spaces after what is certainly not white space, and other ASCII signs after a letter or digit."""
     ends = np.zeros(len(data) + 1, bool)
     ends[1:-1] = (data[1:] == 0x20) & (data[:-1] > 0x20)
     # Beyond ASCII, all white space has the UTF-8 lead byte C2, E1, E2 or E3.
     ends[2:] &= data[:-1] != 0xC2
     ends[3:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
+    alphanumeric = _IS_ALPHANUMERIC[data]
+    ends[1:-1] |= alphanumeric[:-1] & ~alphanumeric[1:] & (data[1:] < 0x80)
     return ends
