@@ -17,11 +17,15 @@ Batches = Iterator[pa.RecordBatch]
 ROW_BYTES = 256
 
 
+def row_sizes(batch: pa.RecordBatch) -> np.ndarray:
+    return pc.binary_length(batch["text"]).fill_null(0).to_numpy() + np.int64(ROW_BYTES)
+
+
 def text_batches(batches: Iterable[pa.RecordBatch], max_bytes: int = 2 * MB) -> Batches:
     """The same rows, in batches that end with the row whose ``text`` brings them to ``max_bytes``."""
     held, room = [], max_bytes
     for batch in batches:
-        ends = offsets_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy() + np.int64(ROW_BYTES))
+        ends = offsets_of(row_sizes(batch))
         start = 0
         while start < batch.num_rows:
             stop = min(int(np.searchsorted(ends, ends[start] + room)), batch.num_rows)

@@ -1,16 +1,16 @@
 """Packing related documents into the same training sequence, by BM25 retrieval.
 
-Term statistics are gathered from the whole corpus. The documents are then dealt into shards of bounded
-size, each with its own inverted index. The document that opens a window is its seed: the index returns
-the unused documents most like it, which fill the window in order of their score. The one that does not
-fit runs on into the next window and is the seed there, so only the last window of a shard needs padding.
+Term statistics are gathered from the whole corpus. The documents are ordered so that those which share
+weighty terms lie close together, and that order is cut into shards of equal size, each with its own
+inverted index. The document that opens a window is its seed: the index returns the unused documents most
+like it, which fill the window in order of their score. The one that does not fit runs on into the next
+window and is the seed there, so only the last window of a shard needs padding.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
@@ -19,17 +19,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pelage.llm.batches import (
-    ROW_BYTES,
-    Batches,
-    flat_bytes,
-    offsets_of,
-    ranges,
-    run_starts,
-    sliced_bytes,
-    text_batches,
-)
-from pelage.llm.frames import id_and_text, map_batches
+from pelage.llm.batches import Batches, offsets_of, row_sizes, sliced_bytes, text_batches
+from pelage.llm.bm25 import TOPIC_BITS, CorpusStatistics, InvertedIndex
+from pelage.llm.frames import id_and_text, map_batches, tasks_for
+from pelage.llm.runs import MAX_RUNS, Runs
 from pelage.llm.tokens import Encoder
 from pelage.llm.words import Words
 from pelage.settings import MB
@@ -38,55 +31,7 @@ from pelage.storage import Location
 _PIECE_SCHEMA = (
     "id long, copy int, start long, length long, doc_tokens long, sequence_id long, offset long, token_ids binary"
 )
-# The usual BM25 constants: saturation of the term frequency, and weight of the document length.
-_K1, _B = 1.2, 0.75
-# Document frequencies are counted in a table of fixed size, whose last three slots hold corpus totals.
-_SLOT_BITS = 20
-_N_SLOTS = 1 << _SLOT_BITS
-
-
-@dataclass(frozen=True)
-class CorpusStatistics:
-    idf: np.ndarray
-    mean_words: float
-    n_bytes: int
-
-    @classmethod
-    def of(cls, texts: DataFrame) -> CorpusStatistics:
-        counted = map_batches(texts.select("text"), _count_terms, "slot int, n long")
-        table = counted.groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-        counts = np.zeros(_N_SLOTS + 3, np.int64)
-        counts[table["slot"].to_numpy()] = table["n"].to_numpy()
-        n_docs, n_words, n_bytes = counts[_N_SLOTS:].tolist()
-        frequencies = np.minimum(counts[:_N_SLOTS], n_docs)
-        idf = np.log1p((n_docs - frequencies + 0.5) / (frequencies + 0.5))
-        return cls(idf.astype(np.float32), max(n_words, 1) / max(n_docs, 1), n_bytes + n_docs * ROW_BYTES)
-
-
-class InvertedIndex:
-    """The BM25 postings of one shard. A document's query is its weightiest terms that others have too."""
-
-    def __init__(self, words: Words, statistics: CorpusStatistics, query_terms: int):
-        terms, rows, occurrences = words.postings()
-        damping = _K1 * (1 - _B + _B * words.lengths / statistics.mean_words)
-        weights = statistics.idf[_slots(terms)] * occurrences * (_K1 + 1) / (occurrences + damping[rows])
-        frequencies = np.diff(run_starts(terms), append=len(terms))
-        is_shared = np.repeat(frequencies > 1, frequencies)
-
-        self.n_docs, self.query_terms = len(words.lengths), query_terms
-        self.rows, self.weights = rows[is_shared], weights[is_shared]
-        self.frequencies = frequencies[frequencies > 1]
-        self.starts = offsets_of(self.frequencies)
-        self.terms = np.repeat(np.arange(len(self.frequencies)), self.frequencies)
-        self.by_row = np.argsort(self.rows.astype(np.min_scalar_type(self.n_docs)), kind="stable")
-        self.row_starts = offsets_of(np.bincount(self.rows, minlength=self.n_docs))
-
-    def scores(self, seed: int) -> np.ndarray:
-        """The score of every document for the query of ``seed``."""
-        own = self.by_row[self.row_starts[seed] : self.row_starts[seed + 1]]
-        query = self.terms[own[np.argsort(-self.weights[own], kind="stable")[: self.query_terms]]]
-        postings = ranges(self.starts[query], self.frequencies[query])
-        return np.bincount(self.rows[postings], self.weights[postings], self.n_docs)
+_TIE_BITS = 63 - TOPIC_BITS
 
 
 def pack_by_retrieval(
@@ -104,35 +49,33 @@ def pack_by_retrieval(
     Returns a row per piece: the document's id and ``doc_tokens``, the piece's ``start`` and ``length`` in
     it, its ``sequence_id`` and ``offset`` there, and ``token_ids`` as little-endian 32-bit numbers.
 
-    A null text is empty and gives the end id alone. Rows that share an id are all packed, numbered by
-    ``copy`` from 0, and kept out of each other's windows while anything else is left. Equal scores go to
-    the smaller id, so the result does not depend on how the input is partitioned.
+    A null text is empty and gives the end id alone. The repeats of a row are all packed, numbered by
+    ``copy`` from 0, and kept out of each other's windows while anything else is left. Equal texts under
+    different ids are each other's best neighbours, so remove those first. Equal scores go to the smaller
+    id, and the result does not depend on how the input is partitioned.
     """
     spark = docs.sparkSession
-    texts = docs.select(*id_and_text(id_col, text_col))
-    definition = Location.of(spark, tokenizer_file).read().decode()
-    statistics = CorpusStatistics.of(texts)
-    shared: Broadcast[tuple[str, CorpusStatistics]] = spark.sparkContext.broadcast((definition, statistics))
+    texts = docs.select(*id_and_text(id_col, text_col)).withColumn("text", F.make_valid_utf8("text"))
+    definition = spark.sparkContext.broadcast(Location.of(spark, tokenizer_file).read().decode())
+    statistics = spark.sparkContext.broadcast(CorpusStatistics.of(texts))
 
     def pack_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        definition, statistics = shared.value
         next_sequence = key[0].as_py() << 32
-        # Only a huge text or a much repeated id makes a shard so large that it takes several turns.
-        for batch in text_batches(batches, 2 * shard_bytes):
-            ids, starts = _encoder(definition).encode(batch["text"])
+        # The shards of a very large corpus exceed their size, and are indexed one stretch at a time.
+        for stretch in text_batches(batches, 2 * shard_bytes):
+            batch = stretch.sort_by([("id", "ascending"), ("position", "ascending")])
+            ids, starts = _encoder(definition.value).encode(batch["text"])
             documents = [np.append(each, np.uint32(end_id)) for each in np.split(ids, starts[1:-1])]
-            index = InvertedIndex(Words.of(batch["text"]), statistics, query_terms)
+            index = InvertedIndex(Words.of(batch["text"]), statistics.value, query_terms)
             order = _greedy_order(index, np.diff(starts) + 1, batch["copy"].to_numpy(), window)
             rows = batch.drop_columns("text").take(order)
             pieces = _cut(rows, [documents[row] for row in order], window, next_sequence)
             next_sequence = pieces["sequence_id"][-1].as_py() + 1
             yield pieces
 
-    n_shards = max(math.ceil(statistics.n_bytes / shard_bytes), 1)
-    repeats = Window.partitionBy("shard", "id").orderBy("text")
+    repeats = Window.partitionBy("shard", "position", "id").orderBy("text")
     return (
-        texts.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(n_shards)).cast("int"))
-        .repartitionById(n_shards, "shard")
+        _deal_into_shards(texts, statistics, shard_bytes)
         .withColumn("copy", F.row_number().over(repeats) - 1)
         .groupBy("shard")
         .applyInArrow(pack_shard, _PIECE_SCHEMA)
@@ -140,43 +83,59 @@ def pack_by_retrieval(
     )
 
 
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> Encoder:
-    return Encoder(definition)
+def _deal_into_shards(texts: DataFrame, statistics: Broadcast[CorpusStatistics], shard_bytes: int) -> DataFrame:
+    """Add each text's ``position`` in the order of topics, and partition by the ``shard`` that holds it.
 
+    Within a topic the order is that of a hash of the id, so even a huge group of copies is cut evenly.
+    The positions are computed twice, which costs less than shuffling the texts twice.
+    """
+    tied = texts.withColumn("tie", F.shiftrightunsigned(F.xxhash64("id"), 64 - _TIE_BITS))
+
+    def positions_of(batch: pa.RecordBatch) -> np.ndarray:
+        return statistics.value.topics(Words.of(batch["text"])) << _TIE_BITS | batch["tie"].to_numpy()
 
-def _slots(terms: np.ndarray) -> np.ndarray:
-    return (terms >> 64 - _SLOT_BITS).view(np.int64)
+    def measure(batches: Batches) -> Batches:
+        for batch in text_batches(batches):
+            yield pa.record_batch({"key": positions_of(batch), "weight": row_sizes(batch)})
 
+    def place(batches: Batches, runs: Runs) -> Batches:
+        for batch in text_batches(batches):
+            positions = positions_of(batch)
+            columns = [batch["id"], batch["text"], positions, runs.containing(positions)]
+            yield pa.record_batch(columns, ["id", "text", "position", "shard"])
 
-def _count_terms(batches: Batches) -> Batches:
-    counts = np.zeros(_N_SLOTS + 3, np.int64)
-    for batch in text_batches(batches):
-        words = Words.of(batch["text"])
-        slots_only = Words(words.hashes >> 64 - _SLOT_BITS << 64 - _SLOT_BITS, words.offsets)
-        np.add.at(counts, _slots(slots_only.postings()[0]), 1)
-        counts[_N_SLOTS:] += batch.num_rows, len(words.hashes), len(flat_bytes(batch["text"])[0])
-    slots = np.flatnonzero(counts)
-    yield pa.record_batch({"slot": slots.astype(np.int32), "n": counts[slots]})
+    n_bytes = statistics.value.n_bytes
+    n_shards = min(math.ceil(n_bytes / shard_bytes), MAX_RUNS)
+    runs = Runs.of(map_batches(tied, measure, "key long, weight long"), n_shards)
+    placed = map_batches(tied, place, "id long, text string, position long, shard int", runs=runs)
+    return placed.repartitionById(tasks_for(texts.sparkSession, len(runs.starts), n_bytes), "shard")
+
+
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> Encoder:
+    return Encoder(definition)
 
 
 def _greedy_order(index: InvertedIndex, lengths: np.ndarray, copies: np.ndarray, window: int) -> list[int]:
-    """The order in which the rows of a shard, which come sorted by id, are laid into windows."""
-    first_copies = np.arange(len(lengths)) - copies
-    unused = np.ones(len(lengths), bool)
-    order, filled, scores = [], 0, None
+    """The order in which the rows of a shard, which come sorted by id, are laid into windows.
+
+    The highest copies go first, so that the repeats of a row do not pile up at the end.
+    """
+    first_copies, unrelated = np.arange(len(lengths)) - copies, np.zeros(len(lengths))
+    unused, in_window = np.ones(len(lengths), bool), np.zeros(len(lengths), bool)
+    order, filled, scores = [], 0, unrelated
     while len(order) < len(lengths):
-        if filled == 0:
-            row = int(unused.argmax())
-        else:
-            scores = index.scores(order[-1]) if scores is None else scores
-            scores[first_copies == first_copies[order[-1]]] = -1
-            row = int(np.where(unused, scores, -2).argmax())
+        preference = np.where(in_window, -1, copies + scores / (1 + scores))
+        row = int(np.where(unused, preference, -2).argmax())
         order.append(row)
         unused[row] = False
         n_closed, filled = divmod(filled + int(lengths[row]), window)
         if n_closed:
-            scores = None
+            in_window[:], scores = False, unrelated
+        if filled:
+            in_window |= first_copies == first_copies[row]
+            # A row that no seed asked for becomes the seed itself.
+            scores = scores if scores[row] else index.scores(row)
     return order
 
 
