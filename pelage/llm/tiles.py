@@ -7,6 +7,7 @@ meets every block of visitors in a tile of its own. A member and a visitor meet
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -17,9 +18,13 @@ from pyspark.sql import functions as F
 from pelage.llm.batches import Batches, groups_of
 from pelage.llm.frames import map_batches
 from pelage.operators.sharing import lookup
+from pelage.runtime import materialize
 
 Tiles = Iterator[tuple[pa.RecordBatch, pa.RecordBatch]]
 
+# To even out the work, blocks are made smaller than memory demands, but not smaller than this.
+_FEWEST_BLOCK_ROWS = 2048
+
 
 def map_tiles(
     entries: DataFrame,
@@ -35,20 +40,12 @@ def map_tiles(
     The ``weight`` of a block's rows adds up to about ``capacity`` at most.
     """
     visitor = F.col("visitor")
-    crowded = (
-        entries.groupBy("cell")
-        .agg(
-            F.ceil(F.sum(F.when(~visitor, weight)) / capacity).alias("member_blocks"),
-            F.ceil(F.sum(F.when(visitor, weight)) / capacity).alias("visitor_blocks"),
-        )
-        .where(F.greatest("member_blocks", "visitor_blocks") > 1)
-    )
     height, width = F.coalesce("member_blocks", F.lit(1)), F.coalesce("visitor_blocks", F.lit(1))
     block = F.pmod(F.xxhash64("id", "cell"), F.when(visitor, width).otherwise(height))
     column_of_tiles = F.sequence(block, height * width - 1, width)
     row_of_tiles = F.sequence(block * width, block * width + width - 1)
     tiled = (
-        lookup(entries, crowded, "cell", "left")
+        lookup(entries, _crowded_cells(entries, weight, capacity), "cell", "left")
         .select(*entries.columns, F.explode(F.when(visitor, column_of_tiles).otherwise(row_of_tiles)).alias("tile"))
         .repartition("cell", "tile")
         .sortWithinPartitions("cell", "tile")
@@ -56,6 +53,26 @@ def map_tiles(
     return map_batches(tiled, lambda batches: compare(_tiles(batches), **arguments), schema)
 
 
+def _crowded_cells(entries: DataFrame, weight: Column, capacity: int) -> DataFrame:
+    """The cells that take several tiles: for their weight, or for holding many tasks' share of all pairs."""
+    sides = {"member": ~F.col("visitor"), "visitor": F.col("visitor")}
+    cells = materialize(
+        entries.groupBy("cell").agg(
+            *(F.count_if(belongs).cast("double").alias(f"{side}_rows") for side, belongs in sides.items()),
+            *(F.sum(F.when(belongs, weight)).alias(f"{side}_weight") for side, belongs in sides.items()),
+        )
+    )
+    n_pairs = cells.select(F.sum(F.col("member_rows") * F.col("visitor_rows"))).first()[0] or 0
+    n_tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    block_rows = max(2 * math.sqrt(n_pairs / n_tasks), _FEWEST_BLOCK_ROWS)
+
+    def blocks(side: str) -> Column:
+        needed = F.greatest(F.col(f"{side}_weight") / capacity, F.col(f"{side}_rows") / block_rows, F.lit(1))
+        return F.ceil(needed).alias(f"{side}_blocks")
+
+    return cells.select("cell", *map(blocks, sides)).where(F.greatest("member_blocks", "visitor_blocks") > 1)
+
+
 def _tiles(batches: Batches) -> Tiles:
     for tile in groups_of(batches, "cell", "tile"):
         members, visitors = tile.filter(pc.invert(tile["visitor"])), tile.filter(tile["visitor"])

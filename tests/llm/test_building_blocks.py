@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pelage.llm.batches import groups_of, text_batches
-from pelage.llm.frames import without_ids
+from pelage.llm.frames import stratified_sample, without_ids
 from pelage.llm.links import connected_components, group_copies
 from pelage.llm.tiles import map_tiles
 from pelage.llm.words import Words
@@ -58,6 +58,16 @@ def test_a_crowded_cell_is_split_and_every_pair_meets_once(spark):
     assert max(len(side) for tile in tiles for side in tile) <= 60
 
 
+def test_a_cell_with_most_pairs_is_shared_among_tasks_although_it_would_fit_one(spark, configure):
+    def count_pairs(tiles):
+        return (pa.record_batch({"pairs": [members.num_rows * visitors.num_rows]}) for members, visitors in tiles)
+
+    configure("spark.sql.shuffle.partitions", 64)
+    entries = spark.range(40_000).selectExpr("0L AS cell", "id", "id % 2 = 0 AS visitor")
+    pairs = [tile.pairs for tile in map_tiles(entries, count_pairs, "pairs long", F.lit(1), 10**6).collect()]
+    assert sum(pairs) == 20_000**2 and max(pairs) < sum(pairs) / 14
+
+
 def test_components_of_a_long_path_and_of_hubs(spark):
     path = random.Random(0).sample(range(-100, 200), 300)
     edges = [*zip(path, path[1:]), *((5000, leaf) for leaf in range(1000, 1500)), (7000, 7000), (8001, 8000)]
@@ -74,6 +84,13 @@ def test_a_large_group_of_copies_is_handled_in_small_parts(spark):
     assert hot.groupBy("delegate").count().select(F.max("count")).first()[0] < 50
 
 
+def test_a_stratified_sample_has_its_sizes_in_any_partitioning(spark):
+    rows = spark.range(30_000).selectExpr("IF(id % 3 = 0, 30, id) AS id", "int(id < 6 AND id % 3 > 0) AS stratum")
+    sample = stratified_sample(rows, [50, 10, 10])
+    assert Counter(sample["stratum"].to_pylist()) == {0: 50, 1: 4} and len(sample["id"].unique()) == 54
+    assert stratified_sample(rows.repartition(7), [50, 10, 10]) == sample
+
+
 def test_rows_are_removed_alike_with_and_without_a_broadcast(spark, configure):
     docs = documents(spark, [(number, "text") for number in range(6)])
     rejected = docs.where("doc_id > 1")
