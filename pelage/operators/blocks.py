@@ -32,7 +32,7 @@ _BLOCK_BYTES = 1 * MB
 _BLOCK_ROWS_AT_LEAST = 100
 # To occupy idle cores, tasks are made up to this many times smaller than their usual size.
 _SMALLEST_TASK_RATIO = 128
-# What one node of the tree, or the driver at its root, receives in a pass.
+# What one node of the tree, its root included, receives in a pass.
 _MERGED_BYTES = 256 * MB
 _MAX_FAN_IN = 64
 # A smaller model travels inside the task, which Spark broadcasts anyway.

@@ -39,6 +39,7 @@ def spark() -> Iterator[SparkSession]:
         .config("spark.driver.memory", "2g")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.python.unix.domain.socket.enabled", "true")
         # Far from UTC, to expose anything that depends on the session's time zone.
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
         .getOrCreate()
