@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pelage.llm.batches import as_numpy
 from pelage.llm.frames import id_and_text
-from pelage.llm.ngram_counts import CountedBlock, CountedCorpus, Ngrams, releasing_shuffles
+from pelage.llm.ngram_counts import CountedBlock, CountedCorpus, releasing_shuffles
 from pelage.settings import MB
 
 _MAX_ORDER = 7
@@ -123,11 +123,8 @@ def _estimates(block: CountedBlock, sizes: _Sizes, delete_own: bool) -> tuple[np
     tokens = block.tokens
     contexts = np.repeat(sizes.n_tokens - delete_own * tokens.lengths, tokens.lengths)
     buckets, estimates = np.zeros(len(contexts), np.int32), []
-    for n, totals in enumerate(block.totals, 1):
-        grams = Ngrams(tokens, n)
-        counts = grams.by_position(totals)
-        if delete_own:
-            counts -= grams.within_text(tokens.rows)
+    for n in range(1, len(block.totals) + 1):
+        counts = block.counts(n, delete_own)
         seen = contexts > 0
         np.copyto(buckets, n * _LEVELS + np.frexp(contexts)[1] - 1, where=seen)
         estimates.append(np.divide(counts, contexts, out=np.zeros(len(counts)), where=seen))

@@ -1,9 +1,9 @@
 """Corpus-wide counts of the n-grams at every position of every text.
 
-The texts are stored in blocks. Each block lists its distinct n-grams with its own counts, and sends
-each range of hashes to the task that adds that range up. The totals come back in the order in which
-they were asked for, so an answer needs no keys. However frequent an n-gram is, it travels once per
-block, and no table of counts is ever broadcast or pruned.
+The texts are tokenised once and stored in blocks. Each block lists its distinct n-grams with its own
+counts, and sends each range of hashes to the task that adds that range up. The totals come back in the
+order in which they were asked for, so an answer needs no keys. However frequent an n-gram is, it travels
+once per block, and no table of counts is ever broadcast or pruned.
 """
 
 from __future__ import annotations
@@ -19,15 +19,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pelage.llm.batches import Batches, as_numpy, groups_of, offsets_of, run_starts, text_batches
+from pelage.llm.batches import (
+    Batches,
+    as_numpy,
+    flat_bytes,
+    groups_of,
+    offsets_of,
+    run_starts,
+    sliced_bytes,
+    text_batches,
+)
 from pelage.llm.frames import map_batches, tasks_for
+from pelage.llm.varints import pack_counts, unpack_counts
 from pelage.llm.words import Words
 from pelage.runtime import materialize
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-class Ngrams:
+class _Ngrams:
     """The positions of a block, grouped by the n-gram that ends at each."""
 
     def __init__(self, tokens: Words, n: int):
@@ -36,20 +46,6 @@ class Ngrams:
         self.hashes = grams.hashes[self.order]
         self.starts = run_starts(self.hashes)
 
-    def by_position(self, values: np.ndarray) -> np.ndarray:
-        """Spread one value per group over the positions."""
-        return self._spread(values, self.starts)
-
-    def within_text(self, rows: np.ndarray) -> np.ndarray:
-        """For each position, how often its n-gram occurs in its own text."""
-        starts = run_starts(self.hashes, rows[self.order])
-        return self._spread(np.diff(starts, append=len(rows)), starts)
-
-    def _spread(self, values: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        spread = np.empty(len(self.order), values.dtype)
-        spread[self.order] = np.repeat(values, np.diff(starts, append=len(spread)))
-        return spread
-
 
 @dataclass(frozen=True)
 class CountedBlock:
@@ -59,6 +55,16 @@ class CountedBlock:
     tokens: Words
     totals: list[np.ndarray]
 
+    def counts(self, n: int, delete_own: bool) -> np.ndarray:
+        """For each position, the corpus count of its n-gram, if so wished without that of its own text."""
+        grams = _Ngrams(self.tokens, n)
+        starts, totals = grams.starts, self.totals[n - 1]
+        if delete_own:
+            starts = run_starts(grams.hashes, self.tokens.rows[grams.order])
+            totals = _repeat_over(totals, grams.starts, len(grams.order))[starts]
+            totals -= np.diff(starts, append=len(grams.order))
+        return _in_input_order(totals, starts, grams.order)
+
 
 @dataclass(frozen=True)
 class CountedCorpus:
@@ -106,60 +112,65 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
 def _count(blocks: DataFrame, n: int, n_ranges: int, n_tasks: int) -> DataFrame:
     """One order at a time, so that the disks hold the keys of only one."""
     with releasing_shuffles(blocks.sparkSession):
-        schema = "block long, range int, hashes array<long>, counts array<int>"
+        schema = "block long, range int, hashes binary, counts binary"
         asked = map_batches(blocks.select("block", "packed"), _ask, schema, n=n, n_ranges=n_ranges)
         by_range = asked.repartitionById(n_tasks, "range").sortWithinPartitions("range")
-        schema = "block long, range int, totals array<long>, n_tokens long, n_types long"
+        schema = "block long, range int, totals binary, n_tokens long, n_types long"
         return materialize(map_batches(by_range, _answer, schema).withColumn("n", F.lit(n)))
 
 
 def _pack(batches: Batches, block_bytes: int) -> Batches:
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     for batch in text_batches(batches, block_bytes):
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
-            writer.write_batch(batch)
+        tokens = Words.of(batch["text"]).terminated()
+        coded = pa.LargeListArray.from_arrays(tokens.offsets, pa.array(tokens.hashes).dictionary_encode())
+        block, sink = batch.drop_columns("text").append_column("tokens", coded), pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, block.schema, options=options) as writer:
+            writer.write_batch(block)
         row = {"packed": sink.getvalue().to_pybytes(), "n_bytes": batch.nbytes, "n_texts": batch["training"].true_count}
         yield pa.RecordBatch.from_pylist([row])
 
 
 def _unpack(packed: pa.Scalar) -> tuple[pa.RecordBatch, Words]:
-    texts = pa.ipc.open_stream(packed.as_buffer()).read_next_batch()
-    return texts.drop_columns("text"), Words.of(texts["text"]).terminated()
+    block = pa.ipc.open_stream(packed.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
+    coded = block["tokens"]
+    return block.drop_columns("tokens"), Words(coded.values.dictionary_decode().to_numpy(), coded.offsets.to_numpy())
 
 
 def _ask(batches: Batches, n: int, n_ranges: int) -> Batches:
     for batch in batches:
         for block, packed in zip(batch["block"], batch["packed"]):
             texts, tokens = _unpack(packed)
-            grams = Ngrams(tokens, n)
+            grams = _Ngrams(tokens, n)
             trains = np.repeat(as_numpy(texts["training"]), tokens.lengths)[grams.order]
-            hashes, counts = grams.hashes[grams.starts], np.add.reduceat(trains, grams.starts, dtype=np.int32)
+            hashes, counts = grams.hashes[grams.starts], _sum_over(trains, grams.starts)
             owners = ((hashes >> 32) * n_ranges >> 32).astype(np.int32)
             starts = run_starts(owners)
-            offsets = np.append(starts, len(owners)).astype(np.int32)
-            lists = [pa.ListArray.from_arrays(offsets, values) for values in (hashes.view(np.int64), counts)]
+            offsets = np.append(starts, len(owners))
             yield pa.record_batch(
-                [pa.repeat(block, len(starts)), owners[starts], *lists], ["block", "range", "hashes", "counts"]
+                {
+                    "block": pa.repeat(block, len(starts)),
+                    "range": owners[starts],
+                    "hashes": sliced_bytes(hashes, 8 * offsets),
+                    "counts": pack_counts(counts, offsets),
+                }
             )
 
 
 def _answer(batches: Batches) -> Batches:
     """The totals for each question. The first answer of a range also carries the range's own sums."""
     for questions in groups_of(batches, "range"):
-        hashes = questions["hashes"].flatten().to_numpy()
+        data, offsets = flat_bytes(questions["hashes"])
+        hashes = data.view(np.uint64)
         order = np.argsort(hashes)
         starts = run_starts(hashes[order])
-        sums = np.add.reduceat(questions["counts"].flatten().to_numpy()[order], starts, dtype=np.int64)
-        totals = np.empty(len(hashes), np.int64)
-        totals[order] = np.repeat(sums, np.diff(starts, append=len(hashes)))
-        offsets = offsets_of(questions["hashes"].value_lengths().to_numpy()).astype(np.int32)
+        sums = _sum_over(unpack_counts(questions["counts"])[order], starts)
         is_first = np.arange(questions.num_rows) == 0
         yield pa.record_batch(
             {
                 "block": questions["block"],
                 "range": questions["range"],
-                "totals": pa.ListArray.from_arrays(offsets, totals),
+                "totals": pack_counts(_in_input_order(sums, starts, order), offsets // 8),
                 "n_tokens": is_first * sums.sum(),
                 "n_types": is_first * np.count_nonzero(sums),
             }
@@ -168,8 +179,22 @@ def _answer(batches: Batches) -> Batches:
 
 def _counted_blocks(batches: Batches) -> Iterator[CountedBlock]:
     for parts in groups_of(batches, "block"):
-        answers = parts[1:]
-        offsets = offsets_of(answers["totals"].value_lengths().to_numpy())
-        next_order = offsets[run_starts(answers["n"].to_numpy())[1:]]
-        totals = np.split(answers["totals"].flatten().to_numpy(), next_order)
+        totals = [unpack_counts(answers["totals"]) for answers in groups_of([parts[1:]], "n")]
         yield CountedBlock(*_unpack(parts["packed"][0]), totals)
+
+
+def _sum_over(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The sum of each run. For many short runs this is faster than ``reduceat``."""
+    running = offsets_of(values)
+    return np.diff(running[starts], append=running[-1])
+
+
+def _repeat_over(values: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    return np.repeat(values, np.diff(starts, append=length))
+
+
+def _in_input_order(values: np.ndarray, starts: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """Give each position the value of the run that ``order`` sorted it into."""
+    spread = np.empty(len(order), values.dtype)
+    spread[order] = _repeat_over(values, starts, len(order))
+    return spread

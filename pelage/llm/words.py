@@ -63,7 +63,7 @@ class Words:
         """For each word, the n-gram that ends with it, padded with start marks where the text begins."""
         hashes = self.hashes
         for _ in range(n - 1):
-            hashes = _scramble(self.previous(hashes, _TEXT_START) * _GOLDEN + self.hashes)
+            hashes = self.previous(hashes, _TEXT_START) * _GOLDEN + self.hashes
         return Words(hashes, self.offsets)
 
     def grouping_order(self) -> np.ndarray:

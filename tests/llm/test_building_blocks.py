@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,6 +13,7 @@ from pelage.llm.batches import groups_of, text_batches
 from pelage.llm.frames import stratified_sample, without_ids
 from pelage.llm.links import connected_components, group_copies
 from pelage.llm.tiles import map_tiles
+from pelage.llm.varints import pack_counts, unpack_counts
 from pelage.llm.words import Words
 from pelage.runtime import local_frame
 from pelage.settings import LOOKUP_BYTES
@@ -37,6 +39,14 @@ def test_long_words_are_hashed_whole():
     assert hashes[0] == hashes[2] and len(set(hashes)) == 4
 
 
+@settings(deadline=None)
+@given(st.lists(st.integers(0, 2**63 - 1) | st.sampled_from([0, 127, 128, 2**14 - 1, 2**14]), min_size=1))
+def test_packed_counts_come_back_from_any_row(counts):
+    packed = pack_counts(np.array(counts), np.array([0, len(counts) // 2, len(counts)]))
+    assert unpack_counts(packed).tolist() == counts
+    assert unpack_counts(packed[1:]).tolist() == counts[len(counts) // 2 :]
+
+
 def test_batches_are_regrouped_without_losing_rows():
     whole = pa.table({"key": [1, 1, 1, 2, 3, 3, 3], "text": ["x" * 900, None, "", "y" * 5000, "z", "z", "z"]})
     by_size = list(text_batches(whole.to_batches(2), 1500))
