@@ -5,6 +5,9 @@ Every shingle flips one hashed bit of its document's bitmap. Each bit in which t
 proves a shingle that only one of the sets has, which bounds their overlap from above. Tiles of bitmaps
 rule out nearly all pairs that way, and only the documents that remain have their sorted shingle
 arrays shuffled and intersected.
+
+A band would grow with the corpus, and its pairs with the square of that. It is therefore cut between
+neighbourhoods, which no link can leave, into cells whose number grows instead.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from pyspark.sql import functions as F
 from pelage.llm.batches import Batches, find, flat_bytes, offsets_of, ranges, run_starts, slices, text_batches
 from pelage.llm.frames import broadcast_if_small, id_and_text, map_batches, without_ids
 from pelage.llm.links import TALLY_SCHEMA, LinkTally, classes_of, group_copies
+from pelage.llm.neighbourhoods import neighbourhoods, part_keys
 from pelage.llm.tiles import Tiles, map_tiles
 from pelage.llm.words import Words
 from pelage.runtime import materialize
@@ -29,8 +33,11 @@ from pelage.settings import MB
 _SIGNATURES = pa.schema(
     {"id": pa.int64(), "size": pa.int64(), "band": pa.int64()}
     | dict.fromkeys(["fingerprint", "bitmap", "next_bitmap"], pa.binary())
+    | {"keys": pa.list_(pa.int64())}
+)
+_SIGNATURE_SCHEMA = (
+    "id long, size long, band long, fingerprint binary, bitmap binary, next_bitmap binary, keys array<long>"
 )
-_SIGNATURE_SCHEMA = "id long, size long, band long, fingerprint binary, bitmap binary, next_bitmap binary"
 _CANDIDATE_SCHEMA = (
     "id long, size long, copies long, cell long, visitor boolean, bitmap binary, tile long, pivot long"
 )
@@ -41,6 +48,8 @@ _SET_OVERHEAD = 512
 _PAIRS_AT_ONCE = 1 << 17
 _MEMBERS_AT_ONCE = 32
 _CELLS_PER_TILE = 16
+# Small neighbourhoods are pooled up to about this many sets, over all bands, to be worth a tile.
+_SETS_PER_POOL = 4096
 
 
 class SizeBands:
@@ -90,14 +99,9 @@ def jaccard_classes(
     texts = docs.select(*id_and_text(id_col, text_col))
     signatures = materialize(map_batches(texts, _sign, _SIGNATURE_SCHEMA, width=shingle_words, bands=bands))
     linkable = (F.col("size") > 0) & F.col("id").isNotNull()
-    grouped = group_copies(signatures.where(linkable))
+    grouped = group_copies(signatures.where(linkable).drop("keys"))
 
-    roles = [("band", False, "bitmap"), ("band", True, "bitmap"), ("band + 1", True, "next_bitmap")]
-    entry = [
-        F.struct(F.expr(cell).alias("cell"), F.lit(visitor).alias("visitor"), F.col(bitmap).alias("bitmap"))
-        for cell, visitor, bitmap in roles
-    ]
-    entries = grouped.where("is_original").select("id", "size", "copies", F.inline(F.array(*entry)))
+    entries = _deal_into_cells(grouped.where("is_original"), signatures.where(linkable), bands)
     weight = F.octet_length("bitmap") + _ENTRY_BYTES
     candidates = materialize(map_tiles(entries, _screen, _CANDIDATE_SCHEMA, weight, block_bytes, bands=bands))
 
@@ -131,6 +135,25 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **options) ->
     return untouched.unionByName(once)
 
 
+def _deal_into_cells(originals: DataFrame, signatures: DataFrame, bands: SizeBands) -> DataFrame:
+    """Make each set a member of its band in its pool, and a visitor of that band and the next.
+
+    A set that is alone in its neighbourhood has no partner, and needs no cell.
+    """
+    set_id = F.xxhash64("fingerprint")
+    found = neighbourhoods(signatures.select(set_id.alias("id"), "keys"))
+    found = broadcast_if_small(found.withColumnRenamed("id", "set_id"))
+    pool = F.pmod("neighbourhood", F.lit(found.count() // _SETS_PER_POOL + 1))
+    own = pool * len(bands.starts) + F.col("band")
+    roles = [(own, False, "bitmap"), (own, True, "bitmap"), (own + 1, True, "next_bitmap")]
+    entry = [
+        F.struct(cell.alias("cell"), F.lit(visitor).alias("visitor"), F.col(bitmap).alias("bitmap"))
+        for cell, visitor, bitmap in roles
+    ]
+    placed = originals.withColumn("set_id", set_id).join(found, "set_id")
+    return materialize(placed.select("id", "size", "copies", F.inline(F.array(*entry))))
+
+
 def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     grams = Words.of(texts).ngrams(width)
     sets = []
@@ -147,7 +170,8 @@ def _sign(batches: Batches, width: int, bands: SizeBands) -> Batches:
         own = np.maximum(bands.band(sizes), 0)
         fingerprints = [xxhash.xxh3_128_digest(shingles) for shingles in sets]
         bitmaps = [list(map(bands.bitmap, sets, band.tolist())) for band in (own, own + 1)]
-        yield pa.record_batch([batch["id"], sizes, own, fingerprints, *bitmaps], _SIGNATURES)
+        keys = [part_keys(shingles, bands.threshold) for shingles in sets]
+        yield pa.record_batch([batch["id"], sizes, own, fingerprints, *bitmaps, keys], _SIGNATURES)
 
 
 def _list_shingles(batches: Batches, width: int) -> Batches:

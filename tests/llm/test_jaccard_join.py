@@ -5,7 +5,7 @@ from fractions import Fraction
 
 import pytest
 
-from pelage.llm import queries, sql
+from pelage.llm import jaccard_join, queries, sql
 from pelage.llm.jaccard_join import drop_near_duplicates, jaccard_classes
 from tests.llm.support import ODD_TEXTS, documents, link_all_pairs, prose, sorted_rows, sql_rows, words_of
 
@@ -47,7 +47,8 @@ def brute_force(rows: list[tuple], width: int, threshold: float) -> list[tuple]:
 @pytest.mark.parametrize(
     ("width", "threshold", "block_bytes"), [(3, 0.9, 1 << 23), (5, 0.8, 16_000), (1, 0.5, 1 << 23), (2, 1.0, 1 << 23)]
 )
-def test_classes_and_links_equal_brute_force(spark, width, threshold, block_bytes):
+def test_classes_and_links_equal_brute_force(spark, monkeypatch, width, threshold, block_bytes):
+    monkeypatch.setattr(jaccard_join, "_SETS_PER_POOL", 8)
     found = jaccard_classes(documents(spark, corpus()), width, threshold, block_bytes=block_bytes)
     assert sorted_rows(found) == brute_force(corpus(), width, threshold)
 
