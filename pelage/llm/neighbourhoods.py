@@ -9,6 +9,7 @@ however common some of their elements are.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pelage.llm.batches import Batches
+from pelage.llm.batches import Batches, slices
 from pelage.llm.frames import map_batches
 from pelage.llm.links import connected_components
 from pelage.runtime import materialize
@@ -24,6 +25,7 @@ from pelage.runtime import materialize
 # There are more parts than keys, so that empty and nearly empty ones can be passed over.
 _PARTS_PER_DIFFERENCE = 1.3
 _SPARE_PARTS = 8
+_KEYS_AT_ONCE = 1 << 19
 
 
 def part_keys(elements: np.ndarray, threshold: Fraction) -> np.ndarray:
@@ -51,7 +53,8 @@ def neighbourhoods(sets: DataFrame) -> DataFrame:
     """For rows of ``id`` and ``keys``, each id that shares a key with another one, and its ``neighbourhood``.
 
     That is the least id which shared keys lead to. A key leaves each batch only once, with its least id
-    there, so a key that most sets have adds no more to the shuffle than any other. ``sets`` is read twice.
+    there, so even a key that most sets have adds little to the shuffle. ``sets`` is read twice and must
+    give the same batches both times, as a stored table does.
     """
     within_batches = map_batches(sets, _edges_within, "id long, other long")
     least = F.min("id").over(Window.partitionBy("key"))
@@ -62,20 +65,24 @@ def neighbourhoods(sets: DataFrame) -> DataFrame:
     return followers.union(leaders).toDF("id", "neighbourhood")
 
 
-def _holders(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """All keys of a batch and the id that has each, smaller ids first."""
-    batch = batch.sort_by("id")
-    return batch["keys"].flatten().to_numpy(), np.repeat(batch["id"].to_numpy(), batch["keys"].value_lengths())
+def _holders(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All keys and the id that has each, in pieces of bounded size with the smaller ids first."""
+    for batch in batches:
+        ordered = batch.sort_by("id")
+        keys = ordered["keys"].flatten().to_numpy()
+        ids = np.repeat(ordered["id"].to_numpy(), ordered["keys"].value_lengths())
+        for piece in slices(len(keys), _KEYS_AT_ONCE):
+            yield keys[piece], ids[piece]
 
 
 def _first_holders(batches: Batches) -> Batches:
-    for keys, ids in map(_holders, batches):
+    for keys, ids in _holders(batches):
         distinct, first = np.unique(keys, return_index=True)
         yield pa.record_batch({"key": distinct, "id": ids[first]})
 
 
 def _edges_within(batches: Batches) -> Batches:
-    for keys, ids in map(_holders, batches):
+    for keys, ids in _holders(batches):
         _, first, numbers = np.unique(keys, return_index=True, return_inverse=True)
         others = ids[first][numbers]
         edges = pa.table({"id": ids, "other": others}).filter(ids != others)

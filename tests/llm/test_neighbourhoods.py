@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pelage.llm.neighbourhoods import neighbourhoods, part_keys
-from pelage.runtime import local_frame
+from pelage.runtime import local_frame, materialize
 from tests.llm.support import sorted_rows
 
 THRESHOLDS = [Fraction(1, 5), Fraction(1, 2), Fraction(4, 5), Fraction(9, 10), Fraction(1)]
@@ -54,6 +54,11 @@ def test_neighbourhoods_follow_keys_within_and_across_batches(spark, configure,
     chain = [(number, [number, number + 1]) for number in range(6)]
     crowd = [(number, [-1, number]) for number in range(100, 140)]
     alone = [(50, [50]), (50, [50]), (51, []), (52, [52, 52])]
-    sets = local_frame(spark, chain + crowd + alone, "id long, keys array<long>").repartition(2)
+    sets = materialize(local_frame(spark, chain + crowd + alone, "id long, keys array<long>").repartition(2))
     expected = [(number, 0) for number, _ in chain] + [(number, 100) for number, _ in crowd]
     assert sorted_rows(neighbourhoods(sets)) == sorted(expected, key=repr)
+
+
+def test_the_last_of_very_many_keys_still_counts(spark):
+    sets = spark.range(2, numPartitions=1).selectExpr("id", "sequence(id * 600000, (id + 1) * 600000) AS keys")
+    assert sorted_rows(neighbourhoods(sets.selectExpr("id", "reverse(keys) AS keys"))) == [(0, 0), (1, 0)]
