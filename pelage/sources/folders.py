@@ -16,19 +16,20 @@ from itertools import islice
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from pelage.runtime import materialize, parallelism, ship_package
 from pelage.settings import MB
 from pelage.storage import UNFINISHED_PREFIX, Entry, Location
 
-# After this many entries a listing task hands the folders it has not opened to the next stage.
+# After this many entries a listing task hands what it has not opened or inspected to the next stage.
 ENTRIES_PER_TASK = 50_000
 
 _FILES_PER_TASK = 20_000
 _BYTES_PER_TASK = 128 * MB
 _FILES_PER_BATCH = 256
 
-_LISTING = "path string, is_folder boolean, n_bytes bigint, modified_ns bigint"
+_LISTING = pa.schema({"path": pa.string(), "is_folder": pa.bool_(), "n_bytes": pa.int64(), "modified_ns": pa.int64()})
 _FILES = "path string, modified_at timestamp, content binary"
 
 
@@ -43,13 +44,13 @@ def list_folder(
         starts = (start for batch in batches for start in batch["path"].to_pylist())
         entries = (entry for start in starts for entry in _walk(root, start, entries_per_task))
         while page := list(islice(entries, _FILES_PER_TASK)):
-            yield pa.record_batch(list(zip(*page)), ["path", *Entry._fields[1:]])
+            yield pa.record_batch(list(zip(*page)), schema=_LISTING)
 
     levels = []
     unopened = spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
     while True:
-        levels.append(materialize(unopened.mapInArrow(walk, _LISTING)))
-        unopened = levels[-1].where("is_folder").select("path")
+        levels.append(materialize(unopened.mapInArrow(walk, from_arrow_schema(_LISTING))))
+        unopened = levels[-1].where("is_folder IS NOT FALSE").select("path")
         if unopened.isEmpty():
             break
         unopened = unopened.repartition(parallelism(spark))
@@ -103,11 +104,14 @@ def write_folder(files: DataFrame, folder: str) -> int:
 
 
 def _walk(root: Location, start: str, budget: int) -> Iterator[Entry]:
-    """The files from ``start`` down, named by relative path, and the folders left unopened."""
+    """The files from ``start`` down, named by relative path, and the paths left for the next stage."""
+    if start and (file := (root / start).as_file()):
+        yield file._replace(name=start)
+        return
     waiting = deque([start])
     while waiting and budget > 0:
         folder = waiting.popleft()
-        for entry in (root / folder).children():
+        for entry in (root / folder).children(inspected=budget):
             budget -= 1
             path = posixpath.join(folder, entry.name)
             if entry.is_folder and budget > 0:

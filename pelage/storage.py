@@ -6,6 +6,7 @@ feature files and the report have fixed names.
 
 from __future__ import annotations
 
+import math
 import os
 import posixpath
 import re
@@ -37,10 +38,12 @@ def literal_path(path: object) -> str:
 
 
 class Entry(NamedTuple):
+    """A file or folder. Of one that has not been inspected, only the name is known."""
+
     name: str
-    is_folder: bool
-    n_bytes: int
-    modified_ns: int
+    is_folder: bool | None = None
+    n_bytes: int = 0
+    modified_ns: int = 0
 
 
 @dataclass(frozen=True)
@@ -77,21 +80,32 @@ class Location:
         system, path = self._in_arrow()
         return system.get_file_info(path).type == fs.FileType.Directory
 
-    def children(self) -> Iterator[Entry]:
-        """The entries of this folder; none if there is no such folder."""
+    def as_file(self) -> Entry | None:
+        """The entry of this file; None if it is a folder or missing."""
+        system, path = self._in_arrow()
+        info = system.get_file_info(path)
+        return _entry_of(info) if info.is_file else None
+
+    def children(self, inspected: float = math.inf) -> Iterator[Entry]:
+        """The entries of this folder; none if there is no such folder.
+
+        A mounted disk takes a call to inspect each entry, and does so only for the first ``inspected``.
+        """
         if not self.is_folder():
             return
         system, path = self._in_arrow()
         if self.scheme == "file":
             # Unlike Arrow's listing, this one does not hold a whole folder in memory.
             with os.scandir(path) as entries:
-                for entry in entries:
+                for number, entry in enumerate(entries):
+                    if number >= inspected:
+                        yield Entry(entry.name)
+                        continue
                     with suppress(FileNotFoundError):
                         status = entry.stat()
                         yield Entry(entry.name, entry.is_dir(), status.st_size, status.st_mtime_ns)
         else:
-            for info in system.get_file_info(fs.FileSelector(path)):
-                yield Entry(info.base_name, not info.is_file, info.size or 0, info.mtime_ns or 0)
+            yield from map(_entry_of, system.get_file_info(fs.FileSelector(path)))
 
     def open(self) -> pa.NativeFile:
         system, path = self._in_arrow()
@@ -146,7 +160,7 @@ class _HadoopLocation(Location):
     def is_folder(self) -> bool:
         return self.system.isDirectory(self._in_hadoop())
 
-    def children(self) -> Iterator[Entry]:
+    def children(self, inspected: float = math.inf) -> Iterator[Entry]:
         if self.is_folder():
             for status in self.system.listStatus(self._in_hadoop()):
                 name, modified_ns = status.getPath().getName(), status.getModificationTime() * 10**6
@@ -173,6 +187,10 @@ class _HadoopLocation(Location):
         return self.hadoop.Path(str(self))
 
 
+def _entry_of(info: fs.FileInfo) -> Entry:
+    return Entry(info.base_name, not info.is_file, info.size or 0, info.mtime_ns or 0)
+
+
 @lru_cache(maxsize=16)
 def _connect(scheme: str, authority: str) -> tuple[fs.FileSystem, str]:
     if scheme == "file":
