@@ -44,8 +44,9 @@ class Mixer:
     No source gives more than ``max_passes`` times its size; what it cannot give is shared among the others.
     Documents are taken whole, so a source misses its target by at most half of one document.
 
-    Null is a source like any other. A null or blank text has size 0 and is never taken. Rows that share an
-    id share a hash and are taken equally often. ``bucket_bits`` never changes the result.
+    Null is a source like any other. A null or blank text has size 0 and is never taken. The repeats of a row
+    share a hash and are taken equally often, but different texts under one id, or under none, are drawn one by
+    one. ``bucket_bits`` never changes the result.
     """
 
     weights: Weights
@@ -82,7 +83,7 @@ class Mixer:
     def _keys(self) -> list[Column]:
         """A key of the source that is never null and sorts null last, and the document's hash."""
         source_key = F.coalesce(F.concat(F.lit("0"), F.col(self.source_col).cast("string")), F.lit("1"))
-        draw = F.shiftrightunsigned(F.xxhash64(F.lit(self.seed), self.id_col), 64 - _HASH_BITS)
+        draw = F.shiftrightunsigned(F.xxhash64(F.lit(self.seed), self.id_col, self.text_col), 64 - _HASH_BITS)
         return [source_key.alias("source_key"), draw.alias("draw")]
 
     def _size(self) -> Column:
