@@ -90,8 +90,9 @@ def write_shards(
     of those names are replaced. With ``balance="bytes"``, a shard's ``stored_size`` is within one document
     of the mean. With ``"rows"``, the row counts are at most one apart.
 
-    Nulls come first on every axis. Rows in the same cell are ordered by a hash of the id, so a crowded cell
-    is cut like any other stretch. Repeats of a row stay together and count as one large document.
+    Nulls come first on every axis. Rows in the same cell are ordered by a hash of id and text, so a crowded
+    cell is cut like any other stretch, even if its ids are null or equal. Repeats of a row stay together and count
+    as one large document.
     """
     if balance not in ("bytes", "rows"):
         raise ValueError(f"Shards are balanced by 'bytes' or 'rows', not by {balance!r}")
@@ -100,7 +101,7 @@ def write_shards(
     spark = docs.sparkSession
     ship_package(spark)
     names = [f"axis_{number}" for number in range(len(dimensions))]
-    tie = F.shiftrightunsigned(F.xxhash64(id_col), 64 - _TIE_BITS)
+    tie = F.shiftrightunsigned(F.xxhash64(id_col, text_col), 64 - _TIE_BITS)
     keys = [tie.alias("tie"), *(F.col(column).alias(name) for column, name in zip(dimensions, names))]
     metadata = materialize(docs.select(stored_size(text_col).alias("size"), *keys))
 

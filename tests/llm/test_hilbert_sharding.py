@@ -65,6 +65,13 @@ def test_shards_of_equal_row_counts(spark, tmp_path):
     assert sorted(shards) == list(range(24)) and {len(members) for members in shards.values()} == {25, 26}
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_texts_under_one_id_are_spread_evenly(spark, tmp_path, doc_id):
+    docs = documents(spark, [(doc_id, f"text {number:03}", "de", "hot") for number in range(120)])
+    shards = by_shard(write_shards(docs, str(tmp_path / "out"), DIMENSIONS, 6).collect())
+    assert [len(members) for members in shards.values()] == [20] * 6
+
+
 def test_a_filter_on_either_dimension_skips_most_shards(spark, tmp_path):
     days = [datetime.date(2020, 1, 1) + datetime.timedelta(number) for number in range(32)]
     rows = [(32 * x + y, "text", 1.5**x, day) for x in range(32) for y, day in enumerate(days)]
