@@ -17,7 +17,7 @@ from pelage.llm.jaccard_join import drop_near_duplicates
 from pelage.llm.language_id import fit_languages, keep_languages
 from pelage.llm.queries import MIXER, pack_documents, read_corpus_table
 from pelage.runtime import fresh_folder, spread
-from pelage.storage import literal_path
+from pelage.sources.stored import StoredTable
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,23 +60,32 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is stored in ``output`` under its stage's name."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None, resume: bool = False) -> DataFrame:
+    """Apply all stages to ``documents``. Each result is a Parquet table in ``output``, named after its stage.
+
+    All tables of one run get the same version. With ``resume``, the latest run in ``output`` goes on after the
+    last stage that it finished, which is right only if the input has not changed since.
+    """
     output = output or fresh_folder(spark, "corpus")
+    tables = [StoredTable(spark, f"{output}/{name}") for name, _ in STAGES]
+    latest = max({table.version() for table in tables} - {None}, default=-1)
+    version = latest if resume and latest >= 0 else latest + 1
+
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{output}/{name}")
-        docs = spark.read.schema(result.schema).parquet(literal_path(f"{output}/{name}"))
+    for table, (_, stage) in zip(tables, STAGES):
+        if table.version() != version:
+            table.replace(stage(spark, docs, sf_dir), version)
+        docs = table.read()
     return docs
 
 
 def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("tables", help="the folder of documents.parquet and labels.parquet")
-    parser.add_argument("--output", required=True, help="a new folder for the result of each stage")
+    parser.add_argument("--output", required=True, help="the folder for the result of each stage")
+    parser.add_argument("--resume", action="store_true", help="skip the stages that a stopped run has finished")
     options = parser.parse_args()
-    run(SparkSession.builder.appName("pelage corpus").getOrCreate(), options.tables, options.output)
+    run(SparkSession.builder.appName("pelage corpus").getOrCreate(), options.tables, options.output, options.resume)
 
 
 if __name__ == "__main__":
