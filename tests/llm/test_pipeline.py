@@ -2,8 +2,13 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from pelage.llm.queries import read_corpus_table
+from pelage.sources.stored import read_table
 from tests.llm.support import ODD_TEXTS, SYLLABLES, documents, prose, table
 
 
@@ -25,7 +30,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     folder = write_tables(spark, tmp_path, clean + spam + figures + copies + blank, verdicts)
 
     pieces = corpus_pipeline.run(spark, folder, str(tmp_path / "out"))
-    stages = {name: spark.read.parquet(str(tmp_path / "out" / name)) for name, _ in corpus_pipeline.STAGES[:-1]}
+    stages = {name: read_table(spark, str(tmp_path / "out" / name)) for name, _ in corpus_pipeline.STAGES[:-1]}
     assert all(stage.dtypes == read_corpus_table(spark, folder, "documents").dtypes for stage in stages.values())
     ids = {name: Counter(row.doc_id for row in stage.collect()) for name, stage in stages.items()}
     assert ids["quality"] == Counter(row[0] for row in clean + figures + copies)
@@ -36,5 +41,23 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert Counter(piece.doc_id for piece in pieces.where("start = 0").collect()) == ids["mixing"]
 
 
+def test_a_stopped_run_goes_on_without_reusing_an_older_one(spark, tmp_path, monkeypatch):
+    folder, output = write_tables(spark, tmp_path, [(1, "")], []), str(tmp_path / "out")
+
+    def appending(ending):
+        return lambda _spark, docs, _folder: docs.withColumn("text", F.concat("text", F.lit(ending)))
+
+    def run(endings, resume):
+        stages = [(f"stage{number}", appending(ending)) for number, ending in enumerate(endings)]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return [row.text for row in corpus_pipeline.run(spark, folder, output, resume).collect()]
+
+    assert run("abc", resume=True) == ["abc"]
+    with pytest.raises(PySparkException, match="made up"):
+        run(["A", F.raise_error("failure made up for the test"), "C"], resume=False)
+    assert run("xyz", resume=True) == ["Ayz"]
+    assert run("123", resume=True) == ["Ayz"]
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [])).count() == 0
