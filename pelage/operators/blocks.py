@@ -10,6 +10,7 @@ import gc
 import math
 import operator
 import pickle
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
@@ -41,9 +42,9 @@ _OWN_BROADCAST_BYTES = MB // 2
 
 @dataclass(frozen=True)
 class Block:
-    """Distinct vectors of one class. Activations are mostly zero, so they are kept sparse.
+    """Vectors of one class. Activations are mostly zero, so they are kept sparse.
 
-    ``copies[row, draw]`` counts the items with that vector and key which train in that draw.
+    Equal items that were read together share a row. ``copies[row, draw]`` counts those that train in a draw.
     """
 
     label: str
@@ -79,6 +80,12 @@ class Block:
             checksum=int(hashes.sum()),
         )
 
+    @classmethod
+    def join(cls, parts: Sequence[Block]) -> Block:
+        names = ("lengths", "positions", "values", "copies", "keys")
+        arrays = {name: np.concatenate([getattr(part, name) for part in parts]) for name in names}
+        return replace(parts[0], checksum=sum(part.checksum for part in parts), **arrays)
+
     def __len__(self) -> int:
         return len(self.lengths)
 
@@ -133,8 +140,8 @@ def cached_blocks(examples: DataFrame) -> Iterator[CachedBlocks]:
     """Pack and cache examples for the length of a ``with`` block. Lost blocks are rebuilt from them.
 
     ``examples`` has a ``label`` and finite ``features`` of one length, and optionally a boolean array
-    ``draws`` and a number ``key``. Each split of the input is cached by itself, and a task of a pass reads
-    as many of them as make up its bytes.
+    ``draws`` and a number ``key``. The splits of the input are packed and measured first, and then regrouped
+    into partitions of the size that one task of a pass should read.
     """
     spark = examples.sparkSession
     ship_package(spark)
@@ -149,15 +156,15 @@ def cached_blocks(examples: DataFrame) -> Iterator[CachedBlocks]:
             caches.callback(blocks.unpersist)
             return blocks.persist(StorageLevel.MEMORY_AND_DISK)
 
-        blocks = keep(rows.mapInArrow(_pack, "block binary").rdd.map(lambda row: pickle.loads(row.block)))
-        n_bytes, checksum = blocks.map(lambda block: (8 * len(block) * block.dimension, block.checksum)).fold(
+        splits = keep(rows.mapInArrow(_pack, "block binary").rdd.map(lambda row: pickle.loads(row.block)))
+        n_bytes, checksum = splits.map(lambda block: (8 * len(block) * block.dimension, block.checksum)).fold(
             (0, 0), lambda one, other: (one[0] + other[0], one[1] + other[1])
         )
         n_tasks = max(math.ceil(n_bytes / PASS_TASK_BYTES.get(spark)), useful_parts(spark, n_bytes, parallelism(spark)))
-        if n_tasks > blocks.getNumPartitions():
-            numbered = blocks.mapPartitionsWithIndex(lambda first, part: enumerate(part, first))
-            blocks = keep(numbered.partitionBy(n_tasks, int).values())
-        yield CachedBlocks(blocks.coalesce(n_tasks), checksum % 2**64)
+        blocks = keep(_regrouped(splits, n_tasks).mapPartitions(_filled))
+        blocks.count()
+        splits.unpersist()
+        yield CachedBlocks(blocks, checksum % 2**64)
 
 
 def useful_parts(spark: SparkSession, n_bytes: int, at_most: int) -> int:
@@ -166,9 +173,32 @@ def useful_parts(spark: SparkSession, n_bytes: int, at_most: int) -> int:
     return min(max(math.ceil(n_bytes / smallest), 1), at_most)
 
 
+def _regrouped(blocks: RDD[Block], n_tasks: int) -> RDD[Block]:
+    if n_tasks <= blocks.getNumPartitions():
+        return blocks.coalesce(n_tasks)
+    numbered = blocks.mapPartitionsWithIndex(lambda first, part: enumerate(part, first))
+    return numbered.partitionBy(n_tasks, int).values()
+
+
+def _filled(blocks: Iterable[Block]) -> Iterator[Block]:
+    """Join the small blocks that a class has in several splits, since a pass pays for every block."""
+    waiting: dict[str, list[Block]] = defaultdict(list)
+    for block in blocks:
+        parts = waiting[block.label]
+        if parts and sum(map(len, parts)) + len(block) > _block_rows(block.dimension):
+            yield Block.join(parts)
+            parts.clear()
+        parts.append(block)
+    yield from map(Block.join, waiting.values())
+
+
+def _block_rows(dimension: int) -> int:
+    return max(_BLOCK_BYTES // (8 * dimension), _BLOCK_ROWS_AT_LEAST)
+
+
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in _joined(batches):
-        size = max(_BLOCK_BYTES // (8 * len(batch["features"][0])), _BLOCK_ROWS_AT_LEAST)
+        size = _block_rows(len(batch["features"][0]))
         for label, class_rows in rows_by_label(batch["label"]):
             runs = np.array_split(class_rows, math.ceil(len(class_rows) / size))
             yield pa.record_batch({"block": [pickle.dumps(Block.pack(label, batch.take(run))) for run in runs]})

@@ -104,6 +104,17 @@ def test_tasks_are_sized_by_bytes_and_not_by_the_input_splits(spark, configure,
         assert cached.total(lambda part, _: np.array([sum(map(len, part))]), None, 8).tolist() == [600]
 
 
+def test_a_class_from_many_splits_is_cached_once_and_in_full_blocks(spark):
+    columns = ["if(id % 100 = 0, 'rare', 'common') AS label", "array_repeat(double(id), 128) AS features"]
+    with cached_blocks(spark.range(0, 2500, 1, 25).selectExpr(*columns)) as cached:
+        assert len(spark.sparkContext._jsc.getPersistentRDDs()) == 1
+        found = cached.blocks.collect()
+    sizes = sorted((block.label, len(block)) for block in found)
+    assert sizes == [("common", 495), ("common", 990), ("common", 990), ("rare", 25)]
+    vectors = np.vstack([block.dense() for block in found])
+    assert sorted(vectors.tolist()) == [[number] * 128 for number in range(2500)]
+
+
 def test_training_survives_failed_tasks_and_a_lost_cache(spark, awkward, monkeypatch):
     def fail_first_attempt(batches):
         if TaskContext.get().attemptNumber() == 0:
