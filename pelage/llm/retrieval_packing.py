@@ -86,10 +86,10 @@ def pack_by_retrieval(
 def _deal_into_shards(texts: DataFrame, statistics: Broadcast[CorpusStatistics], shard_bytes: int) -> DataFrame:
     """Add each text's ``position`` in the order of topics, and partition by the ``shard`` that holds it.
 
-    Within a topic the order is that of a hash of the id, so even a huge group of copies is cut evenly.
+    Within a topic the order is that of a hash of id and text, so even a huge group of copies is cut evenly.
     The positions are computed twice, which costs less than shuffling the texts twice.
     """
-    tied = texts.withColumn("tie", F.shiftrightunsigned(F.xxhash64("id"), 64 - _TIE_BITS))
+    tied = texts.withColumn("tie", F.shiftrightunsigned(F.xxhash64("id", "text"), 64 - _TIE_BITS))
 
     def positions_of(batch: pa.RecordBatch) -> np.ndarray:
         return statistics.value.topics(Words.of(batch["text"])) << _TIE_BITS | batch["tie"].to_numpy()
