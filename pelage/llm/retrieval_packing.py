@@ -123,19 +123,22 @@ def _greedy_order(index: InvertedIndex, lengths: np.ndarray, copies: np.ndarray,
     """
     first_copies, unrelated = np.arange(len(lengths)) - copies, np.zeros(len(lengths))
     unused, in_window = np.ones(len(lengths), bool), np.zeros(len(lengths), bool)
-    order, filled, scores = [], 0, unrelated
+    by_copy = copies.astype(float)
+    order, filled, scores, preference = [], 0, unrelated, by_copy
     while len(order) < len(lengths):
-        preference = np.where(in_window, -1, copies + scores / (1 + scores))
-        row = int(np.where(unused, preference, -2).argmax())
+        rows = np.flatnonzero(unused & ~in_window)
+        row = int(rows[preference[rows].argmax()] if len(rows) else unused.argmax())
         order.append(row)
         unused[row] = False
         n_closed, filled = divmod(filled + int(lengths[row]), window)
         if n_closed:
-            in_window[:], scores = False, unrelated
+            in_window[:], scores, preference = False, unrelated, by_copy
         if filled:
             in_window |= first_copies == first_copies[row]
             # A row that no seed asked for becomes the seed itself.
-            scores = scores if scores[row] else index.scores(row)
+            if not scores[row]:
+                scores = index.scores(row)
+                preference = by_copy + scores / (1 + scores)
     return order
 
 

@@ -6,9 +6,10 @@ import os
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from pelage.llm.batches import flat_bytes, offsets_of, sliced_bytes
+from pelage.llm.batches import as_numpy, flat_bytes, offsets_of, sliced_bytes
 from pelage.settings import MB
 
 _CHUNKS_AT_ONCE = 256
@@ -49,13 +50,17 @@ class Encoder:
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
 
     def _ids_of_distinct(self, chunks: pa.Array) -> pa.LargeListArray:
-        numbered = pa.concat_arrays([self.known_chunks, chunks]).dictionary_encode()
-        n_known, ids = len(self.known_chunks), self.known_ids
-        if len(numbered.dictionary) > n_known:
-            ids = pa.concat_arrays([ids, self._encode_chunks(numbered.dictionary[n_known:])])
-        if numbered.dictionary.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
-            self.known_chunks, self.known_ids = numbered.dictionary, ids
-        return ids.take(numbered.indices[n_known:])
+        """The remembered chunks are looked up among the given ones, which make the far smaller hash table."""
+        places = pc.index_in(self.known_chunks, value_set=chunks)
+        rows = np.full(len(chunks), -1)
+        rows[places.drop_null().to_numpy()] = np.flatnonzero(as_numpy(places.is_valid()))
+        unknown, ids = chunks.filter(rows < 0), self.known_ids
+        if len(unknown):
+            rows[rows < 0] = len(ids) + np.arange(len(unknown))
+            ids = pa.concat_arrays([ids, self._encode_chunks(unknown)])
+            if self.known_chunks.nbytes + unknown.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
+                self.known_chunks, self.known_ids = pa.concat_arrays([self.known_chunks, unknown]), ids
+        return ids.take(rows)
 
     def _encode_chunks(self, chunks: pa.Array) -> pa.LargeListArray:
         """A call costs as much as a word, so chunks share one wherever a word ends between them."""
