@@ -3,7 +3,8 @@
 Each direction is filed under its nearest coarse centroid, and its residual is coded by one byte for
 every few dimensions. Only that code visits the nearest lists, whose vectors look up their distance to it
 in small tables. The few pairs that could be close enough, given the coding error, are then compared
-exactly. A link is therefore missed only if neither of its ends visits the list of the other.
+exactly. A link is therefore missed only if neither of its ends visits the list of the other. How many
+lists are visited is measured on rows that the centroids were not fitted on.
 """
 
 from __future__ import annotations
@@ -38,10 +39,14 @@ _SUBSPACE = 4
 _CODEWORDS = 256
 _ROWS_PER_CENTROID = 16
 _ITERATIONS = 8
+_TRIAL_ROWS = 1024
 _TRIAL_PAIRS = 4096
 # Covers the rounding of single-precision table entries.
 _SLACK = 1e-2
 
+# The ids and the directions of the rows that are held out of the fit.
+_Trial = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Quantizer:
@@ -76,13 +81,14 @@ class Quantizer:
             own_terms += np.einsum("id,id->i", codebook[code], codebook[code] + 2 * centre)
         return total + own_terms[:, None]
 
-    def sufficient_probes(self, sample: np.ndarray, threshold: float, recall: float) -> int:
+    def sufficient_probes(self, held_out: np.ndarray, threshold: float, recall: float) -> int:
         """How many lists to visit so that ``recall`` of the hardest links, right at the threshold, are seen.
 
-        Trial links are made by turning rows of the sample towards other rows by just that angle.
+        Trial links are made by turning ``held_out`` rows towards other rows by just that angle. Rows of
+        the fit would not do: each draws a centroid to itself, which then holds its partner too.
         """
         random = np.random.default_rng(0)
-        starts, aims = sample[random.integers(len(sample), size=(2, _TRIAL_PAIRS))]
+        starts, aims = held_out[random.integers(len(held_out), size=(2, _TRIAL_PAIRS))]
         aims = aims + random.normal(0, 1e-3, aims.shape)
         sideways = directions(aims - starts * (aims * starts).sum(axis=1, keepdims=True))
         ends = threshold * starts + math.sqrt(1 - threshold**2) * sideways
@@ -94,6 +100,10 @@ class Quantizer:
             needed.append((both <= to_partner_list).sum(axis=2).min(axis=0))
         return int(np.quantile(np.concatenate(needed), recall, method="higher"))
 
+    def probe_ranks(self, units: np.ndarray) -> np.ndarray:
+        """For each direction and list, the number of probes with which the one visits the other."""
+        return _squared_distances(units, self.centroids).argsort(axis=1).argsort(axis=1) + 1
+
 
 def embedding_classes(
     embeddings: DataFrame,
@@ -109,6 +119,7 @@ def embedding_classes(
     Returns a row per input row: the id, ``n_links`` (the other rows linked directly), ``component_id``
     (the least id that links lead to) and ``kept`` (whether that is its own). No link is false, and
     enough lists are probed to find ``recall`` of the links at the threshold and more of the closer ones.
+    The probes are tried on rows held out of the fit, whose true links are sought in the whole table.
 
     Equal vectors, repeated rows included, are always linked. A vector that is null, zero, not finite or
     not of the commonest length is linked with nothing. The quantiser is fitted on a sample of at most
@@ -119,12 +130,8 @@ def embedding_classes(
     if rows.n_usable:
         grouped = group_copies(rows.usable.withColumn("fingerprint", vector_fingerprint()))
         originals = grouped.where("is_original").select("id", "copies", "vector")
-        total = originals.count()
-        drawn = bounded_sample(originals, total, max(sample_values // rows.dimension, _CODEWORDS))
-        sample = directions(doubles(drawn["vector"]))
-        quantizer = Quantizer.fit(sample, min(math.isqrt(total), len(sample) // _ROWS_PER_CENTROID + 1))
-        n_probes = quantizer.sufficient_probes(sample, threshold, recall)
-        shared = embeddings.sparkSession.sparkContext.broadcast(quantizer)
+        sample_rows = max(sample_values // rows.dimension, _CODEWORDS)
+        shared, n_probes = _fit_index(originals, originals.count(), sample_rows, threshold, recall)
 
         schema = f"id long, copies long, vector {rows.vector_type}, probes array<int>, codes binary, error float"
         indexed = materialize(map_batches(originals, _index, schema, quantizer=shared, n_probes=n_probes))
@@ -133,6 +140,63 @@ def embedding_classes(
     return classes.withColumn("kept", F.col("id").eqNullSafe(F.col("component_id"))).withColumnRenamed("id", id_col)
 
 
+def _fit_index(
+    originals: DataFrame, total: int, sample_rows: int, threshold: float, recall: float
+) -> tuple[Broadcast[Quantizer], int]:
+    """A quantiser of at most ``sample_rows`` rows, and the probes with which other rows reach ``recall``."""
+    drawn = bounded_sample(originals, total, sample_rows + _TRIAL_ROWS)
+    n_fitted = min(sample_rows, drawn.num_rows - min(drawn.num_rows // 4, _TRIAL_ROWS))
+    sample, held_out = np.split(directions(doubles(drawn["vector"])), [n_fitted])
+    quantizer = Quantizer.fit(sample, min(math.isqrt(total), n_fitted // _ROWS_PER_CENTROID + 1))
+    context = originals.sparkSession.sparkContext
+    shared = context.broadcast(quantizer)
+    if len(quantizer.centroids) == 1:
+        return shared, 1
+
+    trial = context.broadcast((drawn["id"].to_numpy()[n_fitted:], held_out))
+    for_true_links = _probes_for_true_links(originals, trial, shared, threshold, recall)
+    return shared, max(quantizer.sufficient_probes(held_out, threshold, recall), for_true_links)
+
+
+def _probes_for_true_links(
+    rows: DataFrame, trial: Broadcast[_Trial], quantizer: Broadcast[Quantizer], threshold: float, recall: float
+) -> int:
+    """The probes that meet ``recall`` of the links which brute force finds between the trial rows and all ``rows``.
+
+    That share is reached over all links and also for the average row, so a large group cannot hide small ones.
+    """
+    schema, arguments = "row long, probes long, n long", {"quantizer": quantizer, "threshold": threshold}
+    counted = map_batches(rows.select("id", "vector"), _count_true_links, schema, trial=trial, **arguments)
+    # At most one count for each trial row and list.
+    table = counted.groupBy("row", "probes").agg(F.sum("n").alias("n")).toArrow()
+    if not table.num_rows:
+        return 1
+    table = table.sort_by([("probes", "ascending"), ("row", "ascending")])
+    owners, probes, counts = (column.to_numpy() for column in table.columns)
+    shares = counts / np.bincount(owners, counts)[owners]
+    return int(max(np.quantile(probes, recall, method="inverted_cdf", weights=each) for each in (counts, shares)))
+
+
+def _count_true_links(
+    batches: Batches, trial: Broadcast[_Trial], quantizer: Broadcast[Quantizer], threshold: float
+) -> Batches:
+    """The links of each trial row, counted by the probes it takes until one end visits the list of the other."""
+    trial_ids, trial_units = trial.value
+    trial_ranks = quantizer.value.probe_ranks(trial_units)
+    trial_homes, stride = trial_ranks.argmin(axis=1), trial_ranks.shape[1] + 1
+    for batch in batches:
+        for part in slices(batch.num_rows, VALUES_AT_ONCE // max(trial_ranks.shape)):
+            ids, units = batch["id"][part].to_numpy(), directions(doubles(batch["vector"][part]))
+            linked = (units @ trial_units.T >= threshold) & (ids[:, None] != trial_ids)
+            has_link = linked.any(axis=1)
+            ranks = quantizer.value.probe_ranks(units[has_link])
+            partners, owners = np.nonzero(linked[has_link])
+            homes = ranks.argmin(axis=1)[partners]
+            needed = np.minimum(ranks[partners, trial_homes[owners]], trial_ranks[owners, homes])
+            keys, counts = np.unique(owners * stride + needed, return_counts=True)
+            yield pa.record_batch({"row": keys // stride, "probes": keys % stride, "n": counts})
+
+
 def _find_links(indexed: DataFrame, quantizer: Broadcast[Quantizer], threshold: float, block_rows: int) -> DataFrame:
     """Send the codes to all their lists, and then the vectors only to those in which they have a candidate."""
     indexed = indexed.withColumn("home", F.col("probes")[0])

@@ -3,10 +3,12 @@ from __future__ import annotations
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from pelage.arrays import from_matrix
 from pelage.llm import queries
 from pelage.llm.cross_polytope import CrossPolytopeTables, hadamard, nearest_neighbours
 from pelage.llm.product_quantization import Quantizer, embedding_classes
@@ -85,6 +87,28 @@ def test_near_duplicates_against_brute_force(spark):
     assert in_small_tiles.equals(found)
 
 
+def share_of_pairs_linked(spark, folder, n_pairs: int = 3000, width: int = 384, sample_rows: int = 512) -> float:
+    """Of evenly spread pairs of wide vectors just above the threshold, most of them outside the sample."""
+    starts, aims = np.random.default_rng(0).normal(size=(2, n_pairs, width))
+    starts = directions(starts)
+    sideways = directions(aims - starts * (aims * starts).sum(axis=1, keepdims=True))
+    matrix = np.vstack([starts, 0.901 * starts + np.sqrt(1 - 0.901**2) * sideways])
+    path = f"{folder}/pairs.parquet"
+    pq.write_table(pa.table({"vec_id": np.arange(len(matrix)), "embedding": from_matrix(matrix)}), path)
+    found = embedding_classes(spark.read.parquet(path), sample_values=sample_rows * width).toPandas()
+    assert len(found) == 2 * n_pairs and (found.component_id % n_pairs == found.vec_id % n_pairs).all()
+    return (~found.kept).sum() / n_pairs
+
+
+def test_wide_vectors_outside_the_sample_reach_the_recall(spark, tmp_path):
+    assert share_of_pairs_linked(spark, tmp_path) >= 0.985
+
+
+def test_true_links_raise_an_estimate_of_too_few_probes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Quantizer, "sufficient_probes", lambda *_: 1)
+    assert share_of_pairs_linked(spark, tmp_path) >= 0.98
+
+
 def test_extreme_scales_and_a_repeated_row_are_linked(spark):
     rows = [(1, [1e200, 2e200]), (2, [1e-200, 2e-200]), (3, [2.0, -1.0]), (3, [2.0, -1.0])]
     found = embedding_classes(embeddings(spark, np.empty(0), rows))
