@@ -18,6 +18,8 @@ _K1, _B = 1.2, 0.75
 # Document frequencies are counted in a table of fixed size, whose last three slots hold corpus totals.
 _SLOT_BITS = 20
 _N_SLOTS = 1 << _SLOT_BITS
+# A term that one in this many documents of a shard has is quicker to add as a whole row of weights.
+_DENSE_ONE_IN = 16
 
 TOPIC_BITS = 2 * _SLOT_BITS
 
@@ -60,29 +62,41 @@ class CorpusStatistics:
 
 
 class InvertedIndex:
-    """The BM25 postings of one shard. A document's query is its weightiest terms that others have too."""
+    """The BM25 postings of one shard. A document's query is all of its terms that others have too.
 
-    def __init__(self, words: Words, statistics: CorpusStatistics, query_terms: int):
+    The weights of a common term are a row of ``dense``, at most ``_DENSE_ONE_IN`` times as long as its postings.
+    """
+
+    def __init__(self, words: Words, statistics: CorpusStatistics):
         terms, rows, occurrences = words.postings()
         damping = _K1 * (1 - _B + _B * words.lengths / statistics.mean_words)
         weights = statistics.idf[_slots(terms)] * occurrences * (_K1 + 1) / (occurrences + damping[rows])
         frequencies = np.diff(run_starts(terms), append=len(terms))
         is_shared = np.repeat(frequencies > 1, frequencies)
 
-        self.n_docs, self.query_terms = len(words.lengths), query_terms
+        self.n_docs = len(words.lengths)
         self.rows, self.weights = rows[is_shared], weights[is_shared]
         self.frequencies = frequencies[frequencies > 1]
         self.starts = offsets_of(self.frequencies)
-        self.terms = np.repeat(np.arange(len(self.frequencies)), self.frequencies)
-        self.by_row = np.argsort(self.rows.astype(np.min_scalar_type(self.n_docs)), kind="stable")
+        numbers = np.repeat(np.arange(len(self.frequencies)), self.frequencies)
+        self.terms_by_row = numbers[np.argsort(self.rows.astype(np.min_scalar_type(self.n_docs)), kind="stable")]
         self.row_starts = offsets_of(np.bincount(self.rows, minlength=self.n_docs))
 
+        self.is_common = _DENSE_ONE_IN * self.frequencies >= self.n_docs
+        self.dense_rows = np.cumsum(self.is_common) - 1
+        self.dense = np.zeros((np.count_nonzero(self.is_common), self.n_docs), np.float32)
+        for row, term in zip(self.dense, np.flatnonzero(self.is_common)):
+            postings = slice(self.starts[term], self.starts[term + 1])
+            row[self.rows[postings]] = self.weights[postings]
+
     def scores(self, seed: int) -> np.ndarray:
         """The score of every document for the query of ``seed``."""
-        own = self.by_row[self.row_starts[seed] : self.row_starts[seed + 1]]
-        query = self.terms[own[np.argsort(-self.weights[own], kind="stable")[: self.query_terms]]]
-        postings = ranges(self.starts[query], self.frequencies[query])
-        return np.bincount(self.rows[postings], self.weights[postings], self.n_docs)
+        query = self.terms_by_row[self.row_starts[seed] : self.row_starts[seed + 1]]
+        is_common = self.is_common[query]
+        common, rare = query[is_common], query[~is_common]
+        postings = ranges(self.starts[rare], self.frequencies[rare])
+        of_rare = np.bincount(self.rows[postings], self.weights[postings], self.n_docs)
+        return of_rare + self.dense[self.dense_rows[common]].sum(axis=0)
 
 
 def _slots(terms: np.ndarray) -> np.ndarray:

@@ -39,7 +39,6 @@ def pack_by_retrieval(
     tokenizer_file: str,
     window: int = 1024,
     end_id: int = 0,
-    query_terms: int = 32,
     shard_bytes: int = 8 * MB,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -47,7 +46,8 @@ def pack_by_retrieval(
     """Cut the token ids of all documents, each followed by ``end_id``, into sequences of ``window`` ids.
 
     Returns a row per piece: the document's id and ``doc_tokens``, the piece's ``start`` and ``length`` in
-    it, its ``sequence_id`` and ``offset`` there, and ``token_ids`` as little-endian 32-bit numbers.
+    it, its ``sequence_id`` and ``offset`` there, and ``token_ids`` as little-endian 32-bit numbers. Within a shard,
+    the neighbours of a seed are ranked by BM25 on all of its terms.
 
     A null text is empty and gives the end id alone. The repeats of a row are all packed, numbered by
     ``copy`` from 0, and kept out of each other's windows while anything else is left. Equal texts under
@@ -66,7 +66,7 @@ def pack_by_retrieval(
             batch = stretch.sort_by([("id", "ascending"), ("position", "ascending")])
             ids, starts = _encoder(definition.value).encode(batch["text"])
             documents = [np.append(each, np.uint32(end_id)) for each in np.split(ids, starts[1:-1])]
-            index = InvertedIndex(Words.of(batch["text"]), statistics.value, query_terms)
+            index = InvertedIndex(Words.of(batch["text"]), statistics.value)
             order = _greedy_order(index, np.diff(starts) + 1, batch["copy"].to_numpy(), window)
             rows = batch.drop_columns("text").take(order)
             pieces = _cut(rows, [documents[row] for row in order], window, next_sequence)
