@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pelage.llm.cotraining import score_quality
 from pelage.llm.frames import without_ids
 from pelage.llm.jaccard_join import drop_near_duplicates
-from pelage.llm.language_id import fit_languages, keep_languages
+from pelage.llm.language_id import fit_languages, fit_yardsticks, keep_languages
 from pelage.llm.queries import MIXER, pack_documents, read_corpus_table
 from pelage.runtime import fresh_folder, spread
 from pelage.sources.stored import StoredTable
@@ -29,11 +29,12 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without letters, and those that no language explains better than all others together.
 
+    A text also goes if it takes far more bits per byte than held-out documents of its best language.
     The languages are learned from the documents that state theirs. If none does, all documents stay.
     """
     dealt = spread(docs)
     models = fit_languages(dealt)
-    return keep_languages(dealt, models, min_score=0.5) if models.trees else docs
+    return keep_languages(dealt, models, min_score=0.5, yardsticks=fit_yardsticks(dealt)) if models.trees else docs
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ coded, and the language that needs the fewest bits for the whole text wins.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,6 +30,11 @@ UNDETERMINED = "und"
 _START = 0xFF
 _MAX_ORDER = 6
 _WINDOW_BYTES = 2 * MB
+# A language's usual bits per byte are those that suffice for this share of its held-out texts.
+_USUAL_SHARE = 0.9
+_FEWEST_HELD_OUT = 10
+# A text may take this multiple of the usual bits, and some more, since one name or number can fill a short text.
+_TOLERANCE, _SPARE_BITS = 1.5, 256
 
 
 class ContextTree:
@@ -86,6 +91,9 @@ class LanguageModels:
                 bits[rows, column] += np.add.reduceat(costs[places], starts)
         return bits
 
+    def only(self, lang: str) -> LanguageModels:
+        return LanguageModels(self.order, {lang: self.trees[lang]})
+
     def identify(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each text, the number of its likeliest language, that language's probability, and its bits."""
         bits = self.code_lengths(texts)
@@ -93,6 +101,19 @@ class LanguageModels:
         return bits.argmin(axis=1), 1 / np.exp2(fewest[:, None] - bits).sum(axis=1), fewest
 
 
+@dataclass(frozen=True)
+class Yardstick:
+    """For one ``half`` of all texts, a ``model`` of ``lang`` from the other half and its usual bits per byte."""
+
+    half: int
+    lang: str
+    model: LanguageModels
+    rate: float
+
+    def admits(self, texts: pa.Array) -> np.ndarray:
+        return self.model.code_lengths(texts)[:, 0] <= _TOLERANCE * self.rate * _n_bytes(texts) + _SPARE_BITS
+
+
 def fit_languages(
     docs: DataFrame, order: int = 3, max_entries: int = 1_000_000, text_col: str = "text", lang_col: str = "lang"
 ) -> LanguageModels:
@@ -121,6 +142,29 @@ def fit_languages(
     return LanguageModels(order, trees)
 
 
+def fit_yardsticks(
+    docs: DataFrame, order: int = 3, text_col: str = "text", lang_col: str = "lang"
+) -> list[Yardstick]:
+    """Measure how well each language codes texts of its own that it has not learned.
+
+    The texts are halved by a hash, so copies stay together, and each half is coded by models of the other.
+    A language gets no yardstick for a half in which it has too few distinct texts to tell what is usual.
+    """
+    labelled = docs.select(F.col(lang_col).cast("string"), F.col(text_col).cast("string")).toDF("lang", "text")
+    yardsticks = []
+    for half in range(2):
+        models = fit_languages(labelled.where(_half("text") != half), order)
+        held_out = labelled.dropna().where((_half("text") == half) & _has_letter("text"))
+        shared, schema = docs.sparkSession.sparkContext.broadcast(models), "lang string, digest long, rate double"
+        rates = map_batches(held_out.withColumn("digest", F.xxhash64("text")), _own_rates, schema, models=shared)
+        # Rounded, the rates take few values, which bounds the memory of the percentile.
+        usual = rates.dropDuplicates(["lang", "digest"]).groupBy("lang")
+        for lang, rate, n_texts in usual.agg(F.percentile(F.round("rate", 2), _USUAL_SHARE), F.count("*")).collect():
+            if n_texts >= _FEWEST_HELD_OUT:
+                yardsticks.append(Yardstick(half, lang, models.only(lang), rate))
+    return yardsticks
+
+
 def identify_languages(
     docs: DataFrame, models: LanguageModels, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -142,28 +186,46 @@ def keep_languages(
     wanted: Collection[str] | None = None,
     min_score: float = 0.5,
     text_col: str = "text",
+    yardsticks: Sequence[Yardstick] = (),
 ) -> DataFrame:
     """The rows, unchanged and unshuffled, that are in a ``wanted`` language, by default any learned one.
 
     A text goes if it is null or has no letter, if its best language scores below ``min_score``, or if that
     language cannot compress it at all, as with a script that was never seen. Without models nothing stays.
+
+    The score only compares the languages with each other. With ``yardsticks``, a text also goes if it takes far
+    more bits than is usual in its best language, as with gibberish or an unlearned language in a known script.
     """
     if not models.trees:
         return docs.limit(0)
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(models)
+    shared_yardsticks = docs.sparkSession.sparkContext.broadcast(list(yardsticks))
+    names = np.array(list(models.trees))
     is_wanted = np.array([wanted is None or lang in wanted for lang in models.trees])
 
     @F.arrow_udf("boolean")
-    def stays(texts: pa.Array) -> pa.Array:
+    def stays(texts: pa.Array, halves: pa.Array) -> pa.Array:
         verdicts = []
-        for batch in text_batches([pa.record_batch({"text": texts})], _WINDOW_BYTES):
+        for batch in text_batches([pa.record_batch({"text": texts, "half": halves})], _WINDOW_BYTES):
             best, scores, bits = shared.value.identify(batch["text"])
-            plain_bits = 8 * np.diff(flat_bytes(batch["text"])[1])
-            verdicts.append(is_wanted[best] & (scores >= min_score) & (bits < plain_bits))
+            kept = is_wanted[best] & (scores >= min_score) & (bits < 8 * _n_bytes(batch["text"]))
+            for yardstick in shared_yardsticks.value:
+                judged = kept & (names == yardstick.lang)[best] & (as_numpy(batch["half"]) == yardstick.half)
+                if judged.any():
+                    kept[judged] = yardstick.admits(batch["text"].filter(judged))
+            verdicts.append(kept)
         return pa.array(np.concatenate(verdicts))
 
-    return docs.where(_has_letter(text_col) & stays(F.col(text_col).cast("string")))
+    return docs.where(_has_letter(text_col) & stays(F.col(text_col).cast("string"), _half(text_col)))
+
+
+def _half(text_col: str) -> Column:
+    return F.pmod(F.xxhash64(F.col(text_col).cast("string")), F.lit(2))
+
+
+def _n_bytes(texts: pa.Array) -> np.ndarray:
+    return np.diff(flat_bytes(texts)[1])
 
 
 def _has_letter(text_col: str) -> Column:
@@ -215,6 +277,15 @@ def _count_grams(batches: Batches, order: int) -> Batches:
                 yield counted.filter(grams & 0xFF != _START)
 
 
+def _own_rates(batches: Batches, models: Broadcast[LanguageModels]) -> Batches:
+    for batch in text_batches(batches, 4 * _WINDOW_BYTES):
+        for lang, rows in rows_by_label(batch["lang"]):
+            if lang in models.value.trees:
+                own = batch.take(rows)
+                rates = models.value.only(lang).code_lengths(own["text"])[:, 0] / _n_bytes(own["text"])
+                yield own.select(["lang", "digest"]).append_column("rate", pa.array(rates))
+
+
 def _identify(batches: Batches, models: Broadcast[LanguageModels]) -> Batches:
     names = pa.array(list(models.value.trees) or [UNDETERMINED])
     for batch in text_batches(batches, _WINDOW_BYTES):

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 import pytest
@@ -41,6 +42,19 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert Counter(piece.doc_id for piece in pieces.where("start = 0").collect()) == ids["mixing"]
 
 
+def test_an_unlearned_language_in_a_known_script_goes_and_clean_documents_stay(spark):
+    # The foreign language, which borrows every second word, and the gibberish are made up for the test.
+    def foreign(seed: int) -> str:
+        return " ".join(word[::-1] if n % 2 else word for n, word in enumerate(prose(seed, 150).split()))
+
+    gibberish = "".join(random.Random(0).choices("abcdefghijklmnopqrstuvwxyz ", k=900))
+    clean = [(n, prose(n, 150, lang), lang) for n, lang in enumerate(["north", "south"] * 50)]
+    clean += [(100, prose(100, 3), "north"), (101, prose(101, 150), None), (102, prose(102, 150, "east"), "east")]
+    misfits = [(200, foreign(200), None), (201, foreign(201), "north"), *[(202, gibberish, "south")] * 40]
+    kept = corpus_pipeline.keep_known_languages(spark, documents(spark, clean + misfits), "")
+    assert sorted(row.doc_id for row in kept.collect()) == [row[0] for row in clean]
+
+
 def test_a_stopped_run_goes_on_without_reusing_an_older_one(spark, tmp_path, monkeypatch):
     folder, output = write_tables(spark, tmp_path, [(1, "")], []), str(tmp_path / "out")
 
