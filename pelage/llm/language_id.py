@@ -115,13 +115,13 @@ class Yardstick:
 
 
 def fit_languages(
-    docs: DataFrame, order: int = 3, max_entries: int = 1_000_000, text_col: str = "text", lang_col: str = "lang"
+    docs: DataFrame, order: int = 3, max_entries: int | None = None, text_col: str = "text", lang_col: str = "lang"
 ) -> LanguageModels:
     """Count every byte of every text that has a language, in its contexts of up to ``order`` bytes.
 
-    The trees hold at most ``max_entries`` counts together. If there are more, the contexts that are rarest
-    within their language are not grown, and their bytes are coded in the next shorter context. No language
-    is lost that way, however little text it has.
+    The trees hold all counts, unless the caller limits them to ``max_entries`` together. The contexts that are
+    rarest within their language are then not grown, and their bytes are coded in the next shorter context. No
+    language is lost that way, however little text it has.
     """
     if not 0 <= order <= _MAX_ORDER:
         raise ValueError(f"The order must be between 0 and {_MAX_ORDER}, not {order}")
@@ -135,7 +135,7 @@ def fit_languages(
         .groupBy("lang", "key")
         .agg(F.sum("n").alias("n"))
     )
-    table = _frequent_contexts(counted, max_entries).toArrow()
+    table = (counted if max_entries is None else _frequent_contexts(counted, max_entries)).toArrow()
     keys, counts = table["key"].to_numpy(), table["n"].to_numpy()
     by_language = dict(rows_by_label(table["lang"].combine_chunks()))
     trees = {lang: ContextTree(keys[by_language[lang]], counts[by_language[lang]]) for lang in sorted(by_language)}

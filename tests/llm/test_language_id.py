@@ -85,6 +85,15 @@ def test_a_tie_goes_to_the_first_language(spark):
     assert sorted_rows(found.select("lang_pred", "score")) == [("a", 0.5)] * 2
 
 
+def test_large_trees_are_kept_whole(spark):
+    # The random text is made up for the test.
+    data = np.random.default_rng(0).integers(33, 127, 700_000, np.uint8).tobytes()
+    padded = b"\xff" * 3 + data
+    n_counts = sum(len({padded[i + skip : i + 4] for i in range(len(data))}) for skip in range(4))
+    fitted = fit_languages(documents(spark, [(1, data.decode(), "noise")]))
+    assert len(fitted.trees["noise"].keys) == n_counts > 1_000_000
+
+
 def test_small_trees_keep_the_frequent_contexts(spark, models):
     pruned = fit_languages(documents(spark, TRAINING), max_entries=400)
     sizes = [sum(len(tree.keys) for tree in each.trees.values()) for each in (pruned, models)]
