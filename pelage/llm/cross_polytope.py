@@ -23,7 +23,15 @@ from pelage.arrays import from_matrix, to_matrix
 from pelage.llm.batches import Batches, groups_of, ranges, run_starts, slices
 from pelage.llm.frames import bounded_sample, map_batches
 from pelage.llm.tiles import Tiles, map_tiles
-from pelage.llm.vectors import VALUES_AT_ONCE, Embeddings, directions, doubles, paired_dots, vector_fingerprint
+from pelage.llm.vectors import (
+    VALUES_AT_ONCE,
+    Embeddings,
+    by_length,
+    directions,
+    doubles,
+    paired_dots,
+    vector_fingerprint,
+)
 from pelage.operators.ordering import top_per_group
 from pelage.runtime import materialize
 
@@ -116,28 +124,29 @@ def nearest_neighbours(
     ``score``. Every query gets ``k`` neighbours, or all rows if there are fewer. The probes are chosen to
     reach ``recall`` on a sample of at most ``trial_queries`` queries; all rows are indexed.
 
-    A vector that is null, zero, not finite or not of the commonest length takes no part, and a repeated
+    Each vector length is indexed on its own, and a query's neighbours are the rows of its length.
+    A vector that is null, zero or not finite takes no part, and a repeated
     row counts once. ``block_rows`` sizes the pieces of crowded buckets and never changes the result.
     """
     rows = Embeddings.of(embeddings, id_col, vector_col, is_query.alias("is_query"))
     distinct = materialize(rows.usable.dropDuplicates(["id"]))
-    pending = distinct.where("is_query").select("id", "vector")
-    total, n_pending = distinct.select(F.count("*"), F.count_if("is_query")).first()
     found = embeddings.sparkSession.createDataFrame([], _HITS_SCHEMA).limit(0)
-    k = min(k, total - 1)
 
-    if n_pending and k > 0:
+    for alike, dimension, total, n_pending in by_length(distinct, F.count_if("is_query")):
+        if not n_pending or k <= 0:
+            continue
+        pending, n_best = alike.where("is_query").select("id", "vector"), min(k, total - 1)
         bits = max(math.ceil(math.log2(total / bucket_rows)), _MIN_BITS)
-        tables = CrossPolytopeTables.random(rows.dimension, n_tables, bits, seed)
+        tables = CrossPolytopeTables.random(dimension, n_tables, bits, seed)
         # Ties go to smaller ids, so no answer holds any but the first k + 1 copies of a vector.
-        eligible = top_per_group(distinct.withColumn("copy_of", vector_fingerprint()), ["copy_of"], ["id"], k + 1)
+        eligible = top_per_group(alike.withColumn("copy_of", vector_fingerprint()), ["copy_of"], ["id"], n_best + 1)
         indexed = materialize(_with_buckets(eligible.select("id", "vector"), tables, 1))
         trial = bounded_sample(pending, n_pending, trial_queries)
-        probes = _sufficient_probes(indexed, trial, tables, k, recall)
+        probes = _sufficient_probes(indexed, trial, tables, n_best, recall)
         # A query in an empty region may meet too few rows. It then searches again, more widely.
         while n_pending:
-            hits = _search(indexed, _with_buckets(pending, tables, probes), k, block_rows)
-            complete = materialize(hits.where(F.size("ids") == k))
+            hits = _search(indexed, _with_buckets(pending, tables, probes), n_best, block_rows)
+            complete = materialize(hits.where(F.size("ids") == n_best))
             found, n_pending, probes = found.union(complete), n_pending - complete.count(), 4 * probes
             pending = pending.join(complete.select(F.col("query_id").alias("id")), "id", "left_anti")
 

@@ -27,13 +27,14 @@ from pelage.llm.tiles import Tiles, map_tiles
 from pelage.llm.vectors import (
     VALUES_AT_ONCE,
     Embeddings,
+    by_length,
     directions,
     doubles,
     paired_dots,
     rescaled,
     vector_fingerprint,
 )
-from pelage.runtime import materialize
+from pelage.runtime import local_frame, materialize
 
 _SUBSPACE = 4
 _CODEWORDS = 256
@@ -121,22 +122,22 @@ def embedding_classes(
     enough lists are probed to find ``recall`` of the links at the threshold and more of the closer ones.
     The probes are tried on rows held out of the fit, whose true links are sought in the whole table.
 
-    Equal vectors, repeated rows included, are always linked. A vector that is null, zero, not finite or
-    not of the commonest length is linked with nothing. The quantiser is fitted on a sample of at most
+    Equal vectors, repeated rows included, are always linked. A vector that is null, zero or not finite is
+    linked with nothing. Each vector length has an index of its own. Its quantiser is fitted on a sample of at most
     ``sample_values`` numbers, and every row is indexed. ``block_rows`` never changes the result.
     """
     rows = Embeddings.of(embeddings, id_col, vector_col)
-    classes = rows.unusable.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
-    if rows.n_usable:
-        grouped = group_copies(rows.usable.withColumn("fingerprint", vector_fingerprint()))
-        originals = grouped.where("is_original").select("id", "copies", "vector")
-        sample_rows = max(sample_values // rows.dimension, _CODEWORDS)
-        shared, n_probes = _fit_index(originals, originals.count(), sample_rows, threshold, recall)
-
-        schema = f"id long, copies long, vector {rows.vector_type}, probes array<int>, codes binary, error float"
+    grouped = group_copies(rows.usable.withColumn("fingerprint", vector_fingerprint()))
+    schema = f"id long, copies long, vector {rows.vector_type}, probes array<int>, codes binary, error float"
+    tallies = local_frame(embeddings.sparkSession, [], TALLY_SCHEMA)
+    for originals, dimension, total in by_length(grouped.where("is_original").select("id", "copies", "vector")):
+        sample_rows = max(sample_values // dimension, _CODEWORDS)
+        shared, n_probes = _fit_index(originals, total, sample_rows, threshold, recall)
         indexed = materialize(map_batches(originals, _index, schema, quantizer=shared, n_probes=n_probes))
-        tallies = _find_links(indexed, shared, threshold, block_rows)
-        classes = classes_of(grouped, tallies).select(*classes.columns).union(classes)
+        tallies = tallies.union(_find_links(indexed, shared, threshold, block_rows))
+
+    alone = rows.unusable.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
+    classes = classes_of(grouped, tallies).select(*alone.columns).union(alone)
     return classes.withColumn("kept", F.col("id").eqNullSafe(F.col("component_id"))).withColumnRenamed("id", id_col)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,13 +20,11 @@ VALUES_AT_ONCE = 1 << 20
 class Embeddings:
     """Rows of ``id`` and ``vector``, split into those that can be compared and the others.
 
-    A usable row has an id and a vector of the commonest length that is finite and not zero.
+    A usable row has an id and a vector that is finite and not zero. It is comparable with those of its length.
     """
 
     usable: DataFrame
     unusable: DataFrame
-    n_usable: int
-    dimension: int
 
     @classmethod
     def of(cls, frame: DataFrame, id_col: str, vector_col: str, *extra: Column) -> Embeddings:
@@ -34,16 +33,21 @@ class Embeddings:
         largest = F.greatest(F.array_max("vector"), -F.array_min("vector"))
         complete = F.array_contains("vector", F.lit(float("inf")).cast("float")).isNotNull()
         sound = F.col("id").isNotNull() & complete & (largest > 0) & (largest < float("inf"))
-        lengths = rows.where(sound).groupBy(F.size("vector").alias("length")).count()
-        dimension, count = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
-        usable = F.coalesce(sound & (F.size("vector") == dimension), F.lit(False))
-        return cls(rows.where(usable), rows.where(~usable), count, dimension)
+        usable = F.coalesce(sound, F.lit(False))
+        return cls(rows.where(usable), rows.where(~usable))
 
     @property
     def vector_type(self) -> str:
         return self.usable.schema["vector"].dataType.simpleString()
 
 
+def by_length(rows: DataFrame, *aggregates: Column) -> Iterator[tuple]:
+    """For each vector length that several rows have: those rows, the length, their number and ``aggregates``."""
+    lengths = rows.groupBy(F.size("vector").alias("length")).agg(F.count("*").alias("n"), *aggregates)
+    for figures in sorted(lengths.where("n > 1").collect()):
+        yield rows.where(F.size("vector") == figures.length), *figures
+
+
 def vector_fingerprint() -> Column:
     """128 bits that equal vectors share."""
     return F.struct(F.xxhash64("vector").alias("high"), F.xxhash64(F.lit(1), "vector").alias("low"))

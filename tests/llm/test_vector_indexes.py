@@ -115,6 +115,14 @@ def test_extreme_scales_and_a_repeated_row_are_linked(spark):
     assert sorted_rows(found) == [(1, 1, 1, True), (2, 1, 1, False), (3, 1, 3, True), (3, 1, 3, True)]
 
 
+def test_vectors_of_a_rarer_length_meet_each_other(spark):
+    frame = embeddings(spark, np.eye(4), [(20, [1.0, 2.0]), (21, [1.0, 2.0]), (22, [2.0, 5.0])])
+    linked = [(20, 2, 20, True), (21, 2, 20, False), (22, 2, 20, False)]
+    assert sorted(map(tuple, embedding_classes(frame).collect())) == [*((n, 0, n, True) for n in range(4)), *linked]
+    found = nearest_neighbours(frame, F.col("vec_id") % 20 == 0)
+    assert sorted_rows(found) == [(0, 1, 1, 0), (0, 2, 2, 0), (0, 3, 3, 0), (20, 1, 22, 12), (20, 2, 21, 5)]
+
+
 def test_table_distances_are_off_by_no_more_than_the_coding_error():
     units = directions(np.random.default_rng(0).normal(size=(2000, DIMENSION)))
     quantizer = Quantizer.fit(units, 10)
