@@ -16,7 +16,8 @@ from itertools import islice
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import StructType
 
 from pelage.runtime import materialize, parallelism, ship_package
 from pelage.settings import MB
@@ -85,6 +86,26 @@ def read_folder(spark: SparkSession, folder: str, suffix: str = "", must_match:
     return names.mapInArrow(read, _FILES)
 
 
+def read_files(paths: DataFrame, folder: str) -> DataFrame:
+    """Like :func:`read_folder`, for the files below ``folder`` that the column ``path`` names.
+
+    Nothing is listed, so even one flat folder is shared among all tasks. A path without a file gives no row.
+    """
+    spark = paths.sparkSession
+    ship_package(spark)
+    root, names = Location.of(spark, folder), materialize(paths.select("path"))
+    tasks = max(parallelism(spark), math.ceil(names.count() / _FILES_PER_TASK))
+    schema = to_arrow_schema(StructType.fromDDL(_FILES))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        entries = ((path, (root / path).as_file()) for batch in batches for path in batch["path"].to_pylist())
+        files = ((path, entry.modified_ns // 1000, _content(root / path)) for path, entry in entries if entry)
+        while page := list(islice(files, _FILES_PER_BATCH)):
+            yield pa.record_batch(list(zip(*page)), schema=schema)
+
+    return names.repartition(tasks, "path").mapInArrow(read, _FILES)
+
+
 def write_folder(files: DataFrame, folder: str) -> int:
     """Write each row's ``content`` to its ``path`` below ``folder``; return the number of files.
 

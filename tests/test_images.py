@@ -242,6 +242,17 @@ def test_a_restart_goes_by_the_clock_of_the_photos_alone(spark, tmp_path, skew):
     assert actions("second", [*writes, retake]) == ["kept", "replaced"]
 
 
+def test_a_restart_finds_its_files_without_listing_the_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("pelage.sources.folders.list_folder", lambda *_: pytest.fail("The folder was listed"))
+    writes = [(n, f"owl_{n}.jpg", invented.START, invented.png(gradient(3))) for n in (1, 2, 3)]
+    tables = invented.write(invented.empty() | {"image_files": writes}, tmp_path / "tables")
+    (tmp_path / "out").mkdir()
+    (tmp_path / "out" / "owl_1.jpg.json").write_text(str([1.0] * 128))
+    (tmp_path / "out" / "owl_2.jpg.json").write_text("")
+    result = extraction.resume_extraction(spark, tables, output=str(tmp_path / "out"))
+    assert [row.action for row in result.sort("path").collect()] == ["kept", "replaced", "created"]
+
+
 def test_a_convolutional_onnx_network_gives_the_plain_activations(spark, awkward, tmp_path):
     (tmp_path / "net.onnx").write_bytes(layered_network(plain.read(awkward, "network_layers")))
     result = extraction.extract_features_pretrained(spark, awkward, f"{tmp_path}/net.onnx", output=f"{tmp_path}/out")
