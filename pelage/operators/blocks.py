@@ -1,6 +1,6 @@
 """Labelled vectors, cached where they were read, for learners that make many passes over them.
 
-A pass sends the model to the rows and adds up one array per task with Spark's tree aggregation. The
+A pass sends the model to the rows and adds up one array per task in a tree that ends on the executors. The
 rows are kept in an RDD because a DataFrame would be planned and converted anew for every pass.
 """
 
@@ -14,7 +14,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
-from functools import cache
+from functools import cache, reduce
 from typing import Any
 
 import numpy as np
@@ -36,6 +36,8 @@ _SMALLEST_TASK_RATIO = 128
 # What one node of the tree, its root included, receives in a pass.
 _MERGED_BYTES = 256 * MB
 _MAX_FAN_IN = 64
+# Sums that take no more than this together are not worth another stage, and Spark's driver adds them.
+_COLLECTED_BYTES = 1 * MB
 # A smaller model travels inside the task, which Spark broadcasts anyway.
 _OWN_BROADCAST_BYTES = MB // 2
 
@@ -118,18 +120,29 @@ class CachedBlocks:
         return cls(blocks, sum(part.checksum for part in parts) % 2**64)
 
     def total(self, summarize: Callable[[Iterable[Block], Any], np.ndarray], model: Any, n_bytes: int) -> np.ndarray:
-        """The sum over all tasks of ``summarize(blocks, model)``. Both it and the model take ``n_bytes``."""
+        """The sum over all tasks of ``summarize(blocks, model)``. Both it and the model take ``n_bytes``.
+
+        However many tasks there are, Spark's driver receives one sum, or a few small ones. They are added in
+        the order of the tasks, so a pass that is repeated gives the same bits.
+        """
         fan_in = min(max(_MERGED_BYTES // n_bytes, 2), _MAX_FAN_IN)
-        depth = math.ceil(math.log(max(self.blocks.getNumPartitions(), 2), fan_in))
         shared = self.blocks.context.broadcast(model) if n_bytes >= _OWN_BROADCAST_BYTES else None
         enclosed = None if shared else model
 
-        def run(blocks: Iterable[Block]) -> list[np.ndarray]:
+        def run(task: int, blocks: Iterable[Block]) -> list[tuple[int, np.ndarray]]:
             _settle_worker()
-            return [summarize(blocks, shared.value if shared else enclosed)]
+            return [(task, summarize(blocks, shared.value if shared else enclosed))]
 
         try:
-            return self.blocks.mapPartitions(run).treeReduce(operator.add, depth)
+            sums, count = self.blocks.mapPartitionsWithIndex(run), self.blocks.getNumPartitions()
+            while count > min(max(_COLLECTED_BYTES // n_bytes, 1), fan_in):
+                count = math.ceil(count / fan_in)
+                sums = sums.partitionBy(count, lambda task: task // fan_in).mapPartitionsWithIndex(_added)
+            results = sums.values().map(_Compressed.of)
+            total = reduce(operator.add, (result.array() for result in results.collect()))
+            # Otherwise the shuffle files of all passes stay until Spark happens to collect garbage.
+            results.cleanShuffleDependencies()
+            return total
         finally:
             if shared:
                 shared.destroy()
@@ -173,6 +186,32 @@ def useful_parts(spark: SparkSession, n_bytes: int, at_most: int) -> int:
     return min(max(math.ceil(n_bytes / smallest), 1), at_most)
 
 
+@dataclass(frozen=True)
+class _Compressed:
+    """An array without loss in fewer bytes, since Spark compresses shuffles but not the results of tasks."""
+
+    content: bytes
+    dtype: np.dtype
+    shape: tuple[int, ...]
+
+    @classmethod
+    def of(cls, array: np.ndarray) -> _Compressed:
+        # Bytes of the same significance are much alike, so they are put side by side.
+        planes = array.ravel().view(np.uint8).reshape(-1, array.itemsize).T
+        return cls(pa.compress(planes.tobytes(), "zstd", asbytes=True), array.dtype, array.shape)
+
+    def array(self) -> np.ndarray:
+        content = pa.decompress(self.content, math.prod(self.shape) * self.dtype.itemsize, "zstd", asbytes=True)
+        planes = np.frombuffer(content, np.uint8).reshape(self.dtype.itemsize, -1)
+        return np.stack(planes, axis=1).view(self.dtype).reshape(self.shape)
+
+
+def _added(task: int, sums: Iterable[tuple[int, np.ndarray]]) -> list[tuple[int, np.ndarray]]:
+    _settle_worker()
+    in_order = sorted(sums, key=operator.itemgetter(0))
+    return [(task, reduce(operator.add, (part for _, part in in_order)))]
+
+
 def _regrouped(blocks: RDD[Block], n_tasks: int) -> RDD[Block]:
     if n_tasks <= blocks.getNumPartitions():
         return blocks.coalesce(n_tasks)
