@@ -24,10 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pelage.arrays import rows_by_label, to_matrix
-from pelage.runtime import parallelism, ship_package
+from pelage.runtime import parallelism, ship_package, small_batches
 from pelage.settings import MB, PASS_TASK_BYTES
 
-_PACKED_TOGETHER_BYTES = 24 * MB
 # A large class is cut into blocks that stay in the processor's cache between a pass's two products.
 _BLOCK_BYTES = 1 * MB
 _BLOCK_ROWS_AT_LEAST = 100
@@ -169,10 +168,11 @@ def cached_blocks(examples: DataFrame) -> Iterator[CachedBlocks]:
             caches.callback(blocks.unpersist)
             return blocks.persist(StorageLevel.MEMORY_AND_DISK)
 
-        splits = keep(rows.mapInArrow(_pack, "block binary").rdd.map(lambda row: pickle.loads(row.block)))
-        n_bytes, checksum = splits.map(lambda block: (8 * len(block) * block.dimension, block.checksum)).fold(
-            (0, 0), lambda one, other: (one[0] + other[0], one[1] + other[1])
-        )
+        with small_batches(spark):
+            splits = keep(rows.mapInArrow(_pack, "block binary").rdd.map(lambda row: pickle.loads(row.block)))
+            n_bytes, checksum = splits.map(lambda block: (8 * len(block) * block.dimension, block.checksum)).fold(
+                (0, 0), lambda one, other: (one[0] + other[0], one[1] + other[1])
+            )
         n_tasks = max(math.ceil(n_bytes / PASS_TASK_BYTES.get(spark)), useful_parts(spark, n_bytes, parallelism(spark)))
         blocks = keep(_regrouped(splits, n_tasks).mapPartitions(_filled))
         blocks.count()
@@ -220,7 +220,7 @@ def _regrouped(blocks: RDD[Block], n_tasks: int) -> RDD[Block]:
 
 
 def _filled(blocks: Iterable[Block]) -> Iterator[Block]:
-    """Join the small blocks that a class has in several splits, since a pass pays for every block."""
+    """Join the small blocks that a class has in several batches, since a pass pays for every block."""
     waiting: dict[str, list[Block]] = defaultdict(list)
     for block in blocks:
         parts = waiting[block.label]
@@ -236,25 +236,13 @@ def _block_rows(dimension: int) -> int:
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in _joined(batches):
+    for batch in filter(len, batches):
         size = _block_rows(len(batch["features"][0]))
         for label, class_rows in rows_by_label(batch["label"]):
             runs = np.array_split(class_rows, math.ceil(len(class_rows) / size))
             yield pa.record_batch({"block": [pickle.dumps(Block.pack(label, batch.take(run))) for run in runs]})
 
 
-def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join Arrow batches, so that even a rare class has enough rows for a matrix product to pay."""
-    waiting: list[pa.RecordBatch] = []
-    for batch in filter(len, batches):
-        waiting.append(batch)
-        if sum(part.nbytes for part in waiting) >= _PACKED_TOGETHER_BYTES:
-            yield pa.concat_batches(waiting)
-            waiting = []
-    if waiting:
-        yield pa.concat_batches(waiting)
-
-
 @cache
 def _settle_worker() -> None:
     """A worker collects garbage after each task. Exempting its imported modules makes that instant."""

@@ -17,7 +17,7 @@ from pelage.plans.dataset import DIMENSION, WIDE_DIMENSION, Dataset
 from pelage.plans.ingest import load_feature_files
 from pelage.plans.preparation import FIRST_N
 from pelage.plans.training import save_models
-from pelage.runtime import fresh_folder, materialize
+from pelage.runtime import fresh_folder, materialize, small_batches
 from pelage.sources.report import write_report
 from pelage.sources.stored import write_table
 from pelage.storage import literal_path
@@ -41,7 +41,8 @@ def search_and_report(
     tasks = list_tasks(items)
     models = search.train_candidates(items, runnable(tasks), dimension, grid, f"{output}/progress")
     best = search.add_winners(tasks, search.rank_candidates(items, models, dimension))
-    results = write_table(best.select(*_TASK_RESULT, "model_id"), f"{output}/results")
+    with small_batches(items.sparkSession):
+        results = write_table(best.select(*_TASK_RESULT, "model_id"), f"{output}/results")
     save_models(models.join(results, "model_id", "left_semi"), output)
     write_report(results, output)
     return results.drop("model_id")
