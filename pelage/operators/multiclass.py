@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pelage.arrays import from_matrix, repeatable_dot, to_matrix
+from pelage.arrays import from_matrix, in_slices, repeatable_dot, to_matrix
 from pelage.operators.scoring import MODELS_PER_PRODUCT
 from pelage.operators.sharing import SideTable
 
@@ -22,6 +22,7 @@ Rule = Callable[[Column | str], Column]
 
 _RANKING = "struct<predicted_class: string, score: double, probability: double, top: array<string>>"
 _ELECTION = "struct<predicted_class: string, votes: int, n_tied: int>"
+_VECTORS_AT_ONCE = 1024
 
 
 def highest_score(
@@ -42,7 +43,6 @@ def highest_score(
     if bank.value.is_empty:
         return lambda features: F.lit(None).cast(_RANKING)
 
-    @F.arrow_udf(_RANKING)
     def rank(features: pa.Array) -> pa.Array:
         vectors = prepare(to_matrix(features))
         top_scores, top_classes = np.empty((len(vectors), 0)), np.empty((len(vectors), 0), np.intp)
@@ -66,7 +66,7 @@ def highest_score(
             top=from_matrix(top_names, pa.string()),
         )
 
-    return _evaluated_once(rank)
+    return _as_rule(rank, _RANKING)
 
 
 def majority_vote(voters: DataFrame, dimension: int) -> Rule:
@@ -79,7 +79,6 @@ def majority_vote(voters: DataFrame, dimension: int) -> Rule:
     if bank.value.is_empty:
         return lambda features: F.lit(None).cast(_ELECTION)
 
-    @F.arrow_udf(_ELECTION)
     def elect(features: pa.Array) -> pa.Array:
         vectors = to_matrix(features)
         tally: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(len(vectors), np.int32))
@@ -98,7 +97,7 @@ def majority_vote(voters: DataFrame, dimension: int) -> Rule:
             n_tied=pa.array((votes == most).sum(axis=0, dtype=np.int32)),
         )
 
-    return _evaluated_once(elect)
+    return _as_rule(elect, _ELECTION)
 
 
 def classify(rows: DataFrame, rule: Rule) -> DataFrame:
@@ -107,9 +106,15 @@ def classify(rows: DataFrame, rule: Rule) -> DataFrame:
     return answered.select(*rows.columns, "_answer.*")
 
 
-def _evaluated_once(udf: Rule) -> Rule:
-    """Stop the optimizer from copying the call into each filter or column that uses its result."""
-    return udf.asNondeterministic()
+def _as_rule(decide: Callable[[pa.Array], pa.Array], result: str) -> Rule:
+    """Apply ``decide`` to slices of each batch, which bounds its matrices of vectors by models."""
+
+    @F.arrow_udf(result)
+    def rule(features: pa.Array) -> pa.Array:
+        return pa.concat_arrays([decide(part) for part in in_slices([features], _VECTORS_AT_ONCE)])
+
+    # Stops the optimizer from copying the call into each filter or column that uses its result.
+    return rule.asNondeterministic()
 
 
 def _log_sum_exp(scores: np.ndarray) -> np.ndarray:
