@@ -14,13 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pelage.arrays import repeatable_dot, rows_by_label, to_matrix
+from pelage.arrays import in_slices, repeatable_dot, rows_by_label, to_matrix
 from pelage.functions.names import REST
 from pelage.operators.sharing import SideTable
 from pelage.operators.sides import Sides
 from pelage.runtime import materialize
 
 MODELS_PER_PRODUCT = 1024
+_VECTORS_PER_PRODUCT = 256
 
 _COUNTS = ("n_items", "errors", "n_items1", "errors1")
 _TALLIES = (*_COUNTS, "loss", "n_population")
@@ -181,16 +182,20 @@ def _has_vector(batch: pa.RecordBatch) -> np.ndarray:
 
 
 def _vectors_by_label(batch: pa.RecordBatch) -> list[tuple[str, np.ndarray, np.ndarray]]:
-    """Each label with its rows, and the vectors of those rows that have one."""
+    """Runs of rows with one label, short enough for one product, and the vectors of those that have one."""
     vectors, present = to_matrix(batch["features"].drop_null()), _has_vector(batch)
     places = np.cumsum(present) - 1
-    return [(label, rows, vectors[places[rows[present[rows]]]]) for label, rows in rows_by_label(batch["label"])]
+    return [
+        (label, rows, vectors[places[rows[present[rows]]]])
+        for label, class_rows in rows_by_label(batch["label"])
+        for rows in in_slices([class_rows], _VECTORS_PER_PRODUCT)
+    ]
 
 
 def _meetings(
     classes: list[tuple[str, np.ndarray, np.ndarray]], models: pa.RecordBatch
 ) -> Iterator[tuple[np.ndarray, ...]]:
-    """Per class: its rows and vectors, then the models that apply, its sides and their weights."""
+    """Per run of a class: its rows and vectors, then the models that apply, its sides and their weights."""
     sides = Sides(models["label0"].to_pylist(), models["label1"].to_pylist())
     weights = to_matrix(models["weights"])
     for label, rows, vectors in classes:
