@@ -30,6 +30,10 @@ from pelage.settings import MB, PASS_TASK_BYTES
 # A large class is cut into blocks that stay in the processor's cache between a pass's two products.
 _BLOCK_BYTES = 1 * MB
 _BLOCK_ROWS_AT_LEAST = 100
+# A block's background is chosen on its first rows. A poor choice costs room, but changes no value.
+_BACKGROUND_ROWS = 64
+# If a larger share of the values differs from the background, all are stored.
+_SPARSE_UP_TO = 0.9
 # To occupy idle cores, tasks are made up to this many times smaller than their usual size.
 _SMALLEST_TASK_RATIO = 128
 # What one node of the tree, its root included, receives in a pass.
@@ -43,13 +47,15 @@ _OWN_BROADCAST_BYTES = MB // 2
 
 @dataclass(frozen=True)
 class Block:
-    """Vectors of one class. Activations are mostly zero, so they are kept sparse.
+    """Vectors of one class, kept as the values that differ from a ``background`` vector, or from 0 without one.
 
+    Activations are mostly zero, and once they are standardized each position mostly has one other value.
     Equal items that were read together share a row. ``copies[row, draw]`` counts those that train in a draw.
     """
 
     label: str
     dimension: int
+    background: np.ndarray | None
     lengths: np.ndarray
     positions: np.ndarray
     values: np.ndarray
@@ -68,24 +74,31 @@ class Block:
         distinct, merged = np.unique(originals, return_inverse=True)
         copies = np.zeros((len(distinct), draws.shape[1]), np.min_scalar_type(len(vectors)))
         np.add.at(copies, merged, draws)
-        vectors = vectors[distinct]
-        owners, positions = np.nonzero(vectors)
+        return cls._of(label, vectors[distinct], copies, keys[distinct], int(hashes.sum()))
+
+    @classmethod
+    def _of(cls, label: str, vectors: np.ndarray, copies: np.ndarray, keys: np.ndarray, checksum: int) -> Block:
+        background = _commonest(vectors[:_BACKGROUND_ROWS])
+        differs = vectors != background
+        owners, positions = np.nonzero(differs | (differs.mean() > _SPARSE_UP_TO))
         return cls(
             label=label,
             dimension=vectors.shape[1],
+            background=background if background.any() else None,
             lengths=np.bincount(owners, minlength=len(vectors)).astype(np.int32),
             positions=positions.astype(np.min_scalar_type(vectors.shape[1])),
             values=vectors[owners, positions],
             copies=copies,
-            keys=keys[distinct],
-            checksum=int(hashes.sum()),
+            keys=keys,
+            checksum=checksum,
         )
 
     @classmethod
     def join(cls, parts: Sequence[Block]) -> Block:
-        names = ("lengths", "positions", "values", "copies", "keys")
-        arrays = {name: np.concatenate([getattr(part, name) for part in parts]) for name in names}
-        return replace(parts[0], checksum=sum(part.checksum for part in parts), **arrays)
+        if len(parts) == 1:
+            return parts[0]
+        arrays = map(np.concatenate, zip(*((part.dense(), part.copies, part.keys) for part in parts)))
+        return cls._of(parts[0].label, *arrays, sum(part.checksum for part in parts))
 
     def __len__(self) -> int:
         return len(self.lengths)
@@ -98,7 +111,7 @@ class Block:
     def dense(self) -> np.ndarray:
         if len(self.values) == len(self) * self.dimension:
             return self.values.reshape(len(self), self.dimension)
-        flat = np.zeros(len(self) * self.dimension)
+        flat = np.zeros(len(self) * self.dimension) if self.background is None else np.tile(self.background, len(self))
         row_starts = np.repeat(np.arange(len(self)) * self.dimension, self.lengths)
         flat[row_starts + self.positions] = self.values
         return flat.reshape(len(self), self.dimension)
@@ -231,6 +244,14 @@ def _filled(blocks: Iterable[Block]) -> Iterator[Block]:
     yield from map(Block.join, waiting.values())
 
 
+def _commonest(vectors: np.ndarray) -> np.ndarray:
+    """The most frequent value at each position, or 0 where none occurs twice."""
+    ordered, places = np.sort(vectors, axis=0), np.arange(len(vectors))[:, None]
+    run_starts = np.maximum.accumulate(places * (ordered != np.roll(ordered, 1, axis=0)))
+    repeats = places - run_starts
+    return np.where(repeats.any(axis=0), ordered[repeats.argmax(axis=0), np.arange(vectors.shape[1])], 0)
+
+
 def _block_rows(dimension: int) -> int:
     return max(_BLOCK_BYTES // (8 * dimension), _BLOCK_ROWS_AT_LEAST)
 

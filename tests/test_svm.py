@@ -79,6 +79,7 @@ def test_models_from_several_partitions_equal_those_of_mllib(spark, configure, r
     for model in models:
         expected = SVMWithSGD.train(data, model.num_iter, step, 0.05, convergenceTol=tolerance).weights
         np.testing.assert_allclose(model.weights, expected, atol=1e-12)
+    data.unpersist()
     assert models[-1].converged == (tolerance > 0) == (models[-1].iterations_run < 300)
     assert [read.blocks.getNumPartitions() for read in read_by_passes] == [4] * models[-1].iterations_run
 
